@@ -21,14 +21,13 @@ def fix() -> Column:
 
 
 def great_circle_km(start: Column, end: Column) -> Column:
-    """The haversine distance between two fixes; null if either is null."""
+    """The haversine distance between two fixes; null if a coordinate is missing."""
     start_lat, end_lat = F.radians(start["latitude"]), F.radians(end["latitude"])
     north = F.sin((end_lat - start_lat) / 2)
     east = F.sin(F.radians(end["longitude"] - start["longitude"]) / 2)
     haversine = north * north + F.cos(start_lat) * F.cos(end_lat) * east * east
-    # Rounding can lift the haversine of opposite points just above 1.
-    angle = 2 * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
-    return F.when(start.isNotNull() & end.isNotNull(), EARTH_RADIUS_KM * angle)
+    # Rounding can lift the haversine of opposite points just above 1, which has no arcsine.
+    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(haversine)), F.pi() / 2)
 
 
 def implied_kmph(distance_km: Column, start: Column, end: Column) -> Column:

@@ -77,11 +77,11 @@ def per_window(
     )
 
 
-def side_by_side(tables: Iterable[DataFrame]) -> DataFrame:
-    """Tables with one row per window, lined up; a column is null where its table lacks the window.
+def side_by_side(tables: Iterable[DataFrame], keys: Sequence[str] = WINDOW_KEY) -> DataFrame:
+    """Tables with one row per key, lined up; a column is null where its table lacks the key.
 
     Stacking and grouping takes one shuffle, where a chain of full outer joins takes one per side.
     """
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
-    values = [name for name in stacked.columns if name not in WINDOW_KEY]
-    return stacked.groupBy(*WINDOW_KEY).agg(*[F.max(name).alias(name) for name in values])
+    values = [name for name in stacked.columns if name not in keys]
+    return stacked.groupBy(*keys).agg(*[F.max(name).alias(name) for name in values])

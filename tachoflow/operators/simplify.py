@@ -86,12 +86,12 @@ def _distance_column(start: Column, end: Column) -> Column:
 
 
 def _distances(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """The distance of each point from its segment. Each argument has one row of x and one of y."""
+    """Each point's distance from its segment; 0 if a coordinate is missing. Arguments are rows of x and y."""
     (x, y), (dx, dy) = point - start, end - start
     squared_length = dx * dx + dy * dy
     along = np.divide(x * dx + y * dy, squared_length, out=np.zeros_like(x), where=squared_length > 0).clip(0, 1)
     off_x, off_y = x - along * dx, y - along * dy
-    return np.sqrt(off_x * off_x + off_y * off_y)
+    return np.nan_to_num(np.sqrt(off_x * off_x + off_y * off_y))
 
 
 def _thin_in_tasks(points: DataFrame, tolerance: float) -> DataFrame:

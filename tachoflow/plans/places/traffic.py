@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tachoflow.functions.geo import CELL, grid_cell
 from tachoflow.functions.time import utc_hour_of_day
+from tachoflow.operators.metrics import side_by_side
 from tachoflow.operators.quantiles import histogram, median
 from tachoflow.operators.zones import label_zones
 from tachoflow.sources.tables import SILVER_READINGS
@@ -33,7 +34,7 @@ def cell_traffic(silver: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     )
     readings, speed_sum, all_hours = F.col("reading_count"), F.col("speed_sum"), Window.partitionBy(*CELL)
     cell_mean = F.sum(speed_sum).over(all_hours) / F.sum(readings).over(all_hours)
-    return hours.join(medians, keys).select(
+    return side_by_side([hours, medians], keys).select(
         *keys,
         readings,
         "vehicle_count",
