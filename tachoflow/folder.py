@@ -23,6 +23,10 @@ class Folder:
         """Whether anything lies at this path."""
         return self._files.exists(self._location)
 
+    def is_file(self) -> bool:
+        """Whether a single file lies at this path."""
+        return self._files.isFile(self._location)
+
     def create(self) -> None:
         """Make the folder and its parents if they are missing."""
         self._files.mkdirs(self._location)

@@ -8,6 +8,7 @@ from tachoflow.functions.time import HOUR, micros, micros_between
 EARTH_RADIUS_KM = 6371.0
 
 CELL = ["lat_cell", "lon_cell"]
+FIX = ["event_time", "latitude", "longitude"]
 
 
 def is_on_globe() -> Column:
@@ -17,7 +18,7 @@ def is_on_globe() -> Column:
 
 def fix() -> Column:
     """The reading's time and position as one value."""
-    return F.struct("event_time", "latitude", "longitude")
+    return F.struct(*FIX)
 
 
 def great_circle_km(start: Column, end: Column) -> Column:

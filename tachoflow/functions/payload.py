@@ -1,29 +1,29 @@
 """Strict reading of JSON message bodies. No body, however broken, raises an error."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, VariantType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, MapType, StringType
 
 from tachoflow.schemas import MEASURES, READING, column_types, schema_of
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# An ISO-8601 date, optionally with a time of day and then an offset.
+# What nearly all trackers send: an ISO-8601 time with seconds and an offset.
+FULL_ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
+# Any ISO-8601 date, optionally with a time of day and then an offset.
 UTC_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 ISO_TIME = rf"\A\d{{4}}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?{UTC_OFFSET}?)?\z"
 # Epoch seconds of up to twelve digits; a timestamp cannot hold all numbers of thirteen.
 EPOCH_SECONDS = r"\A-?\d{1,12}\z"
-JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 JSON_WHITE_SPACE = r"\A[ \t\r\n]*\z"
 
 # The fields that take only some kinds of value. The two ids take any, as its JSON text.
 TYPED_FIELDS = ["event_time", *MEASURES]
 
-# event_time stays a variant at first, because text and numbers mean different things there.
-_SENT_READING = schema_of(**{**column_types(READING), "event_time": VariantType()})
-_TYPED_FIELDS_AS_TEXT = schema_of(**dict.fromkeys(TYPED_FIELDS, StringType()))
+# event_time stays text at first: Spark's own conversion would take `10:20` as a time of today.
+SENT_READING = schema_of(**{**column_types(READING), "event_time": StringType()})
+ANY_FIELDS = MapType(StringType(), StringType())
 
 
 def body_text(body: str = "body") -> Column:
@@ -31,93 +31,78 @@ def body_text(body: str = "body") -> Column:
     return F.try_validate_utf8(F.col(body).cast("string"))
 
 
-def json_object(text: Column, shape: DataType) -> Column:
-    """The text parsed into a struct or map; null unless the text is exactly one complete JSON object.
+def framed_json(text: Column, shape: DataType) -> Column:
+    """The text parsed into a struct or map, inside a frame that `sole_object` takes off.
 
     `from_json` alone gives a struct of nulls both for `{}` and for rubbish, and ignores whatever follows
     the object. Inside a frame, a body that is cut off or runs on breaks the frame and shows itself.
     """
     frame = schema_of(content=ArrayType(shape), closed=BooleanType())
-    framed = F.from_json(F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}')), frame, STANDARD_JSON)
-
-    def sole_object(parsed: Column) -> Column:
-        return F.when(parsed["closed"] & (F.size(parsed["content"]) == 1), parsed["content"][0])
-
-    return _with_value(framed, sole_object)
-
+    return F.from_json(F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}')), frame, STANDARD_JSON)
 
-def sent_reading(text: Column) -> Column:
-    """The declared fields of a body as one value, to be taken apart by `reading_fields`."""
-    return json_object(text, _SENT_READING)
 
+def sole_object(framed: Column) -> Column:
+    """What a frame holds; null unless its text was exactly one complete JSON object."""
+    return F.when(framed["closed"] & (F.size(framed["content"]) == 1), framed["content"][0])
 
-def reading_fields(sent: Column) -> dict[str, Column]:
-    """The eight typed columns of a reading. A missing or ill-typed field nulls only its own column."""
-    return {name: _instant(sent[name]) if name == "event_time" else sent[name] for name in READING.names}
 
+def sent_time(value: Column, text: Column) -> Column:
+    """The time in a body's `event_time`: ISO-8601 text (UTC if it has no offset) or whole epoch seconds.
 
-def unfit_fields(text: Column) -> Column:
-    """The names of the typed fields whose value parsing turns into null; null if the text is no JSON object."""
-
-    def among_sent(nulls: Column) -> Column:
-        def held_a_value(raw: Column) -> Column:
-            return F.array_intersect(nulls, F.array(*[F.when(raw[name].isNotNull(), name) for name in TYPED_FIELDS]))
-
-        # Only a body that gave a null is parsed a second time, to tell unfit fields from absent ones.
-        second_look = _with_value(F.from_json(text, _TYPED_FIELDS_AS_TEXT), held_a_value)
-        return F.when(F.size(nulls) > 0, second_look).otherwise(nulls)
+    Args:
+        value: the field as text.
+        text: the whole body. It is parsed again only if the value is all digits, to tell a number from a string.
+    """
+    with_offset = (
+        F.when(F.length(value) == len("2025-03-15"), F.concat(value, F.lit("T00:00Z")))
+        .when(F.right(value, F.lit(len("+00:00"))).rlike(rf"{UTC_OFFSET}\z"), value)
+        .otherwise(F.concat(value, F.lit("Z")))
+    )
+    with_seconds = F.regexp_replace(with_offset, r"\A(.{16})(?!:)", "$1:00")
+    as_number = F.from_json(text, schema_of(event_time=LongType()), STANDARD_JSON)["event_time"]
+    return (
+        F.when(value.rlike(FULL_ISO_TIME), value.try_cast("timestamp_ltz"))
+        .when(value.rlike(ISO_TIME), with_seconds.try_cast("timestamp_ltz"))
+        .when(value.rlike(EPOCH_SECONDS), F.timestamp_seconds(as_number))
+    )
 
-    def null_fields(sent: Column) -> Column:
-        fields = reading_fields(sent)
-        names = F.array_compact(F.array(*[F.when(fields[name].isNull(), name) for name in TYPED_FIELDS]))
-        return F.when(sent.isNotNull(), names)
 
-    return _with_value(_with_value(sent_reading(text), null_fields), among_sent)
+def typed_fields_as_text(text: Column) -> Column:
+    """A body's typed fields as a struct of text, which is null only where no value was sent."""
+    return F.from_json(text, schema_of(**dict.fromkeys(TYPED_FIELDS, StringType())), STANDARD_JSON)
 
 
-def field_kinds(text: Column) -> Column:
-    """The top-level fields of a JSON object, as an array of `field_name` and `value_kind`.
+def mark_strings(text: Column) -> Column:
+    """JSON text with an `s` in front of every string, names included.
 
-    Where a name is repeated, its last value counts. Parsing to text drops the quotes that tell `"48"`
-    from `48`, so every string, the names included, first gets an `s` put in front.
+    Parsing into `ANY_FIELDS` drops the quotes that tell `"48"` from `48`; the mark survives it.
     """
-    marked = json_object(F.regexp_replace(text, JSON_STRING, '"s$1"'), MapType(StringType(), StringType()))
+    return F.regexp_replace(text, JSON_STRING, '"s$1"')
 
-    def first_of_each_name(fields: Column) -> Column:
-        return F.filter(fields, lambda field, place: F.array_position(fields["key"], field["key"]) == place + 1)
 
-    def describe(field: Column) -> Column:
-        first = F.substring(field["value"], 1, 1)
-        kind = (
-            F.when(first.isNull(), "null")
-            .when(first == "s", "string")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-        return F.struct(F.substr(field["key"], F.lit(2)).alias("field_name"), kind.alias("value_kind"))
+def unmarked(string: Column) -> Column:
+    """A marked string as it was sent."""
+    return F.substr(string, F.lit(2))
 
-    return F.transform(_with_value(F.reverse(F.map_entries(marked)), first_of_each_name), describe)
 
+def value_kind(marked_value: Column) -> Column:
+    """The JSON kind of a value that was parsed from marked text."""
+    first = F.substring(marked_value, 1, 1)
+    return (
+        F.when(first.isNull(), "null")
+        .when(first == "s", "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
 
-def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with the value computed once however often `use` mentions it."""
-    return F.transform(F.array(value), use)[0]
 
+def last_entries(fields: Column) -> Column:
+    """The entries of a parsed map. Where the JSON repeats a name, only its last value is kept."""
+    names, entries = F.map_keys(fields), F.map_entries(fields)
 
-def _instant(sent: Column) -> Column:
-    """The time in a variant that holds ISO-8601 text (UTC if it has no offset) or whole epoch seconds.
+    def is_last(entry: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(names, place + 2, F.size(names)), entry["key"])
 
-    Spark's own conversion would also take `10:20` as a time of today, and wrap huge numbers around.
-    """
-    text = sent.try_cast("string")
-    with_offset = (
-        F.when(F.length(text) == len("2025-03-15"), F.concat(text, F.lit("T00:00Z")))
-        .when(F.right(text, F.lit(len("+00:00"))).rlike(rf"{UTC_OFFSET}\z"), text)
-        .otherwise(F.concat(text, F.lit("Z")))
-    )
-    with_seconds = F.regexp_replace(with_offset, r"\A(.{16})(?!:)", "$1:00")
-    is_epoch = text.rlike(EPOCH_SECONDS) & (F.schema_of_variant(sent) == "BIGINT")
-    from_text, from_number = with_seconds.try_cast("timestamp_ltz"), F.timestamp_seconds(text.cast("long"))
-    return F.when(text.rlike(ISO_TIME), from_text).when(is_epoch, from_number)
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(F.filter(entries, is_last))

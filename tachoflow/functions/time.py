@@ -45,6 +45,11 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
+def utc_midnight(day: Column | str) -> Column:
+    """The instant at which the date begins in UTC."""
+    return F.timestamp_micros(F.unix_date(day) * micros(DAY))
+
+
 def utc_hour_of_day(time: Column | str) -> Column:
     """The hour of the time in UTC, 0 to 23."""
     return F.pmod(period_number(time, HOUR), F.lit(24)).cast("int")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tachoflow.functions.geo import is_on_globe
 from tachoflow.functions.validity import is_valid
 from tachoflow.rules import DEFAULT_RULES, Rules
-from tachoflow.schemas import READING_KEY, SILVER
+from tachoflow.schemas import READING_KEY, READING_KEY_BY_TIME, SILVER
 
 # Metres per second in one km/h, to the six decimals with which speed_mps is defined.
 MPS_PER_KMPH = 0.277778
@@ -26,27 +26,30 @@ def first_arrival(arrival: str = "ingestion_time") -> Column:
     return F.min(F.struct(arrival, *PRECEDENCE[1:], "ingestion_time"))
 
 
-def valid_readings(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def valid_readings(bronze: DataFrame, rules: Rules = DEFAULT_RULES, arrival: str = "ingestion_time") -> DataFrame:
     """One bronze row per vehicle and event time. Validation comes first, so no invalid row hides a valid one."""
-    firsts = bronze.where(is_valid(rules)).groupBy(*READING_KEY).agg(first_arrival().alias("first"))
+    firsts = bronze.where(is_valid(rules)).groupBy(*READING_KEY_BY_TIME).agg(first_arrival(arrival).alias("first"))
     return firsts.select(*READING_KEY, "first.*")
 
 
-def derive_silver(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The fourteen silver columns of readings that are already valid and unique."""
-    speed, temp = F.col("speed_kmph").cast("double"), F.col("engine_temp_c").cast("double")
-    derived = {
-        "speed_kmph": speed,
+def derived_columns(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
+    """The units and flags that silver adds to a reading."""
+    speed = F.col("speed_kmph").cast("double")
+    return {
         "speed_mps": F.round(speed * MPS_PER_KMPH, 2),
         "is_vehicle_moving": speed > rules.moving_above,
-        "engine_temp_c": temp,
-        "is_engine_hot": temp >= rules.hot_from,
+        "is_engine_hot": F.col("engine_temp_c") >= rules.hot_from,
         "is_geo_valid": is_on_globe(),
         "ingestion_delay_sec": F.unix_seconds("ingestion_time") - F.unix_seconds("event_time"),
     }
-    return readings.withColumns(derived).select(*SILVER.names)
 
 
-def to_silver(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def derive_silver(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The fourteen silver columns of readings that are already valid and unique."""
+    measures = {name: F.col(name).cast("double") for name in ("speed_kmph", "engine_temp_c")}
+    return readings.withColumns(measures | derived_columns(rules)).select(*SILVER.names)
+
+
+def to_silver(bronze: DataFrame, rules: Rules = DEFAULT_RULES, arrival: str = "ingestion_time") -> DataFrame:
     """The silver rows of a bounded set of bronze rows, however late they came."""
-    return derive_silver(valid_readings(bronze, rules), rules)
+    return derive_silver(valid_readings(bronze, rules, arrival), rules)

@@ -4,23 +4,45 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from tachoflow.functions.payload import body_text, reading_fields, sent_reading
+from tachoflow.functions.payload import SENT_READING, body_text, framed_json, sent_time, sole_object
+from tachoflow.schemas import READING
 
 # The envelope columns that trace a bronze row back to its message.
 HUB_COLUMNS = ["hub_partition", "sequence_number", "enqueued_time"]
 
 
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that is computed once per row.
+
+    The optimizer copies a plain column's expression into every filter on it, but not a generator's.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def with_json_object(rows: DataFrame, name: str, text: Column, shape: DataType) -> DataFrame:
+    """Add the text parsed into a struct or map; null unless the text is exactly one complete JSON object."""
+    return with_computed(rows, name, framed_json(text, shape)).withColumn(name, sole_object(F.col(name)))
+
+
+def parse_envelopes(envelopes: DataFrame) -> DataFrame:
+    """Add the eight columns of a reading, and `is_object`: whether the body is one complete JSON object.
+
+    A missing or ill-typed field nulls only its own column. A body that is no object gives eight nulls.
+    """
+    text, sent = body_text("body"), F.col("sent")
+    fields = {name: sent[name] for name in READING.names} | {"event_time": sent_time(sent["event_time"], text)}
+    parsed = with_json_object(envelopes, "sent", text, SENT_READING)
+    return parsed.withColumns({**fields, "is_object": sent.isNotNull()}).drop("sent")
+
+
 def to_bronze(envelopes: DataFrame, keep: Sequence[str] = (), clock: Column | None = None) -> DataFrame:
-    """Parse each body with the declared reading schema and stamp it. An unreadable body gives eight nulls.
+    """Parse each body with the declared reading schema and stamp it. Nothing is filtered.
 
     Args:
         keep: envelope columns to carry along after the bronze columns.
         clock: the `ingestion_time` to stamp; the time of processing unless given.
     """
-    fields = reading_fields(F.col("sent"))
-    return envelopes.withColumn("sent", sent_reading(body_text("body"))).select(
-        *[value.alias(name) for name, value in fields.items()],
-        (F.current_timestamp() if clock is None else clock).alias("ingestion_time"),
-        *keep,
-    )
+    stamp = F.current_timestamp() if clock is None else clock
+    return parse_envelopes(envelopes).select(*READING.names, stamp.alias("ingestion_time"), *keep)

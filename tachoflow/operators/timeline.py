@@ -2,96 +2,141 @@
 
 `Window.partitionBy("vehicle_id")` sorts a whole vehicle in one task, and the factory id that reset
 trackers share can hold a large part of a table. A timeline cuts such a key into consecutive slices.
-Windows run inside a slice, and what lies beyond it is carried in as one summary row per slice. The
-result is exactly that of the plain window, wherever the cuts fall.
+Window functions run inside a slice, and what lies beyond it is carried in from one summary row per slice.
+The result is exactly that of the plain window, wherever the cuts fall.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from math import ceil, isqrt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
-from tachoflow.functions.time import HOUR, floor_div, micros, micros_between, period_number
-from tachoflow.session import materialize
+from tachoflow.functions.time import DAY, HOUR, floor_div, micros, micros_between, period_number
+from tachoflow.schemas import schema_of
+from tachoflow.session import few_rows, materialize
 
 SLICE = "_slice"
 
-# A vehicle with more rows than this setting is cut into slices.
+# A vehicle with no more rows than this setting is never cut, and slices have about this many.
 SLICE_ROWS_SETTING = "spark.tachoflow.sliceRows"
 DEFAULT_SLICE_ROWS = 20_000
 
-# Bounds the broadcast list of cut vehicles. One that is left off holds under 1/100,000 of the rows.
-MAX_CUT_VEHICLES = 100_000
+# Only the largest vehicles are cut. One that is left whole fills under a quarter of an average task.
+CUT_VEHICLES_PER_TASK = 4
+
+_EARLIER = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
-class Fold:
-    """A way to reduce the rows on one side of a row to a single value.
+class Look:
+    """A window function that can be worked out slice by slice.
 
     Attributes:
-        value: what each row contributes; null contributes nothing.
-        running: the reduction as a window aggregate.
-        whole: the reduction of a whole slice, given the values and how far along each row lies.
-        combine: joins the result inside a slice with the one carried in from farther away.
+        value: what each row contributes.
+        along: the function over values in order. It runs on the rows of a slice and on the slices of a key.
+        summary: the aggregate that lets a whole slice contribute like one row, given the order column.
+        combine: joins the result inside a slice with the one carried in from the other slices.
     """
 
     value: Column
-    running: Callable[[Column], Column]
-    whole: Callable[[Column, Column], Column]
-    combine: Callable[[Column, Column], Column]
+    along: Callable[[Column, WindowSpec], Column]
+    summary: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column] = F.coalesce
 
 
-def nearest(value: Column) -> Fold:
-    """The value of the closest row that has one; null if none has."""
-    return Fold(
-        value,
-        running=lambda values: F.last(values, ignorenulls=True),
-        whole=lambda values, place: F.max_by(values, F.when(values.isNotNull(), place)),
-        combine=F.coalesce,
+def previous(*columns: str) -> Look:
+    """These columns of the row before, as a struct; null for a key's first row."""
+    return Look(
+        F.struct(*columns),
+        along=lambda values, window: F.lag(values).over(window),
+        summary=lambda order: _row_at(F.max_by, order, columns),
+    )
+
+
+def following(*columns: str) -> Look:
+    """These columns of the next row, as a struct; null for a key's last row."""
+    return Look(
+        F.struct(*columns),
+        along=lambda values, window: F.lead(values).over(window),
+        summary=lambda order: _row_at(F.min_by, order, columns),
+    )
+
+
+def previous_where(condition: Column, *columns: str) -> Look:
+    """These columns of the closest earlier row that meets the condition, as a struct; null if none does."""
+    return Look(
+        F.when(condition, F.struct(*columns)),
+        along=lambda values, window: F.last(values, ignorenulls=True).over(window.rowsBetween(*_EARLIER)),
+        summary=lambda order: F.when(F.bool_or(condition), _row_at(F.max_by, F.when(condition, order), columns)),
     )
 
 
-def highest(value: Column) -> Fold:
-    """The greatest value; null if there is none."""
-    return Fold(value, running=F.max, whole=lambda values, _: F.max(values), combine=F.greatest)
+def highest_before(value: Column) -> Look:
+    """The greatest value of all earlier rows; null if there is none."""
+    return Look(
+        value,
+        along=lambda values, window: F.max(values).over(window.rowsBetween(*_EARLIER)),
+        summary=lambda _order: F.max(value),
+        combine=F.greatest,
+    )
 
 
-def total(value: Column) -> Fold:
-    """The sum of the values; 0 if there is none."""
-    return Fold(
+def total_before(value: Column) -> Look:
+    """The sum over all earlier rows; 0 if there is none."""
+    return Look(
         value,
-        running=F.sum,
-        whole=lambda values, _: F.sum(values),
-        combine=lambda inside, carried: F.zeroifnull(inside) + F.zeroifnull(carried),
+        along=lambda values, window: F.sum(values).over(window.rowsBetween(*_EARLIER)),
+        summary=lambda _order: F.sum(value),
+        combine=_add,
     )
 
 
+def rows_after() -> Look:
+    """The number of later rows."""
+
+    def along(counts: Column, window: WindowSpec) -> Column:
+        # Spark would sum a frame of all following rows anew for every row.
+        return F.sum(counts).over(window.rowsBetween(*_ALL)) - F.sum(counts).over(window.rowsBetween(*_SO_FAR))
+
+    return Look(F.lit(1), along, summary=lambda _order: F.count("*"), combine=_add)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows in the order of one column within each key. That column is never null and unique within a key.
 
     Attributes:
-        sliced: the rows with the number of their slice, which is null for keys that are not cut.
+        sliced: the rows with the number of their slice, which is null for keys that are left whole.
+        is_cut: whether any key is cut. If none is, a look is a plain window function.
     """
 
     sliced: DataFrame
     keys: Sequence[str]
     order: str
+    is_cut: bool = True
 
     @classmethod
-    def by_vehicle(cls, readings: DataFrame) -> "Timeline":
-        """Each vehicle's readings by event time. Only crowded vehicles are cut, as finely as they need."""
-        widths = F.broadcast(_slice_widths(readings))
+    def by_vehicle(cls, readings: DataFrame, widest: timedelta = DAY) -> "Timeline":
+        """Each vehicle's readings by event time. A scan of those two columns finds the vehicles to cut."""
+        widths = _slice_widths(readings, widest)
+        if not widths:
+            return cls(readings.withColumn(SLICE, F.lit(None).cast("long")), ["vehicle_id"], "event_time", False)
+        listed = few_rows(readings.sparkSession, widths, schema_of(vehicle_id=StringType(), _width=LongType()))
         number = floor_div(F.unix_micros("event_time"), F.col("_width"))
-        sliced = readings.join(widths, "vehicle_id", "left").select(*readings.columns, number.alias(SLICE))
+        sliced = readings.join(F.broadcast(listed), "vehicle_id", "left").select(*readings.columns, number.alias(SLICE))
         return cls(sliced, ["vehicle_id"], "event_time")
 
     @classmethod
     def in_blocks(cls, rows: DataFrame, keys: Sequence[str], order: str, block: int) -> "Timeline":
         """Rows cut at every multiple of `block` of the order, which counts microseconds if it is a time."""
-        return cls(rows.withColumn(SLICE, floor_div(_as_number(rows, order), block)), keys, order)
+        number = F.unix_micros(order) if dict(rows.dtypes)[order] == "timestamp" else F.col(order)
+        return cls(rows.withColumn(SLICE, floor_div(number, block)), keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -99,10 +144,10 @@ class Timeline:
         return self.sliced.drop(SLICE)
 
     def where(self, condition: Column) -> "Timeline":
-        """Only the rows that meet the condition; later steps no longer see the others."""
+        """Only the rows that meet the condition; later looks no longer see the others."""
         return replace(self, sliced=self.sliced.where(condition))
 
-    def select(self, *columns: str) -> "Timeline":
+    def select(self, *columns: str | Column) -> "Timeline":
         """Only these columns, after the keys and the order."""
         return replace(self, sliced=self.sliced.select(*self.keys, self.order, SLICE, *columns))
 
@@ -110,91 +155,88 @@ class Timeline:
         """Add columns that are computed from each row alone."""
         return replace(self, sliced=self.sliced.withColumns(columns))
 
-    def collapse(self, order: str, *measures: Column, keep: Sequence[str] = ()) -> "Timeline":
-        """Aggregate neighbouring rows with the same value in a column, which becomes the new order.
-
-        This also makes an order with repeats unique. The columns to `keep` are constant within each group.
-        """
-        grouped = self.sliced.groupBy(*self.keys, order, *keep).agg(F.min(SLICE).alias(SLICE), *measures)
-        return replace(self, sliced=grouped, order=order)
-
     def settled(self) -> "Timeline":
-        """Compute the rows now. Each look reads the cut keys twice, which adds up along a chain of looks."""
-        return replace(self, sliced=materialize(self.sliced))
-
-    def look_back(self, **folds: Fold) -> "Timeline":
-        """Add a column per fold, over all earlier rows of the key."""
-        return self._look(folds, direction=1)
-
-    def look_ahead(self, **folds: Fold) -> "Timeline":
-        """Add a column per fold, over all later rows of the key."""
-        return self._look(folds, direction=-1)
-
-    def runs(self, same: Sequence[str] = (), max_pause: timedelta | None = None, **folds: Fold) -> "Timeline":
-        """Add `run_start`, the order value at which the row's run began.
-
-        A run ends where one of the columns in `same` changes, or at a pause longer than `max_pause`.
-        Further folds look back in the same pass, across the borders of runs.
-        """
-        before = F.col("_before")
-        starts = before.isNull()
-        for name in same:
-            starts |= ~before[name].eqNullSafe(F.col(name))
-        if max_pause is not None:
-            starts |= micros_between(before[self.order], self.order) > micros(max_pause)
-        labelled = (
-            self.look_back(_before=nearest(F.struct(self.order, *same)), **folds)
-            .with_columns(run_start=F.when(starts, F.col(self.order)))
-            .look_back(_began=highest(F.col("run_start")))
-            .with_columns(run_start=F.coalesce("run_start", "_began"))
-        )
-        return replace(self, sliced=labelled.sliced.drop("_before", "_began"))
-
-    def _look(self, folds: dict[str, Fold], direction: int) -> "Timeline":
-        place = _as_number(self.sliced, self.order) * direction
-        passed = (Window.unboundedPreceding, -1)
-        passed_rows = Window.partitionBy(*self.keys, SLICE).orderBy(_facing(self.order, direction)).rowsBetween(*passed)
-        passed_slices = Window.partitionBy(*self.keys).orderBy(_facing(SLICE, direction)).rowsBetween(*passed)
-
+        """Compute the rows now if keys are cut. A look reads those twice, which doubles along a chain of looks."""
+        return replace(self, sliced=materialize(self.sliced)) if self.is_cut else self
+
+    def look(self, **looks: Look) -> "Timeline":
+        """Add a column per look. All of them share one shuffle and one sort of the rows."""
+        in_slice = Window.partitionBy(*self.keys, SLICE).orderBy(self.order)
+        inside = {name: look.along(look.value, in_slice) for name, look in looks.items()}
+        if self.is_cut:
+            # Joined by hash on the window's own partitioning, the carried values need no second shuffle.
+            rows = self.sliced.join(self._carried(looks).hint("shuffle_hash"), [*self.keys, SLICE], "left")
+            carried = F.col("_carried")
+            results = {name: look.combine(inside[name], carried[name]) for name, look in looks.items()}
+        else:
+            rows = self.sliced
+            results = {name: look.combine(inside[name], F.lit(None)) for name, look in looks.items()}
+        return replace(self, sliced=rows.withColumns(results).drop("_carried"))
+
+    def _carried(self, looks: dict[str, Look]) -> DataFrame:
+        """For each slice, what the looks find in the other slices of its key."""
         summaries = (
             self.sliced.where(F.col(SLICE).isNotNull())
             .groupBy(*self.keys, SLICE)
-            .agg(*[fold.whole(fold.value, place).alias(name) for name, fold in folds.items()])
+            .agg(*[look.summary(F.col(self.order)).alias(name) for name, look in looks.items()])
         )
-        beyond = [fold.running(F.col(name)).over(passed_slices).alias(name) for name, fold in folds.items()]
-        carried = summaries.select(*self.keys, SLICE, F.struct(*beyond).alias("_carried"))
-        # Joined by hash on the window's own partitioning, any number of looks shuffle the rows only once.
-        joined = self.sliced.join(carried.hint("shuffle_hash"), [*self.keys, SLICE], "left")
-        results = {
-            name: fold.combine(fold.running(fold.value).over(passed_rows), F.col("_carried")[name])
-            for name, fold in folds.items()
-        }
-        return replace(self, sliced=joined.withColumns(results).drop("_carried"))
+        over_slices = Window.partitionBy(*self.keys).orderBy(SLICE)
+        beyond = [look.along(F.col(name), over_slices).alias(name) for name, look in looks.items()]
+        return summaries.select(*self.keys, SLICE, F.struct(*beyond).alias("_carried"))
+
+
+def with_sessions(readings: DataFrame, max_pause: timedelta, **looks: Look) -> DataFrame:
+    """Add `session_start`, the time of the vehicle's first reading after its last pause longer than `max_pause`.
+
+    Slices are no wider than that pause here, so all rows of a slice lie in one session. Further looks are
+    made in the same pass, and reach across the borders of sessions.
+    """
+    time = F.col("event_time")
+
+    def along(spans: Column, window: WindowSpec) -> Column:
+        pause = micros_between(F.lag(spans["last"]).over(window), spans["first"])
+        starts = F.when(pause.isNull() | (pause > micros(max_pause)), spans["first"])
+        return F.max(starts).over(window.rowsBetween(*_SO_FAR))
+
+    session_start = Look(
+        F.struct(time.alias("first"), time.alias("last")),
+        along,
+        summary=lambda _order: F.struct(F.min(time).alias("first"), F.max(time).alias("last")),
+        combine=lambda inside, carried: F.coalesce(carried, inside),
+    )
+    return Timeline.by_vehicle(readings, widest=max_pause).look(session_start=session_start, **looks).rows
 
 
-def _facing(column: str, direction: int) -> Column:
-    return F.asc(column) if direction > 0 else F.desc(column)
+def _row_at(pick: Callable[[str, Column], Column], order: Column, columns: Sequence[str]) -> Column:
+    """Aggregate: the columns of one row. Picked one by one, numbers stay in a hash aggregation without a sort."""
+    return F.struct(*[pick(name, order).alias(name) for name in columns])
 
 
-def _as_number(rows: DataFrame, column: str) -> Column:
-    return F.unix_micros(column) if dict(rows.dtypes)[column] == "timestamp" else F.col(column)
+def _add(inside: Column, carried: Column) -> Column:
+    return F.zeroifnull(inside) + F.zeroifnull(carried)
 
 
-def _slice_widths(readings: DataFrame) -> DataFrame:
-    """The crowded vehicles, each with the `_width` of its slices in microseconds.
+def _slice_widths(readings: DataFrame, widest: timedelta) -> list[dict]:
+    """The vehicles to cut, a few per task at most, each with the `_width` of its slices in microseconds.
 
-    The width suits the vehicle's busiest hour. For huge vehicles a slice grows to the square root of their
+    The width suits the vehicle's densest hour. For huge vehicles a slice grows to the square root of their
     rows, so that the summaries of all slices, which one task scans, stay about as few as the rows of one.
     """
-    limit = int(readings.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    slice_rows = F.greatest(F.lit(limit), F.sqrt("rows"))
-    return (
+    settings = readings.sparkSession.conf
+    slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    most = CUT_VEHICLES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
+    rows = F.col("rows")
+    span = F.when(rows > slice_rows, micros_between("first", "last") + 1).otherwise(micros(HOUR))
+    crowded = (
         readings.groupBy("vehicle_id", period_number("event_time", HOUR))
-        .count()
+        .agg(F.count("*").alias("rows"), F.min("event_time").alias("first"), F.max("event_time").alias("last"))
         .groupBy("vehicle_id")
-        .agg(F.sum("count").alias("rows"), F.max("count").alias("busiest_hour"))
-        .where(F.col("rows") > limit)
+        .agg(F.sum(rows).alias("rows"), F.min(span / rows).alias("spacing"))
+        .where(rows > slice_rows)
         .orderBy(F.desc("rows"), "vehicle_id")
-        .limit(MAX_CUT_VEHICLES)
-        .select("vehicle_id", F.ceil(micros(HOUR) * slice_rows / F.col("busiest_hour")).alias("_width"))
+        .take(most)
     )
+    return [
+        {"vehicle_id": vehicle, "_width": min(ceil(spacing * max(slice_rows, isqrt(size))), max(micros(widest), 1))}
+        for vehicle, size, spacing in crowded
+    ]

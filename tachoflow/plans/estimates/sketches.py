@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tachoflow.functions.time import DAY, HOUR, floor_time, period_label, utc_day
+from tachoflow.functions.time import DAY, HOUR, floor_time, utc_day
 from tachoflow.session import new_workspace
 from tachoflow.sinks.snapshot import SnapshotTable
 from tachoflow.sources.tables import BRONZE_READINGS, SILVER_READINGS
@@ -27,7 +27,7 @@ def active_vehicles_approx(spark: SparkSession, data_dir: str, work_dir: str | N
     """
     base = work_dir or new_workspace(spark, "sketches")
     sketches = hourly_sketches(SILVER_READINGS.read(spark, data_dir))
-    table = SnapshotTable(spark, f"{base}/vehicle_sketches", sketches.schema, period_label("hour_start"))
+    table = SnapshotTable(spark, f"{base}/vehicle_sketches", sketches.schema, by="hour_start")
     table.replace_periods(sketches)
     return vehicle_estimates(table.read())
 

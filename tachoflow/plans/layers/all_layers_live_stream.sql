@@ -39,7 +39,9 @@ timely AS (
 ),
 kept AS (
     SELECT * FROM timely
-    QUALIFY row_number() OVER (PARTITION BY vehicle_id, event_time ORDER BY enqueued_time, speed_kmph, engine_temp_c) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY vehicle_id, event_time ORDER BY enqueued_time, speed_kmph, engine_temp_c
+    ) = 1
 )
 SELECT
     vehicle_id,

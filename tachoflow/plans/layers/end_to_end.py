@@ -1,7 +1,11 @@
 """From hub messages to the reporting views."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tachoflow.operators.curate import to_silver
+from tachoflow.operators.ingest import to_bronze
+from tachoflow.operators.metrics import aggregates, per_window
 from tachoflow.session import new_workspace
 from tachoflow.sources.hub import Hub
 from tachoflow.sources.replay import Replay
@@ -35,3 +39,12 @@ def all_layers_live_stream(spark: SparkSession, data_dir: str) -> DataFrame:
             for stream in streams:
                 stream.processAllAvailable()
     return pipeline.views()
+
+
+def hub_to_gold_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the gold metrics straight from an archive of hub messages, with no stream and no table between.
+
+    It applies the same steps as the pipeline, so it shows what a change of rules would make of past messages.
+    """
+    bronze = to_bronze(HUB_ENVELOPES.read(spark, data_dir), clock=F.col("enqueued_time"))
+    return per_window(to_silver(bronze), aggregates())

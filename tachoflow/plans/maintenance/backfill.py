@@ -1,16 +1,11 @@
-"""Catching up on readings that the streams never took, most often because they came too late."""
-
-import operator
-from functools import reduce
+"""Rebuilding and completing silver and gold from bronze, however late its readings came."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tachoflow.functions.time import DAY, micros, period_label, period_number
-from tachoflow.functions.validity import is_valid
 from tachoflow.operators.curate import to_silver
 from tachoflow.operators.metrics import aggregates, per_window
-from tachoflow.rules import DEFAULT_RULES, Rules
+from tachoflow.operators.repair import missing_readings, repaired_windows
 from tachoflow.schemas import READING_KEY, SILVER
 from tachoflow.session import new_workspace
 from tachoflow.sinks.append import AppendTable
@@ -18,9 +13,6 @@ from tachoflow.sinks.gold import GoldTables
 from tachoflow.sinks.snapshot import SnapshotTable
 from tachoflow.sources.tables import BRONZE_READINGS, SILVER_READINGS
 
-# Up to this many days are named in a scan filter; bronze rows of more days are compared with all of silver.
-MAX_FILTER_DAYS = 64
-
 STORED_LOAD = "stored"
 
 
@@ -30,7 +22,7 @@ def bronze_to_gold_backfill(spark: SparkSession, data_dir: str, work_dir: str |
     A second run in the same folder replaces the tables.
     """
     base = work_dir or new_workspace(spark, "backfill")
-    silver = SnapshotTable(spark, f"{base}/silver_rebuilt", SILVER, period_label("event_time"))
+    silver = SnapshotTable(spark, f"{base}/silver_rebuilt", SILVER, by="event_time")
     silver.overwrite(to_silver(BRONZE_READINGS.read(spark, data_dir)))
     gold = GoldTables.per_metric(spark, f"{base}/gold")
     gold.overwrite(per_window(silver.read(), aggregates()))
@@ -60,33 +52,3 @@ def silver_late_backfill(spark: SparkSession, data_dir: str, work_dir: str | Non
 def gold_window_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute only the gold windows that gain readings from bronze, over their old and new readings."""
     return repaired_windows(SILVER_READINGS.read(spark, data_dir), BRONZE_READINGS.read(spark, data_dir))
-
-
-def missing_readings(silver: DataFrame, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The silver rows that bronze gives and silver lacks."""
-    return to_silver(bronze, rules).join(_on_days_of(silver, bronze, rules), READING_KEY, "anti")
-
-
-def repaired_windows(silver: DataFrame, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Whole new metrics, ready to be merged, and the `added_count` of each window with missing readings."""
-    values = ["ingestion_time", "speed_kmph", "engine_temp_c"]
-    known = _on_days_of(silver, bronze, rules).select(*READING_KEY, F.lit(False).alias("is_added"), *values)
-    offered = bronze.where(is_valid(rules)).select(*READING_KEY, F.lit(True).alias("is_added"), *values)
-    # One aggregation settles both questions: silver's row outranks bronze's, and among those the first.
-    standing = known.unionByName(offered).groupBy(*READING_KEY).agg(F.min(F.struct("is_added", *values)).alias("row"))
-    measures = [*aggregates(), F.count_if("is_added").alias("added_count")]
-    return per_window(standing.select(*READING_KEY, "row.*"), measures, rules.window).where(F.col("added_count") > 0)
-
-
-def _on_days_of(silver: DataFrame, bronze: DataFrame, rules: Rules) -> DataFrame:
-    """Silver without the days that no valid bronze row falls in, as a filter that the scan takes over.
-
-    Silver holds years and a backfill a few days. One range would not do, since unset clocks say 1970.
-    """
-    day = period_number("event_time", DAY)
-    days = bronze.where(is_valid(rules)).select(day).distinct().limit(MAX_FILTER_DAYS + 1).collect()
-    if len(days) > MAX_FILTER_DAYS:
-        return silver
-    time = F.col("event_time")
-    midnights = [[F.timestamp_micros(F.lit(micros(DAY) * edge)) for edge in (number, number + 1)] for (number,) in days]
-    return silver.where(reduce(operator.or_, [(time >= start) & (time < end) for start, end in midnights], F.lit(False)))

@@ -5,7 +5,9 @@ WITH valid AS (
 ),
 kept AS (
     SELECT * FROM valid
-    QUALIFY row_number() OVER (PARTITION BY vehicle_id, event_time ORDER BY ingestion_time, speed_kmph, engine_temp_c) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY vehicle_id, event_time ORDER BY ingestion_time, speed_kmph, engine_temp_c
+    ) = 1
 )
 SELECT
     vehicle_id,

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tachoflow.functions.time import period_label
 from tachoflow.schemas import BRONZE
 from tachoflow.session import new_workspace
 from tachoflow.sinks.snapshot import SnapshotTable
@@ -18,7 +17,7 @@ def bronze_compact_by_day(spark: SparkSession, data_dir: str, work_dir: str | No
     `spark.sql.adaptive.advisoryPartitionSizeInBytes`, and a large day is written by many tasks.
     """
     base = work_dir or new_workspace(spark, "compaction")
-    table = SnapshotTable(spark, f"{base}/bronze_by_day", BRONZE, period_label("event_time"))
+    table = SnapshotTable(spark, f"{base}/bronze_by_day", BRONZE, by="event_time")
     table.overwrite(BRONZE_READINGS.read(spark, data_dir))
     return folder_totals(table.read())
 

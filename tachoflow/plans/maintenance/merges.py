@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tachoflow.functions.time import period_label
-from tachoflow.operators.timeline import Timeline, total
+from tachoflow.operators.timeline import Timeline, total_before
 from tachoflow.operators.upsert import newest_updates, upsert_newer
 from tachoflow.schemas import GOLD_SPEED, SPEED_UPDATE, WINDOW_KEY, column_types, conform, schema_of
 from tachoflow.session import materialize, new_workspace
@@ -25,7 +24,7 @@ def gold_upsert_batches(spark: SparkSession, data_dir: str, work_dir: str | None
     `last_batch_id` is the batch that set a row's value, and null for a row that no batch touched.
     """
     base = work_dir or new_workspace(spark, "upsert")
-    table = SnapshotTable(spark, f"{base}/merged_speed_5min", VERSIONED_SPEED, period_label("window_start"))
+    table = SnapshotTable(spark, f"{base}/merged_speed_5min", VERSIONED_SPEED, by="window_start")
     if not table.locations():
         table.overwrite(STORED_SPEED.read(spark, data_dir).withColumn("last_batch_id", F.lit(None).cast("long")))
     # The backlog is read with the columns it really has; a declared schema would hide a misfit.
@@ -74,6 +73,6 @@ def merge_audit(stored: DataFrame, backlog: DataFrame) -> DataFrame:
         )
     )
     timeline = Timeline.in_blocks(materialize(batches), [], "batch_id", BATCHES_PER_SLICE)
-    summed = timeline.look_back(inserted_before=total(F.col("inserted_rows"))).rows
+    summed = timeline.look(inserted_before=total_before(F.col("inserted_rows"))).rows
     table_rows = stored.select(F.count("*")).scalar() + F.col("inserted_before") + F.col("inserted_rows")
     return summed.select(*batches.columns, table_rows.alias("table_rows"))

@@ -29,8 +29,7 @@ def anomaly_scores(gold: Iterable[DataFrame], threshold: float = ANOMALY_SCORE)
     Counts enter as logarithms. If the features' covariance has no inverse, every score is null.
     """
     features = [F.col("avg_speed"), F.col("max_engine_temp"), F.log("event_count")]
-    is_complete = F.col("avg_speed").isNotNull() & F.col("max_engine_temp").isNotNull() & F.col("event_count").isNotNull()
-    windows = materialize(side_by_side(gold).where(is_complete))
+    windows = materialize(side_by_side(gold).dropna())
     score = _squared_mahalanobis(windows, features)
     return windows.select("vehicle_id", "window_start", score.alias("score"), (score > threshold).alias("is_anomaly"))
 

@@ -66,7 +66,8 @@ def forecast_heat(examples: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     Without training examples of both outcomes, the forecast is that the engine stays as it is.
     """
     # How far below the limit a cold engine is says nothing more, so distances are cut off.
-    nearness = [F.greatest(F.col(name) - rules.hot_from, F.lit(-15.0)) for name in ("last_temp", "avg_temp", "max_temp")]
+    temperatures = map(F.col, ["last_temp", "avg_temp", "max_temp"])
+    nearness = [F.greatest(temperature - rules.hot_from, F.lit(-15.0)) for temperature in temperatures]
     features = [*nearness, *map(F.col, ["is_hot", "usual_heat", "avg_speed", "last_speed"]), F.log("readings")]
     training, scored = _split(examples, features, label="next_is_hot")
 
@@ -89,7 +90,8 @@ def forecast_speed(examples: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     if training.select(F.min("label") < F.max("label")).first()[0]:
         scored = LinearRegression(regParam=0.1, solver="normal").fit(training).transform(scored)
         prediction = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(float(rules.speed_up_to)))
-    return scored.select("vehicle_id", "window_start", "avg_speed", "next_avg_speed", prediction.alias("predicted_speed"))
+    known = ["vehicle_id", "window_start", "avg_speed", "next_avg_speed"]
+    return scored.select(*known, prediction.alias("predicted_speed"))
 
 
 def _split(examples: DataFrame, features: list[Column], label: str) -> tuple[DataFrame, DataFrame]:

@@ -53,7 +53,8 @@ def cluster_styles(profiles: DataFrame, styles: int = 4) -> DataFrame:
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=styles, seed=seed, initSteps=styles).fit(points)
 
-    model = min(concurrently(profiles.sparkSession, fit, SEEDS), key=lambda fitted: round(fitted.summary.trainingCost, 6))
+    models = concurrently(profiles.sparkSession, fit, SEEDS)
+    model = min(models, key=lambda fitted: round(fitted.summary.trainingCost, 6))
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(*profiles.columns, numbers[F.col("prediction")].alias("cluster_id"))

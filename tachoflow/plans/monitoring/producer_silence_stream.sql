@@ -7,7 +7,8 @@ pauses AS (
 measured AS (
     SELECT
         *,
-        epoch_us(coalesce(resumed_at, (SELECT max(ingestion_time) FROM bronze_readings))) - epoch_us(silent_from) AS quiet_us
+        epoch_us(coalesce(resumed_at, (SELECT max(ingestion_time) FROM bronze_readings)))
+            - epoch_us(silent_from) AS quiet_us
     FROM pauses
 )
 SELECT producer_id, silent_from, resumed_at, quiet_us // 1000000 AS silent_sec FROM measured WHERE quiet_us > 600000000

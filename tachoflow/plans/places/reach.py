@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tachoflow.functions.geo import CELL, grid_cell
 from tachoflow.functions.time import floor_div, seconds_between
 from tachoflow.operators.routes import least_costs
-from tachoflow.operators.timeline import Timeline, nearest
+from tachoflow.operators.timeline import Timeline, previous
 from tachoflow.rules import DEFAULT_RULES, Rules
 from tachoflow.schemas import READING_KEY
 from tachoflow.sources.tables import SILVER_READINGS
@@ -41,9 +41,11 @@ def observed_links(located: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     cell, left = F.struct(*CELL), F.col("left")
     entries = (
         Timeline.by_vehicle(located)
-        .look_back(previous_cell=nearest(cell))
+        .look(previous_cell=previous(*CELL))
         .where(~cell.eqNullSafe(F.col("previous_cell")))
-        .look_back(left=nearest(F.struct("event_time", *CELL)))
+        .select(*CELL)
+        .settled()
+        .look(left=previous("event_time", *CELL))
         .rows
     )
     duration = seconds_between(left["event_time"], "event_time")

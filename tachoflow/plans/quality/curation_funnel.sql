@@ -4,7 +4,8 @@ WITH judged AS (
         CASE
             WHEN coalesce(vehicle_id, producer_id) IS NULL AND event_time IS NULL
                 AND coalesce(speed_kmph, engine_temp_c, fuel_level_pct, latitude, longitude) IS NULL THEN 'unreadable'
-            WHEN vehicle_id IS NULL OR event_time IS NULL OR speed_kmph IS NULL OR engine_temp_c IS NULL THEN 'incomplete'
+            WHEN vehicle_id IS NULL OR event_time IS NULL OR speed_kmph IS NULL OR engine_temp_c IS NULL
+                THEN 'incomplete'
             WHEN speed_kmph = 0 THEN 'standing'
             WHEN speed_kmph < 0 OR speed_kmph > 250 THEN 'bad_speed'
             WHEN engine_temp_c NOT BETWEEN 60 AND 120 THEN 'bad_temp'

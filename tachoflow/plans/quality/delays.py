@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tachoflow.functions.time import MINUTE, micros, micros_between, utc_day
 from tachoflow.functions.validity import is_valid
 from tachoflow.operators.quantiles import histogram, percentile, rows_where
-from tachoflow.operators.timeline import Timeline, highest
+from tachoflow.operators.timeline import Timeline, highest_before
 from tachoflow.rules import DEFAULT_RULES, Rules
 from tachoflow.schemas import READING_KEY
+from tachoflow.session import materialize
 from tachoflow.sources.tables import BRONZE_READINGS, SILVER_READINGS
 
 LIMITS_IN_MINUTES = (1, 5, 10, 30, 60, 360, 1440)
@@ -48,13 +49,14 @@ def losses_by_limit(
 
     A row is late if it lags by the limit or more behind the front, the newest event time of earlier loads.
     """
-    copies = bronze.where(is_valid(rules)).groupBy(*READING_KEY, "ingestion_time").count()
+    valid = bronze.where(is_valid(rules))
     lag = micros_between("event_time", "front")
-    late_rows = [F.sum(F.when(lag >= micros(limit * MINUTE), F.col("count")).otherwise(0)) for limit in limits]
+    late_rows = [F.count_if(lag >= micros(limit * MINUTE)) for limit in limits]
+    # One load may hold a large part of the rows. Adaptive execution broadcasts the fronts, or else splits that load.
     readings = (
-        copies.join(_fronts(copies), "ingestion_time")
+        valid.join(_fronts(valid), "ingestion_time")
         .groupBy(*READING_KEY)
-        .agg(F.sum("count").alias("rows"), F.array(*late_rows).alias("late"))
+        .agg(F.count("*").alias("rows"), F.array(*late_rows).alias("late"))
     )
 
     def losses(place: int, limit: int) -> Column:
@@ -74,5 +76,5 @@ def losses_by_limit(
 def _fronts(rows: DataFrame) -> DataFrame:
     """For each ingestion time, the `front` that the loads before it had reached; null for the first."""
     loads = rows.groupBy("ingestion_time").agg(F.max("event_time").alias("newest"))
-    timeline = Timeline.in_blocks(loads, [], "ingestion_time", micros(MINUTE))
-    return timeline.look_back(front=highest(F.col("newest"))).rows.drop("newest")
+    timeline = Timeline.in_blocks(materialize(loads), [], "ingestion_time", micros(MINUTE))
+    return timeline.look(front=highest_before(F.col("newest"))).rows.drop("newest")

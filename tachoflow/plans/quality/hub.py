@@ -1,10 +1,12 @@
-"""The health of the hub itself, from its envelopes alone."""
+"""The health of the hub and of the way to it: losses, load and retries."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tachoflow.functions.time import HOUR, MINUTE, floor_time
-from tachoflow.operators.timeline import Timeline, nearest
+from tachoflow.functions.time import HOUR, MINUTE, floor_time, seconds_between
+from tachoflow.operators.ingest import parse_envelopes
+from tachoflow.operators.timeline import Timeline, previous
+from tachoflow.schemas import READING_KEY
 from tachoflow.sources.tables import HUB_ENVELOPES
 
 # Sequence numbers are unique within a hub partition, so a slice has at most this many messages.
@@ -18,16 +20,15 @@ def hub_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_gaps(envelopes: DataFrame) -> DataFrame:
     """One row per two neighbouring messages of a hub partition whose sequence numbers are not consecutive."""
-    number = F.col("sequence_number")
     timeline = Timeline.in_blocks(envelopes, ["hub_partition"], "sequence_number", NUMBERS_PER_SLICE)
-    pairs = timeline.look_back(after_sequence=nearest(number), after_time=nearest(F.col("enqueued_time"))).rows
-    lost = number - F.col("after_sequence") - 1
+    pairs = timeline.look(earlier=previous("sequence_number", "enqueued_time")).rows
+    lost = F.col("sequence_number") - F.col("earlier.sequence_number") - 1
     return pairs.where(lost > 0).select(
         "hub_partition",
-        "after_sequence",
-        number.alias("before_sequence"),
+        F.col("earlier.sequence_number").alias("after_sequence"),
+        F.col("sequence_number").alias("before_sequence"),
         lost.alias("lost_messages"),
-        "after_time",
+        F.col("earlier.enqueued_time").alias("after_time"),
         F.col("enqueued_time").alias("before_time"),
     )
 
@@ -51,3 +52,26 @@ def partition_load(envelopes: DataFrame) -> DataFrame:
     )
     in_all_partitions = F.sum("message_count").over(Window.partitionBy("hour_start"))
     return hours.withColumn("hour_share", F.col("message_count") / in_all_partitions)
+
+
+def hub_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per gateway how often it sends a reading again and for how long, which the lateness limit must cover."""
+    return retries_per_gateway(HUB_ENVELOPES.read(spark, data_dir))
+
+
+def retries_per_gateway(envelopes: DataFrame) -> DataFrame:
+    """One row per gateway, over the messages that name a vehicle and an event time, valid or not."""
+    sends = F.col("sends")
+    readings = (
+        parse_envelopes(envelopes)
+        .dropna(subset=READING_KEY)
+        .groupBy("producer_id", *READING_KEY)
+        .agg(F.count("*").alias("sends"), seconds_between(F.min("enqueued_time"), F.max("enqueued_time")).alias("span"))
+    )
+    return readings.groupBy("producer_id").agg(
+        F.count("*").alias("reading_count"),
+        F.count_if(sends > 1).alias("resent_readings"),
+        F.sum(sends - 1).alias("extra_messages"),
+        F.max(sends).alias("most_sends"),
+        F.max("span").alias("longest_retry_sec"),
+    )

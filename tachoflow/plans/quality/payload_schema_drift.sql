@@ -17,7 +17,8 @@ SELECT
         ELSE lower(json_kind)
     END AS value_kind,
     field_name IN (
-        'vehicle_id', 'producer_id', 'event_time', 'speed_kmph', 'engine_temp_c', 'fuel_level_pct', 'latitude', 'longitude'
+        'vehicle_id', 'producer_id', 'event_time',
+        'speed_kmph', 'engine_temp_c', 'fuel_level_pct', 'latitude', 'longitude'
     ) AS is_declared,
     count(*) AS message_count,
     min(enqueued_time) AS first_seen,

@@ -3,8 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tachoflow.functions.payload import JSON_WHITE_SPACE, body_text, field_kinds, unfit_fields
-from tachoflow.functions.time import period_label
+from tachoflow.functions.payload import (
+    ANY_FIELDS,
+    JSON_WHITE_SPACE,
+    TYPED_FIELDS,
+    body_text,
+    last_entries,
+    mark_strings,
+    typed_fields_as_text,
+    unmarked,
+    value_kind,
+)
+from tachoflow.operators.ingest import parse_envelopes, with_computed, with_json_object
 from tachoflow.schemas import READING
 from tachoflow.session import new_workspace
 from tachoflow.sinks.snapshot import SnapshotTable
@@ -15,7 +25,7 @@ def envelope_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None
     """Set aside, with their bytes and a reason, the hub messages that parsing would silently turn into nulls."""
     base = work_dir or new_workspace(spark, "quarantine")
     faulty = faulty_envelopes(HUB_ENVELOPES.read(spark, data_dir))
-    table = SnapshotTable(spark, f"{base}/faulty_envelopes", faulty.schema, period_label("enqueued_time"))
+    table = SnapshotTable(spark, f"{base}/faulty_envelopes", faulty.schema, by="enqueued_time")
     table.overwrite(faulty)
     return table.read().select("hub_partition", "sequence_number", "reason", "bad_fields", "body_bytes")
 
@@ -23,21 +33,26 @@ def envelope_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None
 def faulty_envelopes(envelopes: DataFrame) -> DataFrame:
     """The envelopes whose `reason` is `empty`, `not_object` or `bad_field`, the last with its `bad_fields`.
 
-    Missing fields, unknown fields and implausible values are no fault of the envelope.
+    Missing fields, unknown fields and implausible values are no fault of the envelope. Only a body that
+    gave a null is parsed a second time, to tell unfit fields from absent ones.
     """
-    text, unfit = body_text("body"), F.col("unfit")
+    text, is_object = body_text("body"), F.col("is_object")
+    suspects = parse_envelopes(envelopes).where(F.greatest(*map(F.isnull, TYPED_FIELDS)))
+    unfit = [F.when(F.isnull(name) & F.col("as_sent")[name].isNotNull(), name) for name in TYPED_FIELDS]
     reason = (
         F.when(F.col("body").isNull() | text.rlike(JSON_WHITE_SPACE), "empty")
-        .when(unfit.isNull(), "not_object")
+        .when(~is_object, "not_object")
         .otherwise("bad_field")
     )
-    # Exploding a single value keeps the optimizer from copying the parse into the filter.
-    checked = envelopes.withColumn("unfit", F.explode(F.array(unfit_fields(text))))
-    return checked.where(unfit.isNull() | (F.size(unfit) > 0)).select(
-        *envelopes.columns,
-        reason.alias("reason"),
-        F.array_join(unfit, ",").alias("bad_fields"),
-        F.zeroifnull(F.length("body")).cast("long").alias("body_bytes"),
+    return (
+        with_computed(suspects, "as_sent", typed_fields_as_text(text))
+        .select(
+            *envelopes.columns,
+            reason.alias("reason"),
+            F.when(is_object, F.concat_ws(",", *unfit)).alias("bad_fields"),
+            F.zeroifnull(F.length("body")).cast("long").alias("body_bytes"),
+        )
+        .where(~F.col("bad_fields").eqNullSafe(""))
     )
 
 
@@ -48,12 +63,22 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fields_in_use(envelopes: DataFrame) -> DataFrame:
     """One row per top-level field name and JSON kind of value, over the bodies that are JSON objects."""
+    name = unmarked(F.col("key"))
     return (
-        envelopes.select("enqueued_time", F.inline(field_kinds(body_text("body"))))
-        .groupBy("field_name", "value_kind", F.col("field_name").isin(READING.names).alias("is_declared"))
+        with_json_object(envelopes, "fields", mark_strings(body_text("body")), ANY_FIELDS)
+        .select("enqueued_time", F.inline(last_entries(F.col("fields"))))
+        .groupBy("key", value_kind(F.col("value")).alias("value_kind"))
         .agg(
             F.count("*").alias("message_count"),
             F.min("enqueued_time").alias("first_seen"),
             F.max("enqueued_time").alias("last_seen"),
         )
+        .select(
+            name.alias("field_name"),
+            "value_kind",
+            name.isin(READING.names).alias("is_declared"),
+            "message_count",
+            "first_seen",
+            "last_seen",
+        )
     )

@@ -23,10 +23,11 @@ steps AS (
         *,
         2 * 6371 * asin(sqrt(least(1,
             pow(sin(radians(latitude - last_latitude) / 2), 2)
-            + cos(radians(last_latitude)) * cos(radians(latitude)) * pow(sin(radians(longitude - last_longitude) / 2), 2)
+            + cos(radians(last_latitude)) * cos(radians(latitude))
+                * pow(sin(radians(longitude - last_longitude) / 2), 2)
         ))) AS km
     FROM pairs
-    WHERE hours IS NOT NULL
+    WHERE latitude + longitude + last_latitude + last_longitude IS NOT NULL
 )
 SELECT vehicle_id, event_time, 'jump' AS fault, km AS distance_km FROM steps WHERE km / hours > 250
 UNION ALL

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tachoflow.functions.geo import fix, great_circle_km, implied_kmph
-from tachoflow.operators.timeline import Timeline, nearest
+from tachoflow.functions.geo import FIX, fix, great_circle_km, implied_kmph
+from tachoflow.functions.time import utc_day
+from tachoflow.operators.timeline import Timeline, previous, previous_where
 from tachoflow.rules import DEFAULT_RULES, Rules
 from tachoflow.schemas import READING_KEY
 from tachoflow.sources.tables import SILVER_READINGS
 
+# A position can be off by this much through poor reception alone.
+RECEPTION_ERROR_KM = 1
+
 
 def position_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the readings whose position is missing, impossible, zero, frozen or too far from the last one."""
@@ -37,9 +41,36 @@ def position_faults(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
     return (
         Timeline.by_vehicle(silver)
-        .look_back(before=nearest(usable))
+        .look(before=previous_where(plain_fault.isNull(), *FIX))
         .rows.withColumn("distance_km", great_circle_km(before, usable))
         .withColumn("fault", fault)
         .where(F.col("fault").isNotNull())
         .select(*READING_KEY, "fault", F.when(F.col("fault") == "jump", distance).alias("distance_km"))
     )
+
+
+def shared_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ids that several trackers use at once, such as the factory id, by how often they seem to leap."""
+    return shared_ids(SILVER_READINGS.read(spark, data_dir))
+
+
+def shared_ids(
+    silver: DataFrame, min_steps: int = 20, max_share: float = 0.1, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The vehicles and UTC days with enough steps between positions, of which too many are impossible.
+
+    One tracker leaps only now and then. Trackers that share an id take turns, and so leap back and forth.
+    """
+    is_located = F.col("is_geo_valid") & (F.abs("latitude") + F.abs("longitude") > 0)
+    before, distance = F.col("before"), F.col("distance_km")
+    is_impossible = (distance > RECEPTION_ERROR_KM) & (implied_kmph(distance, before, fix()) > rules.speed_up_to)
+    return (
+        Timeline.by_vehicle(silver.where(is_located))
+        .look(before=previous(*FIX))
+        .rows.where(before.isNotNull())
+        .withColumn("distance_km", great_circle_km(before, fix()))
+        .groupBy("vehicle_id", utc_day("event_time").alias("event_day"))
+        .agg(F.count("*").alias("step_count"), F.count_if(is_impossible).alias("impossible_steps"))
+        .withColumn("impossible_share", F.col("impossible_steps") / F.col("step_count"))
+        .where((F.col("step_count") >= min_steps) & (F.col("impossible_share") > max_share))
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tachoflow.functions.time import HOUR, floor_time, period_label
+from tachoflow.functions.time import HOUR, floor_time
 from tachoflow.functions.validity import broken_rule, is_valid
 from tachoflow.operators.curate import PRECEDENCE
 from tachoflow.rules import DEFAULT_RULES, Rules
@@ -17,7 +17,7 @@ def silver_reject_quarantine(spark: SparkSession, data_dir: str, work_dir: str |
     """Keep every bronze row that does not reach silver, whole, with the rule that stopped it."""
     base = work_dir or new_workspace(spark, "quarantine")
     rejected = rejected_rows(BRONZE_READINGS.read(spark, data_dir))
-    table = SnapshotTable(spark, f"{base}/rejected_readings", rejected.schema, period_label("ingestion_time"))
+    table = SnapshotTable(spark, f"{base}/rejected_readings", rejected.schema, by="ingestion_time")
     table.overwrite(rejected)
     return table.read().select(*READING_KEY, "speed_kmph", "engine_temp_c", "ingestion_time", "reason")
 

@@ -2,7 +2,8 @@ WITH judged AS (
     SELECT
         *,
         CASE
-            WHEN vehicle_id IS NULL OR event_time IS NULL OR speed_kmph IS NULL OR engine_temp_c IS NULL THEN 'incomplete'
+            WHEN vehicle_id IS NULL OR event_time IS NULL OR speed_kmph IS NULL OR engine_temp_c IS NULL
+                THEN 'incomplete'
             WHEN speed_kmph <= 0 OR speed_kmph > 250 THEN 'speed'
             WHEN engine_temp_c NOT BETWEEN 60 AND 120 THEN 'temperature'
         END AS broken_rule

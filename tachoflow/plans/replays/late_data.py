@@ -8,13 +8,15 @@ from pyspark.sql.types import TimestampType
 from tachoflow.functions.time import EPOCH, HALF_DAY, floor_time
 from tachoflow.functions.validity import is_valid
 from tachoflow.schemas import SILVER, schema_of
-from tachoflow.session import new_workspace
+from tachoflow.session import few_rows, new_workspace
 from tachoflow.sinks.append import AppendTable
 from tachoflow.sinks.gold import GoldTables
+from tachoflow.sources.hub import Hub
 from tachoflow.sources.replay import Replay
-from tachoflow.sources.tables import BRONZE_READINGS, SILVER_READINGS, few_rows
+from tachoflow.sources.tables import BRONZE_READINGS, HUB_ENVELOPES, SILVER_READINGS
 from tachoflow.streaming.health import watermark_of
 from tachoflow.streaming.layers import start_gold, start_silver
+from tachoflow.streaming.pipeline import Pipeline
 from tachoflow.streaming.runner import AS_SOON_AS_POSSIBLE, Runner, running
 from tachoflow.streaming.windows import UPDATE_FEED, start_update_feed
 
@@ -63,6 +65,22 @@ def gold_update_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.read()
 
 
+def hub_late_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the pipeline over successive deliveries, then add the readings it dropped as late and repair gold.
+
+    The views end up as if no message had been late.
+    """
+    base = new_workspace(spark, "catch-up")
+    replay = Replay.by_half_day(HUB_ENVELOPES.read(spark, data_dir), "enqueued_time", f"{base}/hub")
+    pipeline = Pipeline(spark, Hub.files(replay.inbox.path), base)
+    with pipeline.live() as streams:
+        for _ in replay.deliveries():
+            for stream in streams:
+                stream.processAllAvailable()
+    pipeline.catch_up()
+    return pipeline.views()
+
+
 def _replay_silver(spark: SparkSession, data_dir: str, base: str) -> Replay:
     needed = ["vehicle_id", "event_time", "speed_kmph", "engine_temp_c", "ingestion_time"]
     return Replay.by_half_day(SILVER_READINGS.read(spark, data_dir).select(*needed), "ingestion_time", f"{base}/silver")
@@ -86,5 +104,5 @@ def _account_for_rows(deliveries: DataFrame, bronze: DataFrame, silver: DataFram
     )
     written = silver.groupBy(delivery).agg(F.count("*").alias("written_rows"))
     counts = deliveries.join(offered, "delivery_start", "left").join(written, "delivery_start", "left").fillna(0)
-    repeated = F.col("valid_rows") - F.col("late_rows") - F.col("written_rows")
-    return counts.select(*deliveries.columns, "valid_rows", "late_rows", repeated.alias("repeated_rows"), "written_rows")
+    repeated = (F.col("valid_rows") - F.col("late_rows") - F.col("written_rows")).alias("repeated_rows")
+    return counts.select(*deliveries.columns, "valid_rows", "late_rows", repeated, "written_rows")

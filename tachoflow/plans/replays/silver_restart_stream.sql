@@ -10,13 +10,16 @@ runs AS (
 timely AS (
     SELECT * FROM runs
     WHERE in_first_run OR coalesce(
-        event_time > (SELECT date_trunc('millisecond', max(event_time)) - INTERVAL 10 MINUTE FROM runs WHERE in_first_run),
+        event_time
+            > (SELECT date_trunc('millisecond', max(event_time)) - INTERVAL 10 MINUTE FROM runs WHERE in_first_run),
         true
     )
 ),
 kept AS (
     SELECT * FROM timely
-    QUALIFY row_number() OVER (PARTITION BY vehicle_id, event_time ORDER BY ingestion_time, speed_kmph, engine_temp_c) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY vehicle_id, event_time ORDER BY ingestion_time, speed_kmph, engine_temp_c
+    ) = 1
 )
 SELECT vehicle_id, event_time, speed_kmph::DOUBLE AS speed_kmph, engine_temp_c::DOUBLE AS engine_temp_c, ingestion_time
 FROM kept

@@ -5,7 +5,8 @@ FROM stored_speed_5min
 UNION ALL
 SELECT
     'vehicle_engine_temp_5min' AS table_name, count(*) AS row_count, count(DISTINCT vehicle_id) AS vehicle_count,
-    sum(max_engine_temp)::DOUBLE AS metric_sum, min(window_start) AS first_window_start, max(window_end) AS last_window_end
+    sum(max_engine_temp)::DOUBLE AS metric_sum,
+    min(window_start) AS first_window_start, max(window_end) AS last_window_end
 FROM stored_temp_5min
 UNION ALL
 SELECT

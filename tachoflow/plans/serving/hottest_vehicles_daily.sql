@@ -10,7 +10,8 @@ WITH days AS (
 )
 SELECT
     event_day,
-    (row_number() OVER (PARTITION BY event_day ORDER BY hot_windows DESC, peak_temp DESC, vehicle_id))::INTEGER AS place,
+    (row_number() OVER (PARTITION BY event_day ORDER BY hot_windows DESC, peak_temp DESC, vehicle_id))::INTEGER
+        AS place,
     vehicle_id, hot_windows, all_windows, peak_temp
 FROM days
 WHERE hot_windows > 0

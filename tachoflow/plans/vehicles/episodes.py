@@ -2,12 +2,22 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tachoflow.functions.time import seconds_between
-from tachoflow.operators.timeline import Timeline, nearest, total
+from tachoflow.operators.timeline import (
+    Timeline,
+    following,
+    highest_before,
+    previous,
+    rows_after,
+    total_before,
+    with_sessions,
+)
 from tachoflow.rules import DEFAULT_RULES, Rules
+from tachoflow.schemas import READING_KEY
+from tachoflow.session import materialize
 from tachoflow.sources.tables import BRONZE_READINGS, SILVER_READINGS
 
 
@@ -18,19 +28,33 @@ def hot_engine_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_spells(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per run of hot readings. A reading that is not hot ends it, and so does a long pause."""
-    return (
-        Timeline.by_vehicle(silver)
-        .runs(same=["is_engine_hot"], max_pause=rules.max_pause)
-        .rows.where("is_engine_hot")
-        .groupBy("vehicle_id", F.col("run_start").alias("episode_start"))
-        .agg(
-            F.max("event_time").alias("episode_end"),
-            F.count("*").alias("reading_count"),
-            F.max("engine_temp_c").alias("peak_temp"),
-            F.min(F.struct(-F.col("engine_temp_c"), "event_time"))["event_time"].alias("peak_time"),
-            F.avg("speed_kmph").alias("avg_speed"),
-        )
+    episodes = _spells(silver, F.col("is_engine_hot"), rules).agg(
+        F.min("event_time").alias("episode_start"),
+        F.max("event_time").alias("episode_end"),
+        F.count("*").alias("reading_count"),
+        F.max("engine_temp_c").alias("peak_temp"),
+        F.min(F.struct(-F.col("engine_temp_c"), "event_time"))["event_time"].alias("peak_time"),
+        F.avg("speed_kmph").alias("avg_speed"),
     )
+    return episodes.drop("spell")
+
+
+def speeding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each spell in which a vehicle stayed above 120 km/h, with its top speed."""
+    return speeding_spells(SILVER_READINGS.read(spark, data_dir))
+
+
+def speeding_spells(silver: DataFrame, limit_kmph: float = 120, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per run of readings above the limit. A single one may be a sensor's spike and is left out."""
+    excess = F.col("speed_kmph") - limit_kmph
+    episodes = _spells(silver, excess > 0, rules).agg(
+        F.min("event_time").alias("episode_start"),
+        F.max("event_time").alias("episode_end"),
+        F.count("*").alias("reading_count"),
+        F.max("speed_kmph").alias("top_speed"),
+        F.avg(excess).alias("avg_excess"),
+    )
+    return episodes.where(F.col("reading_count") > 1).drop("spell")
 
 
 def idle_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,20 +74,16 @@ def idle_spells(
         & F.col("event_time").isNotNull()
         & F.col("speed_kmph").between(0, rules.speed_up_to)
     )
-    is_standing = F.min(F.struct("ingestion_time", "speed_kmph"))["speed_kmph"] == 0
-    return (
-        Timeline.by_vehicle(bronze.where(is_usable))
-        .collapse("event_time", is_standing.alias("is_standing"))
-        .runs(same=["is_standing"], max_pause=rules.max_pause)
-        .rows.where("is_standing")
-        .groupBy("vehicle_id", F.col("run_start").alias("idle_start"))
-        .agg(
-            F.max("event_time").alias("idle_end"),
-            seconds_between(F.min("event_time"), F.max("event_time")).alias("idle_sec"),
-            F.count("*").alias("reading_count"),
-        )
-        .where(F.col("idle_sec") >= at_least.total_seconds())
+    first_standing = F.min(F.when(F.col("speed_kmph") == 0, F.col("ingestion_time")))
+    is_standing = first_standing.eqNullSafe(F.min("ingestion_time"))
+    readings = materialize(bronze.where(is_usable).groupBy(*READING_KEY).agg(is_standing.alias("is_standing")))
+    episodes = _spells(readings, F.col("is_standing"), rules).agg(
+        F.min("event_time").alias("idle_start"),
+        F.max("event_time").alias("idle_end"),
+        seconds_between(F.min("event_time"), F.max("event_time")).alias("idle_sec"),
+        F.count("*").alias("reading_count"),
     )
+    return episodes.where(F.col("idle_sec") >= at_least.total_seconds()).drop("spell")
 
 
 def vehicle_producer_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,18 +99,28 @@ def gateway_periods(silver: DataFrame) -> DataFrame:
     """
     versions = (
         Timeline.by_vehicle(silver.where(F.col("producer_id").isNotNull()))
-        .runs(same=["producer_id"])
-        .collapse("run_start", F.count("*").alias("reading_count"), keep=["producer_id"])
+        .look(before=previous("producer_id"), rows_left=rows_after())
+        .where(~F.col("producer_id").eqNullSafe(F.col("before.producer_id")))
+        .select("producer_id", "rows_left")
         .settled()
-        .look_back(versions_before=total(F.lit(1)))
-        .look_ahead(valid_to=nearest(F.col("run_start")))
+        .look(versions_before=total_before(F.lit(1)), successor=following("event_time", "rows_left"))
     )
     return versions.rows.select(
         "vehicle_id",
         (F.col("versions_before") + 1).alias("version_number"),
         "producer_id",
-        F.col("run_start").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-        "reading_count",
+        F.col("event_time").alias("valid_from"),
+        F.col("successor.event_time").alias("valid_to"),
+        F.col("successor").isNull().alias("is_current"),
+        (F.col("rows_left") - F.coalesce("successor.rows_left", F.lit(-1))).alias("reading_count"),
     )
+
+
+def _spells(readings: DataFrame, condition: Column, rules: Rules) -> GroupedData:
+    """The readings that meet the condition, grouped by vehicle and `spell`.
+
+    Two of them share a spell if they share the session and the last reading that failed the condition.
+    """
+    last_break = highest_before(F.when(~condition, F.col("event_time")))
+    labelled = with_sessions(readings, rules.max_pause, last_break=last_break).where(condition)
+    return labelled.groupBy("vehicle_id", F.greatest("session_start", "last_break").alias("spell"))

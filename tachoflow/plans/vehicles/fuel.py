@@ -1,11 +1,13 @@
-"""The tank level: its real jumps, and its course without the noise."""
+"""The tank level: its real jumps, its course without the noise, and what each trip takes of it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tachoflow.functions.time import HOUR, micros, micros_between
 from tachoflow.functions.validity import has_fuel_level
 from tachoflow.operators.recurrence import solve_recurrence
-from tachoflow.operators.timeline import Timeline, nearest
+from tachoflow.operators.timeline import Timeline, previous, previous_where, with_sessions
+from tachoflow.rules import DEFAULT_RULES, Rules
 from tachoflow.schemas import READING_KEY
 from tachoflow.sources.tables import SILVER_READINGS
 
@@ -26,9 +28,9 @@ def level_jumps(silver: DataFrame, jump_pct: float = JUMP_PCT) -> DataFrame:
         .rows.where(F.abs(change) >= jump_pct)
         .select(
             *READING_KEY,
-            "previous_time",
+            F.col("before.event_time").alias("previous_time"),
             F.when(change > 0, "refuel").otherwise("loss").alias("kind"),
-            "level_before",
+            F.col("before.fuel_level_pct").alias("level_before"),
             F.col("fuel_level_pct").alias("level_after"),
             change,
         )
@@ -56,11 +58,46 @@ def smoothed_levels(silver: DataFrame, weight: float = 0.2, jump_pct: float = JU
     )
 
 
+def trip_fuel_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how much of its tank a vehicle used on each trip and per 100 km, leaving out refuelling and theft."""
+    return fuel_per_trip(SILVER_READINGS.read(spark, data_dir))
+
+
+def fuel_per_trip(silver: DataFrame, jump_pct: float = JUMP_PCT, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per trip of more than one reading. Its distance is each speed times the time to the next reading.
+
+    Small changes of the level count with their sign, so sloshing cancels out. Jumps are only counted.
+    """
+    readings = with_sessions(
+        silver,
+        rules.max_pause,
+        before=previous("event_time", "speed_kmph"),
+        gauged=previous_where(has_fuel_level(), "event_time", "fuel_level_pct"),
+    )
+    start = F.col("session_start")
+    hours = F.when(F.col("event_time") > start, micros_between("before.event_time", "event_time") / micros(HOUR))
+    is_comparable = has_fuel_level() & (F.col("gauged.event_time") >= start)
+    drop = F.when(is_comparable, F.round(F.col("gauged.fuel_level_pct") - F.col("fuel_level_pct"), 2))
+    is_jump = F.abs("drop") >= jump_pct
+    distance, used = F.sum(F.col("before.speed_kmph") * hours), F.sum(F.when(~is_jump, F.col("drop")))
+    return (
+        readings.withColumn("drop", drop)
+        .groupBy("vehicle_id", start.alias("trip_start"))
+        .agg(
+            F.max("event_time").alias("trip_end"),
+            distance.alias("distance_km"),
+            used.alias("fuel_used_pct"),
+            F.try_divide(100 * used, distance).alias("pct_per_100km"),
+            F.count_if(is_jump).alias("level_jumps"),
+        )
+        .where(F.col("trip_end") > F.col("trip_start"))
+    )
+
+
 def _level_changes(silver: DataFrame) -> Timeline:
-    """The readings with a usable level, each with the one before and the `change_pct` to two decimals."""
-    level = F.col("fuel_level_pct")
+    """The readings with a usable level, each with the one `before` and the `change_pct` to two decimals."""
     return (
         Timeline.by_vehicle(silver.where(has_fuel_level()))
-        .look_back(previous_time=nearest(F.col("event_time")), level_before=nearest(level))
-        .with_columns(change_pct=F.round(level - F.col("level_before"), 2))
+        .look(before=previous("event_time", "fuel_level_pct"))
+        .with_columns(change_pct=F.round(F.col("fuel_level_pct") - F.col("before.fuel_level_pct"), 2))
     )

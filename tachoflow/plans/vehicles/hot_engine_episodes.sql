@@ -1,7 +1,9 @@
 WITH marked AS (
     SELECT
         *,
-        coalesce(lag(is_engine_hot) OVER series AND event_time <= lag(event_time) OVER series + INTERVAL 10 MINUTE, false)
+        coalesce(
+            lag(is_engine_hot) OVER series AND event_time <= lag(event_time) OVER series + INTERVAL 10 MINUTE, false
+        )
             AS continues
     FROM silver_readings
     WINDOW series AS (PARTITION BY vehicle_id ORDER BY event_time)

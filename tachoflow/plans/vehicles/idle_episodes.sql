@@ -6,7 +6,9 @@ WITH kept AS (
 marked AS (
     SELECT
         *,
-        coalesce(lag(speed_kmph = 0) OVER series AND event_time <= lag(event_time) OVER series + INTERVAL 10 MINUTE, false)
+        coalesce(
+            lag(speed_kmph = 0) OVER series AND event_time <= lag(event_time) OVER series + INTERVAL 10 MINUTE, false
+        )
             AS continues
     FROM kept
     WINDOW series AS (PARTITION BY vehicle_id ORDER BY event_time)

@@ -1,11 +1,12 @@
-"""Trips: stretches of a vehicle's readings without a long pause."""
+"""Trips: stretches of a vehicle's readings without a long pause, and the stops between them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tachoflow.functions.geo import CELL, fix, great_circle_km, grid_cell, implied_kmph
+from tachoflow.functions.geo import CELL, FIX, fix, great_circle_km, grid_cell, implied_kmph
 from tachoflow.functions.time import seconds_between
-from tachoflow.operators.timeline import Timeline, nearest
+from tachoflow.functions.validity import has_fuel_level
+from tachoflow.operators.timeline import Timeline, previous, previous_where, with_sessions
 from tachoflow.rules import DEFAULT_RULES, Rules
 from tachoflow.sources.tables import SILVER_READINGS
 
@@ -22,12 +23,12 @@ def trips(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     take more than the highest valid speed is a positioning error and only counts in `skipped_steps`.
     """
     position, before = F.when(F.col("is_geo_valid"), fix()), F.col("before")
-    readings = Timeline.by_vehicle(silver).runs(max_pause=rules.max_pause, before=nearest(position)).rows
-    step_km = F.when(before["event_time"] >= F.col("run_start"), great_circle_km(before, position))
+    readings = with_sessions(silver, rules.max_pause, before=previous_where(F.col("is_geo_valid"), *FIX))
+    step_km = F.when(before["event_time"] >= F.col("session_start"), great_circle_km(before, position))
     is_jump = implied_kmph(F.col("step_km"), before, fix()) > rules.speed_up_to
     return (
         readings.withColumn("step_km", step_km)
-        .groupBy("vehicle_id", F.col("run_start").alias("trip_start"))
+        .groupBy("vehicle_id", F.col("session_start").alias("trip_start"))
         .agg(
             F.max("event_time").alias("trip_end"),
             F.count("*").alias("reading_count"),
@@ -53,13 +54,12 @@ def trips_between_cells(silver: DataFrame, cells_per_degree: int = 100, rules: R
     destination = {f"to_{cell}": F.max_by(cell, "event_time") for cell in CELL}
     ends = origin | destination
     located = (
-        Timeline.by_vehicle(silver)
-        .runs(max_pause=rules.max_pause)
-        .rows.where("is_geo_valid")
-        .select("vehicle_id", "run_start", "event_time", *grid_cell(cells_per_degree))
+        with_sessions(silver, rules.max_pause)
+        .where("is_geo_valid")
+        .select("vehicle_id", "session_start", "event_time", *grid_cell(cells_per_degree))
     )
     return (
-        located.groupBy("vehicle_id", "run_start")
+        located.groupBy("vehicle_id", "session_start")
         .agg(
             seconds_between(F.min("event_time"), F.max("event_time")).alias("duration_sec"),
             *[cell.alias(name) for name, cell in ends.items()],
@@ -72,3 +72,27 @@ def trips_between_cells(silver: DataFrame, cells_per_degree: int = 100, rules: R
             F.avg("duration_sec").alias("avg_duration_sec"),
         )
     )
+
+
+def parking_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where and for how long vehicles stood between trips, and what happened to their fuel meanwhile."""
+    return stops(SILVER_READINGS.read(spark, data_dir))
+
+
+def stops(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per pause between two trips, at the vehicle's last valid position before it.
+
+    `fuel_change_pct` is null unless the readings on both sides of the pause have a usable level.
+    """
+    levels = silver.withColumn("level", F.when(has_fuel_level(), F.col("fuel_level_pct")))
+    place = previous_where(F.col("is_geo_valid"), "latitude", "longitude")
+    pairs = Timeline.by_vehicle(levels).look(before=previous("event_time", "level"), place=place).rows
+    parked_sec = seconds_between("before.event_time", "event_time")
+    return pairs.where(parked_sec > rules.max_pause.total_seconds()).select(
+        "vehicle_id",
+        F.col("before.event_time").alias("parked_from"),
+        F.col("event_time").alias("parked_until"),
+        parked_sec.alias("parked_sec"),
+        "place.*",
+        F.round(F.col("level") - F.col("before.level"), 2).alias("fuel_change_pct"),
+    )

@@ -16,7 +16,7 @@ from tachoflow.functions.time import (
     shift_time,
     utc_day,
 )
-from tachoflow.operators.timeline import Timeline, nearest
+from tachoflow.operators.timeline import Timeline, following, previous
 from tachoflow.rules import DEFAULT_RULES, Rules
 from tachoflow.session import new_workspace
 from tachoflow.sinks.snapshot import SnapshotTable
@@ -30,7 +30,7 @@ def vehicle_daily_summary(spark: SparkSession, data_dir: str, work_dir: str | No
     """
     base = work_dir or new_workspace(spark, "daily")
     days = vehicle_days(SILVER_READINGS.read(spark, data_dir))
-    table = SnapshotTable(spark, f"{base}/vehicle_days", days.schema, F.col("event_day").cast("string"))
+    table = SnapshotTable(spark, f"{base}/vehicle_days", days.schema, by="event_day")
     table.replace_periods(days)
     return table.read()
 
@@ -78,8 +78,9 @@ def held_speeds(silver: DataFrame, max_hold: timedelta = MINUTE, rules: Rules =
     hold_end = F.least("next_time", shift_time("event_time", max_hold))
     own_start = floor_time("event_time", rules.window)
     own_end = shift_time(own_start, rules.window)
+    held_inside = micros_between("event_time", F.least(hold_end, own_end))
     parts = [
-        F.struct(own_start.alias("window_start"), micros_between("event_time", F.least(hold_end, own_end)).alias("held")),
+        F.struct(own_start.alias("window_start"), held_inside.alias("held")),
         F.struct(own_end.alias("window_start"), micros_between(own_end, hold_end).alias("held")),
     ]
     return (
@@ -107,19 +108,19 @@ def harsh_changes(
     Readings closer together than `min_gap_sec` only show noise, and those farther apart than `max_gap_sec`
     hide what happened between them, so such pairs are skipped.
     """
-    timeline = Timeline.by_vehicle(silver)
-    pairs = timeline.look_back(previous_time=nearest(F.col("event_time")), previous_speed=nearest(F.col("speed_kmph")))
-    gap = seconds_between("previous_time", "event_time")
-    rate = F.when(gap.between(min_gap_sec, max_gap_sec), (F.col("speed_kmph") - F.col("previous_speed")) / gap)
-    return pairs.rows.where(F.abs(rate) >= kmph_per_sec).select(
+    pairs = Timeline.by_vehicle(silver).look(before=previous("event_time", "speed_kmph")).rows
+    gap, previous_speed = seconds_between("before.event_time", "event_time"), F.col("before.speed_kmph")
+    rate = F.when(gap.between(min_gap_sec, max_gap_sec), (F.col("speed_kmph") - previous_speed) / gap)
+    return pairs.where(F.abs(rate) >= kmph_per_sec).select(
         "vehicle_id",
         "event_time",
         F.when(rate < 0, "braking").otherwise("acceleration").alias("kind"),
-        "previous_speed",
+        previous_speed.alias("previous_speed"),
         "speed_kmph",
         rate.alias("kmph_per_sec"),
     )
 
 
 def _with_next_time(silver: DataFrame) -> DataFrame:
-    return Timeline.by_vehicle(silver).look_ahead(next_time=nearest(F.col("event_time"))).rows
+    readings = Timeline.by_vehicle(silver).look(after=following("event_time")).rows
+    return readings.withColumn("next_time", F.col("after.event_time"))

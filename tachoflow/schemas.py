@@ -72,6 +72,8 @@ SILVER = schema_of(
 
 MEASURES = ["speed_kmph", "engine_temp_c", "fuel_level_pct", "latitude", "longitude"]
 READING_KEY = ["vehicle_id", "event_time"]
+# The same key for steps that sort by it: times seldom tie, so most comparisons end at the first column.
+READING_KEY_BY_TIME = ["event_time", "vehicle_id"]
 WINDOW_KEY = ["vehicle_id", "window_start", "window_end"]
 
 

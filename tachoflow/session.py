@@ -7,8 +7,11 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -18,6 +21,10 @@ SESSION_SETTINGS = {
     # Unlike the default INT96, this encoding has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Several streams in one application generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column costs more than planning a micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 Item = TypeVar("Item")
@@ -52,6 +59,11 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def few_rows(spark: SparkSession, records: list[dict], schema: StructType) -> DataFrame:
+    """A handful of records as a table whose size the optimizer knows, so joins with it need no shuffle."""
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, in storage that outlives any executor."""
     spark = rows.sparkSession

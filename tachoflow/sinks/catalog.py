@@ -32,11 +32,17 @@ def register_snapshot(table: SnapshotTable, name: str) -> None:
 
 
 def follow_snapshot(table: SnapshotTable, name: str, periods: Collection[str]) -> None:
-    """Point a registered table at the new folders of the periods that a merge has rewritten."""
+    """Point a registered table at the new folders of the periods that a merge has rewritten.
+
+    The catalog moves one period at a time. Its readers find each period whole, either old or new.
+    """
     locations = {period: path for period, path in table.locations().items() if period in periods}
-    _add_partitions(table.spark, name, locations)
-    for period, path in locations.items():
-        table.spark.sql(f"ALTER TABLE {name} PARTITION (period = {_quoted(period)}) SET LOCATION {_quoted(path)}")
+    partitions = table.spark.sql(f"SHOW PARTITIONS {name}").collect()
+    listed = {partition.removeprefix("period=") for (partition,) in partitions}
+    _add_partitions(table.spark, name, {period: path for period, path in locations.items() if period not in listed})
+    for period in sorted(listed & locations.keys()):
+        location = _quoted(locations[period])
+        table.spark.sql(f"ALTER TABLE {name} PARTITION (period = {_quoted(period)}) SET LOCATION {location}")
 
 
 def _add_partitions(spark: SparkSession, name: str, locations: dict[str, str]) -> None:

@@ -4,8 +4,9 @@ from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tachoflow.functions.time import DAY, period_label
+from tachoflow.functions.time import DAY
 from tachoflow.operators.metrics import METRICS, Metric, side_by_side
 from tachoflow.operators.upsert import upsert
 from tachoflow.schemas import GOLD_ALL, WINDOW_KEY
@@ -25,14 +26,20 @@ class GoldTables:
         cls, spark: SparkSession, base: str, metrics: Sequence[Metric] = METRICS, period: timedelta = DAY
     ) -> "GoldTables":
         """A table for each metric. A merge rewrites whole periods, so large fleets want short ones."""
-        label = period_label("window_start", period)
-        return cls(spark, {m.table: SnapshotTable(spark, f"{base}/{m.table}", m.schema, label) for m in metrics})
+        return cls._of(spark, base, {metric.table: metric.schema for metric in metrics}, period)
 
     @classmethod
     def combined(cls, spark: SparkSession, base: str, name: str, period: timedelta = DAY) -> "GoldTables":
         """One table with all metrics."""
-        label = period_label("window_start", period)
-        return cls(spark, {name: SnapshotTable(spark, f"{base}/{name}", GOLD_ALL, label)})
+        return cls._of(spark, base, {name: GOLD_ALL}, period)
+
+    @classmethod
+    def _of(cls, spark: SparkSession, base: str, schemas: Mapping[str, StructType], period: timedelta) -> "GoldTables":
+        tables = {
+            name: SnapshotTable(spark, f"{base}/{name}", schema, by="window_start", span=period)
+            for name, schema in schemas.items()
+        }
+        return cls(spark, tables)
 
     @property
     def metrics(self) -> list[Metric]:

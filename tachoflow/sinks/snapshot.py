@@ -5,20 +5,41 @@ import time
 import uuid
 from collections import deque
 from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
 
-from tachoflow.functions.time import HOUR
-from tachoflow.schemas import conform
-from tachoflow.session import cached
 from tachoflow.folder import Folder
-from tachoflow.sources.tables import few_rows
+from tachoflow.functions.time import DAY, HOUR, period_label, utc_midnight
+from tachoflow.schemas import conform
+from tachoflow.session import cached, few_rows
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class Version:
+    """One state of a table: the folder of each period, and the last named batch that went into it."""
+
+    layout: str
+    number: int = 0
+    batch: str | None = None
+    folders: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def file(self) -> str:
+        """Its name under `versions/`. The names sort in the order of the versions."""
+        return f"{self.number:012d}.json"
+
+    @property
+    def paths(self) -> set[str]:
+        """All that it is made of, relative to the table's folder."""
+        return {*self.folders.values(), f"versions/{self.file}"}
+
+
 class SnapshotTable:
     """A table kept as one folder per period, of which a change rewrites only those that it touches.
 
@@ -28,16 +49,26 @@ class SnapshotTable:
     one writer at a time; a change that another one overtook fails and alters nothing.
 
     Args:
-        period: a text expression that names the period of a row, such as `period_label("window_start")`.
+        by: the time or date column that decides a row's period. Without one, all rows share one period.
+        span: the length of a period. It cannot change once the table is written.
         retention: how long replaced folders stay for readers that began earlier. Only folders that this
-            object wrote itself are ever removed.
+            object wrote itself are ever removed; `unused_folders` lists what earlier runs left.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, period: Column, retention: timedelta = HOUR):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        by: str | None = None,
+        span: timedelta = DAY,
+        retention: timedelta = HOUR,
+    ):
         self.spark = spark
         self.schema = schema
-        self.period = period
         self.folder = Folder(spark, path)
+        self._period = _period_of(schema, by, span)
+        self._layout = f"{by} in periods of {span.total_seconds():.0f} seconds" if by else "one period"
         self._versions = self.folder / "versions"
         self._retention = retention
         self._own: set[str] = set()
@@ -45,26 +76,31 @@ class SnapshotTable:
 
     def locations(self) -> dict[str, str]:
         """The current folder of each period."""
-        return {period: f"{self.folder.path}/{name}" for period, name in self._current()["periods"].items()}
+        return {period: f"{self.folder.path}/{name}" for period, name in self._current().folders.items()}
+
+    def unused_folders(self) -> list[str]:
+        """The period folders that are not current. They can be deleted while no reader or writer is at work."""
+        data = self.folder / "data"
+        found = {f"data/{write}/{name}" for write in data.names() for name in (data / write).names() if "=" in name}
+        return sorted(f"{self.folder.path}/{name}" for name in found - self._current().paths)
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now, of all periods or of some. A table never written is empty."""
-        paths = [path for period, path in self.locations().items() if periods is None or period in periods]
-        if not paths:
-            return few_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._read(self._current(), periods)
 
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods that the rows fall in."""
-        return {period for (period,) in rows.select(self.period).distinct().collect()}
+        return {period for (period,) in rows.select(self._period).distinct().collect()}
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the table."""
-        self.rewrite(set(self.locations()), lambda _: rows)
+        before = self._current()
+        self._publish(before, self._write(rows))
 
     def replace_periods(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the periods that they fall in. Other periods stay."""
-        self.rewrite(set(), lambda _: rows)
+        before = self._current()
+        self._publish(before, before.folders | self._write(rows))
 
     def merge(self, updates: DataFrame, combine: Combine, batch: str | None = None) -> None:
         """Replace the periods that the updates fall in by `combine(their rows, updates)`."""
@@ -80,29 +116,37 @@ class SnapshotTable:
         A `batch` name makes the step safe to repeat: it is skipped if the last one had the same name.
         """
         before = self._current()
-        if batch is not None and batch == before["batch"]:
-            return
-        written = self._write(change(self.read(periods)))
-        kept = {period: name for period, name in before["periods"].items() if period not in periods}
-        after = {"number": before["number"] + 1, "batch": batch or before["batch"], "periods": kept | written}
-        self._versions.publish_text(_version_file(after), json.dumps(after))
-        self._own |= {*written.values(), f"versions/{_version_file(after)}"}
-        self._retire(_paths(before) - _paths(after))
-
-    def _current(self) -> dict:
+        if batch is None or batch != before.batch:
+            kept = {period: name for period, name in before.folders.items() if period not in periods}
+            self._publish(before, kept | self._write(change(self._read(before, periods))), batch)
+
+    def _current(self) -> Version:
         published = [name for name in self._versions.names() if name.endswith(".json")]
-        if not published:
-            return {"number": 0, "batch": None, "periods": {}}
-        return json.loads(self._versions.read_text(published[-1]))
+        version = Version(**json.loads(self._versions.read_text(published[-1]))) if published else Version(self._layout)
+        if version.layout != self._layout:
+            raise ValueError(f"{self.folder.path} is laid out by {version.layout}, not by {self._layout}")
+        return version
+
+    def _read(self, version: Version, periods: Collection[str] | None) -> DataFrame:
+        names = [name for period, name in version.folders.items() if periods is None or period in periods]
+        if not names:
+            return few_rows(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.folder.path}/{name}" for name in names])
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write new period folders. Rebalancing splits a large period over many tasks and evens out file sizes."""
         name = f"data/{uuid.uuid4().hex}"
         target = self.folder / name
-        labelled = conform(rows, self.schema).withColumn("period", self.period)
+        labelled = conform(rows, self.schema).withColumn("period", self._period)
         labelled.hint("rebalance", "period").write.partitionBy("period").parquet(target.path)
         return {period: f"{name}/period={period}" for period in target.partition_values("period")}
 
+    def _publish(self, before: Version, folders: dict[str, str], batch: str | None = None) -> None:
+        after = Version(self._layout, before.number + 1, batch or before.batch, folders)
+        self._versions.publish_text(after.file, json.dumps(asdict(after)))
+        self._own |= after.paths - before.paths
+        self._retire(before.paths - after.paths)
+
     def _retire(self, replaced: set[str]) -> None:
         now = time.monotonic()
         self._replaced.extend((now, name) for name in replaced & self._own)
@@ -111,10 +155,8 @@ class SnapshotTable:
             (self.folder / self._replaced.popleft()[1]).discard()
 
 
-def _version_file(version: dict) -> str:
-    return f"{version['number']:012d}.json"
-
-
-def _paths(version: dict) -> set[str]:
-    """All that a version is made of, relative to the table's folder."""
-    return {*version["periods"].values(), f"versions/{_version_file(version)}"}
+def _period_of(schema: StructType, column: str | None, span: timedelta) -> Column:
+    if column is None:
+        return F.lit("current")
+    is_date = schema[column].dataType == DateType()
+    return period_label(utc_midnight(column) if is_date else column, span)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tachoflow.schemas import ENVELOPE
-from tachoflow.sources.tables import file_or_folder
+from tachoflow.sources.tables import stream_path
 
 # What Spark's Kafka source calls the columns of an envelope.
 KAFKA_COLUMNS = {
@@ -38,7 +38,7 @@ class Hub:
     @classmethod
     def files(cls, path: str, options: Mapping[str, str] | None = None) -> "Hub":
         """Envelopes captured in Parquet files. Files that expire before they are read are passed over."""
-        defaults = {"path": file_or_folder(path), "recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
+        defaults = {"path": str(path), "recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
         return cls("parquet", {**defaults, **(options or {})}, schema=ENVELOPE)
 
     @classmethod
@@ -56,7 +56,10 @@ class Hub:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The hub's messages as a stream of envelopes."""
-        return self.to_envelopes(spark.readStream.load(format=self.format, schema=self.schema, **self.options))
+        options = dict(self.options)
+        if "path" in options:
+            options["path"] = stream_path(spark, options["path"])
+        return self.to_envelopes(spark.readStream.options(**options).load(format=self.format, schema=self.schema))
 
     def to_envelopes(self, records: DataFrame) -> DataFrame:
         """The source's records with the names and types of an envelope."""

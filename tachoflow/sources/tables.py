@@ -1,20 +1,13 @@
 """The stored input tables, as batch scans or as streams."""
 
-import re
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tachoflow import schemas
 from tachoflow.folder import Folder
-
-
-def few_rows(spark: SparkSession, records: list[dict], schema: StructType) -> DataFrame:
-    """A handful of records as a table whose size the optimizer knows, so joins with it need no shuffle."""
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+from tachoflow.session import few_rows
 
 
 def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -22,14 +15,18 @@ def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path) if Folder(spark, path).exists() else few_rows(spark, [], schema)
 
 
-def file_or_folder(path: str) -> str:
-    """A pattern that matches only the path. File streams refuse a plain path unless it is a folder."""
-    return re.sub(r"([^/*?{}\[\]]+\.parquet)\Z", r"{\1}", path)
+def stream_path(spark: SparkSession, path: str) -> str:
+    """The path as a file stream takes it: a folder as it is, and a single file as a pattern that matches it."""
+    location = Folder(spark, path)
+    if not location.is_file():
+        return str(path)
+    parent, _, name = location.path.rpartition("/")
+    return f"{parent}/{{{name}}}"
 
 
 def stream_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet files at or below the path as a stream. Each batch takes all files that are new."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(file_or_folder(path))
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(stream_path(spark, path))
 
 
 @dataclass(frozen=True)

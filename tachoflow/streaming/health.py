@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 
 from tachoflow.functions.time import EPOCH
 from tachoflow.schemas import schema_of
-from tachoflow.sources.tables import few_rows
+from tachoflow.session import few_rows
 
 BATCH_HEALTH = schema_of(
     stream_name=StringType(),

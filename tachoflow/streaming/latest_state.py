@@ -28,7 +28,7 @@ LATEST_STATE = schema_of(
 
 def latest_state_table(spark: SparkSession, path: str) -> SnapshotTable:
     """The table, in a single period: it is as large as the fleet, and a batch changes rows all over it."""
-    return SnapshotTable(spark, path, LATEST_STATE, F.lit("current"))
+    return SnapshotTable(spark, path, LATEST_STATE)
 
 
 def latest_state(readings: DataFrame) -> DataFrame:

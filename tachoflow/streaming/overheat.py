@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
-from tachoflow.functions.time import period_label
-from tachoflow.operators.timeline import Timeline, highest, nearest, total
+from tachoflow.operators.timeline import Timeline, following, highest_before, previous, previous_where, total_before
 from tachoflow.operators.upsert import upsert
 from tachoflow.rules import DEFAULT_RULES
 from tachoflow.schemas import schema_of
@@ -56,8 +55,8 @@ class OverheatAlerts:
 
     def __init__(self, spark: SparkSession, path: str, rule: AlertRule = DEFAULT_ALERT_RULE):
         self._rule = rule
-        self._alerts = SnapshotTable(spark, f"{path}/alerts", ALERTS, period_label("raised_at"))
-        self._vehicles = SnapshotTable(spark, f"{path}/vehicles", VEHICLE_STATE, F.lit("current"))
+        self._alerts = SnapshotTable(spark, f"{path}/alerts", ALERTS, by="raised_at")
+        self._vehicles = SnapshotTable(spark, f"{path}/vehicles", VEHICLE_STATE)
 
     def start(self, runner: Runner, silver: DataFrame, wait: timedelta | None = None) -> StreamingQuery:
         """Follow a silver stream.
@@ -93,17 +92,27 @@ def _follow(readings: DataFrame, rule: AlertRule) -> DataFrame:
 
     `cooled_at` is the last cool reading before it, which tells one alert's readings from the next one's.
     """
-    is_hot, is_cool = F.col("engine_temp_c") >= rule.hot_from, F.col("engine_temp_c") < rule.cool_below
+    temp = F.col("engine_temp_c")
+    is_hot, is_cool = temp >= rule.hot_from, temp < rule.cool_below
+    # Most readings are cool between two cool ones. They change nothing, so only the first look sees them.
+    is_calm = is_cool & F.col("before.is_cool") & F.col("after.is_cool")
     # A streak that is carried in counts as if it had been broken that many places before the first reading.
     streak = F.when(is_hot, F.col("place") - F.coalesce("broken_at", -1 - F.zeroifnull("hot_streak"))).otherwise(0)
-    switch = F.when(is_cool, False).when(F.col("streak") >= rule.streak, True)
+    switch = F.col("switch")
     return (
-        Timeline.by_vehicle(readings)
-        .look_back(place=total(F.lit(1)), cooled_at=highest(F.when(is_cool, F.col("event_time"))))
-        .look_back(broken_at=highest(F.when(~is_hot, F.col("place"))))
+        Timeline.by_vehicle(readings.withColumn("is_cool", is_cool))
+        .look(before=previous("is_cool"), after=following("is_cool"), place=total_before(F.lit(1)))
+        .where(~is_calm.eqNullSafe(True))
+        .select("engine_temp_c", "place", "hot_streak", "open_alert")
+        .settled()
+        .look(
+            broken_at=highest_before(F.when(~is_hot, F.col("place"))),
+            cooled_at=highest_before(F.when(is_cool, F.col("event_time"))),
+        )
         .with_columns(streak=streak)
-        .look_back(last_switch=nearest(switch))
-        .with_columns(was_open=F.coalesce("last_switch", F.col("open_alert").isNotNull()))
+        .with_columns(switch=F.when(is_cool, False).when(F.col("streak") >= rule.streak, True))
+        .look(earlier=previous_where(switch.isNotNull(), "switch"))
+        .with_columns(was_open=F.coalesce("earlier.switch", F.col("open_alert").isNotNull()))
         .with_columns(is_open=F.coalesce(switch, "was_open"))
         .rows
     )

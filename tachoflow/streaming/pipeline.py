@@ -3,17 +3,19 @@
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tachoflow.functions.time import DAY, MINUTE
+from tachoflow.functions.time import HOUR, MINUTE
 from tachoflow.operators.ingest import HUB_COLUMNS
 from tachoflow.operators.metrics import METRICS, Metric, side_by_side
+from tachoflow.operators.repair import missing_readings, repaired_windows
 from tachoflow.rules import DEFAULT_RULES, Rules
 from tachoflow.schemas import BRONZE, ENVELOPE, SILVER, WINDOW_KEY, column_types, schema_of
+from tachoflow.session import materialize
 from tachoflow.sinks.append import AppendTable
 from tachoflow.sinks.gold import GoldTables
 from tachoflow.sinks.views import ReportingSchema
@@ -24,6 +26,9 @@ from tachoflow.streaming.runner import AS_SOON_AS_POSSIBLE, Runner, running
 
 TRACED_BRONZE = schema_of(**column_types(BRONZE), **{name: ENVELOPE[name].dataType for name in HUB_COLUMNS})
 
+# All rows of a bronze batch share one ingestion_time; only the hub knows which copy of a reading came first.
+ARRIVAL = "enqueued_time"
+
 
 @dataclass(frozen=True)
 class Pipeline:
@@ -45,7 +50,7 @@ class Pipeline:
     base: str
     rules: Rules = DEFAULT_RULES
     schema: str = "gold"
-    gold_period: timedelta = DAY
+    gold_period: timedelta = HOUR
     stream_per_metric: bool = False
 
     def run_once(self) -> None:
@@ -53,6 +58,20 @@ class Pipeline:
         for query in self._start_streams(Runner(self.base)):
             query.awaitTermination()
 
+    def catch_up(self, loaded_since: datetime | None = None) -> None:
+        """Run once, then add the readings that were dropped as late to silver and correct their gold windows.
+
+        Only bronze rows loaded since the given time are looked at. The streams must not be live meanwhile.
+        Gold is corrected first, so a run that fails in between finds the same readings missing again.
+        """
+        self.run_once()
+        bronze, silver, gold = self.bronze(), self.silver(), self.gold()
+        if loaded_since is not None:
+            bronze = bronze.where(bronze.ingestion_time >= loaded_since)
+        missing = materialize(missing_readings(silver.read(), bronze, self.rules, ARRIVAL))
+        self._reporting().follow(gold, gold.merge(repaired_windows(silver.read(), missing, self.rules)))
+        silver.append(missing)
+
     @contextmanager
     def live(self, every: timedelta = AS_SOON_AS_POSSIBLE) -> Iterator[list[StreamingQuery]]:
         """Run all streams side by side until the block ends. They are listed from upstream to downstream."""
@@ -110,8 +129,7 @@ class Pipeline:
 
         yield start_bronze(runner, self.hub.stream(self.spark), self._bronze_path)
         bronze = self.spark.readStream.schema(TRACED_BRONZE).parquet(self._bronze_path)
-        # All rows of a bronze batch share one ingestion_time; only the hub knows which copy came first.
-        yield start_silver(runner, bronze, self.silver(), self.rules, arrival="enqueued_time")
+        yield start_silver(runner, bronze, self.silver(), self.rules, ARRIVAL)
         for metrics in [[metric] for metric in METRICS] if self.stream_per_metric else [METRICS]:
             gold = self.gold(metrics)
             yield start_gold(runner, self.silver().stream(), gold, self.rules, partial(reporting.follow, gold))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, TimestampType
 
-from tachoflow.functions.time import floor_time, period_label, shift_time
+from tachoflow.functions.time import floor_time, shift_time
 from tachoflow.functions.validity import is_valid
 from tachoflow.rules import DEFAULT_RULES, Rules
 from tachoflow.schemas import schema_of
@@ -30,7 +30,7 @@ class RejectRates:
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):
         self._rules = rules
-        self._counts = SnapshotTable(spark, path, REJECT_COUNTS, period_label("window_start"))
+        self._counts = SnapshotTable(spark, path, REJECT_COUNTS, by="window_start")
 
     def start(self, runner: Runner, bronze: DataFrame) -> StreamingQuery:
         """Count the rows of a bronze stream."""

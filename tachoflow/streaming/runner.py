@@ -17,8 +17,27 @@ BatchWriter = Callable[[DataFrame, str], object]
 
 AS_SOON_AS_POSSIBLE = timedelta(0)
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_RENAMING_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+# Merging sessions before the shuffle keeps the rows of a crowded key from meeting in one task.
+STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+# A backlog puts all its keys into state at once. RocksDB keeps them on disk, and uploads only changes.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+LOCAL_SETTINGS = {
+    # On a local disk the default file manager spawns several processes per checkpoint file.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    # The local file system writes checksums of its own.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    # With a class loader per stream, every stream would compile all generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 # A stream copies the session's settings when it starts, so two must not start at the same moment.
 _STARTING = threading.Lock()
@@ -63,17 +82,14 @@ class Runner:
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    # Merging sessions before the shuffle keeps the rows of a crowded key from meeting in one task.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    """The recommended settings, without those on which the session has its own."""
     if runs_locally(spark):
-        # On a local disk the default file manager spawns several processes per checkpoint file, and the
-        # default of 200 state stores is far more than one machine has cores.
-        local = {
-            "spark.sql.streaming.checkpointFileManagerClass": _RENAMING_FILE_MANAGER,
-            _SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
-        }
-        settings |= {name: value for name, value in local.items() if spark.conf.get(name, None) is None}
-    return settings
+        # The default of 200 state stores is far more than one machine has cores.
+        cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        recommended = STREAM_SETTINGS | LOCAL_SETTINGS | cores
+    else:
+        recommended = STREAM_SETTINGS | CLUSTER_SETTINGS
+    return {name: value for name, value in recommended.items() if spark.conf.get(name, None) is None}
 
 
 @contextmanager

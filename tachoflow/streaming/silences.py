@@ -33,7 +33,7 @@ class Silences:
 
     def __init__(self, spark: SparkSession, path: str, patience: timedelta = timedelta(minutes=10)):
         self._patience = patience
-        self._spans = SnapshotTable(spark, path, SPANS, period_label("resumed_at"))
+        self._spans = SnapshotTable(spark, path, SPANS, by="resumed_at")
 
     def start(self, runner: Runner, bronze: DataFrame) -> StreamingQuery:
         """Take every row of a bronze stream, valid or not, as a sign of life of its gateway."""
