@@ -24,7 +24,8 @@ def bronze_compact_by_day(spark: SparkSession, data_dir: str, work_dir: str | No
 
 def folder_totals(compacted: DataFrame) -> DataFrame:
     """Control totals per day folder. The day is taken from the folder's name, so a misplaced row would show."""
-    per_file_and_vehicle = compacted.groupBy(F.col("_metadata.file_path").alias("file"), "vehicle_id").agg(
+    by_file = compacted.withColumn("file", F.input_file_name())
+    per_file_and_vehicle = by_file.groupBy("file", "vehicle_id").agg(
         F.count("*").alias("rows"), F.sum("speed_kmph").alias("speeds"), F.max("ingestion_time").alias("ingested")
     )
     day = F.regexp_extract("file", "period=([^/]+)/[^/]+$", 1).try_cast("date")

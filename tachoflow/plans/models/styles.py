@@ -51,7 +51,8 @@ def cluster_styles(profiles: DataFrame, styles: int = 4) -> DataFrame:
     )
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=styles, seed=seed, initSteps=styles).fit(points)
+        # The block solver fails where there are fewer points than clusters.
+        return KMeans(k=styles, seed=seed, initSteps=styles, solver="row").fit(points)
 
     models = concurrently(profiles.sparkSession, fit, SEEDS)
     model = min(models, key=lambda fitted: round(fitted.summary.trainingCost, 6))

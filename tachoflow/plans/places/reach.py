@@ -22,7 +22,7 @@ def travel_times(silver: DataFrame, cells_per_degree: int = 100, rules: Rules =
 
     Every square degree with readings has one base: its cell with most of them, the least on a tie.
     """
-    located = silver.where("is_geo_valid").select(*READING_KEY, *grid_cell(cells_per_degree))
+    located = silver.where("is_geo_valid").select(*READING_KEY, *grid_cell(cells_per_degree)).dropna()
     bases = (
         located.groupBy(*CELL)
         .count()

@@ -59,6 +59,7 @@ def crawl_zones(silver: DataFrame, min_readings: int = 3) -> DataFrame:
         .groupBy(*grid_cell(1000))
         .agg(F.count("*").alias("reading_count"))
         .where(F.col("reading_count") >= min_readings)
+        .dropna()
     )
     cells = label_zones(dense)
     zone = ["zone_lat_cell", "zone_lon_cell"]

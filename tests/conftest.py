@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tachoflow import build_session
+from tachoflow.operators.simplify import STRETCH_POINTS_SETTING
+from tachoflow.operators.timeline import SLICE_ROWS_SETTING
+from tachoflow.session import scoped_settings
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -31,3 +35,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def data_root() -> Path:
     """The folder with the sample tables in sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def finely_cut(spark: SparkSession) -> Iterator[None]:
+    """Treat a handful of rows as a crowd, so that small tables take the ways meant for huge vehicles."""
+    with scoped_settings(spark, {SLICE_ROWS_SETTING: "4", STRETCH_POINTS_SETTING: "40"}):
+        yield
