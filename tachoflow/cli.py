@@ -8,9 +8,10 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from tachoflow.plans import all_jobs
+from tachoflow.rules import Rules
 from tachoflow.session import build_session
 from tachoflow.sources.hub import Hub
-from tachoflow.streaming.pipeline import Pipeline
+from tachoflow.streaming.pipeline import LAYERS, Pipeline
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -26,7 +27,7 @@ def _parser() -> argparse.ArgumentParser:
 
     spark = argparse.ArgumentParser(add_help=False)
     spark.add_argument("--master", help="such as local[*]; not needed under spark-submit")
-    spark.add_argument("--conf", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="Spark setting")
+    _add_pairs(spark, "--conf", "a Spark setting")
 
     run = commands.add_parser("run", parents=[spark], help="run one job on stored tables")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job", help="a name that `jobs` lists")
@@ -37,11 +38,15 @@ def _parser() -> argparse.ArgumentParser:
 
     pipeline = commands.add_parser("pipeline", parents=[spark], help="take hub messages to the reporting views")
     pipeline.add_argument("--base", required=True, help="the folder for all tables and checkpoints")
-    hub = pipeline.add_mutually_exclusive_group(required=True)
+    pipeline.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="run only these layers")
+    hub = pipeline.add_mutually_exclusive_group()
     hub.add_argument("--files", metavar="FOLDER", help="envelopes captured as Parquet files")
     hub.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="a hub that speaks the Kafka protocol")
-    pipeline.add_argument("--option", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="for the hub")
+    hub.add_argument("--source", metavar="FORMAT", help="any other streaming source that Spark has a connector for")
+    _add_pairs(pipeline, "--option", "an option of the hub's source")
+    _add_pairs(pipeline, "--column", "with --source: an envelope column, and what the source calls it")
     pipeline.add_argument("--schema", default="gold", help="the catalog schema for tables and views")
+    pipeline.add_argument("--lateness", type=_minutes, default=Rules.lateness, metavar="MINUTES", help="10 by default")
     mode = pipeline.add_mutually_exclusive_group()
     mode.add_argument("--every", type=float, metavar="SECONDS", help="keep running, with a batch this often")
     mode.add_argument("--catch-up", action="store_true", help="also add the readings that were dropped as late")
@@ -49,6 +54,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_pairs(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None:
+    parser.add_argument(flag, type=_pair, action="append", default=[], metavar="NAME=VALUE", help=meaning)
+
+
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -76,10 +89,22 @@ def _run_job(options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _run_pipeline(options: argparse.Namespace) -> None:
+def _hub(options: argparse.Namespace) -> Hub | None:
     extra = dict(options.option)
-    hub = Hub.files(options.files, extra) if options.files else Hub.kafka(*options.kafka, extra)
-    pipeline = Pipeline(_session(options), hub, options.base, schema=options.schema)
+    if options.files:
+        return Hub.files(options.files, extra)
+    if options.kafka:
+        return Hub.kafka(*options.kafka, extra)
+    if options.source:
+        return Hub(options.source, extra, dict(options.column))
+    if "bronze" in options.layers:
+        raise SystemExit("the bronze layer needs --files, --kafka or --source")
+    return None
+
+
+def _run_pipeline(options: argparse.Namespace) -> None:
+    hub, rules = _hub(options), Rules(lateness=options.lateness)
+    pipeline = Pipeline(_session(options), hub, options.base, rules, options.schema, layers=options.layers)
     if options.every is not None:
         pipeline.run_forever(timedelta(seconds=options.every))
     elif options.catch_up:

@@ -8,7 +8,8 @@ from tachoflow.functions.time import HOUR, micros, micros_between
 EARTH_RADIUS_KM = 6371.0
 
 CELL = ["lat_cell", "lon_cell"]
-FIX = ["event_time", "latitude", "longitude"]
+POSITION = ["latitude", "longitude"]
+FIX = ["event_time", *POSITION]
 
 
 def is_on_globe() -> Column:
@@ -16,6 +17,11 @@ def is_on_globe() -> Column:
     return (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)
 
 
+def has_position() -> Column:
+    """Whether a silver row is flagged as located and has both coordinates."""
+    return F.col("is_geo_valid") & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+
+
 def fix() -> Column:
     """The reading's time and position as one value."""
     return F.struct(*FIX)
@@ -40,5 +46,5 @@ def grid_cell(cells_per_degree: int) -> list[Column]:
     """The `lat_cell` and `lon_cell` that hold the reading's position."""
     return [
         F.floor(F.col(degrees) * cells_per_degree).cast("int").alias(cell)
-        for degrees, cell in zip(["latitude", "longitude"], CELL, strict=True)
+        for degrees, cell in zip(POSITION, CELL, strict=True)
     ]

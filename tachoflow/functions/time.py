@@ -75,6 +75,6 @@ def period_label(time: Column | str, span: timedelta = DAY) -> Column:
     start = floor_time(time, span)
     label = utc_day(start).cast("string")
     if span < DAY:
-        minute = F.pmod(period_number(start, MINUTE), F.lit(60))
-        label = F.concat(label, F.format_string("T%02d%02d", utc_hour_of_day(start), minute))
+        clock = utc_hour_of_day(start) * 100 + F.pmod(period_number(start, MINUTE), F.lit(60))
+        label = F.concat(label, F.lit("T"), F.lpad(clock.cast("string"), 4, "0"))
     return F.coalesce(label, F.lit("undated"))

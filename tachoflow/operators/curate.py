@@ -1,35 +1,37 @@
 """Silver: valid readings, once each, with units and flags derived."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tachoflow.functions.geo import is_on_globe
 from tachoflow.functions.validity import is_valid
 from tachoflow.rules import DEFAULT_RULES, Rules
-from tachoflow.schemas import READING_KEY, READING_KEY_BY_TIME, SILVER
+from tachoflow.schemas import MEASURES, READING_KEY_BY_TIME, SILVER
 
 # Metres per second in one km/h, to the six decimals with which speed_mps is defined.
 MPS_PER_KMPH = 0.277778
 
-# Of the rows that repeat a reading, the least in these columns stands (nulls first, NaN last).
-PRECEDENCE = ["ingestion_time", "speed_kmph", "engine_temp_c", "fuel_level_pct", "latitude", "longitude", "producer_id"]
+
+def precedence(arrival: str = "ingestion_time") -> list[str]:
+    """Of the rows that repeat a reading, the least in these columns stands (nulls first, NaN last)."""
+    return list(dict.fromkeys([arrival, *MEASURES, "producer_id", "ingestion_time"]))
 
 
-def first_arrival(arrival: str = "ingestion_time") -> Column:
-    """Aggregate: the values of the row that arrived first, as a struct.
+def first_per_reading(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The row of each vehicle and event time that is least in the given columns.
 
-    Unlike `dropDuplicates`, a minimum does not depend on row order, and it is taken on each side of the
-    shuffle, so a flood of copies of one reading shrinks to one row per task before it moves.
+    Unlike `dropDuplicates`, this does not depend on row order. Spark keeps only the leading row on each
+    side of the shuffle, so a flood of copies of one reading shrinks to one row per task before it moves.
     """
-    if arrival == "ingestion_time":
-        return F.min(F.struct(*PRECEDENCE))
-    return F.min(F.struct(arrival, *PRECEDENCE[1:], "ingestion_time"))
+    place = F.row_number().over(Window.partitionBy(*READING_KEY_BY_TIME).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def valid_readings(bronze: DataFrame, rules: Rules = DEFAULT_RULES, arrival: str = "ingestion_time") -> DataFrame:
     """One bronze row per vehicle and event time. Validation comes first, so no invalid row hides a valid one."""
-    firsts = bronze.where(is_valid(rules)).groupBy(*READING_KEY_BY_TIME).agg(first_arrival(arrival).alias("first"))
-    return firsts.select(*READING_KEY, "first.*")
+    return first_per_reading(bronze.where(is_valid(rules)), precedence(arrival))
 
 
 def derived_columns(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:

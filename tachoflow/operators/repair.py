@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tachoflow.functions.time import DAY, micros, period_number
 from tachoflow.functions.validity import is_valid
-from tachoflow.operators.curate import to_silver
+from tachoflow.operators.curate import first_per_reading, to_silver
 from tachoflow.operators.metrics import aggregates, per_window
 from tachoflow.rules import DEFAULT_RULES, Rules
 from tachoflow.schemas import READING_KEY, READING_KEY_BY_TIME
@@ -30,11 +30,19 @@ def repaired_windows(silver: DataFrame, bronze: DataFrame, rules: Rules = DEFAUL
     values = ["ingestion_time", "speed_kmph", "engine_temp_c"]
     known = _on_days_of(silver, bronze, rules).select(*READING_KEY, F.lit(False).alias("is_added"), *values)
     offered = bronze.where(is_valid(rules)).select(*READING_KEY, F.lit(True).alias("is_added"), *values)
-    # One aggregation settles both questions: silver's row outranks bronze's, and among those the first.
-    outranking = F.min(F.struct("is_added", *values)).alias("row")
-    standing = known.unionByName(offered).groupBy(*READING_KEY_BY_TIME).agg(outranking)
+    # One ranking settles both questions: silver's row outranks bronze's, and among those the first.
+    return _windows_with_added(first_per_reading(known.unionByName(offered), ["is_added", *values]), rules)
+
+
+def windows_after_adding(silver: DataFrame, missing: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The same as `repaired_windows` for readings that silver is known to lack, without ranking them again."""
+    known = _on_days_of(silver, missing, rules).withColumn("is_added", F.lit(False))
+    return _windows_with_added(known.unionByName(missing.withColumn("is_added", F.lit(True))), rules)
+
+
+def _windows_with_added(readings: DataFrame, rules: Rules) -> DataFrame:
     measures = [*aggregates(), F.count_if("is_added").alias("added_count")]
-    return per_window(standing.select(*READING_KEY, "row.*"), measures, rules.window).where(F.col("added_count") > 0)
+    return per_window(readings, measures, rules.window).where(F.col("added_count") > 0)
 
 
 def _on_days_of(silver: DataFrame, bronze: DataFrame, rules: Rules) -> DataFrame:

@@ -13,21 +13,13 @@ from math import ceil, isqrt
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
 
 from tachoflow.functions.time import DAY, HOUR, floor_div, micros, micros_between, period_number
-from tachoflow.schemas import schema_of
-from tachoflow.session import few_rows, materialize
+from tachoflow.operators.skew import Crowds, join_facts, slice_rows, translate
+from tachoflow.session import materialize
 
 SLICE = "_slice"
 
-# A vehicle with no more rows than this setting is never cut, and slices have about this many.
-SLICE_ROWS_SETTING = "spark.tachoflow.sliceRows"
-DEFAULT_SLICE_ROWS = 20_000
-
-# Only the largest vehicles are cut. One that is left whole fills under a quarter of an average task.
-CUT_VEHICLES_PER_TASK = 4
-
 _EARLIER = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -123,14 +115,10 @@ class Timeline:
 
     @classmethod
     def by_vehicle(cls, readings: DataFrame, widest: timedelta = DAY) -> "Timeline":
-        """Each vehicle's readings by event time. A scan of those two columns finds the vehicles to cut."""
-        widths = _slice_widths(readings, widest)
-        if not widths:
-            return cls(readings.withColumn(SLICE, F.lit(None).cast("long")), ["vehicle_id"], "event_time", False)
-        listed = few_rows(readings.sparkSession, widths, schema_of(vehicle_id=StringType(), _width=LongType()))
-        number = floor_div(F.unix_micros("event_time"), F.col("_width"))
-        sliced = readings.join(F.broadcast(listed), "vehicle_id", "left").select(*readings.columns, number.alias(SLICE))
-        return cls(sliced, ["vehicle_id"], "event_time")
+        """Each vehicle's readings by event time. Only crowded vehicles are cut, into slices up to `widest`."""
+        bits = _slice_bits(readings, widest)
+        number = F.call_function("shiftright", F.unix_micros("event_time"), translate(F.col("vehicle_id"), bits))
+        return cls(readings.withColumn(SLICE, number), ["vehicle_id"], "event_time", is_cut=bool(bits))
 
     @classmethod
     def in_blocks(cls, rows: DataFrame, keys: Sequence[str], order: str, block: int) -> "Timeline":
@@ -155,6 +143,10 @@ class Timeline:
         """Add columns that are computed from each row alone."""
         return replace(self, sliced=self.sliced.withColumns(columns))
 
+    def split_by(self, key: str, facts: DataFrame, on: Sequence[str]) -> "Timeline":
+        """Pair the rows with the facts that match them, and go on with a series for each `key` of the facts."""
+        return replace(self, sliced=join_facts(self.sliced, facts, on, "inner"), keys=[*self.keys, key])
+
     def settled(self) -> "Timeline":
         """Compute the rows now if keys are cut. A look reads those twice, which doubles along a chain of looks."""
         return replace(self, sliced=materialize(self.sliced)) if self.is_cut else self
@@ -216,27 +208,26 @@ def _add(inside: Column, carried: Column) -> Column:
     return F.zeroifnull(inside) + F.zeroifnull(carried)
 
 
-def _slice_widths(readings: DataFrame, widest: timedelta) -> list[dict]:
-    """The vehicles to cut, a few per task at most, each with the `_width` of its slices in microseconds.
+def _slice_bits(readings: DataFrame, widest: timedelta) -> dict[str, int]:
+    """The crowded vehicles, a few per task at most, each with slices of 2**bits microseconds.
 
     The width suits the vehicle's densest hour. For huge vehicles a slice grows to the square root of their
     rows, so that the summaries of all slices, which one task scans, stay about as few as the rows of one.
     """
-    settings = readings.sparkSession.conf
-    slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    most = CUT_VEHICLES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
-    rows = F.col("rows")
-    span = F.when(rows > slice_rows, micros_between("first", "last") + 1).otherwise(micros(HOUR))
+    crowds = Crowds.find(readings, ["vehicle_id"])
+    if not crowds.sizes:
+        return {}
+    usual_rows, rows = slice_rows(readings.sparkSession), F.col("rows")
+    span = F.when(rows > usual_rows, micros_between("first", "last") + 1).otherwise(micros(HOUR))
     crowded = (
-        readings.groupBy("vehicle_id", period_number("event_time", HOUR))
+        readings.where(crowds.has_row())
+        .groupBy("vehicle_id", period_number("event_time", HOUR))
         .agg(F.count("*").alias("rows"), F.min("event_time").alias("first"), F.max("event_time").alias("last"))
         .groupBy("vehicle_id")
         .agg(F.sum(rows).alias("rows"), F.min(span / rows).alias("spacing"))
-        .where(rows > slice_rows)
-        .orderBy(F.desc("rows"), "vehicle_id")
-        .take(most)
+        .where(rows > crowds.limit)
     )
-    return [
-        {"vehicle_id": vehicle, "_width": min(ceil(spacing * max(slice_rows, isqrt(size))), max(micros(widest), 1))}
-        for vehicle, size, spacing in crowded
-    ]
+    return {
+        vehicle: min(ceil(spacing * max(usual_rows, isqrt(size))), max(micros(widest), 1)).bit_length() - 1
+        for vehicle, size, spacing in crowded.collect()
+    }

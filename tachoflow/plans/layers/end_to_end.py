@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tachoflow.functions.time import DAY
 from tachoflow.operators.curate import to_silver
 from tachoflow.operators.ingest import to_bronze
 from tachoflow.operators.metrics import aggregates, per_window
@@ -17,8 +18,10 @@ def hub_to_views_stream(spark: SparkSession, data_dir: str, work_dir: str | None
     """Take all hub messages through bronze, silver and gold, and read the result through the three views.
 
     It can start from empty storage. Run again in the same folder, it takes only messages that are new.
+    It is meant for a few scheduled runs a day, so gold is kept in folders of a day instead of an hour.
     """
-    pipeline = Pipeline(spark, Hub.files(HUB_ENVELOPES.path(data_dir)), work_dir or new_workspace(spark, "pipeline"))
+    base = work_dir or new_workspace(spark, "pipeline")
+    pipeline = Pipeline(spark, Hub.files(HUB_ENVELOPES.path(data_dir)), base, gold_period=DAY)
     pipeline.run_once()
     return pipeline.views()
 
@@ -35,9 +38,7 @@ def all_layers_live_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay.by_half_day(HUB_ENVELOPES.read(spark, data_dir), "enqueued_time", f"{base}/hub")
     pipeline = Pipeline(spark, Hub.files(replay.inbox.path), base, stream_per_metric=True)
     with pipeline.live() as streams:
-        for _ in replay.deliveries():
-            for stream in streams:
-                stream.processAllAvailable()
+        replay.feed(streams)
     return pipeline.views()
 
 

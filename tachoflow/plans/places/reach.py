@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tachoflow.functions.geo import CELL, grid_cell
+from tachoflow.functions.geo import CELL, grid_cell, has_position
 from tachoflow.functions.time import floor_div, seconds_between
 from tachoflow.operators.routes import least_costs
 from tachoflow.operators.timeline import Timeline, previous
@@ -22,7 +22,7 @@ def travel_times(silver: DataFrame, cells_per_degree: int = 100, rules: Rules =
 
     Every square degree with readings has one base: its cell with most of them, the least on a tie.
     """
-    located = silver.where("is_geo_valid").select(*READING_KEY, *grid_cell(cells_per_degree)).dropna()
+    located = silver.where(has_position()).select(*READING_KEY, *grid_cell(cells_per_degree))
     bases = (
         located.groupBy(*CELL)
         .count()

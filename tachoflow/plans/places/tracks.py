@@ -1,9 +1,15 @@
 """Position tracks for maps."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
 
-from tachoflow.functions.time import HOUR, period_number
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tachoflow.functions.geo import FIX, fix, great_circle_km, has_position, implied_kmph
+from tachoflow.functions.time import HOUR, MINUTE, floor_div, micros, micros_between, period_number
 from tachoflow.operators.simplify import simplify_tracks
+from tachoflow.operators.timeline import Timeline, following
+from tachoflow.rules import DEFAULT_RULES, Rules
 from tachoflow.schemas import READING_KEY
 from tachoflow.sources.tables import SILVER_READINGS
 
@@ -18,3 +24,40 @@ def thinned_tracks(silver: DataFrame, tolerance_degrees: float = 0.0005) -> Data
     hour = period_number("event_time", HOUR).alias("hour")
     points = silver.where("is_geo_valid").select(*READING_KEY, "latitude", "longitude", hour)
     return simplify_tracks(points, ["vehicle_id", "hour"], tolerance_degrees).drop("hour")
+
+
+def position_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each vehicle's position at every full minute of its trips, so that a map can play the fleet back."""
+    return resampled_positions(SILVER_READINGS.read(spark, data_dir))
+
+
+def resampled_positions(silver: DataFrame, every: timedelta = MINUTE, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Positions on a common clock, interpolated in a straight line between the two readings around each tick.
+
+    Nothing is made up across a long pause, or across a step that would take more than the highest valid speed.
+    """
+    after, time, tick = F.col("after"), F.unix_micros("event_time"), F.col("tick") * micros(every)
+    gap = micros_between("event_time", after["event_time"])
+    speed = implied_kmph(great_circle_km(fix(), after), fix(), after)
+    covered = F.when((gap <= micros(rules.max_pause)) & (speed <= rules.speed_up_to), gap - 1).otherwise(0)
+    share = (tick - time) / gap
+    northward, eastward = after["latitude"] - F.col("latitude"), _wrapped(after["longitude"] - F.col("longitude"))
+    return (
+        Timeline.by_vehicle(silver.where(has_position()))
+        .look(after=following(*FIX))
+        .with_columns(covered_until=time + covered)
+        .with_columns(first=-floor_div(-time, micros(every)), last=floor_div(F.col("covered_until"), micros(every)))
+        .rows.withColumn("tick", F.explode(F.when(F.col("first") <= F.col("last"), F.sequence("first", "last"))))
+        .select(
+            "vehicle_id",
+            F.timestamp_micros(tick).alias("snapshot_time"),
+            (F.col("latitude") + F.zeroifnull(share * northward)).alias("latitude"),
+            _wrapped(F.col("longitude") + F.zeroifnull(share * eastward)).alias("longitude"),
+            (tick > time).alias("is_interpolated"),
+        )
+    )
+
+
+def _wrapped(degrees: Column) -> Column:
+    """The same longitude between -180 and 180, so that a step over the date line takes the short way."""
+    return F.when(F.abs(degrees) > 180, degrees - 360 * F.signum(degrees)).otherwise(degrees)

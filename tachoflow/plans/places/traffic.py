@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tachoflow.functions.geo import CELL, grid_cell
+from tachoflow.functions.geo import CELL, grid_cell, has_position
 from tachoflow.functions.time import utc_hour_of_day
 from tachoflow.operators.metrics import side_by_side
 from tachoflow.operators.quantiles import histogram, median
@@ -54,14 +54,17 @@ def crawl_zones(silver: DataFrame, min_readings: int = 3) -> DataFrame:
 
     A zone is all such cells that touch, over chains of any length. It is named after its least cell.
     """
-    dense = (
-        silver.where(F.col("is_geo_valid") & ~F.col("is_vehicle_moving"))
-        .groupBy(*grid_cell(1000))
-        .agg(F.count("*").alias("reading_count"))
-        .where(F.col("reading_count") >= min_readings)
-        .dropna()
-    )
-    cells = label_zones(dense)
+    cells = label_zones(crawling_cells(silver, min_readings, cells_per_degree=1000))
     zone = ["zone_lat_cell", "zone_lon_cell"]
     zones = cells.groupBy(*zone).agg(F.count("*").alias("zone_cells"), F.sum("reading_count").alias("zone_readings"))
     return cells.join(zones, zone).select(*cells.columns, "zone_cells", "zone_readings")
+
+
+def crawling_cells(silver: DataFrame, min_readings: int, cells_per_degree: int) -> DataFrame:
+    """The grid cells with enough readings of vehicles that barely move, and their `reading_count`."""
+    return (
+        silver.where(has_position() & ~F.col("is_vehicle_moving"))
+        .groupBy(*grid_cell(cells_per_degree))
+        .agg(F.count("*").alias("reading_count"))
+        .where(F.col("reading_count") >= min_readings)
+    )

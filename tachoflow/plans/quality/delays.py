@@ -1,20 +1,13 @@
-"""How late readings arrive, and what a lateness limit would cost."""
-
-from collections.abc import Sequence
+"""How late readings arrive."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tachoflow.functions.time import MINUTE, micros, micros_between, utc_day
-from tachoflow.functions.validity import is_valid
+from tachoflow.functions.time import utc_day
+from tachoflow.operators.metrics import per_window
 from tachoflow.operators.quantiles import histogram, percentile, rows_where
-from tachoflow.operators.timeline import Timeline, highest_before
 from tachoflow.rules import DEFAULT_RULES, Rules
-from tachoflow.schemas import READING_KEY
-from tachoflow.session import materialize
-from tachoflow.sources.tables import BRONZE_READINGS, SILVER_READINGS
-
-LIMITS_IN_MINUTES = (1, 5, 10, 30, 60, 360, 1440)
+from tachoflow.sources.tables import SILVER_READINGS
 
 
 def ingestion_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,51 +23,35 @@ def delays_per_gateway(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     return delays.groupBy(*keys).agg(
         F.sum("count").alias("reading_count"),
         F.min(delay).alias("min_sec"),
-        *[percentile(percent).alias(f"p{percent}_sec") for percent in (50, 95, 99)],
-        F.max(delay).alias("max_sec"),
+        *_tail_of_delays(),
         rows_where(delay > rules.lateness.total_seconds()).alias("late_count"),
         rows_where(delay < 0).alias("ahead_count"),
     )
 
 
-def lateness_bound_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how many readings a live silver job would lose under lateness limits from a minute to a day."""
-    return losses_by_limit(BRONZE_READINGS.read(spark, data_dir))
-
+def gold_settling_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per day how long after their end gold windows get their last reading, and so when to trust a report."""
+    return settling_times(SILVER_READINGS.read(spark, data_dir))
 
-def losses_by_limit(
-    bronze: DataFrame, limits: Sequence[int] = LIMITS_IN_MINUTES, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """One row per limit in minutes: the valid rows that would be late, and the readings with only such rows.
 
-    A row is late if it lags by the limit or more behind the front, the newest event time of earlier loads.
-    """
-    valid = bronze.where(is_valid(rules))
-    lag = micros_between("event_time", "front")
-    late_rows = [F.count_if(lag >= micros(limit * MINUTE)) for limit in limits]
-    # One load may hold a large part of the rows. Adaptive execution broadcasts the fronts, or else splits that load.
-    readings = (
-        valid.join(_fronts(valid), "ingestion_time")
-        .groupBy(*READING_KEY)
-        .agg(F.count("*").alias("rows"), F.array(*late_rows).alias("late"))
+def settling_times(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Exact percentiles of the whole seconds from a window's end to its last load; negative if that came first."""
+    windows = per_window(silver, [F.max("ingestion_time").alias("last_load")], rules.window).select(
+        utc_day("window_start").alias("event_day"),
+        (F.unix_seconds("last_load") - F.unix_seconds("window_end")).alias("settled_sec"),
     )
-
-    def losses(place: int, limit: int) -> Column:
-        late = F.col("late")[place]
-        lost = F.count_if(late == F.col("rows"))
-        return F.struct(
-            F.lit(limit).alias("limit_minutes"),
-            F.zeroifnull(F.sum(late)).alias("late_rows"),
-            lost.alias("lost_readings"),
-            F.try_divide(lost, F.count("*")).alias("lost_share"),
+    return (
+        histogram(windows, ["event_day"], "settled_sec")
+        .groupBy("event_day")
+        .agg(
+            F.sum("count").alias("window_count"),
+            *_tail_of_delays(),
+            rows_where(F.col("value") > rules.lateness.total_seconds()).alias("late_windows"),
         )
-
-    totals = readings.agg(F.array(*[losses(place, limit) for place, limit in enumerate(limits)]).alias("limits"))
-    return totals.select(F.inline("limits"))
+    )
 
 
-def _fronts(rows: DataFrame) -> DataFrame:
-    """For each ingestion time, the `front` that the loads before it had reached; null for the first."""
-    loads = rows.groupBy("ingestion_time").agg(F.max("event_time").alias("newest"))
-    timeline = Timeline.in_blocks(materialize(loads), [], "ingestion_time", micros(MINUTE))
-    return timeline.look(front=highest_before(F.col("newest"))).rows.drop("newest")
+def _tail_of_delays() -> list[Column]:
+    """Aggregates over a histogram of seconds, from its median to its maximum."""
+    percentiles = [percentile(percent).alias(f"p{percent}_sec") for percent in (50, 95, 99)]
+    return [*percentiles, F.max("value").alias("max_sec")]

@@ -1,6 +1,6 @@
 """The distribution of the raw measures."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tachoflow.functions.time import utc_day
@@ -14,18 +14,42 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_profile(bronze: DataFrame) -> DataFrame:
-    """Per UTC day of ingestion and measure: the nulls and non-finite values, and statistics of the others."""
+    """Per UTC day of ingestion and measure: the nulls and non-finite values, and statistics of the others.
+
+    Only the distinct counts need values to move. Taken apart, they do so without a set of sums for each value.
+    """
     day = utc_day("ingestion_time").alias("load_day")
-    values = bronze.select(day, *MEASURES).unpivot("load_day", MEASURES, "column_name", "value")
+    days = bronze.groupBy(day).agg(F.array(*map(_statistics, MEASURES)).alias("measures"))
+    statistics = days.select("load_day", F.posexplode("measures").alias("measure", "found"))
+    distinct = (
+        bronze.select(day, F.posexplode(F.array(*map(_finite, MEASURES))).alias("measure", "value"))
+        .groupBy("load_day", "measure")
+        .agg(F.count_distinct("value").alias("distinct_count"))
+    )
+    counts = [f"found.{name}" for name in ("column_name", "row_count", "null_count", "nonfinite_count")]
+    return statistics.join(distinct, ["load_day", "measure"]).select(
+        "load_day", *counts, "distinct_count", "found.finite.*"
+    )
+
+
+def _finite(measure: str) -> Column:
     # NaN sorts above infinity, so this one comparison rules out both.
-    finite = F.when(F.abs("value") < float("inf"), F.col("value"))
-    return values.groupBy("load_day", "column_name").agg(
+    value = F.col(measure).cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def _statistics(measure: str) -> Column:
+    """Aggregate: all about a measure that can be summed up where its rows lie."""
+    finite = _finite(measure)
+    return F.struct(
+        F.lit(measure).alias("column_name"),
         F.count("*").alias("row_count"),
-        (F.count("*") - F.count("value")).alias("null_count"),
-        (F.count("value") - F.count(finite)).alias("nonfinite_count"),
-        F.count_distinct(finite).alias("distinct_count"),
-        F.min(finite).alias("min_value"),
-        F.max(finite).alias("max_value"),
-        F.avg(finite).alias("mean_value"),
-        F.stddev_pop(finite).alias("stddev_value"),
+        (F.count("*") - F.count(measure)).alias("null_count"),
+        (F.count(measure) - F.count(finite)).alias("nonfinite_count"),
+        F.struct(
+            F.min(finite).alias("min_value"),
+            F.max(finite).alias("max_value"),
+            F.avg(finite).alias("mean_value"),
+            F.stddev_pop(finite).alias("stddev_value"),
+        ).alias("finite"),
     )

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tachoflow.functions.time import HOUR, floor_time
 from tachoflow.functions.validity import broken_rule, is_valid
-from tachoflow.operators.curate import PRECEDENCE
+from tachoflow.operators.curate import precedence
+from tachoflow.operators.skew import Crowds
 from tachoflow.rules import DEFAULT_RULES, Rules
-from tachoflow.schemas import MEASURES, READING, READING_KEY
+from tachoflow.schemas import MEASURES, READING, READING_KEY, READING_KEY_BY_TIME
 from tachoflow.session import new_workspace
 from tachoflow.sinks.snapshot import SnapshotTable
 from tachoflow.sources.tables import BRONZE_READINGS
@@ -25,17 +26,20 @@ def silver_reject_quarantine(spark: SparkSession, data_dir: str, work_dir: str |
 def rejected_rows(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """All rows but the one that stands for each reading, as `incomplete`, `speed`, `temperature` or `repeat`.
 
-    Copies compete in two heats, so that a flood of them never meets in one task: first with those from the
-    same input partition, and then only the winners with each other.
+    A flood of copies never meets in one task: its rows compete within their lanes, and then only the lanes'
+    winners with each other. All other readings are settled by the first ranking.
     """
-    first_heat = Window.partitionBy(*READING_KEY, "part").orderBy(*PRECEDENCE)
-    final = Window.partitionBy(*READING_KEY, "lost_in_part").orderBy(*PRECEDENCE)
+    valid = bronze.where(is_valid(rules))
+    floods = Crowds.find(valid, READING_KEY)
+    in_lane = Window.partitionBy(*READING_KEY_BY_TIME, "lane").orderBy(*precedence())
+    across_lanes = Window.partitionBy(*READING_KEY_BY_TIME, "lost_in_lane").orderBy(*precedence())
+    has_lost = F.col("lost_in_lane").isNotNull()
     repeats = (
-        bronze.where(is_valid(rules))
-        .withColumn("part", F.spark_partition_id())
-        .withColumn("lost_in_part", F.when(F.row_number().over(first_heat) > 1, F.col("part")))
-        .withColumn("place", F.row_number().over(final))
-        .where(F.col("lost_in_part").isNotNull() | (F.col("place") > 1))
+        valid.withColumn("lane", floods.lane())
+        .withColumn("lost_in_lane", F.when(F.row_number().over(in_lane) > 1, F.col("lane")))
+        .where(has_lost | floods.has_row())
+        .withColumn("place", F.row_number().over(across_lanes))
+        .where(has_lost | (F.col("place") > 1))
         .select(*bronze.columns, F.lit("repeat").alias("reason"))
     )
     return bronze.where(~is_valid(rules)).withColumn("reason", broken_rule(rules)).unionByName(repeats)
@@ -86,7 +90,7 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_copies(bronze: DataFrame) -> DataFrame:
     """One row per vehicle and event time whose rows, valid or not, disagree in a measure."""
     versions = (
-        bronze.where(F.col("vehicle_id").isNotNull() & F.col("event_time").isNotNull())
+        _without_single_rows(bronze.where(F.col("vehicle_id").isNotNull() & F.col("event_time").isNotNull()))
         .groupBy(*READING_KEY, *MEASURES)
         .agg(F.count("*").alias("rows"), F.min("ingestion_time").alias("first"), F.max("ingestion_time").alias("last"))
     )
@@ -101,6 +105,17 @@ def conflicting_copies(bronze: DataFrame) -> DataFrame:
     return readings.where(F.col("versions") > 1)
 
 
+def _without_single_rows(rows: DataFrame) -> DataFrame:
+    """Leave out the bulk of the readings that came only once, so that no later step has to move them."""
+    floods = Crowds.find(rows, READING_KEY)
+    return (
+        rows.withColumn("lane", floods.lane())
+        .withColumn("in_lane", F.count("*").over(Window.partitionBy(*READING_KEY_BY_TIME, "lane")))
+        .where((F.col("in_lane") > 1) | floods.has_row())
+        .select(*rows.columns)
+    )
+
+
 def _differs(name: str) -> Column:
     """Aggregate: whether the column has two values, where null equals only null and NaN only NaN."""
     return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampType
 
 from tachoflow.functions.time import EPOCH, HALF_DAY, floor_time
@@ -52,7 +51,8 @@ def gold_late_drop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_workspace(spark, "gold-deliveries")
     replay = _replay_silver(spark, data_dir, base)
     gold = GoldTables.combined(spark, f"{base}/gold", "vehicle_metrics_5min")
-    _feed(replay, start_gold(Runner(base, AS_SOON_AS_POSSIBLE), replay.stream(), gold))
+    with running(start_gold(Runner(base, AS_SOON_AS_POSSIBLE), replay.stream(), gold)) as stream:
+        replay.feed([stream])
     return gold.read()
 
 
@@ -61,7 +61,8 @@ def gold_update_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_workspace(spark, "gold-feed")
     replay = _replay_silver(spark, data_dir, base)
     feed = AppendTable(spark, f"{base}/feed", UPDATE_FEED)
-    _feed(replay, start_update_feed(Runner(base, AS_SOON_AS_POSSIBLE), replay.stream(), feed, delivery=HALF_DAY))
+    with running(start_update_feed(Runner(base, AS_SOON_AS_POSSIBLE), replay.stream(), feed, HALF_DAY)) as stream:
+        replay.feed([stream])
     return feed.read()
 
 
@@ -74,9 +75,7 @@ def hub_late_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay.by_half_day(HUB_ENVELOPES.read(spark, data_dir), "enqueued_time", f"{base}/hub")
     pipeline = Pipeline(spark, Hub.files(replay.inbox.path), base)
     with pipeline.live() as streams:
-        for _ in replay.deliveries():
-            for stream in streams:
-                stream.processAllAvailable()
+        replay.feed(streams)
     pipeline.catch_up()
     return pipeline.views()
 
@@ -86,13 +85,6 @@ def _replay_silver(spark: SparkSession, data_dir: str, base: str) -> Replay:
     return Replay.by_half_day(SILVER_READINGS.read(spark, data_dir).select(*needed), "ingestion_time", f"{base}/silver")
 
 
-def _feed(replay: Replay, stream: StreamingQuery) -> None:
-    """Let the stream finish each delivery before the next, and stop it after the last."""
-    with running(stream):
-        for _ in replay.deliveries():
-            stream.processAllAvailable()
-
-
 def _account_for_rows(deliveries: DataFrame, bronze: DataFrame, silver: DataFrame) -> DataFrame:
     delivery = floor_time("ingestion_time", HALF_DAY).alias("delivery_start")
     offered = (

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tachoflow.functions.geo import CELL, grid_cell
-from tachoflow.functions.time import HOUR, floor_time, micros, utc_day
+from tachoflow.functions.geo import CELL, grid_cell, has_position
+from tachoflow.functions.time import HOUR, MINUTE, floor_time, micros, utc_day
 from tachoflow.operators.metrics import side_by_side
 from tachoflow.operators.timeline import Timeline, total_before, with_sessions
 from tachoflow.rules import DEFAULT_RULES, Rules
@@ -29,7 +29,7 @@ def vehicle_profiles(silver: DataFrame, cells_per_degree: int = 100) -> DataFram
         F.sum("readings").alias("reading_count"),
     )
     gateways = _most_common(silver.select("vehicle_id", "producer_id").dropna())
-    homes = _most_common(silver.where("is_geo_valid").select("vehicle_id", *grid_cell(cells_per_degree)).dropna())
+    homes = _most_common(silver.where(has_position()).select("vehicle_id", *grid_cell(cells_per_degree)))
     names = {"producer_id": "main_producer_id", **{cell: f"home_{cell}" for cell in CELL}}
     return side_by_side([service, gateways, homes], ["vehicle_id"]).withColumnsRenamed(names)
 
@@ -55,7 +55,7 @@ def hourly_peaks(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .groupBy("time")
         .agg(*[F.count_if(F.col("edge") == f"session_{edge}").alias(f"{edge}s") for edge in ("start", "end")])
     )
-    timeline = Timeline.in_blocks(materialize(steps), [], "time", micros(HOUR) // 60)
+    timeline = Timeline.in_blocks(materialize(steps), [], "time", micros(MINUTE))
     moments = timeline.look(under_way=total_before(F.col("starts") - F.col("ends"))).rows
     return moments.groupBy(floor_time("time", HOUR).alias("hour_start")).agg(
         F.sum("starts").alias("trips_started"),

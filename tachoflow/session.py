@@ -15,11 +15,13 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+# Unlike the default INT96, this encoding has min/max statistics, so time filters skip row groups.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 SESSION_SETTINGS = {
+    **PARQUET_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the default INT96, this encoding has min/max statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Several streams in one application generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",

@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 from tachoflow.folder import Folder
 from tachoflow.sinks.snapshot import SnapshotTable
 
+# The table property that tells which version of a snapshot table the catalog shows.
+SHOWN_VERSION = "tachoflow.version"
+
 
 def create_schema(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create the schema if it is missing, in the session's warehouse unless a location is given."""
@@ -21,7 +24,12 @@ def register_folder(spark: SparkSession, name: str, schema: StructType, path: st
 
 
 def register_snapshot(table: SnapshotTable, name: str) -> None:
-    """Make the name an external table with one partition per current period folder of the table."""
+    """Make the name an external table with one partition per current period folder of the table.
+
+    A name that shows the table's present version already is left alone, so its readers are not interrupted.
+    """
+    if _shown_version(table.spark, name) == table.version():
+        return
     _drop_external(table.spark, name)
     table.folder.create()
     table.spark.sql(
@@ -29,6 +37,7 @@ def register_snapshot(table: SnapshotTable, name: str) -> None:
         f"PARTITIONED BY (period) LOCATION {_quoted(table.folder.path)}"
     )
     _add_partitions(table.spark, name, table.locations())
+    _note_version(table, name)
 
 
 def follow_snapshot(table: SnapshotTable, name: str, periods: Collection[str]) -> None:
@@ -43,6 +52,17 @@ def follow_snapshot(table: SnapshotTable, name: str, periods: Collection[str]) -
     for period in sorted(listed & locations.keys()):
         location = _quoted(locations[period])
         table.spark.sql(f"ALTER TABLE {name} PARTITION (period = {_quoted(period)}) SET LOCATION {location}")
+    _note_version(table, name)
+
+
+def _shown_version(spark: SparkSession, name: str) -> str | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(SHOWN_VERSION)
+
+
+def _note_version(table: SnapshotTable, name: str) -> None:
+    table.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_quoted(SHOWN_VERSION)} = {_quoted(table.version())})")
 
 
 def _add_partitions(spark: SparkSession, name: str, locations: dict[str, str]) -> None:

@@ -74,6 +74,10 @@ class SnapshotTable:
         self._own: set[str] = set()
         self._replaced: deque[tuple[float, str]] = deque()
 
+    def version(self) -> str:
+        """A name for the present content, which no other table or later change shares."""
+        return f"{self._versions.path}/{self._current().file}"
+
     def locations(self) -> dict[str, str]:
         """The current folder of each period."""
         return {period: f"{self.folder.path}/{name}" for period, name in self._current().folders.items()}

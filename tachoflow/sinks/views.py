@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tachoflow.operators.metrics import METRICS, Metric
 from tachoflow.schemas import WINDOW_KEY
+from tachoflow.session import concurrently
 from tachoflow.sinks.catalog import create_schema, follow_snapshot, register_folder, register_snapshot
 from tachoflow.sinks.gold import GoldTables
 
@@ -30,14 +31,20 @@ class ReportingSchema:
 
     def publish(self, gold: GoldTables) -> None:
         """Expose per-metric gold tables as external tables and views."""
-        for metric in gold.metrics:
+
+        def publish_one(metric: Metric) -> None:
             register_snapshot(gold.tables[metric.table], self._qualified(metric.table))
             self._create_view(metric)
 
+        concurrently(self.spark, publish_one, gold.metrics)
+
     def follow(self, gold: GoldTables, periods: Collection[str]) -> None:
         """Let published tables show the periods that a merge has just changed."""
-        for name, table in gold.tables.items():
-            follow_snapshot(table, self._qualified(name), periods)
+
+        def follow_one(metric: Metric) -> None:
+            follow_snapshot(gold.tables[metric.table], self._qualified(metric.table), periods)
+
+        concurrently(self.spark, follow_one, gold.metrics)
 
     def publish_combined(self) -> None:
         """Add a view of all metrics, which must be published, that marks windows some table lacks."""

@@ -1,9 +1,10 @@
 """Replay of stored history, to see what a stream makes of it as it arrives piece by piece."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tachoflow.folder import Folder
 from tachoflow.functions.time import HALF_DAY, period_number
@@ -50,3 +51,9 @@ class Replay:
             name = f"delivery={number}"
             (self._waiting / name).move_to(self.inbox / name)
             yield number
+
+    def feed(self, streams: Sequence[StreamingQuery]) -> None:
+        """Make all deliveries. Running streams, listed from upstream to downstream, finish each before the next."""
+        for _ in self.deliveries():
+            for stream in streams:
+                stream.processAllAvailable()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tachoflow.functions.time import interval_text, period_number, shift_time
-from tachoflow.operators.curate import first_arrival
+from tachoflow.operators.curate import precedence
 from tachoflow.operators.metrics import per_window
 from tachoflow.schemas import READING_KEY
 
@@ -25,11 +25,12 @@ def first_arrivals(readings: DataFrame, lateness: timedelta, arrival: str = "ing
     A reading is forgotten once the watermark has passed it, and from then on its copies are late.
     """
     watched_time = F.greatest("event_time", F.timestamp_millis(F.lit(1)))
+    is_new = F.min("batch_time") == F.max("batch_time")
     return (
         readings.withColumns({"watched_time": watched_time, "batch_time": F.current_timestamp()})
         .withWatermark("watched_time", interval_text(lateness))
         .groupBy("watched_time", *READING_KEY)
-        .agg(first_arrival(arrival).alias("first"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .agg(F.min(F.struct(*precedence(arrival))).alias("first"), is_new.alias("is_new"))
         .where("is_new")
         .select(*READING_KEY, "first.*")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
+from tachoflow.operators.skew import join_facts
 from tachoflow.operators.timeline import Timeline, following, highest_before, previous, previous_where, total_before
 from tachoflow.operators.upsert import upsert
 from tachoflow.rules import DEFAULT_RULES
@@ -76,7 +77,8 @@ class OverheatAlerts:
         the same alerts again or finds nothing new.
         """
         is_new = F.col("last_event_time").isNull() | (F.col("event_time") > F.col("last_event_time"))
-        with cached(readings.join(self._vehicles.read(), "vehicle_id", "left").where(is_new)) as new:
+        with cached(readings):
+            new = join_facts(readings, self._vehicles.read(), ["vehicle_id"]).where(is_new)
             stretches = materialize(_stretches(_follow(new, self._rule)))
         alerts = stretches.where(F.col("raised_at").isNotNull()).select(*ALERTS.names)
         self._alerts.merge(alerts, partial(upsert, keys=["vehicle_id", "raised_at"]))

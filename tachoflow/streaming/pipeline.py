@@ -1,6 +1,6 @@
 """The whole way from the hub to the reporting views, under one base path."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tachoflow.functions.time import HOUR, MINUTE
 from tachoflow.operators.ingest import HUB_COLUMNS
 from tachoflow.operators.metrics import METRICS, Metric, side_by_side
-from tachoflow.operators.repair import missing_readings, repaired_windows
+from tachoflow.operators.repair import missing_readings, windows_after_adding
 from tachoflow.rules import DEFAULT_RULES, Rules
 from tachoflow.schemas import BRONZE, ENVELOPE, SILVER, WINDOW_KEY, column_types, schema_of
 from tachoflow.session import materialize
@@ -29,6 +29,8 @@ TRACED_BRONZE = schema_of(**column_types(BRONZE), **{name: ENVELOPE[name].dataTy
 # All rows of a bronze batch share one ingestion_time; only the hub knows which copy of a reading came first.
 ARRIVAL = "enqueued_time"
 
+LAYERS = ("bronze", "silver", "gold")
+
 
 @dataclass(frozen=True)
 class Pipeline:
@@ -38,20 +40,30 @@ class Pipeline:
     go on alone, and scheduled runs and live runs can take turns on the same base path.
 
     Attributes:
+        hub: where the messages come from; only the bronze layer needs it.
         base: the folder for `bronze`, `silver`, `gold`, `health` and `checkpoints`.
         schema: the catalog schema for the external tables and views.
         gold_period: how much event time one gold folder holds; a merge rewrites the folders it touches.
         stream_per_metric: run a gold stream for each metric, so that they fail apart, at the price of
             reading silver three times. The two forms have different checkpoints.
+        layers: the layers that this application runs. Others can run the rest on the same base path,
+            each on a cluster of its own size. Bronze must have been started once before silver is.
     """
 
     spark: SparkSession
-    hub: Hub
+    hub: Hub | None
     base: str
     rules: Rules = DEFAULT_RULES
     schema: str = "gold"
     gold_period: timedelta = HOUR
     stream_per_metric: bool = False
+    layers: Collection[str] = LAYERS
+
+    def __post_init__(self) -> None:
+        if not self.layers or not set(self.layers) <= set(LAYERS):
+            raise ValueError(f"layers must be some of {LAYERS}, not {self.layers}")
+        if "bronze" in self.layers and self.hub is None:
+            raise ValueError("the bronze layer needs a hub")
 
     def run_once(self) -> None:
         """Take all messages that the hub holds through every layer, then stop. With none new, nothing changes."""
@@ -64,12 +76,14 @@ class Pipeline:
         Only bronze rows loaded since the given time are looked at. The streams must not be live meanwhile.
         Gold is corrected first, so a run that fails in between finds the same readings missing again.
         """
+        if not {"silver", "gold"} <= set(self.layers):
+            raise ValueError("catching up writes to both silver and gold, so it needs both layers")
         self.run_once()
         bronze, silver, gold = self.bronze(), self.silver(), self.gold()
         if loaded_since is not None:
             bronze = bronze.where(bronze.ingestion_time >= loaded_since)
         missing = materialize(missing_readings(silver.read(), bronze, self.rules, ARRIVAL))
-        self._reporting().follow(gold, gold.merge(repaired_windows(silver.read(), missing, self.rules)))
+        self._reporting().follow(gold, gold.merge(windows_after_adding(silver.read(), missing, self.rules)))
         silver.append(missing)
 
     @contextmanager
@@ -122,14 +136,20 @@ class Pipeline:
         return ReportingSchema(self.spark, self.schema, f"{self.base}/warehouse")
 
     def _start_streams(self, runner: Runner) -> Iterator[StreamingQuery]:
-        """Publish the views, then start each stream only when the caller asks for the next."""
+        """Start each stream only when the caller asks for the next."""
+        if "bronze" in self.layers:
+            yield start_bronze(runner, self.hub.stream(self.spark), self._bronze_path)
+        if "silver" in self.layers:
+            bronze = self.spark.readStream.schema(TRACED_BRONZE).parquet(self._bronze_path)
+            yield start_silver(runner, bronze, self.silver(), self.rules, ARRIVAL)
+        if "gold" in self.layers:
+            yield from self._start_gold_streams(runner)
+
+    def _start_gold_streams(self, runner: Runner) -> Iterator[StreamingQuery]:
+        """Publish the views first, so that they follow every merge."""
         reporting = self._reporting()
         reporting.publish(self.gold())
         reporting.publish_combined()
-
-        yield start_bronze(runner, self.hub.stream(self.spark), self._bronze_path)
-        bronze = self.spark.readStream.schema(TRACED_BRONZE).parquet(self._bronze_path)
-        yield start_silver(runner, bronze, self.silver(), self.rules, ARRIVAL)
         for metrics in [[metric] for metric in METRICS] if self.stream_per_metric else [METRICS]:
             gold = self.gold(metrics)
             yield start_gold(runner, self.silver().stream(), gold, self.rules, partial(reporting.follow, gold))

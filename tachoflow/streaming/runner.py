@@ -10,15 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tachoflow.functions.time import interval_text
-from tachoflow.session import runs_locally, scoped_settings
+from tachoflow.session import PARQUET_SETTINGS, runs_locally, scoped_settings
 
 # Takes the rows of a micro-batch and a name that is the same only when that very batch is replayed.
 BatchWriter = Callable[[DataFrame, str], object]
 
 AS_SOON_AS_POSSIBLE = timedelta(0)
 
-# Merging sessions before the shuffle keeps the rows of a crowded key from meeting in one task.
-STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+# After a batch, one without data applies the new watermark. Closed windows and lateness limits rest on it.
+REQUIRED_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+
+STREAM_SETTINGS = {
+    **PARQUET_SETTINGS,
+    # Merging sessions before the shuffle keeps the rows of a crowded key from meeting in one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 
 # A backlog puts all its keys into state at once. RocksDB keeps them on disk, and uploads only changes.
 CLUSTER_SETTINGS = {
@@ -77,7 +83,7 @@ class Runner:
 
     def _start(self, name: str, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"availableNow": True} if self.every is None else {"processingTime": interval_text(self.every)}
-        with _STARTING, scoped_settings(spark, _stream_settings(spark)):
+        with _STARTING, scoped_settings(spark, _stream_settings(spark) | REQUIRED_SETTINGS):
             return writer.queryName(name).option("checkpointLocation", self.checkpoint(name)).trigger(**trigger).start()
 
 

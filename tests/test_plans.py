@@ -34,7 +34,7 @@ def test_validation_reaches_the_scan_and_copies_shrink_before_the_one_shuffle(sp
     plan = plan_of(to_silver(BRONZE_READINGS.read(spark, data_dir)))
     (pushed,) = re.findall("PushedFilters: .*", plan)
     assert "GreaterThan(speed_kmph,0)" in pushed and "LessThanOrEqual(engine_temp_c,120)" in pushed
-    assert "partial_min" in plan and shuffles(plan) == 1
+    assert "row_number(), 1, Partial" in plan and shuffles(plan) == 1
 
 
 def test_all_gold_metrics_share_one_narrow_scan_and_one_shuffle(spark, data_dir, plan_of):
