@@ -36,6 +36,11 @@ class Folder:
         entries = self._files.listStatus(self._location) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last name in the folder that matches the glob pattern. Unlike `names`, it fetches only that one."""
+        matches = self._files.globStatus(self._to_path(self._location, pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def partition_values(self, column: str) -> list[str]:
         """The values for which a write partitioned by the column made a subfolder."""
         prefix = f"{column}="

@@ -1,4 +1,4 @@
-"""Stays inside round geofences, without comparing every position with every fence.
+"""Stays inside circular geofences, without comparing every position with every fence.
 
 A fence is listed under each grid cell that it may reach into. A position then meets only the fences of its
 own cell, in an equi-join, and the exact distance decides among those.

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tachoflow.functions.geo import fix
+from tachoflow.operators.skew import Crowds
 from tachoflow.session import materialize
 
 # The most points of one stretch that a task holds in memory.
@@ -35,8 +36,8 @@ def simplify_tracks(points: DataFrame, track: Sequence[str], tolerance: float) -
     whole_track = F.struct(*track, F.lit(None).cast("timestamp_ltz").alias("cut_at"))
     pending = points.withColumns({"stretch": whole_track, "track_points": F.lit(None).cast("long")})
     short = []
-    while True:
-        long = materialize(pending.groupBy("stretch").count().where(F.col("count") > limit))
+    while (crowds := Crowds.find(pending, ["stretch"], limit)).sizes:
+        long = materialize(pending.where(crowds.has_row()).groupBy("stretch").count().where(F.col("count") > limit))
         long_count = long.count()
         if long_count == 0:
             break
@@ -46,9 +47,11 @@ def simplify_tracks(points: DataFrame, track: Sequence[str], tolerance: float) -
         counted = crowded.withColumn("track_points", F.coalesce("track_points", "count")).drop("count")
         pending = materialize(_split_once(counted, tolerance, strategy))
 
-    thinned = _thin_in_tasks(reduce(DataFrame.unionByName, [*short, pending]), tolerance)
+    # Spark sorts by plain columns much faster than by a struct.
+    fitting = reduce(DataFrame.unionByName, [*short, pending]).withColumn("cut_at", F.col("stretch.cut_at"))
+    thinned = _thin_in_tasks(fitting.drop("stretch"), [*track, "cut_at"], tolerance)
     # A point of splitting ends one stretch and begins the next. It is reported with the first.
-    is_repeat = F.col("event_time").eqNullSafe(F.col("stretch.cut_at"))
+    is_repeat = F.col("event_time").eqNullSafe(F.col("cut_at"))
     return thinned.where(~is_repeat).select(*points.columns, "track_points")
 
 
@@ -94,14 +97,14 @@ def _distances(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return np.nan_to_num(np.sqrt(off_x * off_x + off_y * off_y))
 
 
-def _thin_in_tasks(points: DataFrame, tolerance: float) -> DataFrame:
-    in_order = Window.partitionBy("stretch").orderBy("event_time")
+def _thin_in_tasks(points: DataFrame, stretch: Sequence[str], tolerance: float) -> DataFrame:
+    in_order = Window.partitionBy(*stretch).orderBy("event_time")
     size = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     marked = points.withColumns(
         {"track_points": F.coalesce("track_points", size), "is_last": F.row_number().over(in_order) == size}
     )
     thin = partial(_thin_batches, tolerance=tolerance)
-    return marked.sortWithinPartitions("stretch", "event_time").mapInArrow(thin, marked.schema)
+    return marked.sortWithinPartitions(*stretch, "event_time").mapInArrow(thin, marked.schema)
 
 
 def _thin_batches(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:

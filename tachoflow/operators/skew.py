@@ -42,12 +42,12 @@ class Crowds:
     sizes: Mapping[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "Crowds":
-        """Measure the buckets with one scan of the key columns."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> "Crowds":
+        """Measure the buckets with one scan of the key columns. The limit follows from their total unless given."""
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS_PER_TASK * tasks))
         sizes = dict(rows.groupBy(bucket).count().collect())
-        limit = max(slice_rows(rows.sparkSession), sum(sizes.values()) // (CROWDS_PER_TASK * tasks))
+        limit = limit or max(slice_rows(rows.sparkSession), sum(sizes.values()) // (CROWDS_PER_TASK * tasks))
         return cls(bucket, limit, {number: size for number, size in sizes.items() if size > limit})
 
     def has_row(self) -> Column:

@@ -1,8 +1,12 @@
-"""Distinct counts, quantiles and frequent ids, each with a known error."""
+"""Distinct counts, quantiles and frequent ids, each with a known error.
+
+Every input partition gives a sketch of each period that it has rows of. On a large table those are too many
+for one task to merge, so they are merged in lanes first, and then the lanes with each other.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tachoflow.functions.time import DAY, HOUR, floor_time, utc_day
@@ -13,12 +17,14 @@ from tachoflow.sources.tables import BRONZE_READINGS, SILVER_READINGS
 # 2**15 HyperLogLog registers: at most 32 KB per sketch, with a standard error of 0.6 percent.
 HLL_BITS = 15
 
-# The rank of an estimated quantile is off by at most one in this many rows.
-QUANTILE_ACCURACY = 1000
+# The size of a KLL sketch. With it, 99 in 100 estimated quantiles are off by under 0.15 points of rank.
+KLL_SIZE = 2048
 
 # With this many ids tracked, a count is off by less than 0.05 percent of all rows.
 TRACKED_IDS = 6000
 
+MERGE_LANES = 256
+
 
 def active_vehicles_approx(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Estimate the distinct vehicles reporting per hour, per day and overall.
@@ -36,8 +42,12 @@ def hourly_sketches(silver: DataFrame) -> DataFrame:
     """Per UTC hour, the exact `reading_count` and a mergeable sketch of the `vehicles`."""
     # The sketch passes over empty text, which is an id like any other, so it gets the ids' hashes.
     vehicles = F.hll_sketch_agg(F.xxhash64("vehicle_id"), HLL_BITS)
-    hour = floor_time("event_time", HOUR).alias("hour_start")
-    return silver.groupBy(hour).agg(F.count("*").alias("reading_count"), vehicles.alias("vehicles"))
+    return (
+        _in_lanes(silver, floor_time("event_time", HOUR).alias("hour_start"))
+        .agg(F.count("*").alias("rows"), vehicles.alias("vehicles"))
+        .groupBy("hour_start")
+        .agg(F.sum("rows").alias("reading_count"), F.hll_union_agg("vehicles").alias("vehicles"))
+    )
 
 
 def vehicle_estimates(sketches: DataFrame) -> DataFrame:
@@ -62,15 +72,18 @@ def daily_quantiles(
     measures: Sequence[str] = ("speed_kmph", "engine_temp_c", "ingestion_delay_sec"),
     percents: Sequence[int] = (5, 50, 95, 99),
 ) -> DataFrame:
-    """Per UTC day, measure and percentage, a value of that day whose rank is within 0.1 points of it."""
-    fractions = [percent / 100 for percent in percents]
-    days = silver.groupBy(utc_day("event_time").alias("event_day")).agg(
-        F.count("*").alias("reading_count"),
-        *[F.percentile_approx(F.col(m).cast("double"), fractions, QUANTILE_ACCURACY).alias(m) for m in measures],
+    """Per UTC day, measure and percentage, a value of that day whose rank is very near that percentage."""
+    sketches = [F.kll_sketch_agg_double(F.col(name).cast("double"), KLL_SIZE).alias(name) for name in measures]
+    days = (
+        _in_lanes(silver, utc_day("event_time").alias("event_day"))
+        .agg(F.count("*").alias("rows"), *sketches)
+        .groupBy("event_day")
+        .agg(F.sum("rows").alias("reading_count"), *[F.kll_merge_agg_double(name).alias(name) for name in measures])
     )
-    ranked = F.arrays_zip(F.lit(list(percents)).alias("rank_pct"), F.col("estimates").alias("estimate"))
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in percents]))
+    ranked = F.arrays_zip(F.lit(list(percents)).alias("rank_pct"), estimates.alias("estimate"))
     return (
-        days.unpivot(["event_day", "reading_count"], list(measures), "measure_name", "estimates")
+        days.unpivot(["event_day", "reading_count"], list(measures), "measure_name", "sketch")
         .select("event_day", "measure_name", "reading_count", F.inline(ranked))
         .select("event_day", "measure_name", "rank_pct", "reading_count", "estimate")
     )
@@ -87,12 +100,19 @@ def frequent_ids(bronze: DataFrame, min_share: float = 0.0075) -> DataFrame:
     The default lies midway between 0.5 and 1 percent, far beyond the sketch's error from both: every id
     with 1 percent is listed, and none with under 0.5.
     """
-    most_frequent = F.call_function("approx_top_k", F.col("vehicle_id"), F.lit(int(2 / min_share)), F.lit(TRACKED_IDS))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("vehicle_id"), F.lit(TRACKED_IDS))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_IDS))
+    most_frequent = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / min_share)))
     return (
-        bronze.where(F.col("vehicle_id").isNotNull())
-        .groupBy(utc_day("ingestion_time").alias("load_day"))
-        .agg(F.count("*").alias("day_rows"), most_frequent.alias("leaders"))
+        _in_lanes(bronze.where(F.col("vehicle_id").isNotNull()), utc_day("ingestion_time").alias("load_day"))
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy("load_day")
+        .agg(F.sum("rows").alias("day_rows"), most_frequent.alias("leaders"))
         .select("load_day", "day_rows", F.inline("leaders").alias("vehicle_id", "estimated_rows"))
         .where(F.col("estimated_rows") >= min_share * F.col("day_rows"))
         .select("load_day", "vehicle_id", "day_rows", "estimated_rows")
     )
+
+
+def _in_lanes(rows: DataFrame, period: Column) -> GroupedData:
+    return rows.withColumn("lane", F.spark_partition_id() % MERGE_LANES).groupBy(period, "lane")

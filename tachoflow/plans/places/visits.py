@@ -19,7 +19,7 @@ def crawl_spot_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_spots(
     silver: DataFrame, min_readings: int = 5, radius_km: float = 0.8, cells_per_degree: int = 100
 ) -> DataFrame:
-    """A round fence about the middle of each grid cell with enough crawling readings, named after the cell.
+    """A circular fence about the middle of each grid cell with enough crawling readings, named after the cell.
 
     The default radius takes in all of a default cell, even at the equator.
     """

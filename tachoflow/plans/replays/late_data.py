@@ -6,6 +6,7 @@ from pyspark.sql.types import TimestampType
 
 from tachoflow.functions.time import EPOCH, HALF_DAY, floor_time
 from tachoflow.functions.validity import is_valid
+from tachoflow.operators.skew import join_facts
 from tachoflow.schemas import SILVER, schema_of
 from tachoflow.session import few_rows, new_workspace
 from tachoflow.sinks.append import AppendTable
@@ -88,9 +89,7 @@ def _replay_silver(spark: SparkSession, data_dir: str, base: str) -> Replay:
 def _account_for_rows(deliveries: DataFrame, bronze: DataFrame, silver: DataFrame) -> DataFrame:
     delivery = floor_time("ingestion_time", HALF_DAY).alias("delivery_start")
     offered = (
-        bronze.where(is_valid())
-        .select(delivery, "event_time")
-        .join(deliveries, "delivery_start")
+        join_facts(bronze.where(is_valid()).select(delivery, "event_time"), deliveries, ["delivery_start"])
         .groupBy("delivery_start")
         .agg(F.count("*").alias("valid_rows"), F.count_if(F.col("event_time") <= F.col("watermark")).alias("late_rows"))
     )

@@ -125,8 +125,8 @@ class SnapshotTable:
             self._publish(before, kept | self._write(change(self._read(before, periods))), batch)
 
     def _current(self) -> Version:
-        published = [name for name in self._versions.names() if name.endswith(".json")]
-        version = Version(**json.loads(self._versions.read_text(published[-1]))) if published else Version(self._layout)
+        newest = self._versions.last_name("*.json")
+        version = Version(**json.loads(self._versions.read_text(newest))) if newest else Version(self._layout)
         if version.layout != self._layout:
             raise ValueError(f"{self.folder.path} is laid out by {version.layout}, not by {self._layout}")
         return version

@@ -77,8 +77,7 @@ class OverheatAlerts:
         the same alerts again or finds nothing new.
         """
         is_new = F.col("last_event_time").isNull() | (F.col("event_time") > F.col("last_event_time"))
-        with cached(readings):
-            new = join_facts(readings, self._vehicles.read(), ["vehicle_id"]).where(is_new)
+        with cached(join_facts(readings, self._vehicles.read(), ["vehicle_id"]).where(is_new)) as new:
             stretches = materialize(_stretches(_follow(new, self._rule)))
         alerts = stretches.where(F.col("raised_at").isNotNull()).select(*ALERTS.names)
         self._alerts.merge(alerts, partial(upsert, keys=["vehicle_id", "raised_at"]))

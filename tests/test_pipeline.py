@@ -44,6 +44,26 @@ def test_scheduled_runs_take_only_new_messages_and_catch_up_adds_the_late_ones(s
     assert_rows(spark.table(f"scheduled.{COMBINED_VIEW}").select("is_complete"), [(True,), (True,)])
 
 
+def test_each_layer_can_run_as_an_application_of_its_own(spark, tmp_path):
+    hub, base = tmp_path / "hub", str(tmp_path / "base")
+    send(hub, 1, 2)
+    Pipeline(spark, Hub.files(str(hub)), base, layers=["bronze"]).run_once()
+    curation, reporting = (Pipeline(spark, None, base, schema="apart", layers=[name]) for name in ("silver", "gold"))
+    reporting.run_once()
+    assert reporting.views().isEmpty()
+    curation.run_once()
+    reporting.run_once()
+    assert_rows(counts(reporting), [(at(0), 2)])
+    with pytest.raises(ValueError, match="needs both layers"):
+        reporting.catch_up()
+
+
+@pytest.mark.parametrize(("layers", "reason"), [(["bronze"], "needs a hub"), ([], "some of"), (["tin"], "some of")])
+def test_layers_that_cannot_run_are_refused(spark, tmp_path, layers, reason):
+    with pytest.raises(ValueError, match=reason):
+        Pipeline(spark, None, str(tmp_path), layers=layers)
+
+
 def test_live_streams_update_the_views_and_record_their_health(spark, tmp_path):
     hub = tmp_path / "hub"
     send(hub, 1, 2)
@@ -99,3 +119,15 @@ def test_command_line_runs_a_job_and_the_pipeline(spark, tmp_path):
 
     with pytest.raises(SystemExit, match="takes no --work"):
         main(["run", "hub_sequence_gaps", "--data", str(data), "--work", str(tmp_path)])
+    with pytest.raises(SystemExit, match="needs --files"):
+        main(["pipeline", "--base", str(tmp_path / "base")])
+
+
+def test_command_line_sets_the_lateness_limit(spark, tmp_path):
+    zone = f"spark.sql.session.timeZone={spark.conf.get('spark.sql.session.timeZone')}"
+    places = ["--files", str(tmp_path / "hub"), "--base", str(tmp_path / "base"), "--schema", "patient"]
+    for minutes in ([41], [10, 12]):
+        send(tmp_path / "hub", *minutes)
+        main(["pipeline", *places, "--lateness", "30", "--conf", zone])
+    windows = spark.table("patient.v_vehicle_event_count_5min").select("window_start", "event_count")
+    assert_rows(windows, [(at(10), 1), (at(40), 1)])

@@ -7,10 +7,11 @@ from itertools import groupby, pairwise, product
 
 import pytest
 
+from tachoflow.operators.fences import fence_visits
 from tachoflow.operators.routes import least_costs
 from tachoflow.operators.simplify import STRETCH_POINTS_SETTING
 from tachoflow.plans.places.reach import travel_times
-from tachoflow.plans.places.tracks import thinned_tracks
+from tachoflow.plans.places.tracks import resampled_positions, thinned_tracks
 from tachoflow.plans.places.traffic import crawl_zones
 from tachoflow.session import scoped_settings
 from tests.compare import assert_rows
@@ -144,3 +145,48 @@ def test_thinned_tracks_equal_the_recursive_rule(spark, points_per_task):
     settings = {STRETCH_POINTS_SETTING: points_per_task, "spark.sql.execution.arrow.maxRecordsPerBatch": "17"}
     with scoped_settings(spark, settings):
         assert_rows(thinned_tracks(silver_of(spark, rows + UNLOCATED)), expected)
+
+
+def distance_km(one: tuple, other: tuple) -> float:
+    def on_sphere(latitude: float, longitude: float) -> tuple:
+        north, east = math.radians(latitude), math.radians(longitude)
+        return math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north)
+
+    return 2 * 6371 * math.asin(min(1.0, math.dist(on_sphere(*one), on_sphere(*other)) / 2))
+
+
+def test_fence_visits_equal_a_check_of_every_fence(spark, finely_cut):
+    fences = [
+        ("yard", 0.0, 0.0, 3.0),
+        ("gate", 0.01, -0.01, 2.0),
+        ("date line", -17.0, 179.99, 4.0),
+        ("far north", 89.9, 20.0, 4.0),
+        ("pole", -89.99, 0.0, 4.0),
+    ]
+    draw, rows = random.Random(4), []
+    for vehicle, (place, (_, north, east, _)) in product("AB", enumerate(fences)):
+        for step in range(30):
+            latitude = max(-90.0, north + draw.uniform(-0.04, 0.04))
+            longitude = (east + draw.uniform(-0.04, 0.04) / math.cos(math.radians(north)) + 180) % 360 - 180
+            rows.append(curated(vehicle, at(100 * place + step), latitude=latitude, longitude=longitude))
+
+    expected = []
+    for vehicle, (name, *centre, radius) in product("AB", fences):
+        own = [row for row in rows if row["vehicle_id"] == vehicle]
+        steps = [(distance_km(centre, (row["latitude"], row["longitude"])) <= radius, row["event_time"]) for row in own]
+        for is_inside, run in groupby(steps, key=lambda step: step[0]):
+            times = [time for _, time in run]
+            expected += [(vehicle, name, times[0], times[-1], len(times))] * is_inside
+    assert {visit[1] for visit in expected} == {fence[0] for fence in fences}
+
+    table = spark.createDataFrame(fences, "fence_id string, latitude double, longitude double, radius_km double")
+    assert_rows(fence_visits(silver_of(spark, rows + UNLOCATED + HALF_LOCATED), table), expected)
+
+
+def test_snapshots_cross_the_date_line_but_no_pause_and_no_leap(spark):
+    track = [(at(0), 179.99), (at(3), -179.95), (at(14, 30), -179.95), (at(15, 30), -170.0)]
+    rows = [curated("A", time, latitude=0.0, longitude=longitude) for time, longitude in track]
+    assert_rows(
+        resampled_positions(silver_of(spark, rows + UNLOCATED + HALF_LOCATED)).drop("vehicle_id", "latitude"),
+        [(at(0), 179.99, False), (at(1), -179.99, True), (at(2), -179.97, True), (at(3), -179.95, False)],
+    )

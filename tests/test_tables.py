@@ -116,6 +116,20 @@ def test_publishing_is_repeatable_and_counts_minute_boundaries(spark, tmp_path):
     assert Path(file).exists()
 
 
+def test_publishing_again_replaces_only_a_catalog_table_that_is_out_of_date(spark, tmp_path):
+    reporting = ReportingSchema(spark, "steady", str(tmp_path / "warehouse"))
+    gold, name = GoldTables.per_metric(spark, str(tmp_path / "gold"), [AVG_SPEED]), f"steady.{AVG_SPEED.table}"
+    reporting.publish(gold)
+    spark.sql(f"COMMENT ON TABLE {name} IS 'the first'")
+    reporting.follow(gold, gold.merge(speeds(spark, (0, 1.0))))
+    reporting.publish(gold)
+    assert spark.catalog.getTable(name).description == "the first"
+
+    gold.merge(speeds(spark, (0, 2.0)))
+    reporting.publish(gold)
+    assert_rows(reporting.read(AVG_SPEED.view).select("avg_speed"), [(2,)])
+
+
 def test_a_managed_table_is_never_dropped(spark, tmp_path):
     speeds(spark, (0, 1.0)).write.saveAsTable("owned_by_someone")
     with pytest.raises(ValueError, match="not an external table"):
