@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -17,6 +18,8 @@ from tachoflow.streaming.pipeline import LAYERS, Pipeline
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tachoflow").setLevel(logging.INFO)
     options.command(options)
 
 
@@ -50,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     mode = pipeline.add_mutually_exclusive_group()
     mode.add_argument("--every", type=float, metavar="SECONDS", help="keep running, with a batch this often")
     mode.add_argument("--catch-up", action="store_true", help="also add the readings that were dropped as late")
+    mode.add_argument("--publish", action="store_true", help="only register the gold tables and their views")
     pipeline.set_defaults(command=_run_pipeline)
     return parser
 
@@ -95,17 +99,18 @@ def _hub(options: argparse.Namespace) -> Hub | None:
         return Hub.files(options.files, extra)
     if options.kafka:
         return Hub.kafka(*options.kafka, extra)
-    if options.source:
-        return Hub(options.source, extra, dict(options.column))
-    if "bronze" in options.layers:
-        raise SystemExit("the bronze layer needs --files, --kafka or --source")
-    return None
+    return Hub(options.source, extra, dict(options.column)) if options.source else None
 
 
 def _run_pipeline(options: argparse.Namespace) -> None:
-    hub, rules = _hub(options), Rules(lateness=options.lateness)
-    pipeline = Pipeline(_session(options), hub, options.base, rules, options.schema, layers=options.layers)
-    if options.every is not None:
+    hub, layers = _hub(options), ["gold"] if options.publish else options.layers
+    if "bronze" in layers and hub is None:
+        raise SystemExit("the bronze layer needs --files, --kafka or --source")
+    rules = Rules(lateness=options.lateness)
+    pipeline = Pipeline(_session(options), hub, options.base, rules, options.schema, layers=layers)
+    if options.publish:
+        pipeline.publish()
+    elif options.every is not None:
         pipeline.run_forever(timedelta(seconds=options.every))
     elif options.catch_up:
         pipeline.catch_up()

@@ -121,10 +121,14 @@ class Timeline:
         return cls(readings.withColumn(SLICE, number), ["vehicle_id"], "event_time", is_cut=bool(bits))
 
     @classmethod
-    def in_blocks(cls, rows: DataFrame, keys: Sequence[str], order: str, block: int) -> "Timeline":
-        """Rows cut at every multiple of `block` of the order, which counts microseconds if it is a time."""
-        number = F.unix_micros(order) if dict(rows.dtypes)[order] == "timestamp" else F.col(order)
-        return cls(rows.withColumn(SLICE, floor_div(number, block)), keys, order)
+    def in_blocks(cls, rows: DataFrame, keys: Sequence[str], order: str) -> "Timeline":
+        """Rows by a whole number. Since it is unique, a block of numbers bounds the rows of a slice."""
+        return cls(rows.withColumn(SLICE, floor_div(F.col(order), slice_rows(rows.sparkSession))), keys, order)
+
+    @classmethod
+    def in_periods(cls, rows: DataFrame, keys: Sequence[str], order: str, span: timedelta) -> "Timeline":
+        """Rows by a time, cut at every multiple of the span."""
+        return cls(rows.withColumn(SLICE, period_number(order, span)), keys, order)
 
     @property
     def rows(self) -> DataFrame:

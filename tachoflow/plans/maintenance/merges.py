@@ -15,8 +15,6 @@ from tachoflow.sources.tables import SPEED_UPDATES, STORED_SPEED
 
 VERSIONED_SPEED = schema_of(**column_types(GOLD_SPEED), last_batch_id=LongType())
 
-BATCHES_PER_SLICE = 100_000
-
 
 def gold_upsert_batches(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge a backlog of update batches into a copy of the gold speed table, so that the newest value wins.
@@ -72,7 +70,7 @@ def merge_audit(stored: DataFrame, backlog: DataFrame) -> DataFrame:
             F.sum(F.col("copies") - 1).alias("repeated_rows"),
         )
     )
-    timeline = Timeline.in_blocks(materialize(batches), [], "batch_id", BATCHES_PER_SLICE)
+    timeline = Timeline.in_blocks(materialize(batches), [], "batch_id")
     summed = timeline.look(inserted_before=total_before(F.col("inserted_rows"))).rows
     table_rows = stored.select(F.count("*")).scalar() + F.col("inserted_before") + F.col("inserted_rows")
     return summed.select(*batches.columns, table_rows.alias("table_rows"))

@@ -9,9 +9,6 @@ from tachoflow.operators.timeline import Timeline, previous
 from tachoflow.schemas import READING_KEY
 from tachoflow.sources.tables import HUB_ENVELOPES
 
-# Sequence numbers are unique within a hub partition, so a slice has at most this many messages.
-NUMBERS_PER_SLICE = 100_000
-
 
 def hub_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the messages lost at the hub, which ingestion passes over without failing."""
@@ -20,7 +17,7 @@ def hub_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_gaps(envelopes: DataFrame) -> DataFrame:
     """One row per two neighbouring messages of a hub partition whose sequence numbers are not consecutive."""
-    timeline = Timeline.in_blocks(envelopes, ["hub_partition"], "sequence_number", NUMBERS_PER_SLICE)
+    timeline = Timeline.in_blocks(envelopes, ["hub_partition"], "sequence_number")
     pairs = timeline.look(earlier=previous("sequence_number", "enqueued_time")).rows
     lost = F.col("sequence_number") - F.col("earlier.sequence_number") - 1
     return pairs.where(lost > 0).select(

@@ -91,5 +91,5 @@ def losses_by_gateway(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 def _highest_of_earlier_loads(rows: DataFrame, **values: Column) -> DataFrame:
     """For each ingestion time, the greatest of each value in the loads before it; null for the first."""
     loads = rows.groupBy("ingestion_time").agg(*[F.max(value).alias(name) for name, value in values.items()])
-    timeline = Timeline.in_blocks(materialize(loads), [], "ingestion_time", micros(MINUTE))
+    timeline = Timeline.in_periods(materialize(loads), [], "ingestion_time", MINUTE)
     return timeline.look(**{name: highest_before(F.col(name)) for name in values}).rows

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tachoflow.functions.geo import CELL, grid_cell, has_position
-from tachoflow.functions.time import HOUR, MINUTE, floor_time, micros, utc_day
+from tachoflow.functions.time import HOUR, MINUTE, floor_time, utc_day
 from tachoflow.operators.metrics import side_by_side
 from tachoflow.operators.timeline import Timeline, total_before, with_sessions
 from tachoflow.rules import DEFAULT_RULES, Rules
@@ -55,7 +55,7 @@ def hourly_peaks(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .groupBy("time")
         .agg(*[F.count_if(F.col("edge") == f"session_{edge}").alias(f"{edge}s") for edge in ("start", "end")])
     )
-    timeline = Timeline.in_blocks(materialize(steps), [], "time", micros(MINUTE))
+    timeline = Timeline.in_periods(materialize(steps), [], "time", MINUTE)
     moments = timeline.look(under_way=total_before(F.col("starts") - F.col("ends"))).rows
     return moments.groupBy(floor_time("time", HOUR).alias("hour_start")).agg(
         F.sum("starts").alias("trips_started"),

@@ -1,5 +1,6 @@
 """A Parquet table that streams and batch jobs can both append to, exactly once."""
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from tachoflow.folder import Folder
 from tachoflow.schemas import conform
 from tachoflow.sources.tables import stream_folder
 
+log = logging.getLogger(__name__)
+
 
 class AppendTable:
     """A folder with one subfolder `load=<name>` per append.
@@ -36,8 +39,11 @@ class AppendTable:
             conform(rows, self.schema).withColumn("load", F.lit(load)).write.partitionBy("load").parquet(staging.path)
             for written in staging.partition_values("load"):
                 target = self.folder / f"load={written}"
-                if not target.exists():
+                if target.exists():
+                    log.info("passed over a repeat of %s", target.path)
+                else:
                     (staging / f"load={written}").move_to(target)
+                    log.info("appended %s", target.path)
         finally:
             staging.discard()
         return load

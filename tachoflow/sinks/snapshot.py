@@ -1,6 +1,7 @@
 """A Parquet table whose rows can be merged or replaced while others read it."""
 
 import json
+import logging
 import time
 import uuid
 from collections import deque
@@ -17,6 +18,8 @@ from tachoflow.functions.time import DAY, HOUR, period_label, utc_midnight
 from tachoflow.schemas import conform
 from tachoflow.session import cached, few_rows
 
+log = logging.getLogger(__name__)
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -148,6 +151,7 @@ class SnapshotTable:
     def _publish(self, before: Version, folders: dict[str, str], batch: str | None = None) -> None:
         after = Version(self._layout, before.number + 1, batch or before.batch, folders)
         self._versions.publish_text(after.file, json.dumps(asdict(after)))
+        log.info("published version %d of %s", after.number, self.folder.path)
         self._own |= after.paths - before.paths
         self._retire(before.paths - after.paths)
 

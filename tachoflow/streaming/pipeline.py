@@ -106,6 +106,15 @@ class Pipeline:
                 if failure := query.exception():
                     raise failure
 
+    def publish(self) -> None:
+        """Register the gold tables as they are now, and their views, in this session's catalog.
+
+        The gold layer does so by itself. This is for a session that reports without sharing its metastore.
+        """
+        reporting = self._reporting()
+        reporting.publish(self.gold())
+        reporting.publish_combined()
+
     def bronze(self) -> DataFrame:
         """The bronze rows, each with its place in the hub."""
         return self.spark.read.schema(TRACED_BRONZE).parquet(self._bronze_path)
@@ -147,9 +156,8 @@ class Pipeline:
 
     def _start_gold_streams(self, runner: Runner) -> Iterator[StreamingQuery]:
         """Publish the views first, so that they follow every merge."""
+        self.publish()
         reporting = self._reporting()
-        reporting.publish(self.gold())
-        reporting.publish_combined()
         for metrics in [[metric] for metric in METRICS] if self.stream_per_metric else [METRICS]:
             gold = self.gold(metrics)
             yield start_gold(runner, self.silver().stream(), gold, self.rules, partial(reporting.follow, gold))

@@ -115,7 +115,9 @@ def test_command_line_runs_a_job_and_the_pipeline(spark, tmp_path):
 
     hub = str(data / "hub_envelopes.parquet")
     main(["pipeline", "--files", hub, "--base", str(tmp_path / "base"), "--schema", "cli", "--conf", zone])
-    assert_rows(spark.table("cli.v_vehicle_speed_5min"), [("V1", 50, at(0), at(5), 5)])
+    main(["pipeline", "--publish", "--base", str(tmp_path / "base"), "--schema", "elsewhere", "--conf", zone])
+    for schema in ("cli", "elsewhere"):
+        assert_rows(spark.table(f"{schema}.v_vehicle_speed_5min"), [("V1", 50, at(0), at(5), 5)])
 
     with pytest.raises(SystemExit, match="takes no --work"):
         main(["run", "hub_sequence_gaps", "--data", str(data), "--work", str(tmp_path)])
