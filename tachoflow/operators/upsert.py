@@ -14,8 +14,10 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     The updates must have one row per key and no null in it, as the output of an aggregation has.
     `newest_updates` brings a backlog from elsewhere into that form.
     """
-    updates = conform(updates, target.schema)
-    return updates.unionByName(target.join(updates, list(keys), "left_anti"))
+    values = F.struct(*[name for name in target.columns if name not in keys])
+    new = conform(updates, target.schema).select(*keys, values.alias("new"))
+    both = target.select(*keys, values.alias("old")).join(new, list(keys), "full")
+    return both.withColumn("merged", F.coalesce("new", "old")).select(*keys, "merged.*").select(*target.columns)
 
 
 def upsert_newer(target: DataFrame, updates: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

@@ -19,10 +19,11 @@ STORED_LOAD = "stored"
 def bronze_to_gold_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rebuild silver and the three gold tables from all of bronze in one batch, however late the readings came.
 
-    A second run in the same folder replaces the tables.
+    The readings are shuffled only once, to remove repeats. That also sorts each silver file by event time, so
+    filters on time skip most of it. A second run in the same folder replaces the tables.
     """
     base = work_dir or new_workspace(spark, "backfill")
-    silver = SnapshotTable(spark, f"{base}/silver_rebuilt", SILVER, by="event_time")
+    silver = SnapshotTable(spark, f"{base}/silver_rebuilt", SILVER)
     silver.overwrite(to_silver(BRONZE_READINGS.read(spark, data_dir)))
     gold = GoldTables.per_metric(spark, f"{base}/gold")
     gold.overwrite(per_window(silver.read(), aggregates()))

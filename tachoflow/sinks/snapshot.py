@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# A task writes a file for each period that it has rows of. Up to this many are not worth another shuffle.
+FEW_PERIODS = 4
+
 
 @dataclass(frozen=True)
 class Version:
@@ -70,6 +73,7 @@ class SnapshotTable:
         self.spark = spark
         self.schema = schema
         self.folder = Folder(spark, path)
+        self._has_periods = by is not None
         self._period = _period_of(schema, by, span)
         self._layout = f"{by} in periods of {span.total_seconds():.0f} seconds" if by else "one period"
         self._versions = self.folder / "versions"
@@ -125,7 +129,8 @@ class SnapshotTable:
         before = self._current()
         if batch is None or batch != before.batch:
             kept = {period: name for period, name in before.folders.items() if period not in periods}
-            self._publish(before, kept | self._write(change(self._read(before, periods))), batch)
+            written = self._write(change(self._read(before, periods)), regroup=len(periods) > FEW_PERIODS)
+            self._publish(before, kept | written, batch)
 
     def _current(self) -> Version:
         newest = self._versions.last_name("*.json")
@@ -140,12 +145,14 @@ class SnapshotTable:
             return few_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*[f"{self.folder.path}/{name}" for name in names])
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write new period folders. Rebalancing splits a large period over many tasks and evens out file sizes."""
+    def _write(self, rows: DataFrame, regroup: bool = True) -> dict[str, str]:
+        """Write new period folders. Regrouping gathers each period in few large files, and splits a large one."""
         name = f"data/{uuid.uuid4().hex}"
         target = self.folder / name
         labelled = conform(rows, self.schema).withColumn("period", self._period)
-        labelled.hint("rebalance", "period").write.partitionBy("period").parquet(target.path)
+        if regroup and self._has_periods:
+            labelled = labelled.hint("rebalance", "period")
+        labelled.write.partitionBy("period").parquet(target.path)
         return {period: f"{name}/period={period}" for period in target.partition_values("period")}
 
     def _publish(self, before: Version, folders: dict[str, str], batch: str | None = None) -> None:
