@@ -1,6 +1,7 @@
 """The few file operations that tables need, on any file system that Spark is configured for."""
 
 import uuid
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -16,8 +17,12 @@ class Folder:
         self._location = self._files.makeQualified(given)
         self.path: str = self._location.toString()
 
-    def __truediv__(self, name: str) -> "Folder":
-        return Folder(self._spark, f"{self.path}/{name}")
+    def __truediv__(self, name: str) -> Self:
+        return type(self)(self._spark, f"{self.path}/{name}")
+
+    def fresh(self, prefix: str) -> "OwnFolder":
+        """An unused path inside the folder, with a random name after the prefix."""
+        return OwnFolder(self._spark, f"{self.path}/{prefix}{uuid.uuid4().hex}")
 
     def exists(self) -> bool:
         """Whether anything lies at this path."""
@@ -61,16 +66,21 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Add a small file that appears whole or not at all. The name must still be free."""
-        draft = self / f"_draft-{uuid.uuid4().hex}"
+    def publish_text(self, name: str, text: str) -> "OwnFolder":
+        """Add a small file that appears whole or not at all, and return its path. The name must still be free."""
+        draft = self.fresh("_draft-")
         stream = self._files.create(draft._location, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         draft.move_to(self / name)
+        return OwnFolder(self._spark, f"{self.path}/{name}")
+
+
+class OwnFolder(Folder):
+    """A path that this run made itself, through `fresh` or `publish_text`. No other path can be deleted."""
 
     def discard(self) -> None:
-        """Delete the path. Tables call this only for paths that they wrote themselves in this run."""
+        """Delete whatever lies at the path."""
         self._files.delete(self._location, True)

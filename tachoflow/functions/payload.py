@@ -18,6 +18,12 @@ EPOCH_SECONDS = r"\A-?\d{1,12}\z"
 JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 JSON_WHITE_SPACE = r"\A[ \t\r\n]*\z"
 
+VALID_STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+VALID_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=[\s,}])"
+# Goes on from the last match in whole strings, so that a colon inside a string is never taken for a member's.
+UP_TO_A_VALUE = rf'\G(?:[^"]*+{JSON_STRING}){{1,8}}?\s*+:\s*+'
+NEXT_PLAIN_VALUE = rf'(?<lead>{UP_TO_A_VALUE})(?:(?<quote>"){VALID_STRING_CONTENT}"|{VALID_NUMBER})'
+
 # The fields that take only some kinds of value. The two ids take any, as its JSON text.
 TYPED_FIELDS = ["event_time", *MEASURES]
 
@@ -72,6 +78,14 @@ def typed_fields_as_text(text: Column) -> Column:
     return F.from_json(text, schema_of(**dict.fromkeys(TYPED_FIELDS, StringType())), STANDARD_JSON)
 
 
+def blank_values(text: Column) -> Column:
+    """JSON text with `0` and `"0"` for the numbers and strings of its members, as far as they are easy to find.
+
+    Names, kinds of value and any faults of syntax stay, so bodies of the same shape become the same text.
+    """
+    return F.regexp_replace(text, NEXT_PLAIN_VALUE, "${lead}${quote}0${quote}")
+
+
 def mark_strings(text: Column) -> Column:
     """JSON text with an `s` in front of every string, names included.
 

@@ -13,6 +13,9 @@ from tachoflow.schemas import MEASURES, READING_KEY_BY_TIME, SILVER
 # Metres per second in one km/h, to the six decimals with which speed_mps is defined.
 MPS_PER_KMPH = 0.277778
 
+# How the precedence among copies begins. Those that tie in it give the same gold metrics.
+GOLD_PRECEDENCE = ["ingestion_time", "speed_kmph", "engine_temp_c"]
+
 
 def precedence(arrival: str = "ingestion_time") -> list[str]:
     """Of the rows that repeat a reading, the least in these columns stands (nulls first, NaN last)."""

@@ -1,33 +1,35 @@
 """Stays inside circular geofences, without comparing every position with every fence.
 
 A fence is listed under each grid cell that it may reach into. A position then meets only the fences of its
-own cell, in an equi-join, and the exact distance decides among those.
+own cell, in an equi-join, and the exact distance decides among those. A ring of latitude has fewer cells the
+nearer it is to a pole, so that a fence takes about as many cells anywhere on the globe.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tachoflow.functions.geo import CELL, EARTH_RADIUS_KM, POSITION, great_circle_km, grid_cell, has_position
+from tachoflow.functions.geo import CELL, EARTH_RADIUS_KM, POSITION, great_circle_km, has_position
 from tachoflow.operators.timeline import Timeline, following, previous, total_before
 
 
-def fence_visits(silver: DataFrame, fences: DataFrame, cells_per_degree: int = 50) -> DataFrame:
+def fence_visits(silver: DataFrame, fences: DataFrame, cells_per_degree: int = 200) -> DataFrame:
     """One row per run of a vehicle's consecutive positions inside a fence, however long its pauses.
 
     Args:
         fences: a unique `fence_id`, the centre's `latitude` and `longitude`, and `radius_km`. They may overlap.
-        cells_per_degree: changes only the cost. Cells about as wide as a usual fence are best.
+        cells_per_degree: changes only the cost. Cells about as wide as the usual radius are best.
     """
     centre = F.struct(*[F.col(f"centre_{name}").alias(name) for name in POSITION])
 
     def is_inside(position: Column) -> Column:
         return F.coalesce(great_circle_km(centre, position) <= F.col("radius_km"), F.lit(False))
 
-    lat_cell, lon_cell = grid_cell(cells_per_degree)
+    ring = _ring_size(cells_per_degree)
     ends = (
         Timeline.by_vehicle(silver.where(has_position()))
         .look(before=previous(*POSITION), after=following(*POSITION), place=total_before(F.lit(1)))
-        .with_columns(lat_cell=lat_cell, lon_cell=_wrapped(lon_cell, cells_per_degree))
+        .with_columns(lat_cell=F.floor(F.col("latitude") * cells_per_degree))
+        .with_columns(lon_cell=F.pmod(F.floor(F.col("longitude") / 360 * ring), ring))
         .split_by("fence_id", _covered_cells(fences, cells_per_degree), on=CELL)
         .where(is_inside(F.struct(*POSITION)))
         .select("place", (~is_inside(F.col("before"))).alias("enters"), (~is_inside(F.col("after"))).alias("leaves"))
@@ -49,27 +51,19 @@ def _covered_cells(fences: DataFrame, cells_per_degree: int) -> DataFrame:
     """Each fence once for every cell of its bounding box. Around a pole that box spans all longitudes."""
     angle = F.col("radius_km") / EARTH_RADIUS_KM
     north = F.degrees(angle)
-    east = F.degrees(F.asin(F.sin(angle) / F.cos(F.radians("latitude"))))
-
-    def cells(degrees: str, reach: Column) -> Column:
-        edges = [F.col(degrees) - reach, F.col(degrees) + reach]
-        return F.sequence(*[F.floor(edge * cells_per_degree).cast("int") for edge in edges])
-
-    all_around = F.sequence(F.lit(0), F.lit(360 * cells_per_degree - 1))
-    lon_cells = F.when(F.abs("latitude") + north < 90, cells("longitude", east)).otherwise(all_around)
+    east = F.when(F.abs("latitude") + north < 90, F.degrees(F.asin(F.sin(angle) / F.cos(F.radians("latitude")))))
+    ring = _ring_size(cells_per_degree)
+    bottom, top = (F.floor((F.col("latitude") + side * north) * cells_per_degree) for side in (-1, 1))
+    left, right = (F.floor((F.col("longitude") + side * east.otherwise(180)) / 360 * ring) for side in (-1, 1))
     return (
-        fences.withColumn("lat_cell", F.explode(cells("latitude", north)))
-        .withColumn("lon_cell", F.explode(lon_cells))
-        .select(
-            "lat_cell",
-            _wrapped(F.col("lon_cell"), cells_per_degree).alias("lon_cell"),
-            "fence_id",
-            "radius_km",
-            *[F.col(name).alias(f"centre_{name}") for name in POSITION],
-        )
+        fences.withColumn("lat_cell", F.explode(F.sequence(bottom, top)))
+        .withColumn("lon_cell", F.explode(F.sequence(left, F.least(right, left + ring - 1))))
+        .withColumn("lon_cell", F.pmod("lon_cell", ring))
+        .select(*CELL, "fence_id", "radius_km", *[F.col(name).alias(f"centre_{name}") for name in POSITION])
     )
 
 
-def _wrapped(lon_cell: Column, cells_per_degree: int) -> Column:
-    """The same number for a cell from either side of the date line."""
-    return F.pmod(lon_cell, F.lit(360 * cells_per_degree))
+def _ring_size(cells_per_degree: int) -> Column:
+    """How many cells go around the globe at the row's `lat_cell`."""
+    latitude = (F.col("lat_cell") + 0.5) / cells_per_degree
+    return F.greatest(F.ceil(360 * cells_per_degree * F.cos(F.radians(latitude))), F.lit(1))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tachoflow.functions.time import DAY, micros, period_number
 from tachoflow.functions.validity import is_valid
-from tachoflow.operators.curate import first_per_reading, to_silver
+from tachoflow.operators.curate import GOLD_PRECEDENCE, first_per_reading, to_silver
 from tachoflow.operators.metrics import aggregates, per_window
 from tachoflow.rules import DEFAULT_RULES, Rules
 from tachoflow.schemas import READING_KEY, READING_KEY_BY_TIME
@@ -27,11 +27,10 @@ def missing_readings(
 
 def repaired_windows(silver: DataFrame, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Whole new metrics, ready to be merged, and the `added_count` of each window with missing readings."""
-    values = ["ingestion_time", "speed_kmph", "engine_temp_c"]
-    known = _on_days_of(silver, bronze, rules).select(*READING_KEY, F.lit(False).alias("is_added"), *values)
-    offered = bronze.where(is_valid(rules)).select(*READING_KEY, F.lit(True).alias("is_added"), *values)
+    known = _on_days_of(silver, bronze, rules).select(*READING_KEY, F.lit(False).alias("is_added"), *GOLD_PRECEDENCE)
+    offered = bronze.where(is_valid(rules)).select(*READING_KEY, F.lit(True).alias("is_added"), *GOLD_PRECEDENCE)
     # One ranking settles both questions: silver's row outranks bronze's, and among those the first.
-    return _windows_with_added(first_per_reading(known.unionByName(offered), ["is_added", *values]), rules)
+    return _windows_with_added(first_per_reading(known.unionByName(offered), ["is_added", *GOLD_PRECEDENCE]), rules)
 
 
 def windows_after_adding(silver: DataFrame, missing: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key with no more rows than this setting is never crowded, and slices of a timeline have about this many.
-SLICE_ROWS_SETTING = "spark.tachoflow.sliceRows"
-DEFAULT_SLICE_ROWS = 20_000
+# A key with no more rows than this setting is never crowded.
+CROWD_ROWS_SETTING = "spark.tachoflow.crowdRows"
+DEFAULT_CROWD_ROWS = 20_000
 
 # Facts that measure no more than this setting are broadcast.
 BROADCAST_BYTES_SETTING = "spark.tachoflow.broadcastBytes"
@@ -47,7 +47,7 @@ class Crowds:
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS_PER_TASK * tasks))
         sizes = dict(rows.groupBy(bucket).count().collect())
-        limit = limit or max(slice_rows(rows.sparkSession), sum(sizes.values()) // (CROWDS_PER_TASK * tasks))
+        limit = limit or max(crowd_rows(rows.sparkSession), sum(sizes.values()) // (CROWDS_PER_TASK * tasks))
         return cls(bucket, limit, {number: size for number, size in sizes.items() if size > limit})
 
     def has_row(self) -> Column:
@@ -64,9 +64,9 @@ class Crowds:
         return F.pmod(F.spark_partition_id(), self.lane_count()) if self.sizes else F.lit(0)
 
 
-def slice_rows(spark: SparkSession) -> int:
+def crowd_rows(spark: SparkSession) -> int:
     """How many rows of one key a task can always be given."""
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    return int(spark.conf.get(CROWD_ROWS_SETTING, str(DEFAULT_CROWD_ROWS)))
 
 
 def translate(key: Column, numbers: Mapping[object, int]) -> Column:

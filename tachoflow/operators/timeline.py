@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tachoflow.functions.time import DAY, HOUR, floor_div, micros, micros_between, period_number
-from tachoflow.operators.skew import Crowds, join_facts, slice_rows, translate
+from tachoflow.operators.skew import Crowds, crowd_rows, join_facts, translate
 from tachoflow.session import materialize
 
 SLICE = "_slice"
 
+# Spark's windows keep this many rows of a group in a plain array, and are slower on larger groups.
+WINDOW_BUFFER_ROWS = 4096
+
 _EARLIER = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -114,16 +117,16 @@ class Timeline:
     is_cut: bool = True
 
     @classmethod
-    def by_vehicle(cls, readings: DataFrame, widest: timedelta = DAY) -> "Timeline":
-        """Each vehicle's readings by event time. Only crowded vehicles are cut, into slices up to `widest`."""
-        bits = _slice_bits(readings, widest)
-        number = F.call_function("shiftright", F.unix_micros("event_time"), translate(F.col("vehicle_id"), bits))
-        return cls(readings.withColumn(SLICE, number), ["vehicle_id"], "event_time", is_cut=bool(bits))
+    def by_vehicle(cls, readings: DataFrame, order: str = "event_time", widest: timedelta = DAY) -> "Timeline":
+        """Each vehicle's rows by a time. Only crowded vehicles are cut, into slices up to `widest`."""
+        bits = _slice_bits(readings, order, widest)
+        number = F.call_function("shiftright", F.unix_micros(order), translate(F.col("vehicle_id"), bits))
+        return cls(readings.withColumn(SLICE, number), ["vehicle_id"], order, is_cut=bool(bits))
 
     @classmethod
     def in_blocks(cls, rows: DataFrame, keys: Sequence[str], order: str) -> "Timeline":
         """Rows by a whole number. Since it is unique, a block of numbers bounds the rows of a slice."""
-        return cls(rows.withColumn(SLICE, floor_div(F.col(order), slice_rows(rows.sparkSession))), keys, order)
+        return cls(rows.withColumn(SLICE, floor_div(F.col(order), crowd_rows(rows.sparkSession))), keys, order)
 
     @classmethod
     def in_periods(cls, rows: DataFrame, keys: Sequence[str], order: str, span: timedelta) -> "Timeline":
@@ -212,7 +215,7 @@ def _add(inside: Column, carried: Column) -> Column:
     return F.zeroifnull(inside) + F.zeroifnull(carried)
 
 
-def _slice_bits(readings: DataFrame, widest: timedelta) -> dict[str, int]:
+def _slice_bits(readings: DataFrame, time: str, widest: timedelta) -> dict[str, int]:
     """The crowded vehicles, a few per task at most, each with slices of 2**bits microseconds.
 
     The width suits the vehicle's densest hour. For huge vehicles a slice grows to the square root of their
@@ -221,12 +224,12 @@ def _slice_bits(readings: DataFrame, widest: timedelta) -> dict[str, int]:
     crowds = Crowds.find(readings, ["vehicle_id"])
     if not crowds.sizes:
         return {}
-    usual_rows, rows = slice_rows(readings.sparkSession), F.col("rows")
+    usual_rows, rows = min(crowd_rows(readings.sparkSession), WINDOW_BUFFER_ROWS), F.col("rows")
     span = F.when(rows > usual_rows, micros_between("first", "last") + 1).otherwise(micros(HOUR))
     crowded = (
         readings.where(crowds.has_row())
-        .groupBy("vehicle_id", period_number("event_time", HOUR))
-        .agg(F.count("*").alias("rows"), F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+        .groupBy("vehicle_id", period_number(time, HOUR))
+        .agg(F.count("*").alias("rows"), F.min(time).alias("first"), F.max(time).alias("last"))
         .groupBy("vehicle_id")
         .agg(F.sum(rows).alias("rows"), F.min(span / rows).alias("spacing"))
         .where(rows > crowds.limit)

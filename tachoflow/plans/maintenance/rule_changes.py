@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tachoflow.functions.time import utc_day
-from tachoflow.operators.curate import valid_readings
+from tachoflow.functions.validity import is_valid
+from tachoflow.operators.curate import GOLD_PRECEDENCE, first_per_reading
 from tachoflow.operators.metrics import METRICS, per_window, side_by_side
 from tachoflow.rules import DEFAULT_RULES, Rules
 from tachoflow.sources.tables import BRONZE_READINGS
@@ -32,7 +33,7 @@ def changed_windows(bronze: DataFrame, proposed: Rules, current: Rules = DEFAULT
 
     def gold(rules: Rules, prefix: str) -> DataFrame:
         measures = [metric.aggregate().alias(f"{prefix}_{metric.column}") for metric in METRICS]
-        return per_window(valid_readings(bronze, rules), measures, rules.window)
+        return per_window(first_per_reading(bronze.where(is_valid(rules)), GOLD_PRECEDENCE), measures, rules.window)
 
     differs = reduce(operator.or_, [F.col(f"old_{m.column}") != F.col(f"new_{m.column}") for m in METRICS])
     return (

@@ -7,6 +7,7 @@ from tachoflow.functions.payload import (
     ANY_FIELDS,
     JSON_WHITE_SPACE,
     TYPED_FIELDS,
+    blank_values,
     body_text,
     last_entries,
     mark_strings,
@@ -62,16 +63,22 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fields_in_use(envelopes: DataFrame) -> DataFrame:
-    """One row per top-level field name and JSON kind of value, over the bodies that are JSON objects."""
+    """One row per top-level field name and JSON kind of value, over the bodies that are JSON objects.
+
+    Nearly all bodies have one of a few shapes. They are counted by shape first, and only the shapes are parsed.
+    """
+    shapes = envelopes.groupBy(blank_values(body_text("body")).alias("shape")).agg(
+        F.count("*").alias("messages"), F.min("enqueued_time").alias("first"), F.max("enqueued_time").alias("last")
+    )
     name = unmarked(F.col("key"))
     return (
-        with_json_object(envelopes, "fields", mark_strings(body_text("body")), ANY_FIELDS)
-        .select("enqueued_time", F.inline(last_entries(F.col("fields"))))
+        with_json_object(shapes, "fields", mark_strings(F.col("shape")), ANY_FIELDS)
+        .select("messages", "first", "last", F.inline(last_entries(F.col("fields"))))
         .groupBy("key", value_kind(F.col("value")).alias("value_kind"))
         .agg(
-            F.count("*").alias("message_count"),
-            F.min("enqueued_time").alias("first_seen"),
-            F.max("enqueued_time").alias("last_seen"),
+            F.sum("messages").alias("message_count"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
         )
         .select(
             name.alias("field_name"),

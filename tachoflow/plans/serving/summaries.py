@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tachoflow.functions.time import DAY, HOUR, floor_time, period_number, shift_time, utc_day
 from tachoflow.operators.metrics import per_window, side_by_side
+from tachoflow.operators.timeline import Timeline, following
 from tachoflow.rules import DEFAULT_RULES, Rules
 from tachoflow.sources.tables import SILVER_READINGS, STORED_SPEED, STORED_TEMP, read_stored_gold
 
@@ -101,18 +102,13 @@ def gold_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_short_gaps(speeds: DataFrame, max_missing: int = 6, length: timedelta = DEFAULT_RULES.window) -> DataFrame:
-    """The stored windows, and between near neighbours the absent ones, linearly interpolated and `is_filled`.
-
-    Even the busiest vehicle has only one row per window here, so its series can be sorted in one task.
-    """
-    series = Window.partitionBy("vehicle_id").orderBy("window_start")
-    number = period_number("window_start", length)
-    linked = speeds.withColumns(
-        {"distance": F.lead(number).over(series) - number, "next_speed": F.lead("avg_speed").over(series)}
-    )
+    """The stored windows, and between near neighbours the absent ones, linearly interpolated and `is_filled`."""
+    windows_apart = period_number("after.window_start", length) - period_number("window_start", length)
+    series = Timeline.by_vehicle(speeds, "window_start").look(after=following("window_start", "avg_speed"))
+    linked = series.rows.withColumn("distance", windows_apart)
     speed, step, distance = F.col("avg_speed"), F.col("step"), F.col("distance")
     missing = F.when(distance.between(2, max_missing + 1), distance - 1).otherwise(0)
-    interpolated = speed + (F.col("next_speed") - speed) * step / distance
+    interpolated = speed + (F.col("after.avg_speed") - speed) * step / distance
     return linked.withColumn("step", F.explode(F.sequence(F.lit(0), missing))).select(
         "vehicle_id",
         shift_time("window_start", length, step).alias("window_start"),

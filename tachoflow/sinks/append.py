@@ -34,7 +34,7 @@ class AppendTable:
         The rows are computed even for a repeated load, because a stream saves its state while doing so.
         """
         load = load or uuid.uuid4().hex
-        staging = self.folder / f"_staging-{uuid.uuid4().hex}"
+        staging = self.folder.fresh("_staging-")
         try:
             conform(rows, self.schema).withColumn("load", F.lit(load)).write.partitionBy("load").parquet(staging.path)
             for written in staging.partition_values("load"):

@@ -3,7 +3,6 @@
 import json
 import logging
 import time
-import uuid
 from collections import deque
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from tachoflow.folder import Folder
+from tachoflow.folder import Folder, OwnFolder
 from tachoflow.functions.time import DAY, HOUR, period_label, utc_midnight
 from tachoflow.schemas import conform
 from tachoflow.session import cached, few_rows
@@ -78,8 +77,8 @@ class SnapshotTable:
         self._layout = f"{by} in periods of {span.total_seconds():.0f} seconds" if by else "one period"
         self._versions = self.folder / "versions"
         self._retention = retention
-        self._own: set[str] = set()
-        self._replaced: deque[tuple[float, str]] = deque()
+        self._own: dict[str, OwnFolder] = {}
+        self._replaced: deque[tuple[float, OwnFolder]] = deque()
 
     def version(self) -> str:
         """A name for the present content, which no other table or later change shares."""
@@ -147,27 +146,30 @@ class SnapshotTable:
 
     def _write(self, rows: DataFrame, regroup: bool = True) -> dict[str, str]:
         """Write new period folders. Regrouping gathers each period in few large files, and splits a large one."""
-        name = f"data/{uuid.uuid4().hex}"
-        target = self.folder / name
+        target = self.folder.fresh("data/")
         labelled = conform(rows, self.schema).withColumn("period", self._period)
         if regroup and self._has_periods:
             labelled = labelled.hint("rebalance", "period")
         labelled.write.partitionBy("period").parquet(target.path)
-        return {period: f"{name}/period={period}" for period in target.partition_values("period")}
+        return {period: self._claim(target / f"period={period}") for period in target.partition_values("period")}
 
     def _publish(self, before: Version, folders: dict[str, str], batch: str | None = None) -> None:
         after = Version(self._layout, before.number + 1, batch or before.batch, folders)
-        self._versions.publish_text(after.file, json.dumps(asdict(after)))
+        self._claim(self._versions.publish_text(after.file, json.dumps(asdict(after))))
         log.info("published version %d of %s", after.number, self.folder.path)
-        self._own |= after.paths - before.paths
         self._retire(before.paths - after.paths)
 
+    def _claim(self, made: OwnFolder) -> str:
+        """Remember a path as this object's own, and give its name within the table."""
+        name = made.path.removeprefix(f"{self.folder.path}/")
+        self._own[name] = made
+        return name
+
     def _retire(self, replaced: set[str]) -> None:
         now = time.monotonic()
-        self._replaced.extend((now, name) for name in replaced & self._own)
-        self._own -= replaced
+        self._replaced.extend((now, self._own.pop(name)) for name in replaced if name in self._own)
         while self._replaced and now - self._replaced[0][0] >= self._retention.total_seconds():
-            (self.folder / self._replaced.popleft()[1]).discard()
+            self._replaced.popleft()[1].discard()
 
 
 def _period_of(schema: StructType, column: str | None, span: timedelta) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tachoflow import build_session
 from tachoflow.operators.simplify import STRETCH_POINTS_SETTING
-from tachoflow.operators.skew import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTING
+from tachoflow.operators.skew import BROADCAST_BYTES_SETTING, CROWD_ROWS_SETTING
 from tachoflow.session import scoped_settings
 
 
@@ -40,5 +40,5 @@ def data_root() -> Path:
 @pytest.fixture
 def finely_cut(spark: SparkSession) -> Iterator[None]:
     """Treat a handful of rows as a crowd, so that small tables take the ways meant for huge vehicles."""
-    with scoped_settings(spark, {SLICE_ROWS_SETTING: "4", STRETCH_POINTS_SETTING: "40", BROADCAST_BYTES_SETTING: "0"}):
+    with scoped_settings(spark, {CROWD_ROWS_SETTING: "4", STRETCH_POINTS_SETTING: "40", BROADCAST_BYTES_SETTING: "0"}):
         yield

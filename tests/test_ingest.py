@@ -1,5 +1,8 @@
 """Parsing message bodies. The bodies are made up, and many of them are broken on purpose."""
 
+import json
+import random
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
@@ -114,6 +117,41 @@ def test_drift_tells_kinds_as_written_and_takes_the_last_of_a_repeated_name(spar
     )
 
 
+def test_a_huge_body_is_read_to_its_end(spark):
+    body = json.dumps({"log": '"\\ü ' * 50_000, "tags": ["x"] * 50_000, "speed_kmph": 7}).encode()
+    assert_rows(to_bronze(envelopes(spark, [body])).select("speed_kmph"), [(7,)])
+    assert_rows(
+        fields_in_use(envelopes(spark, [body])).select("field_name", "value_kind"),
+        [("log", "string"), ("tags", "array"), ("speed_kmph", "number")],
+    )
+
+
+def damaged_bodies(count: int) -> list[bytes]:
+    """Bodies with up to two signs inserted, replaced or removed. Many are still JSON objects."""
+    draw, bodies = random.Random(2), []
+    values = ["-0.5", "10", "1e3", '"a"', '": 1,"', r'"\u00fc\""', "null", "true", '["x", ":2"]', '{"b": 7}']
+    for _ in range(count):
+        text = "{" + ", ".join(f'"{draw.choice("abc")}": {draw.choice(values)}' for _ in range(4)) + "}"
+        for _ in range(draw.randrange(3)):
+            place = draw.randrange(len(text))
+            text = text[:place] + draw.choice(["", *'"\\:,.{}[]0e-\t ']) + text[place + draw.randrange(2) :]
+        bodies.append(text.encode())
+    return bodies
+
+
+def test_drift_agrees_with_a_plain_json_parser_on_damaged_bodies(spark):
+    kinds = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
+    bodies, expected = damaged_bodies(20_000), Counter()
+    for body in bodies:
+        try:
+            fields = json.loads(body)
+        except ValueError:
+            continue
+        expected.update((name, kinds.get(type(value), "null")) for name, value in fields.items())
+    found = fields_in_use(envelopes(spark, bodies)).select("field_name", "value_kind", "message_count")
+    assert_rows(found, [(*field, messages) for field, messages in expected.items()])
+
+
 def test_kafka_records_become_envelopes(spark):
     hub = Hub.kafka("broker.example:9093", "readings", {"startingOffsets": "latest"})
     records = spark.createDataFrame(

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tachoflow.operators.skew import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTING, Crowds, join_facts
+from tachoflow.operators.skew import BROADCAST_BYTES_SETTING, CROWD_ROWS_SETTING, Crowds, join_facts
 from tachoflow.plans.quality.rejects import conflicting_copies, rejected_rows
 from tachoflow.session import scoped_settings
 from tests.compare import assert_rows
@@ -17,7 +17,7 @@ def lopsided(spark):
     """Rows in 32 partitions, of which the key 0 holds a third and the null key a few."""
     number = F.col("id")
     key = F.when(number % 3 == 0, 0).when(number % 1000 != 1, number % 1000)
-    with scoped_settings(spark, {SLICE_ROWS_SETTING: "100"}):
+    with scoped_settings(spark, {CROWD_ROWS_SETTING: "100"}):
         yield spark.range(ROWS, numPartitions=32).withColumn("key", key)
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tachoflow.operators import timeline as t
-from tachoflow.operators.skew import SLICE_ROWS_SETTING
+from tachoflow.operators.skew import CROWD_ROWS_SETTING
 from tachoflow.plans.vehicles.fuel import smoothed_levels
 from tachoflow.session import scoped_settings
 from tests.compare import assert_rows
@@ -19,7 +19,7 @@ PAUSE = timedelta(minutes=10)
 
 @pytest.fixture(params=["100000", "1", "7"], ids=["whole", "row by row", "in slices"])
 def any_cut(spark, request):
-    settings = {SLICE_ROWS_SETTING: request.param, "spark.sql.execution.arrow.maxRecordsPerBatch": "9"}
+    settings = {CROWD_ROWS_SETTING: request.param, "spark.sql.execution.arrow.maxRecordsPerBatch": "9"}
     with scoped_settings(spark, settings):
         yield
 
@@ -97,7 +97,7 @@ def test_a_vehicle_with_a_third_of_the_rows_is_spread_over_many_slices(spark, sp
         F.when(number % 3 == 0, FACTORY_ID).otherwise((number % 1000).cast("string")).alias("vehicle_id"),
         F.timestamp_micros(number * spacing_micros).alias("event_time"),
     )
-    with scoped_settings(spark, {SLICE_ROWS_SETTING: "500"}):
+    with scoped_settings(spark, {CROWD_ROWS_SETTING: "500"}):
         slices = t.Timeline.by_vehicle(readings).sliced.groupBy("vehicle_id", t.SLICE).count()
     assert slices.agg(F.max("count")).first()[0] <= 510
     assert_rows(slices.where(F.col(t.SLICE).isNotNull()).select("vehicle_id").distinct(), [(FACTORY_ID,)])
