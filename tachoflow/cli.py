@@ -50,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_pairs(pipeline, "--column", "with --source: an envelope column, and what the source calls it")
     pipeline.add_argument("--schema", default="gold", help="the catalog schema for tables and views")
     pipeline.add_argument("--lateness", type=_minutes, default=Rules.lateness, metavar="MINUTES", help="10 by default")
+    pipeline.add_argument("--max-clock-lead", type=_minutes, metavar="MINUTES", help="keep out readings dated ahead")
     mode = pipeline.add_mutually_exclusive_group()
     mode.add_argument("--every", type=float, metavar="SECONDS", help="keep running, with a batch this often")
     mode.add_argument("--catch-up", action="store_true", help="also add the readings that were dropped as late")
@@ -106,8 +107,15 @@ def _run_pipeline(options: argparse.Namespace) -> None:
     hub, layers = _hub(options), ["gold"] if options.publish else options.layers
     if "bronze" in layers and hub is None:
         raise SystemExit("the bronze layer needs --files, --kafka or --source")
-    rules = Rules(lateness=options.lateness)
-    pipeline = Pipeline(_session(options), hub, options.base, rules, options.schema, layers=layers)
+    pipeline = Pipeline(
+        _session(options),
+        hub,
+        options.base,
+        Rules(lateness=options.lateness),
+        options.schema,
+        layers=layers,
+        max_clock_lead=options.max_clock_lead,
+    )
     if options.publish:
         pipeline.publish()
     elif options.every is not None:

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tachoflow.functions.time import HOUR, MINUTE
+from tachoflow.functions.time import HOUR, MINUTE, shift_time
 from tachoflow.operators.ingest import HUB_COLUMNS
 from tachoflow.operators.metrics import METRICS, Metric, side_by_side
 from tachoflow.operators.repair import missing_readings, windows_after_adding
@@ -48,6 +48,8 @@ class Pipeline:
             reading silver three times. The two forms have different checkpoints.
         layers: the layers that this application runs. Others can run the rest on the same base path,
             each on a cluster of its own size. Bronze must have been started once before silver is.
+        max_clock_lead: readings dated further than this after their arrival stay in bronze. Without a limit,
+            a single one dated next year moves the watermark there, and all true readings are late from then on.
     """
 
     spark: SparkSession
@@ -58,6 +60,7 @@ class Pipeline:
     gold_period: timedelta = HOUR
     stream_per_metric: bool = False
     layers: Collection[str] = LAYERS
+    max_clock_lead: timedelta | None = None
 
     def __post_init__(self) -> None:
         if not self.layers or not set(self.layers) <= set(LAYERS):
@@ -79,7 +82,7 @@ class Pipeline:
         if not {"silver", "gold"} <= set(self.layers):
             raise ValueError("catching up writes to both silver and gold, so it needs both layers")
         self.run_once()
-        bronze, silver, gold = self.bronze(), self.silver(), self.gold()
+        bronze, silver, gold = self._with_sound_clocks(self.bronze()), self.silver(), self.gold()
         if loaded_since is not None:
             bronze = bronze.where(bronze.ingestion_time >= loaded_since)
         missing = materialize(missing_readings(silver.read(), bronze, self.rules, ARRIVAL))
@@ -141,6 +144,11 @@ class Pipeline:
     def _bronze_path(self) -> str:
         return f"{self.base}/bronze"
 
+    def _with_sound_clocks(self, bronze: DataFrame) -> DataFrame:
+        if self.max_clock_lead is None:
+            return bronze
+        return bronze.where(bronze.event_time <= shift_time(ARRIVAL, self.max_clock_lead))
+
     def _reporting(self) -> ReportingSchema:
         return ReportingSchema(self.spark, self.schema, f"{self.base}/warehouse")
 
@@ -150,7 +158,7 @@ class Pipeline:
             yield start_bronze(runner, self.hub.stream(self.spark), self._bronze_path)
         if "silver" in self.layers:
             bronze = self.spark.readStream.schema(TRACED_BRONZE).parquet(self._bronze_path)
-            yield start_silver(runner, bronze, self.silver(), self.rules, ARRIVAL)
+            yield start_silver(runner, self._with_sound_clocks(bronze), self.silver(), self.rules, ARRIVAL)
         if "gold" in self.layers:
             yield from self._start_gold_streams(runner)
 

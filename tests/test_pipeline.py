@@ -44,6 +44,17 @@ def test_scheduled_runs_take_only_new_messages_and_catch_up_adds_the_late_ones(s
     assert_rows(spark.table(f"scheduled.{COMBINED_VIEW}").select("is_complete"), [(True,), (True,)])
 
 
+def test_a_reading_dated_far_ahead_can_be_kept_from_moving_the_watermark(spark, tmp_path):
+    hub, lead = tmp_path / "hub", timedelta(minutes=5)
+    land(hub, [envelope(0, reading("V2", at(500_000))), envelope(1, reading(event_time=at(5)))], ENVELOPE)
+    pipeline = Pipeline(spark, Hub.files(str(hub)), str(tmp_path / "base"), schema="guarded", max_clock_lead=lead)
+    pipeline.catch_up()
+    send(hub, 6)
+    pipeline.run_once()
+    assert pipeline.bronze().count() == 3
+    assert_rows(counts(pipeline), [(at(5), 2)])
+
+
 def test_each_layer_can_run_as_an_application_of_its_own(spark, tmp_path):
     hub, base = tmp_path / "hub", str(tmp_path / "base")
     send(hub, 1, 2)

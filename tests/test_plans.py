@@ -59,7 +59,16 @@ def test_a_daily_ranking_is_cut_before_its_shuffle(spark, data_dir, plan_of):
 
 @pytest.mark.parametrize(
     "name",
-    ["trip_summary", "hot_engine_episodes", "position_fault_report", "time_weighted_speed", "fuel_level_jumps"],
+    [
+        "trip_summary",
+        "hot_engine_episodes",
+        "position_fault_report",
+        "time_weighted_speed",
+        "fuel_level_jumps",
+        "position_snapshots",
+        "crawl_spot_visits",
+        "reporting_completeness",
+    ],
 )
 def test_readings_are_ordered_within_slices_only(spark, data_dir, finely_cut, plan_of, name):
     plan = plan_of(all_jobs()[name](spark, data_dir))
