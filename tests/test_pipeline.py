@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
 from tachoflow import Hub, Pipeline
 from tachoflow.cli import main
@@ -112,14 +113,19 @@ def test_ingestion_goes_on_when_the_hub_has_lost_messages(spark, tmp_path):
     assert_rows(spark.read.parquet(bronze).select("sequence_number"), [(1,), (9,)])
 
 
+@pytest.fixture
+def zone(spark) -> str:
+    """The setting that keeps the command line from putting the tests' session into UTC."""
+    return f"spark.sql.session.timeZone={spark.conf.get('spark.sql.session.timeZone')}"
+
+
 def test_command_line_lists_every_job(capsys):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(all_jobs())
 
 
-def test_command_line_runs_a_job_and_the_pipeline(spark, tmp_path):
+def test_command_line_runs_a_job_and_the_pipeline(spark, tmp_path, zone):
     data = write_tables(tmp_path / "data", hub_envelopes=[envelope(1, reading()), envelope(4, None)])
-    zone = f"spark.sql.session.timeZone={spark.conf.get('spark.sql.session.timeZone')}"
 
     main(["run", "hub_sequence_gaps", "--data", str(data), "--output", str(tmp_path / "gaps"), "--conf", zone])
     assert_rows(spark.read.parquet(str(tmp_path / "gaps")).select("lost_messages"), [(2,)])
@@ -136,11 +142,37 @@ def test_command_line_runs_a_job_and_the_pipeline(spark, tmp_path):
         main(["pipeline", "--base", str(tmp_path / "base")])
 
 
-def test_command_line_sets_the_lateness_limit(spark, tmp_path):
-    zone = f"spark.sql.session.timeZone={spark.conf.get('spark.sql.session.timeZone')}"
+def test_command_line_sets_the_lateness_limit(spark, tmp_path, zone):
     places = ["--files", str(tmp_path / "hub"), "--base", str(tmp_path / "base"), "--schema", "patient"]
     for minutes in ([41], [10, 12]):
         send(tmp_path / "hub", *minutes)
         main(["pipeline", *places, "--lateness", "30", "--conf", zone])
     windows = spark.table("patient.v_vehicle_event_count_5min").select("window_start", "event_count")
     assert_rows(windows, [(at(10), 1), (at(40), 1)])
+
+
+def test_command_line_reads_any_streaming_source(spark, tmp_path, zone):
+    records = [("3", 17, at(1), envelope(17, reading())["body"])]
+
+    class Reader(SimpleDataSourceStreamReader):
+        def initialOffset(self):
+            return {"read": 0}
+
+        def read(self, start):
+            return iter(records[start["read"] :]), {"read": len(records)}
+
+        def readBetweenOffsets(self, start, end):
+            return iter(records[start["read"] : end["read"]])
+
+    class OtherHub(DataSource):
+        def schema(self):
+            return "shard string, sequence_number long, enqueued_time timestamp, payload binary"
+
+        def simpleStreamReader(self, schema):
+            return Reader()
+
+    spark.dataSource.register(OtherHub)
+    source = ["--source", "OtherHub", "--column", "hub_partition=shard", "--column", "body=payload"]
+    main(["pipeline", *source, "--layers", "bronze", "--base", str(tmp_path), "--conf", zone])
+    bronze = spark.read.parquet(str(tmp_path / "bronze"))
+    assert_rows(bronze.select("hub_partition", "sequence_number", "vehicle_id"), [(3, 17, "V1")])
