@@ -70,13 +70,17 @@ def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 
 
 def _merge_touching(contacts: pd.DataFrame) -> pd.DataFrame:
-    """Union-find over one tile: for every label that changes, the least label linked to it."""
+    """For every label of one tile that changes, the least label linked to it."""
     labels, ends = np.unique(contacts[["one", "other"]].to_numpy().ravel(), return_inverse=True)
-    one, other = ends[0::2], ends[1::2]
-    root = np.arange(len(labels))
+    least = labels[least_linked(ends[0::2], ends[1::2], len(labels))]
+    return pd.DataFrame({"old": labels[labels != least], "new": least[labels != least]})
+
+
+def least_linked(one: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:
+    """Union-find on arrays: for each number below `count`, the least one that the pairs link it to."""
+    root = np.arange(count)
     while (root[one] != root[other]).any():
         np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
         while (root != root[root]).any():
             root = root[root]
-    changed = labels != labels[root]
-    return pd.DataFrame({"old": labels[changed], "new": labels[root][changed]})
+    return root
