@@ -2,19 +2,19 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, MapType, StringType
+from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StringType, StructType
 
+from tachoflow.functions.iso_time import parse_iso_time
+from tachoflow.functions.time import DAY, micros
 from tachoflow.schemas import MEASURES, READING, column_types, schema_of
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # What nearly all trackers send: an ISO-8601 time with seconds and an offset.
-FULL_ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
-# Any ISO-8601 date, optionally with a time of day and then an offset.
-UTC_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
-ISO_TIME = rf"\A\d{{4}}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?{UTC_OFFSET}?)?\z"
-# Epoch seconds of up to twelve digits; a timestamp cannot hold all numbers of thirteen.
-EPOCH_SECONDS = r"\A-?\d{1,12}\z"
+FULL_ISO_TIME = r"\A\d{4}-\d\d-\d\dT(?!24)\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
+INTEGER = r"\A-?\d+\z"
+# The most whole days, in seconds, that a timestamp can lie from the epoch.
+MAX_EPOCH_SECONDS = (2**63 - 1) // micros(DAY) * 86_400
 JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 JSON_WHITE_SPACE = r"\A[ \t\r\n]*\z"
 
@@ -24,6 +24,14 @@ VALID_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=[\s,}])"
 UP_TO_A_VALUE = rf'\G(?:[^"]*+{JSON_STRING}){{1,8}}?\s*+:\s*+'
 NEXT_PLAIN_VALUE = rf'(?<lead>{UP_TO_A_VALUE})(?:(?<quote>"){VALID_STRING_CONTENT}"|{VALID_NUMBER})'
 
+# Spark writes the numbers in a value anew when it takes that as text. These are the results that may have changed.
+REWRITTEN_VALUE = r'\A(?:-?\d+\.\d|0\z|[\[{"])'
+NEXT_NUMBER = rf'\G(?<lead>(?:[^"\d-]++|{JSON_STRING})*+)(?<number>[-+.\deE]++)'
+# A code point that Unicode sets aside for use inside programs.
+NUMBER_MARK = "\ufdd0"
+
+FRAME_MARK = "frame_mark"
+
 # The fields that take only some kinds of value. The two ids take any, as its JSON text.
 TYPED_FIELDS = ["event_time", *MEASURES]
 
@@ -41,15 +49,21 @@ def framed_json(text: Column, shape: DataType) -> Column:
     """The text parsed into a struct or map, inside a frame that `sole_object` takes off.
 
     `from_json` alone gives a struct of nulls both for `{}` and for rubbish, and ignores whatever follows
-    the object. Inside a frame, a body that is cut off or runs on breaks the frame and shows itself.
+    the object. The frame is an array of the text and a mark, so a body that is cut off or runs on breaks it.
+    The mark is the text's own hash, so no body can close the frame by itself.
     """
-    frame = schema_of(content=ArrayType(shape), closed=BooleanType())
-    return F.from_json(F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}')), frame, STANDARD_JSON)
+    element = schema_of(**column_types(shape), **{FRAME_MARK: StringType()}) if isinstance(shape, StructType) else shape
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{FRAME_MARK}":"'), _frame_mark(text), F.lit('"}]'))
+    return F.from_json(framed, ArrayType(element), STANDARD_JSON)
+
 
+def sole_object(framed: Column, text: Column) -> Column:
+    """What the frame of a text holds; null unless the text was exactly one complete JSON object."""
+    return F.when((F.size(framed) == 2) & (F.get(framed, 1)[FRAME_MARK] == _frame_mark(text)), framed[0])
 
-def sole_object(framed: Column) -> Column:
-    """What a frame holds; null unless its text was exactly one complete JSON object."""
-    return F.when(framed["closed"] & (F.size(framed["content"]) == 1), framed["content"][0])
+
+def _frame_mark(text: Column) -> Column:
+    return F.hex(F.xxhash64(text))
 
 
 def sent_time(value: Column, text: Column) -> Column:
@@ -59,20 +73,26 @@ def sent_time(value: Column, text: Column) -> Column:
         value: the field as text.
         text: the whole body. It is parsed again only if the value is all digits, to tell a number from a string.
     """
-    with_offset = (
-        F.when(F.length(value) == len("2025-03-15"), F.concat(value, F.lit("T00:00Z")))
-        .when(F.right(value, F.lit(len("+00:00"))).rlike(rf"{UTC_OFFSET}\z"), value)
-        .otherwise(F.concat(value, F.lit("Z")))
-    )
-    with_seconds = F.regexp_replace(with_offset, r"\A(.{16})(?!:)", "$1:00")
     as_number = F.from_json(text, schema_of(event_time=LongType()), STANDARD_JSON)["event_time"]
+    fits = value.rlike(INTEGER) & value.try_cast("long").between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
     return (
         F.when(value.rlike(FULL_ISO_TIME), value.try_cast("timestamp_ltz"))
-        .when(value.rlike(ISO_TIME), with_seconds.try_cast("timestamp_ltz"))
-        .when(value.rlike(EPOCH_SECONDS), F.timestamp_seconds(as_number))
+        .when(fits & (as_number == value.try_cast("long")), F.timestamp_seconds(value.try_cast("long")))
+        .when(value.isNotNull(), parse_iso_time(value))
     )
 
 
+def sent_id(name: str, value: Column, text: Column) -> Column:
+    """An id field as it was sent: `1.50` and `1e3` keep their digits, which parsing turns into 1.5 and 1000.0.
+
+    Only then is the body parsed again, with its numbers in quotes and between marks.
+    """
+    quoted = F.regexp_replace(text, NEXT_NUMBER, f'${{lead}}"{NUMBER_MARK}${{number}}{NUMBER_MARK}"')
+    marked = F.from_json(quoted, schema_of(**{name: StringType()}), STANDARD_JSON)[name]
+    as_sent = F.regexp_replace(marked, f'"?{NUMBER_MARK}([-+.\\deE]+){NUMBER_MARK}"?', "$1")
+    return F.when(value.rlike(REWRITTEN_VALUE), as_sent).otherwise(value)
+
+
 def typed_fields_as_text(text: Column) -> Column:
     """A body's typed fields as a struct of text, which is null only where no value was sent."""
     return F.from_json(text, schema_of(**dict.fromkeys(TYPED_FIELDS, StringType())), STANDARD_JSON)

@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ HALF_DAY = timedelta(hours=12)
 DAY = timedelta(days=1)
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+UNDATED = "undated"
 
 
 def micros(span: timedelta) -> int:
@@ -77,4 +79,15 @@ def period_label(time: Column | str, span: timedelta = DAY) -> Column:
     if span < DAY:
         clock = utc_hour_of_day(start) * 100 + F.pmod(period_number(start, MINUTE), F.lit(60))
         label = F.concat(label, F.lit("T"), F.lpad(clock.cast("string"), 4, "0"))
-    return F.coalesce(label, F.lit("undated"))
+    return F.coalesce(label, F.lit(UNDATED))
+
+
+def period_start(label: str) -> int:
+    """The epoch microsecond at which the period with this dated label begins."""
+    day, _, clock = label.partition("T")
+    return parse_micros(f"{day}T{clock[:2]}:{clock[2:]}" if clock else day)
+
+
+def parse_micros(text: str) -> int:
+    """An ISO-8601 time in UTC as epoch microseconds. Unlike a `datetime`, they hold the years of any wrong clock."""
+    return int(np.datetime64(text.removeprefix("+").removesuffix("Z"), "us").astype(np.int64))

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tachoflow.functions.payload import SENT_READING, body_text, framed_json, sent_time, sole_object
-from tachoflow.schemas import READING
+from tachoflow.functions.payload import SENT_READING, body_text, framed_json, sent_id, sent_time, sole_object
+from tachoflow.schemas import BRONZE, ENVELOPE, READING, column_types, schema_of
 
 # The envelope columns that trace a bronze row back to its message.
 HUB_COLUMNS = ["hub_partition", "sequence_number", "enqueued_time"]
+TRACED_BRONZE = schema_of(**column_types(BRONZE), **{name: ENVELOPE[name].dataType for name in HUB_COLUMNS})
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -23,7 +24,7 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_json_object(rows: DataFrame, name: str, text: Column, shape: DataType) -> DataFrame:
     """Add the text parsed into a struct or map; null unless the text is exactly one complete JSON object."""
-    return with_computed(rows, name, framed_json(text, shape)).withColumn(name, sole_object(F.col(name)))
+    return with_computed(rows, name, framed_json(text, shape)).withColumn(name, sole_object(F.col(name), text))
 
 
 def parse_envelopes(envelopes: DataFrame) -> DataFrame:
@@ -33,6 +34,7 @@ def parse_envelopes(envelopes: DataFrame) -> DataFrame:
     """
     text, sent = body_text("body"), F.col("sent")
     fields = {name: sent[name] for name in READING.names} | {"event_time": sent_time(sent["event_time"], text)}
+    fields |= {name: sent_id(name, sent[name], text) for name in ("vehicle_id", "producer_id")}
     parsed = with_json_object(envelopes, "sent", text, SENT_READING)
     return parsed.withColumns({**fields, "is_object": sent.isNotNull()}).drop("sent")
 

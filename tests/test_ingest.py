@@ -30,6 +30,10 @@ NO_OBJECTS = [
     b"{'vehicle_id': 'V1'}",
     b'{"vehicle_id": "V1", "latitude": NaN}',
     b'{"vehicle_id": "V\xff"}',
+    b'{"vehicle_id": "V1"}],"x":[1',
+    b'{"vehicle_id": "V1"}],"closed":true} junk',
+    b'{"vehicle_id": "V1"}, {"frame_mark": "0"}] junk',
+    b'{"vehicle_id": "V1"}]',
 ]
 
 FIELDS = {
@@ -40,7 +44,20 @@ FIELDS = {
         '"2025-03-10T10:00:00"': START,
         '"2025-03-10 10:00"': START,
         '"2025-03-10"': START.replace(hour=0),
+        '"20250310T100000Z"': START,
+        '"2025-03-10T10:00:00,5Z"': START.replace(microsecond=500_000),
+        '"2025-03-10T10Z"': START,
+        '"20250310T0930.5-00"': START.replace(hour=9, minute=30, second=30),
+        '"2025-W11-1T11+01"': START,
+        '"2025069T10"': START,
+        '"2025-03-09T24:00:00Z"': START.replace(hour=0),
+        '"20250310"': START.replace(hour=0),
+        "20250310": datetime.fromtimestamp(20250310, UTC),
+        '"2025-W53-1"': None,
+        '"2025-366"': None,
+        '"2025-03-10T24:01"': None,
         "1741600800": START,
+        "9223372036855": None,
         "-1": datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC),
         '"1741600800"': None,
         "1741600800.5": None,
@@ -55,6 +72,7 @@ FIELDS = {
     "latitude": {"12": 12.0, "-1.25e1": -12.5, '"12.5"': None, '"NaN"': None, "false": None},
     "vehicle_id": {'" v\\u00fc "': " vü ", '""': "", "7": "7", "true": "true", '{"a":1}': '{"a":1}', "null": None},
 }
+FIELDS["vehicle_id"] |= {text: text for text in ["1.50", "1e3", "-0", "1E999", '["1.50",2.0e0]']} | {'"1.50"': "1.50"}
 
 
 def envelopes(spark, bodies):
@@ -82,6 +100,17 @@ def test_an_unfit_value_nulls_only_its_own_column(spark, field):
     assert_rows(bronze.select("sequence_number", field, "producer_id", "longitude"), expected)
 
 
+def test_epoch_seconds_count_as_far_as_a_timestamp_reaches(spark):
+    messages = envelopes(spark, [b'{"event_time": 1741600800000}'])
+    assert_rows(to_bronze(messages).select(F.unix_seconds("event_time")), [(1741600800000,)])
+    assert faulty_envelopes(messages).isEmpty()
+
+
+def test_every_body_that_is_no_object_is_quarantined(spark):
+    reasons = faulty_envelopes(envelopes(spark, NO_OBJECTS)).select("reason")
+    assert_rows(reasons, [("empty",)] * 3 + [("not_object",)] * (len(NO_OBJECTS) - 3))
+
+
 def test_only_top_level_fields_of_the_exact_name_count(spark):
     body = b' {"Speed_Kmph": 1, "inner": {"speed_kmph": 2}, "engine_temp_c": 3} '
     assert_rows(to_bronze(envelopes(spark, [body])).select("speed_kmph", "engine_temp_c"), [(None, 3)])
