@@ -22,6 +22,11 @@ def has_position() -> Column:
     return F.col("is_geo_valid") & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
 
 
+def has_true_position() -> Column:
+    """Whether a silver row has a position other than 0/0, which trackers send when they have no fix."""
+    return has_position() & ((F.col("latitude") != 0) | (F.col("longitude") != 0))
+
+
 def fix() -> Column:
     """The reading's time and position as one value."""
     return F.struct(*FIX)

@@ -1,69 +1,147 @@
-"""Stays inside circular geofences, without comparing every position with every fence.
+"""Stays inside geofences, without comparing every position with every fence.
 
-A fence is listed under each grid cell that it may reach into. A position then meets only the fences of its
-own cell, in an equi-join, and the exact distance decides among those. A ring of latitude has fewer cells the
-nearer it is to a pole, so that a fence takes about as many cells anywhere on the globe.
+There are a few grids, each eight times as fine as the last. A fence is listed under the cells of its bounding box,
+in the grid where those are at most five across. A position meets only the fences of its own cell in each grid, in an
+equi-join. A polygon is further cut into bands of latitude, so that a position meets only the edges of its band.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tachoflow.functions.geo import CELL, EARTH_RADIUS_KM, POSITION, great_circle_km, has_position
-from tachoflow.operators.timeline import Timeline, following, previous, total_before
+from tachoflow.operators.timeline import Timeline, following, total_before
+from tachoflow.session import materialize
 
+# A grid of level n has 8**n cells around the globe. Those of the finest are about a kilometre wide.
+FINEST_LEVEL = 5
+CORNERS_PER_BAND = 8
+# Keeps rounding from pushing a point of a circle's rim out of its box.
+BOX_MARGIN_DEGREES = 1e-6
 
-def fence_visits(silver: DataFrame, fences: DataFrame, cells_per_degree: int = 200) -> DataFrame:
+
+def fence_visits(silver: DataFrame, fences: DataFrame) -> DataFrame:
     """One row per run of a vehicle's consecutive positions inside a fence, however long its pauses.
 
+    `visit_start` and `visit_end` are the run's first and last time. `exited_at` is that of the next position, if any.
+
     Args:
-        fences: a unique `fence_id`, the centre's `latitude` and `longitude`, and `radius_km`. They may overlap.
-        cells_per_degree: changes only the cost. Cells about as wide as the usual radius are best.
+        fences: a unique `fence_id`, and either a `polygon` of three or more corners, or a null or missing one and a
+            circle's `latitude`, `longitude` and `radius_km`. A polygon lies on the plane of degrees and follows the
+            even-odd rule. Borders are inside, and fences may overlap.
     """
-    centre = F.struct(*[F.col(f"centre_{name}").alias(name) for name in POSITION])
-
-    def is_inside(position: Column) -> Column:
-        return F.coalesce(great_circle_km(centre, position) <= F.col("radius_km"), F.lit(False))
+    if "polygon" not in fences.columns:
+        fences = fences.withColumn("polygon", F.lit(None).cast("array<struct<latitude: double, longitude: double>>"))
+    fences = materialize(_with_boxes(fences))
+    levels = [level for (level,) in fences.select("level").distinct().collect()]
 
-    ring = _ring_size(cells_per_degree)
-    ends = (
+    latitude, longitude = map(F.col, POSITION)
+    in_circle = great_circle_km(F.col("centre"), F.struct(*POSITION)) <= F.col("radius_km")
+    in_box = latitude.between(F.col("south"), F.col("north")) & longitude.between(F.col("west"), F.col("east"))
+    inside = (
         Timeline.by_vehicle(silver.where(has_position()))
-        .look(before=previous(*POSITION), after=following(*POSITION), place=total_before(F.lit(1)))
-        .with_columns(lat_cell=F.floor(F.col("latitude") * cells_per_degree))
-        .with_columns(lon_cell=F.pmod(F.floor(F.col("longitude") / 360 * ring), ring))
-        .split_by("fence_id", _covered_cells(fences, cells_per_degree), on=CELL)
-        .where(is_inside(F.struct(*POSITION)))
-        .select("place", (~is_inside(F.col("before"))).alias("enters"), (~is_inside(F.col("after"))).alias("leaves"))
-        .where(F.col("enters") | F.col("leaves"))
+        .look(after=following("event_time"), place=total_before(F.lit(1)))
+        .select(*POSITION, "after", "place")
         .settled()
-        .look(next_end=following("event_time", "place"))
+        .with_columns(level=F.explode(F.lit(levels).cast("array<int>")))
+        .with_columns(lat_cell=_cell(latitude), lon_cell=F.pmod(_cell(longitude), _cells_around()))
+        .split_by("fence_id", _covered_cells(fences), on=["level", *CELL])
+        .where(F.when(F.col("bands").isNull(), in_circle).otherwise(in_box))
+        .select(*POSITION, "after", "place", _band(latitude).alias("band"))
+        .with_facts(materialize(_banded_edges(fences)), on=["fence_id", "band"])
+        .where(F.col("band").isNull() | _in_polygon())
+        .select("after", "place")
+        .settled()
+        .look(rank=total_before(F.lit(1)))
     )
-    last = F.when(F.col("leaves"), F.struct("event_time", "place")).otherwise(F.col("next_end"))
-    return ends.rows.where("enters").select(
-        "vehicle_id",
+    runs = inside.rows.groupBy("vehicle_id", "fence_id", (F.col("place") - F.col("rank")).alias("run"))
+    return runs.agg(
+        F.min("event_time").alias("visit_start"),
+        F.max("event_time").alias("visit_end"),
+        F.count("*").alias("reading_count"),
+        F.max_by("after.event_time", "event_time").alias("exited_at"),
+    ).drop("run")
+
+
+def _with_boxes(fences: DataFrame) -> DataFrame:
+    """Add each fence's bounding box, its grid `level`, and for a polygon how many `bands` it has.
+
+    A circle's box may reach over the date line. Around a pole it spans all longitudes.
+    """
+    angle = F.least(F.col("radius_km") / EARTH_RADIUS_KM, F.pi())
+    up = F.degrees(angle) + BOX_MARGIN_DEGREES
+    sideways = F.when(F.abs("latitude") + up < 90, F.degrees(F.asin(F.sin(angle) / F.cos(F.radians("latitude")))))
+    sideways = sideways.otherwise(180) + BOX_MARGIN_DEGREES
+    extent = F.greatest(F.col("north") - F.col("south"), F.col("east") - F.col("west"), F.lit(BOX_MARGIN_DEGREES))
+    level = F.least(F.greatest(F.floor(F.log(8.0, 4 * 360 / extent)), F.lit(0)), F.lit(FINEST_LEVEL))
+    return fences.select(
         "fence_id",
-        F.col("event_time").alias("visit_start"),
-        last["event_time"].alias("visit_end"),
-        (last["place"] - F.col("place") + 1).alias("reading_count"),
-    )
+        "polygon",
+        "radius_km",
+        F.struct(*POSITION).alias("centre"),
+        F.coalesce(F.array_min("polygon.latitude"), F.col("latitude") - up).alias("south"),
+        F.coalesce(F.array_max("polygon.latitude"), F.col("latitude") + up).alias("north"),
+        F.coalesce(F.array_min("polygon.longitude"), F.col("longitude") - sideways).alias("west"),
+        F.coalesce(F.array_max("polygon.longitude"), F.col("longitude") + sideways).alias("east"),
+        F.ceil(F.array_size("polygon") / CORNERS_PER_BAND).alias("bands"),
+    ).withColumn("level", level.cast("int"))
+
+
+def _cells_around() -> Column:
+    return F.call_function("shiftleft", F.lit(1), 3 * F.col("level"))
+
 
+def _cell(degrees: Column) -> Column:
+    return F.floor(degrees / 360 * _cells_around())
 
-def _covered_cells(fences: DataFrame, cells_per_degree: int) -> DataFrame:
-    """Each fence once for every cell of its bounding box. Around a pole that box spans all longitudes."""
-    angle = F.col("radius_km") / EARTH_RADIUS_KM
-    north = F.degrees(angle)
-    east = F.when(F.abs("latitude") + north < 90, F.degrees(F.asin(F.sin(angle) / F.cos(F.radians("latitude")))))
-    ring = _ring_size(cells_per_degree)
-    bottom, top = (F.floor((F.col("latitude") + side * north) * cells_per_degree) for side in (-1, 1))
-    left, right = (F.floor((F.col("longitude") + side * east.otherwise(180)) / 360 * ring) for side in (-1, 1))
+
+def _covered_cells(fences: DataFrame) -> DataFrame:
+    """Each fence, without its corners, once for every cell of its box."""
+    bottom, top, left, right = (_cell(F.col(side)) for side in ("south", "north", "west", "east"))
     return (
-        fences.withColumn("lat_cell", F.explode(F.sequence(bottom, top)))
-        .withColumn("lon_cell", F.explode(F.sequence(left, F.least(right, left + ring - 1))))
-        .withColumn("lon_cell", F.pmod("lon_cell", ring))
-        .select(*CELL, "fence_id", "radius_km", *[F.col(name).alias(f"centre_{name}") for name in POSITION])
+        fences.drop("polygon")
+        .withColumn("lat_cell", F.explode(F.sequence(bottom, top)))
+        .withColumn("lon_cell", F.explode(F.sequence(left, F.least(right, left + _cells_around() - 1))))
+        .withColumn("lon_cell", F.pmod("lon_cell", _cells_around()))
     )
 
 
-def _ring_size(cells_per_degree: int) -> Column:
-    """How many cells go around the globe at the row's `lat_cell`."""
-    latitude = (F.col("lat_cell") + 0.5) / cells_per_degree
-    return F.greatest(F.ceil(360 * cells_per_degree * F.cos(F.radians(latitude))), F.lit(1))
+def _band(latitude: Column) -> Column:
+    """The band of a polygon that holds the latitude; null for a circle."""
+    height = F.col("north") - F.col("south") + BOX_MARGIN_DEGREES
+    return F.floor((latitude - F.col("south")) / height * F.col("bands"))
+
+
+def _banded_edges(fences: DataFrame) -> DataFrame:
+    """The `edges` that reach into each band of each polygon."""
+
+    def edge(corner: Column, place: Column) -> Column:
+        ends = {"from": corner, "to": F.get("polygon", (place + 1) % F.size("polygon"))}
+        return F.struct(*[end[name].alias(f"{side}_{name[:3]}") for side, end in ends.items() for name in POSITION])
+
+    edges = fences.select("*", F.explode(F.transform("polygon", edge)).alias("edge"))
+    bands = F.sequence(_band(F.col("edge.from_lat")), _band(F.col("edge.to_lat")))
+    banded = edges.withColumn("band", F.explode(bands))
+    return banded.groupBy("fence_id", "band").agg(F.collect_list("edge").alias("edges"))
+
+
+def _in_polygon() -> Column:
+    """Whether the position lies on one of the `edges`, or a ray from it to the east crosses an odd number of them."""
+    latitude, longitude = map(F.col, POSITION)
+
+    def side(edge: Column) -> Column:
+        """Positive if the position is to the left of the edge, and 0 if it is in line with it."""
+        northward, eastward = edge["to_lat"] - edge["from_lat"], edge["to_lon"] - edge["from_lon"]
+        return eastward * (latitude - edge["from_lat"]) - northward * (longitude - edge["from_lon"])
+
+    def is_crossed(edge: Column) -> Column:
+        ends_above = edge["to_lat"] > latitude
+        return ((edge["from_lat"] > latitude) != ends_above) & ((side(edge) > 0) == ends_above)
+
+    def is_touched(edge: Column) -> Column:
+        def is_within(value: Column, axis: str) -> Column:
+            ends = edge[f"from_{axis}"], edge[f"to_{axis}"]
+            return value.between(F.least(*ends), F.greatest(*ends))
+
+        return (side(edge) == 0) & is_within(latitude, "lat") & is_within(longitude, "lon")
+
+    return (F.size(F.filter("edges", is_crossed)) % 2 == 1) | F.exists("edges", is_touched)

@@ -21,7 +21,9 @@ def solve_recurrence(timeline: Timeline, name: str, decay: Column, drive: Column
     Before a key's first row the value is 0.
     """
     keys, order = list(timeline.keys), timeline.order
-    steps = timeline.with_columns(_decay=decay.cast("double"), _drive=drive.cast("double")).sliced
+    steps = timeline.with_columns(_decay=decay.cast("double"), _drive=drive.cast("double")).settled().sliced
+    if not timeline.is_cut:
+        return _accumulate(steps, [*keys, SLICE], order).select(*timeline.rows.columns, F.col("_drive").alias(name))
 
     cut = steps.where(F.col(SLICE).isNotNull()).select(*keys, SLICE, order, "_decay", "_drive")
     slice_steps = (

@@ -1,25 +1,24 @@
 """Least costs over links between neighbouring grid cells, from many starting cells at once.
 
 Relaxing one link per shuffle would take as many passes as the longest route has links. Here each pass
-runs Dijkstra's search inside every tile that has a new way in, so only crossing a tile border costs a
-pass. A cell has at most eight links, which bounds the task of a tile whatever the data.
+settles every tile that has a new way in, so only crossing a tile border costs a pass, and other tiles are
+neither shuffled nor written again. A cell has at most eight links, which bounds the task of a tile.
 """
 
-import heapq
-from collections import defaultdict
-
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tachoflow.functions.geo import CELL
+from tachoflow.operators.skew import broadcast_if_small
 from tachoflow.session import materialize
 
 # A tile has a side of 2**TILE_BITS cells, and so at most 524,288 links.
 TILE_BITS = 8
 TILE = ["lat_tile", "lon_tile"]
 
-# A cell is pending while the links that leave it have not been followed from its present cost.
+# A cell is pending if its cost is only an offer from outside its tile.
 REACHED = "lat_cell int, lon_cell int, cost double, pending boolean"
 
 
@@ -31,32 +30,46 @@ def least_costs(links: DataFrame, starts: DataFrame, tile_bits: int = TILE_BITS)
         starts: `lat_cell` and `lon_cell`, once each; these cells cost 0.
     """
     tile = {name: F.shiftright(cell, tile_bits) for name, cell in zip(TILE, CELL, strict=True)}
-    to_tile = [F.shiftright(f"to_{cell}", tile_bits) for cell in CELL]
-    network = materialize(links.withColumns(tile).withColumn("leaves_tile", F.array(*to_tile) != F.array(*TILE)))
-    reached = materialize(starts.select(*CELL, F.lit(0.0).alias("cost"), F.lit(True).alias("pending")))
-
-    while not reached.where("pending").isEmpty():
-        entries = reached.where("pending").withColumns(tile)
-        nearby = network.join(entries.select(*TILE).distinct(), TILE, "semi")
-        found = nearby.groupBy(*TILE).cogroup(entries.groupBy(*TILE)).applyInPandas(_search_tile, REACHED)
-        # At equal cost the known cell wins, which is not pending, so only true gains start another pass.
-        known = reached.withColumn("pending", F.lit(False))
-        best = known.unionByName(found).groupBy(*CELL).agg(F.min(F.struct("cost", "pending")).alias("best"))
-        reached = materialize(best.select(*CELL, "best.*"))
-    return reached.drop("pending")
-
-
-def _search_tile(links: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
-    """Dijkstra's search from the ways into one tile. Cells found beyond its border are left pending."""
-    leaving = defaultdict(list)
-    for link in links.itertuples():
-        leaving[link.lat_cell, link.lon_cell].append(link)
-    queue = sorted((entry.cost, (entry.lat_cell, entry.lon_cell), False) for entry in entries.itertuples())
-    found = {}
-    while queue:
-        cost, cell, is_outside = heapq.heappop(queue)
-        if cell not in found:
-            found[cell] = (*cell, cost, is_outside)
-            for link in leaving[cell]:
-                heapq.heappush(queue, (cost + link.cost, (link.to_lat_cell, link.to_lon_cell), link.leaves_tile))
-    return pd.DataFrame(found.values(), columns=[*CELL, "cost", "pending"])
+    network = materialize(links).withColumns(tile)
+    offers = materialize(starts.select(*CELL, F.lit(0.0), F.lit(True)).toDF(*CELL, "cost", "pending"))
+    known = offers.limit(0)
+
+    def settle(tile_links: pa.Table, cells: pa.Table) -> pa.Table:
+        return _settle_tile(tile_links, cells, tile_bits)
+
+    while not offers.isEmpty():
+        entered = broadcast_if_small(offers.withColumns(tile).select(*TILE))
+        cells = known.withColumns(tile).join(entered, TILE, "semi").unionByName(offers.withColumns(tile))
+        tiles = network.join(entered, TILE, "semi").groupBy(*TILE).cogroup(cells.groupBy(*TILE))
+        gains = materialize(tiles.applyInArrow(settle, REACHED))
+        known, offers = known.unionByName(gains.where("NOT pending")), gains.where("pending")
+    return known.groupBy(*CELL).agg(F.min("cost").alias("cost"))
+
+
+def _settle_tile(links: pa.Table, cells: pa.Table, tile_bits: int) -> pa.Table:
+    """Spread the offers over one tile and a rim around it, and return the cells that got cheaper."""
+    side = (1 << tile_bits) + 2
+    corner = [(cells[name][0].as_py() >> tile_bits << tile_bits) - 1 for name in CELL]
+
+    def places(table: pa.Table, prefix: str = "") -> np.ndarray:
+        row, column = (table[prefix + name].to_numpy() - start for name, start in zip(CELL, corner, strict=True))
+        return row * side + column
+
+    steps = np.array([north * side + east for north in (-1, 0, 1) for east in (-1, 0, 1)])
+    fares = np.full((side * side, len(steps)), np.inf)
+    directions = np.searchsorted(steps, places(links, "to_") - places(links))
+    np.minimum.at(fares, (places(links), directions), links["cost"].to_numpy())
+
+    is_offer, before = cells["pending"].to_numpy(), np.full(side * side, np.inf)
+    np.minimum.at(before, places(cells)[~is_offer], cells["cost"].to_numpy()[~is_offer])
+    best, targets, costs = before.copy(), places(cells)[is_offer], cells["cost"].to_numpy()[is_offer]
+    while (is_gain := costs < best[targets]).any():
+        np.minimum.at(best, targets[is_gain], costs[is_gain])
+        front = np.unique(targets[is_gain])
+        which, direction = np.nonzero(np.isfinite(fares[front]))
+        targets, costs = front[which] + steps[direction], best[front[which]] + fares[front[which], direction]
+
+    cheaper = np.flatnonzero(best < before)
+    row, column = np.divmod(cheaper.astype(np.int32), side)
+    on_rim = (row % (side - 1) == 0) | (column % (side - 1) == 0)
+    return pa.table([row + corner[0], column + corner[1], best[cheaper], on_rim], [*CELL, "cost", "pending"])

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 # A key with no more rows than this setting is never crowded.
 CROWD_ROWS_SETTING = "spark.tachoflow.crowdRows"
@@ -83,15 +84,35 @@ def join_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str
     Facts that measure small are broadcast. Otherwise the rows of crowded keys are spread over lanes, and
     each lane gets a copy of their facts. Both sides may be read twice, so they should be stored or cached.
     """
-    if _measured_bytes(facts) <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+    if measures_small(facts):
         return rows.join(F.broadcast(facts), list(keys), how)
     crowds = Crowds.find(rows, keys)
     copies = facts.withColumn("_lane", F.explode(F.sequence(F.lit(0), crowds.lane_count() - 1)))
     return rows.withColumn("_lane", crowds.lane()).join(copies.hint("merge"), [*keys, "_lane"], how).drop("_lane")
 
 
-def _measured_bytes(rows: DataFrame) -> int:
-    """About how much memory the rows take. Text is measured; all other values must be of a fixed width."""
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    per_row = sum(texts, F.lit(BYTES_PER_VALUE * len(rows.columns)))
-    return rows.agg(F.zeroifnull(F.sum(per_row))).first()[0]
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows, which should be stored or cached, marked for a broadcast if they measure small."""
+    return F.broadcast(rows) if measures_small(rows) else rows
+
+
+def measures_small(rows: DataFrame) -> bool:
+    """Whether the rows may be broadcast. They are scanned to find out."""
+    return rows.agg(F.zeroifnull(F.sum(row_bytes(rows)))).first()[0] <= broadcast_bytes(rows.sparkSession)
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory a row takes. Texts and lists are measured; all else must be of a fixed width."""
+    size = F.lit(BYTES_PER_VALUE * len(rows.columns))
+    for column in rows.schema:
+        if isinstance(kind := column.dataType, StringType):
+            size += F.zeroifnull(F.octet_length(column.name))
+        elif isinstance(kind, ArrayType):
+            values = len(kind.elementType) if isinstance(kind.elementType, StructType) else 1
+            size += F.zeroifnull(F.array_size(column.name)) * values * BYTES_PER_VALUE
+    return size

@@ -154,6 +154,10 @@ class Timeline:
         """Pair the rows with the facts that match them, and go on with a series for each `key` of the facts."""
         return replace(self, sliced=join_facts(self.sliced, facts, on, "inner"), keys=[*self.keys, key])
 
+    def with_facts(self, facts: DataFrame, on: Sequence[str]) -> "Timeline":
+        """Add the columns of the one fact that matches each row; null where none does."""
+        return replace(self, sliced=join_facts(self.sliced, facts, on))
+
     def settled(self) -> "Timeline":
         """Compute the rows now if keys are cut. A look reads those twice, which doubles along a chain of looks."""
         return replace(self, sliced=materialize(self.sliced)) if self.is_cut else self

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tachoflow.operators.skew import join_facts
 from tachoflow.session import materialize
 
 # A tile of each pass has a side of 2**bits cells. The last one covers the globe at 1000 cells per degree.
@@ -65,7 +66,7 @@ def _contacts(ids: DataFrame) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.withColumnRenamed("old", column), column, "left")
+    joined = join_facts(rows, merges.withColumnRenamed("old", column), [column])
     return joined.withColumn(column, F.coalesce("new", column)).drop("new")
 
 

@@ -8,7 +8,7 @@ WITH pairs AS (
         lead(latitude) OVER series AS next_latitude,
         lead(longitude) OVER series - longitude AS eastward
     FROM silver_readings
-    WHERE is_geo_valid AND latitude IS NOT NULL AND longitude IS NOT NULL
+    WHERE is_geo_valid AND latitude IS NOT NULL AND longitude IS NOT NULL AND (latitude <> 0 OR longitude <> 0)
     WINDOW series AS (PARTITION BY vehicle_id ORDER BY event_time)
 ),
 minutes AS (

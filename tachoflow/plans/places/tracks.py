@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tachoflow.functions.geo import FIX, fix, great_circle_km, has_position, implied_kmph
+from tachoflow.functions.geo import FIX, fix, great_circle_km, has_position, has_true_position, implied_kmph
 from tachoflow.functions.time import HOUR, MINUTE, floor_div, micros, micros_between, period_number
 from tachoflow.operators.simplify import simplify_tracks
 from tachoflow.operators.timeline import Timeline, following
@@ -22,7 +22,7 @@ def track_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
 def thinned_tracks(silver: DataFrame, tolerance_degrees: float = 0.0005) -> DataFrame:
     """The valid positions that the Douglas-Peucker rule keeps of each vehicle's track in each UTC hour."""
     hour = period_number("event_time", HOUR).alias("hour")
-    points = silver.where("is_geo_valid").select(*READING_KEY, "latitude", "longitude", hour)
+    points = silver.where(has_position()).select(*READING_KEY, "latitude", "longitude", hour)
     return simplify_tracks(points, ["vehicle_id", "hour"], tolerance_degrees).drop("hour")
 
 
@@ -43,7 +43,7 @@ def resampled_positions(silver: DataFrame, every: timedelta = MINUTE, rules: Rul
     share = (tick - time) / gap
     northward, eastward = after["latitude"] - F.col("latitude"), _wrapped(after["longitude"] - F.col("longitude"))
     return (
-        Timeline.by_vehicle(silver.where(has_position()))
+        Timeline.by_vehicle(silver.where(has_true_position()))
         .look(after=following(*FIX))
         .with_columns(covered_until=time + covered)
         .with_columns(first=-floor_div(-time, micros(every)), last=floor_div(F.col("covered_until"), micros(every)))

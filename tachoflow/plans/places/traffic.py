@@ -7,7 +7,9 @@ from tachoflow.functions.geo import CELL, grid_cell, has_position
 from tachoflow.functions.time import utc_hour_of_day
 from tachoflow.operators.metrics import side_by_side
 from tachoflow.operators.quantiles import histogram, median
+from tachoflow.operators.skew import join_facts
 from tachoflow.operators.zones import label_zones
+from tachoflow.session import materialize
 from tachoflow.sources.tables import SILVER_READINGS
 
 
@@ -54,10 +56,10 @@ def crawl_zones(silver: DataFrame, min_readings: int = 3) -> DataFrame:
 
     A zone is all such cells that touch, over chains of any length. It is named after its least cell.
     """
-    cells = label_zones(crawling_cells(silver, min_readings, cells_per_degree=1000))
+    cells = materialize(label_zones(crawling_cells(silver, min_readings, cells_per_degree=1000)))
     zone = ["zone_lat_cell", "zone_lon_cell"]
     zones = cells.groupBy(*zone).agg(F.count("*").alias("zone_cells"), F.sum("reading_count").alias("zone_readings"))
-    return cells.join(zones, zone).select(*cells.columns, "zone_cells", "zone_readings")
+    return join_facts(cells, materialize(zones), zone, "inner").select(*cells.columns, "zone_cells", "zone_readings")
 
 
 def crawling_cells(silver: DataFrame, min_readings: int, cells_per_degree: int) -> DataFrame:

@@ -1,19 +1,53 @@
-"""How long vehicles stay at the places that hold the fleet up."""
+"""How long vehicles stay in watched areas, and at the places that hold the fleet up."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tachoflow.functions.geo import CELL, POSITION
+from tachoflow.functions.geo import CELL, POSITION, has_true_position
 from tachoflow.operators.fences import fence_visits
+from tachoflow.operators.skew import join_facts
 from tachoflow.plans.places.traffic import crawling_cells
 from tachoflow.session import materialize
-from tachoflow.sources.tables import SILVER_READINGS
+from tachoflow.sources.tables import GEOFENCES, SILVER_READINGS
+
+
+def geofence_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each vehicle's entries to and exits from depots and restricted areas."""
+    return area_visits(SILVER_READINGS.read(spark, data_dir), GEOFENCES.read(spark, data_dir))
+
+
+def area_visits(silver: DataFrame, areas: DataFrame) -> DataFrame:
+    """One row per run of a vehicle's true positions inside an area; `exited_at` is null while it is still there.
+
+    An area is its polygon if it has one, and else its circle. Areas whose shape is no shape on the globe are ignored.
+    """
+
+    def is_on_globe(latitude: Column, longitude: Column) -> Column:
+        return (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
+
+    radius, centre = F.col("radius_m"), [F.col(f"centre_{name}") for name in POSITION]
+    is_circle = (radius > 0) & (radius < float("inf")) & is_on_globe(*centre)
+    has_corners = F.forall("polygon", lambda corner: is_on_globe(corner["latitude"], corner["longitude"]))
+    is_shape = F.when(F.col("polygon").isNull(), is_circle).otherwise((F.size("polygon") >= 3) & has_corners)
+    names = {"area_id": "fence_id", **{f"centre_{name}": name for name in POSITION}}
+    fences = areas.where(is_shape).withColumnsRenamed(names).withColumn("radius_km", radius / 1000)
+
+    visits = fence_visits(silver.where(has_true_position()), fences).withColumnRenamed("fence_id", "area_id")
+    return join_facts(materialize(visits), areas.select("area_id", "kind"), ["area_id"]).select(
+        "vehicle_id",
+        "area_id",
+        "kind",
+        F.col("visit_start").alias("entered_at"),
+        F.col("visit_end").alias("last_inside_at"),
+        "exited_at",
+        "reading_count",
+    )
 
 
 def crawl_spot_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each vehicle's stays at the yards, gates and bottlenecks where the fleet often crawls."""
     silver = SILVER_READINGS.read(spark, data_dir)
-    return fence_visits(silver, materialize(crawl_spots(silver)))
+    return fence_visits(silver, crawl_spots(silver)).drop("exited_at")
 
 
 def crawl_spots(

@@ -1,10 +1,10 @@
-"""Readings that never arrived, told from the rhythm in which each tracker reports."""
+"""Readings that bronze lacks, told from the rhythm in which each tracker reports."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tachoflow.functions.time import seconds_between
-from tachoflow.operators.quantiles import histogram, percentile
+from tachoflow.operators.quantiles import histogram, percentile, rows_where
 from tachoflow.operators.timeline import Timeline, previous
 from tachoflow.rules import DEFAULT_RULES, Rules
 from tachoflow.schemas import READING_KEY
@@ -13,15 +13,18 @@ from tachoflow.sources.tables import BRONZE_READINGS
 
 
 def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each tracker's reporting interval, and count the readings that were lost before the hub."""
+    """Learn each tracker's reporting interval, and count the readings that are missing from its trips in bronze."""
     return missed_readings(BRONZE_READINGS.read(spark, data_dir))
 
 
 def missed_readings(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per vehicle, over the steps between its readings, valid or not, in whole seconds.
 
-    The `usual_interval_sec` is the median step. A step of about three intervals has missed two readings.
-    Long pauses are parking and do not count, and neither do steps of under half a second.
+    The `usual_interval_sec` is the median step. A step of about three intervals has missed two readings, whether
+    they were never sent, lost at the hub or unreadable. A long pause cannot be told from parking and does not count.
+
+    An id `is_steady` if over half its steps are within a tenth of the interval. One that several trackers share
+    is not, and has no `missed_readings` or `received_share`.
     """
     readings = materialize(bronze.select(*READING_KEY).dropna().distinct())
     step = F.round(seconds_between("before.event_time", "event_time")).cast("long")
@@ -29,13 +32,19 @@ def missed_readings(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         Timeline.by_vehicle(readings)
         .look(before=previous("event_time"))
         .rows.withColumn("step", step)
-        .where(F.col("step").between(1, rules.max_pause.total_seconds()))
+        .where(F.col("step") <= rules.max_pause.total_seconds())
     )
-    missed = F.greatest(F.round(F.col("value") / F.col("usual_interval_sec")).cast("long") - 1, F.lit(0))
+    value, usual = F.col("value"), F.col("usual_interval_sec")
+    missed = F.greatest(F.round(F.try_divide(value, usual)).cast("long") - 1, F.lit(0))
+    is_steady = (usual > 0) & (2 * rows_where(10 * F.abs(value - usual) <= usual) > F.sum("count"))
     return (
         histogram(steps, ["vehicle_id"], "step")
         .withColumn("usual_interval_sec", percentile(50).over(Window.partitionBy("vehicle_id")))
         .groupBy("vehicle_id", "usual_interval_sec")
-        .agg(F.sum("count").alias("step_count"), F.sum(missed * F.col("count")).alias("missed_readings"))
+        .agg(
+            F.sum("count").alias("step_count"),
+            is_steady.alias("is_steady"),
+            F.when(is_steady, F.sum(missed * F.col("count"))).alias("missed_readings"),
+        )
         .withColumn("received_share", F.col("step_count") / (F.col("step_count") + F.col("missed_readings")))
     )

@@ -2,8 +2,8 @@ WITH judged AS (
     SELECT
         *,
         CASE
-            WHEN is_geo_valid IS NULL THEN 'missing'
             WHEN NOT is_geo_valid THEN 'out_of_range'
+            WHEN is_geo_valid IS NULL OR latitude IS NULL OR longitude IS NULL THEN 'missing'
             WHEN latitude = 0 AND longitude = 0 THEN 'zero'
         END AS fault
     FROM silver_readings

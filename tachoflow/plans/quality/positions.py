@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tachoflow.functions.geo import FIX, fix, great_circle_km, implied_kmph
+from tachoflow.functions.geo import FIX, fix, great_circle_km, has_position, has_true_position, implied_kmph
 from tachoflow.functions.time import utc_day
 from tachoflow.operators.timeline import Timeline, previous, previous_where
 from tachoflow.rules import DEFAULT_RULES, Rules
@@ -27,8 +27,8 @@ def position_faults(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     if getting there takes more than the highest valid speed.
     """
     plain_fault = (
-        F.when(F.col("is_geo_valid").isNull(), "missing")
-        .when(~F.col("is_geo_valid"), "out_of_range")
+        F.when(~F.col("is_geo_valid"), "out_of_range")
+        .when(~has_position().eqNullSafe(True), "missing")
         .when((F.col("latitude") == 0) & (F.col("longitude") == 0), "zero")
     )
     usable = F.when(plain_fault.isNull(), fix())
@@ -61,11 +61,10 @@ def shared_ids(
 
     One tracker leaps only now and then. Trackers that share an id take turns, and so leap back and forth.
     """
-    is_located = F.col("is_geo_valid") & (F.abs("latitude") + F.abs("longitude") > 0)
     before, distance = F.col("before"), F.col("distance_km")
     is_impossible = (distance > RECEPTION_ERROR_KM) & (implied_kmph(distance, before, fix()) > rules.speed_up_to)
     return (
-        Timeline.by_vehicle(silver.where(is_located))
+        Timeline.by_vehicle(silver.where(has_true_position()))
         .look(before=previous(*FIX))
         .rows.where(before.isNotNull())
         .withColumn("distance_km", great_circle_km(before, fix()))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tachoflow.functions.geo import CELL, grid_cell, has_position
-from tachoflow.functions.time import HOUR, MINUTE, floor_time, utc_day
+from tachoflow.functions.time import HOUR, MINUTE, floor_time, micros, period_number, utc_day
 from tachoflow.operators.metrics import side_by_side
 from tachoflow.operators.timeline import Timeline, total_before, with_sessions
 from tachoflow.rules import DEFAULT_RULES, Rules
@@ -40,20 +40,22 @@ def fleet_peak_use(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_peaks(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per UTC hour in which a trip starts or ends. A trip includes its first and its last reading.
+    """One row per UTC hour in which a trip is under way. A trip includes its first and its last reading.
 
-    Trips become steps of one up and one down, whose running sum is the number under way. No two trips
-    are ever compared.
+    Trips become steps of one up and one down, whose running sum is the number under way. A step of
+    zero at each full hour inside a trip gives quiet hours their row. No two trips are ever compared.
     """
     trips = (
         with_sessions(silver, rules.max_pause)
         .groupBy("vehicle_id", "session_start")
         .agg(F.max("event_time").alias("session_end"))
     )
+    hours = F.sequence(period_number("session_start", HOUR), period_number("session_end", HOUR))
+    full_hours = F.transform(hours, lambda hour: F.greatest("session_start", F.timestamp_micros(hour * micros(HOUR))))
     steps = (
-        trips.unpivot([], ["session_start", "session_end"], "edge", "time")
+        trips.withColumn("time", F.explode(F.array_union(full_hours, F.array("session_end"))))
         .groupBy("time")
-        .agg(*[F.count_if(F.col("edge") == f"session_{edge}").alias(f"{edge}s") for edge in ("start", "end")])
+        .agg(*[F.count_if(F.col("time") == F.col(f"session_{edge}")).alias(f"{edge}s") for edge in ("start", "end")])
     )
     timeline = Timeline.in_periods(materialize(steps), [], "time", MINUTE)
     moments = timeline.look(under_way=total_before(F.col("starts") - F.col("ends"))).rows

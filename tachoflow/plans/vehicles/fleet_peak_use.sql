@@ -13,6 +13,8 @@ steps AS (
     SELECT trip_start AS time, 1 AS step FROM trips
     UNION ALL
     SELECT trip_end, -1 FROM trips
+    UNION ALL
+    SELECT unnest(range(date_trunc('hour', trip_start) + INTERVAL 1 HOUR, trip_end, INTERVAL 1 HOUR)), 0 FROM trips
 ),
 levels AS (
     SELECT *, sum(step) OVER (ORDER BY time, step DESC ROWS UNBOUNDED PRECEDING) AS level_after FROM steps

@@ -67,6 +67,7 @@ def fuel_per_trip(silver: DataFrame, jump_pct: float = JUMP_PCT, rules: Rules =
     """One row per trip of more than one reading. Its distance is each speed times the time to the next reading.
 
     Small changes of the level count with their sign, so sloshing cancels out. Jumps are only counted.
+    `pct_per_100km` relates the fuel to `gauged_km`, the distance between the levels whose changes were added up.
     """
     readings = with_sessions(
         silver,
@@ -79,15 +80,21 @@ def fuel_per_trip(silver: DataFrame, jump_pct: float = JUMP_PCT, rules: Rules =
     is_comparable = has_fuel_level() & (F.col("gauged.event_time") >= start)
     drop = F.when(is_comparable, F.round(F.col("gauged.fuel_level_pct") - F.col("fuel_level_pct"), 2))
     is_jump = F.abs("drop") >= jump_pct
-    distance, used = F.sum(F.col("before.speed_kmph") * hours), F.sum(F.when(~is_jump, F.col("drop")))
+    used, gauged = F.sum(F.when(~is_jump, F.col("drop"))), F.sum(F.when(~is_jump, F.col("km")))
+    # A leg runs from one usable level to the next, which is the only reading of the leg with a drop.
+    legs = readings.groupBy("vehicle_id", start.alias("trip_start"), "gauged.event_time").agg(
+        F.max("event_time").alias("leg_end"),
+        F.sum(F.col("before.speed_kmph") * hours).alias("km"),
+        F.max(drop).alias("drop"),
+    )
     return (
-        readings.withColumn("drop", drop)
-        .groupBy("vehicle_id", start.alias("trip_start"))
+        legs.groupBy("vehicle_id", "trip_start")
         .agg(
-            F.max("event_time").alias("trip_end"),
-            distance.alias("distance_km"),
+            F.max("leg_end").alias("trip_end"),
+            F.sum("km").alias("distance_km"),
+            gauged.alias("gauged_km"),
             used.alias("fuel_used_pct"),
-            F.try_divide(100 * used, distance).alias("pct_per_100km"),
+            F.try_divide(100 * used, gauged).alias("pct_per_100km"),
             F.count_if(is_jump).alias("level_jumps"),
         )
         .where(F.col("trip_end") > F.col("trip_start"))

@@ -1,7 +1,8 @@
 WITH usable AS (
     SELECT
         *,
-        CASE WHEN is_geo_valid THEN struct_pack(latitude, longitude) END AS position,
+        CASE WHEN is_geo_valid AND abs(latitude) + abs(longitude) > 0 THEN struct_pack(latitude, longitude) END
+            AS position,
         CASE WHEN fuel_level_pct BETWEEN 0 AND 100 THEN fuel_level_pct END AS level
     FROM silver_readings
 ),

@@ -14,15 +14,24 @@ steps AS (
             AS change
     FROM (SELECT *, CASE WHEN fuel_level_pct BETWEEN 0 AND 100 THEN fuel_level_pct END AS level FROM numbered)
     WINDOW along AS (PARTITION BY vehicle_id, trip ORDER BY event_time)
+),
+legs AS (
+    SELECT
+        *,
+        first(CASE WHEN level IS NOT NULL THEN struct_pack(change) END IGNORE NULLS)
+            OVER (along ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_gauged
+    FROM steps
+    WINDOW along AS (PARTITION BY vehicle_id, trip ORDER BY event_time)
 )
 SELECT
     vehicle_id,
     min(event_time) AS trip_start,
     max(event_time) AS trip_end,
     sum(km) AS distance_km,
+    sum(km) FILTER (abs(next_gauged.change) < 10) AS gauged_km,
     sum(-change) FILTER (abs(change) < 10) AS fuel_used_pct,
-    100 * fuel_used_pct / distance_km AS pct_per_100km,
+    100 * fuel_used_pct / gauged_km AS pct_per_100km,
     count(*) FILTER (abs(change) >= 10) AS level_jumps
-FROM steps
+FROM legs
 GROUP BY vehicle_id, trip
 HAVING count(*) > 1

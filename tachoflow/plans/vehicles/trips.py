@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tachoflow.functions.geo import CELL, FIX, fix, great_circle_km, grid_cell, implied_kmph
+from tachoflow.functions.geo import (
+    CELL,
+    FIX,
+    fix,
+    great_circle_km,
+    grid_cell,
+    has_position,
+    has_true_position,
+    implied_kmph,
+)
 from tachoflow.functions.time import seconds_between
 from tachoflow.functions.validity import has_fuel_level
 from tachoflow.operators.timeline import Timeline, previous, previous_where, with_sessions
@@ -22,8 +31,8 @@ def trips(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     `path_km` adds up the steps from each valid position to the next within the trip. A step that would
     take more than the highest valid speed is a positioning error and only counts in `skipped_steps`.
     """
-    position, before = F.when(F.col("is_geo_valid"), fix()), F.col("before")
-    readings = with_sessions(silver, rules.max_pause, before=previous_where(F.col("is_geo_valid"), *FIX))
+    position, before = F.when(has_position(), fix()), F.col("before")
+    readings = with_sessions(silver, rules.max_pause, before=previous_where(has_position(), *FIX))
     step_km = F.when(before["event_time"] >= F.col("session_start"), great_circle_km(before, position))
     is_jump = implied_kmph(F.col("step_km"), before, fix()) > rules.speed_up_to
     return (
@@ -80,12 +89,12 @@ def parking_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stops(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per pause between two trips, at the vehicle's last valid position before it.
+    """One row per pause between two trips, at the vehicle's last true position before it.
 
     `fuel_change_pct` is null unless the readings on both sides of the pause have a usable level.
     """
     levels = silver.withColumn("level", F.when(has_fuel_level(), F.col("fuel_level_pct")))
-    place = previous_where(F.col("is_geo_valid"), "latitude", "longitude")
+    place = previous_where(has_true_position(), "latitude", "longitude")
     pairs = Timeline.by_vehicle(levels).look(before=previous("event_time", "level"), place=place).rows
     parked_sec = seconds_between("before.event_time", "event_time")
     return pairs.where(parked_sec > rules.max_pause.total_seconds()).select(

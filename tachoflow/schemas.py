@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DataType,
@@ -95,3 +96,12 @@ GOLD_ALL = schema_of(
 )
 
 SPEED_UPDATE = schema_of(batch_id=LongType(), **column_types(GOLD_SPEED))
+
+GEOFENCE = schema_of(
+    area_id=LongType(),
+    kind=StringType(),
+    centre_latitude=DoubleType(),
+    centre_longitude=DoubleType(),
+    radius_m=DoubleType(),
+    polygon=ArrayType(schema_of(latitude=DoubleType(), longitude=DoubleType())),
+)

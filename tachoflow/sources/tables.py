@@ -9,6 +9,9 @@ from tachoflow import schemas
 from tachoflow.folder import Folder
 from tachoflow.session import few_rows
 
+# By default, a file stream passes over files dated a week before its newest, such as those of a restored archive.
+FILE_STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "365000d"}
+
 
 def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The given columns of the Parquet table at the path; no rows if nothing was ever written there."""
@@ -26,7 +29,7 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 def stream_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet files at or below the path as a stream. Each batch takes all files that are new."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(stream_path(spark, path))
+    return spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS).parquet(stream_path(spark, path))
 
 
 @dataclass(frozen=True)
@@ -56,6 +59,7 @@ STORED_SPEED = StoredTable("stored_speed_5min", schemas.GOLD_SPEED)
 STORED_TEMP = StoredTable("stored_temp_5min", schemas.GOLD_TEMP)
 STORED_COUNT = StoredTable("stored_count_5min", schemas.GOLD_COUNT)
 SPEED_UPDATES = StoredTable("speed_updates", schemas.SPEED_UPDATE)
+GEOFENCES = StoredTable("geofences", schemas.GEOFENCE)
 
 STORED_GOLD = {"avg_speed": STORED_SPEED, "max_engine_temp": STORED_TEMP, "event_count": STORED_COUNT}
 

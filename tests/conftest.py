@@ -6,9 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tachoflow import build_session
-from tachoflow.operators.simplify import STRETCH_POINTS_SETTING
-from tachoflow.operators.skew import BROADCAST_BYTES_SETTING, CROWD_ROWS_SETTING
 from tachoflow.session import scoped_settings
+from tests.samples import FINELY_CUT
 
 
 @pytest.fixture(scope="session")
@@ -34,11 +33,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder with the sample tables in sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture
 def finely_cut(spark: SparkSession) -> Iterator[None]:
     """Treat a handful of rows as a crowd, so that small tables take the ways meant for huge vehicles."""
-    with scoped_settings(spark, {CROWD_ROWS_SETTING: "4", STRETCH_POINTS_SETTING: "40", BROADCAST_BYTES_SETTING: "0"}):
+    with scoped_settings(spark, FINELY_CUT):
         yield

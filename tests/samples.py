@@ -14,12 +14,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tachoflow import schemas
+from tachoflow.operators.simplify import STRETCH_POINTS_SETTING
+from tachoflow.operators.skew import BROADCAST_BYTES_SETTING, CROWD_ROWS_SETTING
 from tachoflow.session import few_rows
 from tachoflow.sources import tables
 
 START = datetime(2025, 3, 10, 10, tzinfo=UTC)
 FACTORY_ID = "V0000000"
 
+# Settings under which small tables take the ways meant for huge ones.
+FINELY_CUT = {CROWD_ROWS_SETTING: "4", STRETCH_POINTS_SETTING: "40", BROADCAST_BYTES_SETTING: "0"}
+
 STORED_TABLES = [
     tables.HUB_ENVELOPES,
     tables.BRONZE_READINGS,
@@ -28,6 +33,7 @@ STORED_TABLES = [
     tables.STORED_TEMP,
     tables.STORED_COUNT,
     tables.SPEED_UPDATES,
+    tables.GEOFENCES,
 ]
 
 
@@ -75,6 +81,17 @@ def envelope(number: int, body: dict | bytes | None, enqueued_time: datetime = S
     return {"hub_partition": partition, "sequence_number": number, "enqueued_time": enqueued_time, "body": body}
 
 
+def circle(area_id: int, latitude: float | None, longitude: float | None, radius_m: float | None) -> dict:
+    """A circular depot."""
+    centre = {"centre_latitude": latitude, "centre_longitude": longitude}
+    return {"area_id": area_id, "kind": "depot", **centre, "radius_m": radius_m}
+
+
+def polygon(area_id: int, *corners: tuple) -> dict:
+    """An area of no kind with these corners, each as latitude and longitude."""
+    return {"area_id": area_id, "polygon": [{"latitude": north, "longitude": east} for north, east in corners]}
+
+
 def silver_of(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     """The rows as a silver table."""
     return few_rows(spark, list(rows), schemas.SILVER)
@@ -151,10 +168,24 @@ def awkward_tables(folder: Path) -> Path:
 
     speeds = [1.0, 39.5, 40.0, 250.0]
     updates = [row | {"batch_id": batch} for batch in (-3, 0, 7, 2**40) for row in windows("avg_speed", speeds)[::3]]
+    nan, unbounded = float("nan"), float("inf")
+    areas = [circle(n, 12.9, 77.6, radius) for n, radius in enumerate([10, 10, 3e7, 0, -5, nan, unbounded, None])]
+    areas += [circle(10, 12.91, 0, 800), circle(11, 91, 0, 3e7), circle(12, None, 0, 3e7), {"area_id": 13}]
+    areas += [
+        polygon(20, (12.9, 77.6), (13, 77.6), (13, 78)),
+        polygon(21, (12.9, -0.01), (12.92, 0.01), (12.9, 0.01), (12.92, -0.01), (12.9, -0.01)),
+        polygon(22, (-90, -180), (90, -180), (90, 180), (-90, 180)),
+        polygon(23, (0, 0), (80, nan), (0, 170)),
+        polygon(24, (0, -1), (80, 0), (0, 170), (None, 1)),
+        circle(25, 12.9, 77.6, 10) | polygon(25, (12.9, 77.6), (13, 78)),
+        polygon(26),
+    ]
+    erased = [reading(vehicle, at(n)) for n, vehicle in enumerate(["V2000003", " v2000018 ", "V2000018\t", "V200002"])]
     return write_tables(
         folder,
+        geofences=areas,
         hub_envelopes=hub,
-        bronze_readings=bronze,
+        bronze_readings=bronze + erased,
         silver_readings=silver,
         stored_speed_5min=windows("avg_speed", speeds),
         stored_temp_5min=windows("max_engine_temp", [60.0, 99.0, 100.0, 120.0]),

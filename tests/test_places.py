@@ -6,16 +6,22 @@ from collections import Counter, defaultdict
 from itertools import groupby, pairwise, product
 
 import pytest
+from pyspark.sql import functions as F
 
+from tachoflow.operators import routes
 from tachoflow.operators.fences import fence_visits
 from tachoflow.operators.routes import least_costs
 from tachoflow.operators.simplify import STRETCH_POINTS_SETTING
 from tachoflow.plans.places.reach import travel_times
 from tachoflow.plans.places.tracks import resampled_positions, thinned_tracks
 from tachoflow.plans.places.traffic import crawl_zones
-from tachoflow.session import scoped_settings
+from tachoflow.plans.places.visits import area_visits
+from tachoflow.plans.quality.positions import position_faults
+from tachoflow.plans.vehicles.trips import trips
+from tachoflow.schemas import GEOFENCE
+from tachoflow.session import few_rows, scoped_settings
 from tests.compare import assert_rows
-from tests.samples import at, curated, silver_of
+from tests.samples import at, circle, curated, polygon, silver_of
 
 NEIGHBOURS = list(product([-1, 0, 1], repeat=2))
 
@@ -68,6 +74,25 @@ def test_zones_equal_a_flood_fill(spark):
     assert_rows(crawl_zones(silver_of(spark, rows)), expected)
 
 
+def test_a_zone_with_most_cells_is_spread_over_tasks(spark, finely_cut):
+    rows = [curated("V1", at(0, n), speed_kmph=1, latitude=0.0005, longitude=(n + 0.5) / 1000) for n in range(800)]
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with scoped_settings(spark, settings):
+        cells = crawl_zones(silver_of(spark, rows), min_readings=1).withColumn("task", F.spark_partition_id())
+        found = cells.toPandas()
+    assert set(found.zone_cells) == {800} and found.task.value_counts().max() <= 400
+
+
+def test_a_pass_of_the_route_search_writes_only_the_tiles_it_changes(spark, monkeypatch):
+    written, materialize = [], routes.materialize
+    monkeypatch.setattr(routes, "materialize", lambda rows: written.append(materialize(rows)) or written[-1])
+    road = spark.range(16).selectExpr("0", "int(id)", "0", "int(id + 1)", "1e0")
+    links = road.toDF("lat_cell", "lon_cell", "to_lat_cell", "to_lon_cell", "cost")
+    found = least_costs(links, links.where("lon_cell = 0"), tile_bits=2)
+    assert_rows(found, [(0, cell, cell) for cell in range(17)])
+    assert [rows.count() for rows in written[2:]] == [5, 5, 5, 5, 1]
+
+
 def test_least_costs_cross_tile_borders_in_both_directions(spark):
     draw = random.Random(4)
     links = {
@@ -144,7 +169,7 @@ def test_thinned_tracks_equal_the_recursive_rule(spark, points_per_task):
         expected += [(*[point[name] for name in columns], len(points)) for point in douglas_peucker(points)]
     settings = {STRETCH_POINTS_SETTING: points_per_task, "spark.sql.execution.arrow.maxRecordsPerBatch": "17"}
     with scoped_settings(spark, settings):
-        assert_rows(thinned_tracks(silver_of(spark, rows + UNLOCATED)), expected)
+        assert_rows(thinned_tracks(silver_of(spark, rows + UNLOCATED + HALF_LOCATED)), expected)
 
 
 def distance_km(one: tuple, other: tuple) -> float:
@@ -180,12 +205,33 @@ def test_fence_visits_equal_a_check_of_every_fence(spark, finely_cut):
     assert {visit[1] for visit in expected} == {fence[0] for fence in fences}
 
     table = spark.createDataFrame(fences, "fence_id string, latitude double, longitude double, radius_km double")
-    assert_rows(fence_visits(silver_of(spark, rows + UNLOCATED + HALF_LOCATED), table), expected)
+    assert_rows(fence_visits(silver_of(spark, rows + UNLOCATED + HALF_LOCATED), table).drop("exited_at"), expected)
+
+
+def test_area_visits_include_borders_and_end_at_the_next_true_position(spark):
+    notched = polygon(1, (1, 1), (1, 5), (5, 5), (5, 4), (2, 3), (5, 2), (5, 1))
+    areas = few_rows(spark, [notched, circle(2, 1, 1, 1000)], GEOFENCE)
+    track = [(1, 1), (0, 0), (2, 3), (4, 3), (3, 4.5), (5, 4.5)]
+    rows = [curated("A", at(60 * n), latitude=north, longitude=east) for n, (north, east) in enumerate(track)]
+    assert_rows(
+        area_visits(silver_of(spark, rows + HALF_LOCATED), areas),
+        [
+            ("A", 1, None, at(0), at(120), at(180), 2),
+            ("A", 1, None, at(240), at(300), None, 2),
+            ("A", 2, "depot", at(0), at(0), at(120), 1),
+        ],
+    )
+
+
+def test_half_a_position_is_missing_and_a_trip_passes_over_it(spark):
+    silver = silver_of(spark, [curated("A", at(0)), *HALF_LOCATED, curated("A", at(1), latitude=12.91)])
+    assert_rows(position_faults(silver).select("fault"), [("missing",)] * 3)
+    assert_rows(trips(silver).select("path_km"), [(distance_km((12.9, 77.6), (12.91, 77.6)),)])
 
 
 def test_snapshots_cross_the_date_line_but_no_pause_and_no_leap(spark):
     track = [(at(0), 179.99), (at(3), -179.95), (at(14, 30), -179.95), (at(15, 30), -170.0)]
-    rows = [curated("A", time, latitude=0.0, longitude=longitude) for time, longitude in track]
+    rows = [curated("A", time, latitude=0.0, longitude=longitude) for time, longitude in [*track, (at(2), 0.0)]]
     assert_rows(
         resampled_positions(silver_of(spark, rows + UNLOCATED + HALF_LOCATED)).drop("vehicle_id", "latitude"),
         [(at(0), 179.99, False), (at(1), -179.99, True), (at(2), -179.97, True), (at(3), -179.95, False)],
