@@ -8,6 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
+from tachoflow.functions.time import HOUR
 from tachoflow.plans import all_jobs
 from tachoflow.rules import Rules
 from tachoflow.session import build_session
@@ -51,9 +52,11 @@ def _parser() -> argparse.ArgumentParser:
     pipeline.add_argument("--schema", default="gold", help="the catalog schema for tables and views")
     pipeline.add_argument("--lateness", type=_minutes, default=Rules.lateness, metavar="MINUTES", help="10 by default")
     pipeline.add_argument("--max-clock-lead", type=_minutes, metavar="MINUTES", help="keep out readings dated ahead")
+    pipeline.add_argument("--gold-period", type=_minutes, default=HOUR, metavar="MINUTES", help="what a merge rewrites")
     mode = pipeline.add_mutually_exclusive_group()
     mode.add_argument("--every", type=float, metavar="SECONDS", help="keep running, with a batch this often")
     mode.add_argument("--catch-up", action="store_true", help="also add the readings that were dropped as late")
+    mode.add_argument("--rebuild", action="store_true", help="only build silver and gold anew from all of bronze")
     mode.add_argument("--publish", action="store_true", help="only register the gold tables and their views")
     pipeline.set_defaults(command=_run_pipeline)
     return parser
@@ -104,7 +107,7 @@ def _hub(options: argparse.Namespace) -> Hub | None:
 
 
 def _run_pipeline(options: argparse.Namespace) -> None:
-    hub, layers = _hub(options), ["gold"] if options.publish else options.layers
+    hub, layers = _hub(options), ["silver", "gold"] if options.publish or options.rebuild else options.layers
     if "bronze" in layers and hub is None:
         raise SystemExit("the bronze layer needs --files, --kafka or --source")
     pipeline = Pipeline(
@@ -113,11 +116,14 @@ def _run_pipeline(options: argparse.Namespace) -> None:
         options.base,
         Rules(lateness=options.lateness),
         options.schema,
+        options.gold_period,
         layers=layers,
         max_clock_lead=options.max_clock_lead,
     )
     if options.publish:
         pipeline.publish()
+    elif options.rebuild:
+        pipeline.rebuild()
     elif options.every is not None:
         pipeline.run_forever(timedelta(seconds=options.every))
     elif options.catch_up:

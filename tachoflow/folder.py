@@ -46,15 +46,21 @@ class Folder:
         matches = self._files.globStatus(self._to_path(self._location, pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def matches(self, pattern: str) -> list[str]:
+        """The whole paths below the folder that match the glob pattern, sorted."""
+        found = self._files.globStatus(self._to_path(self._location, pattern)) or []
+        return sorted(entry.getPath().toString() for entry in found)
+
     def partition_values(self, column: str) -> list[str]:
         """The values for which a write partitioned by the column made a subfolder."""
         prefix = f"{column}="
         return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
     def move_to(self, target: "Folder") -> None:
-        """Rename to a path that is still free."""
+        """Rename to a path that is still free, whose parents are made if they are missing."""
         if target.exists():
             raise FileExistsError(target.path)
+        self._files.mkdirs(target._location.getParent())
         if not self._files.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
@@ -84,3 +90,23 @@ class OwnFolder(Folder):
     def discard(self) -> None:
         """Delete whatever lies at the path."""
         self._files.delete(self._location, True)
+
+
+class Bookmark:
+    """A number that outlives the session. It is the name of an empty file, so one rename changes it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def read(self) -> int:
+        """The number; 0 until it is first moved."""
+        return max(map(int, self._folder.partition_values("at")), default=0)
+
+    def move_to(self, number: int) -> None:
+        """Raise the number. A lower one changes nothing."""
+        if number <= (before := self.read()):
+            return
+        if before:
+            (self._folder / f"at={before}").move_to(self._folder / f"at={number}")
+        else:
+            self._folder.publish_text(f"at={number}", "")

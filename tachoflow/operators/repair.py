@@ -3,31 +3,33 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tachoflow.functions.time import DAY, micros, period_number
+from tachoflow.functions.time import micros, period_number
 from tachoflow.functions.validity import is_valid
 from tachoflow.operators.curate import GOLD_PRECEDENCE, first_per_reading, to_silver
 from tachoflow.operators.metrics import aggregates, per_window
+from tachoflow.operators.skew import broadcast_if_small
 from tachoflow.rules import DEFAULT_RULES, Rules
 from tachoflow.schemas import READING_KEY, READING_KEY_BY_TIME
+from tachoflow.session import materialize
 
-# Up to this many days are named in a scan filter; bronze rows of more days are compared with all of silver.
-MAX_FILTER_DAYS = 64
+# How many ranges of time a scan filter names. If there are more, the closest are joined, so the filter only widens.
+FILTER_RANGES = 32
 
 
 def missing_readings(
     silver: DataFrame, bronze: DataFrame, rules: Rules = DEFAULT_RULES, arrival: str = "ingestion_time"
 ) -> DataFrame:
     """The silver rows that bronze gives and silver lacks. Of a reading's copies, the earliest `arrival` stands."""
-    known = _on_days_of(silver, bronze, rules)
+    known = in_windows_of(silver, bronze, rules)
     return to_silver(bronze, rules, arrival).join(known, READING_KEY_BY_TIME, "anti").select(*silver.columns)
 
 
 def repaired_windows(silver: DataFrame, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Whole new metrics, ready to be merged, and the `added_count` of each window with missing readings."""
-    known = _on_days_of(silver, bronze, rules).select(*READING_KEY, F.lit(False).alias("is_added"), *GOLD_PRECEDENCE)
+    known = in_windows_of(silver, bronze, rules).select(*READING_KEY, F.lit(False).alias("is_added"), *GOLD_PRECEDENCE)
     offered = bronze.where(is_valid(rules)).select(*READING_KEY, F.lit(True).alias("is_added"), *GOLD_PRECEDENCE)
     # One ranking settles both questions: silver's row outranks bronze's, and among those the first.
     return _windows_with_added(first_per_reading(known.unionByName(offered), ["is_added", *GOLD_PRECEDENCE]), rules)
@@ -35,24 +37,39 @@ def repaired_windows(silver: DataFrame, bronze: DataFrame, rules: Rules = DEFAUL
 
 def windows_after_adding(silver: DataFrame, missing: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The same as `repaired_windows` for readings that silver is known to lack, without ranking them again."""
-    known = _on_days_of(silver, missing, rules).withColumn("is_added", F.lit(False))
+    known = in_windows_of(silver, missing, rules).withColumn("is_added", F.lit(False))
     return _windows_with_added(known.unionByName(missing.withColumn("is_added", F.lit(True))), rules)
 
 
-def _windows_with_added(readings: DataFrame, rules: Rules) -> DataFrame:
-    measures = [*aggregates(), F.count_if("is_added").alias("added_count")]
-    return per_window(readings, measures, rules.window).where(F.col("added_count") > 0)
+def in_windows_of(silver: DataFrame, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The silver rows that share their vehicle and gold window with a valid bronze row.
 
+    Silver holds years and a repair a few hours, so a filter on time lets the scan skip nearly all of it.
+    """
+    window = period_number("event_time", rules.window).alias("_window")
+    touched = materialize(bronze.where(is_valid(rules)).select("vehicle_id", window).distinct())
+    nearby = silver.where(_covers(touched, micros(rules.window))).select("*", window)
+    return nearby.join(broadcast_if_small(touched), touched.columns, "semi").select(*silver.columns)
 
-def _on_days_of(silver: DataFrame, bronze: DataFrame, rules: Rules) -> DataFrame:
-    """Silver without the days that no valid bronze row falls in, as a filter that the scan takes over.
 
-    Silver holds years and a backfill a few days. One range would not do, since unset clocks say 1970.
-    """
-    day = period_number("event_time", DAY)
-    days = bronze.where(is_valid(rules)).select(day).distinct().take(MAX_FILTER_DAYS + 1)
-    if len(days) > MAX_FILTER_DAYS or DAY % rules.window:
-        return silver
+def _covers(touched: DataFrame, window_micros: int) -> Column:
+    """Ranges of event time around all windows, parted at their widest gaps. One would not do: unset clocks say 1970."""
+    window = F.col("_window")
+    gaps = touched.select(window).distinct().withColumn("before", F.lag(window).over(Window.orderBy(window)))
+    widest = sorted(gaps.orderBy(F.desc_nulls_first(window - F.col("before"))).take(FILTER_RANGES))
+    if not widest:
+        return F.lit(False)
+    firsts, lasts = zip(*widest, strict=True)
+    lasts = [*lasts[1:], touched.agg(F.max(window)).first()[0]]
+
+    def start(number: int) -> Column:
+        return F.timestamp_micros(F.lit(number * window_micros))
+
     time = F.col("event_time")
-    bounds = [[F.timestamp_micros(F.lit(micros(DAY) * edge)) for edge in (number, number + 1)] for (number,) in days]
-    return silver.where(reduce(operator.or_, [(time >= start) & (time < end) for start, end in bounds], F.lit(False)))
+    ranges = [(time >= start(first)) & (time < start(last + 1)) for first, last in zip(firsts, lasts, strict=True)]
+    return reduce(operator.or_, ranges)
+
+
+def _windows_with_added(readings: DataFrame, rules: Rules) -> DataFrame:
+    measures = [*aggregates(), F.count_if("is_added").alias("added_count")]
+    return per_window(readings, measures, rules.window).where(F.col("added_count") > 0)

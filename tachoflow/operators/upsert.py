@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from tachoflow.schemas import conform
 
 
-def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str], are_few: bool = False) -> DataFrame:
     """Updates replace the target rows with their key or are inserted. All other target rows stay.
 
     The updates must have one row per key and no null in it, as the output of an aggregation has.
-    `newest_updates` brings a backlog from elsewhere into that form.
+    `newest_updates` brings a backlog from elsewhere into that form. They are read twice.
+
+    Args:
+        are_few: the updates have measured small. Their keys are then broadcast, and no target row is shuffled.
     """
-    values = F.struct(*[name for name in target.columns if name not in keys])
-    new = conform(updates, target.schema).select(*keys, values.alias("new"))
-    both = target.select(*keys, values.alias("old")).join(new, list(keys), "full")
-    return both.withColumn("merged", F.coalesce("new", "old")).select(*keys, "merged.*").select(*target.columns)
+    updates = conform(updates, target.schema)
+    changed = updates.select(*keys)
+    if are_few:
+        changed, updates = F.broadcast(changed), updates.coalesce(1)
+    return target.join(changed, list(keys), "anti").select(*target.columns).unionByName(updates)
 
 
 def upsert_newer(target: DataFrame, updates: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tachoflow.functions.time import DAY
 from tachoflow.operators.curate import to_silver
 from tachoflow.operators.ingest import to_bronze
 from tachoflow.operators.metrics import aggregates, per_window
 from tachoflow.session import new_workspace
+from tachoflow.sinks.views import unused_schema_name
 from tachoflow.sources.hub import Hub
 from tachoflow.sources.replay import Replay
 from tachoflow.sources.tables import HUB_ENVELOPES
@@ -18,10 +18,9 @@ def hub_to_views_stream(spark: SparkSession, data_dir: str, work_dir: str | None
     """Take all hub messages through bronze, silver and gold, and read the result through the three views.
 
     It can start from empty storage. Run again in the same folder, it takes only messages that are new.
-    It is meant for a few scheduled runs a day, so gold is kept in folders of a day instead of an hour.
     """
     base = work_dir or new_workspace(spark, "pipeline")
-    pipeline = Pipeline(spark, Hub.files(HUB_ENVELOPES.path(data_dir)), base, gold_period=DAY)
+    pipeline = Pipeline(spark, Hub.files(HUB_ENVELOPES.path(data_dir)), base)
     pipeline.run_once()
     return pipeline.views()
 
@@ -31,12 +30,13 @@ def all_layers_live_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The hub's messages land half a day at a time in front of the five running streams, so lateness limits
     apply from the second delivery on. The streams have no end of their own; they are stopped once they
-    have caught up with the last delivery, and the result is what the views then show.
+    have caught up with the last delivery, and the result is what the views, in a schema of their own, show.
     `Pipeline.run_forever` is the same without the stop.
     """
     base = new_workspace(spark, "live")
     replay = Replay.by_half_day(HUB_ENVELOPES.read(spark, data_dir), "enqueued_time", f"{base}/hub")
-    pipeline = Pipeline(spark, Hub.files(replay.inbox.path), base, stream_per_metric=True)
+    schema = unused_schema_name("live_drill")
+    pipeline = Pipeline(spark, Hub.files(replay.inbox.path), base, schema=schema, stream_per_metric=True)
     with pipeline.live() as streams:
         replay.feed(streams)
     return pipeline.views()

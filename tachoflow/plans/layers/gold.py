@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tachoflow.operators.metrics import AVG_SPEED, EVENT_COUNT, MAX_ENGINE_TEMP, METRICS, Metric
 from tachoflow.schemas import GOLD_ALL
-from tachoflow.session import concurrently, new_workspace
+from tachoflow.session import new_workspace
 from tachoflow.sinks.gold import GoldTables
 from tachoflow.sources.tables import SILVER_READINGS, STORED_GOLD
 from tachoflow.streaming.layers import start_gold
@@ -51,12 +51,6 @@ def _update_stored_gold(
     """
     base = work_dir or new_workspace(spark, "gold")
     gold = GoldTables.per_metric(spark, f"{base}/gold", metrics)
-
-    def copy_if_new(metric: Metric) -> None:
-        table = gold.tables[metric.table]
-        if not table.locations():
-            table.overwrite(STORED_GOLD[metric.column].read(spark, data_dir))
-
-    concurrently(spark, copy_if_new, metrics)
+    gold.start_from({metric.column: STORED_GOLD[metric.column].read(spark, data_dir) for metric in metrics})
     start_gold(Runner(base), SILVER_READINGS.stream(spark, data_dir), gold).awaitTermination()
     return gold.read()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tachoflow.operators.ingest import TRACED_BRONZE
 from tachoflow.schemas import BRONZE, SILVER
 from tachoflow.session import new_workspace
 from tachoflow.sinks.append import AppendTable
@@ -18,8 +19,9 @@ def bronze_ingest_stream(spark: SparkSession, data_dir: str, work_dir: str | Non
     """
     base = work_dir or new_workspace(spark, "bronze")
     envelopes = Hub.files(HUB_ENVELOPES.path(data_dir)).stream(spark)
-    start_bronze(Runner(base), envelopes, f"{base}/bronze").awaitTermination()
-    return spark.read.schema(BRONZE).parquet(f"{base}/bronze")
+    bronze = AppendTable(spark, f"{base}/bronze", TRACED_BRONZE, by="ingestion_time")
+    start_bronze(Runner(base), envelopes, bronze).awaitTermination()
+    return bronze.read().select(*BRONZE.names)
 
 
 def silver_curate_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -28,6 +30,6 @@ def silver_curate_stream(spark: SparkSession, data_dir: str, work_dir: str | Non
     Of the rows that repeat a vehicle and event time, the one loaded first stands; ties go to the lowest values.
     """
     base = work_dir or new_workspace(spark, "silver")
-    silver = AppendTable(spark, f"{base}/silver", SILVER)
+    silver = AppendTable(spark, f"{base}/silver", SILVER, by="ingestion_time")
     start_silver(Runner(base), BRONZE_READINGS.stream(spark, data_dir), silver).awaitTermination()
     return silver.read()

@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tachoflow.operators.curate import to_silver
-from tachoflow.operators.metrics import aggregates, per_window
 from tachoflow.operators.repair import missing_readings, repaired_windows
 from tachoflow.schemas import READING_KEY, SILVER
 from tachoflow.session import new_workspace
 from tachoflow.sinks.append import AppendTable
-from tachoflow.sinks.gold import GoldTables
-from tachoflow.sinks.snapshot import SnapshotTable
 from tachoflow.sources.tables import BRONZE_READINGS, SILVER_READINGS
+from tachoflow.streaming.pipeline import Pipeline
 
 STORED_LOAD = "stored"
 
@@ -20,14 +17,12 @@ def bronze_to_gold_backfill(spark: SparkSession, data_dir: str, work_dir: str |
     """Rebuild silver and the three gold tables from all of bronze in one batch, however late the readings came.
 
     The readings are shuffled only once, to remove repeats. That also sorts each silver file by event time, so
-    filters on time skip most of it. A second run in the same folder replaces the tables.
+    filters on time skip most of it. A second run in the same folder replaces the tables. That folder may be the
+    base of a stopped `Pipeline`, whose streams and views then go on from the rebuilt tables.
     """
-    base = work_dir or new_workspace(spark, "backfill")
-    silver = SnapshotTable(spark, f"{base}/silver_rebuilt", SILVER)
-    silver.overwrite(to_silver(BRONZE_READINGS.read(spark, data_dir)))
-    gold = GoldTables.per_metric(spark, f"{base}/gold")
-    gold.overwrite(per_window(silver.read(), aggregates()))
-    return gold.read()
+    pipeline = Pipeline(spark, None, work_dir or new_workspace(spark, "backfill"), layers=["silver", "gold"])
+    pipeline.rebuild(BRONZE_READINGS.read(spark, data_dir))
+    return pipeline.gold.read()
 
 
 def silver_late_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -36,8 +31,8 @@ def silver_late_backfill(spark: SparkSession, data_dir: str, work_dir: str | Non
     A reading that silver has keeps its values whatever bronze says, so a second run adds nothing.
     """
     base = work_dir or new_workspace(spark, "late-backfill")
-    silver = AppendTable(spark, f"{base}/silver", SILVER)
-    if not silver.loads():
+    silver = AppendTable(spark, f"{base}/silver", SILVER, by="ingestion_time")
+    if silver.is_new():
         silver.append(SILVER_READINGS.read(spark, data_dir), STORED_LOAD)
     silver.append(missing_readings(silver.read(), BRONZE_READINGS.read(spark, data_dir)))
     return silver.read_with_load().select(

@@ -11,11 +11,11 @@ from tachoflow.schemas import SILVER, schema_of
 from tachoflow.session import few_rows, new_workspace
 from tachoflow.sinks.append import AppendTable
 from tachoflow.sinks.gold import GoldTables
+from tachoflow.sinks.views import unused_schema_name
 from tachoflow.sources.hub import Hub
 from tachoflow.sources.replay import Replay
 from tachoflow.sources.tables import BRONZE_READINGS, HUB_ENVELOPES, SILVER_READINGS
-from tachoflow.streaming.health import watermark_of
-from tachoflow.streaming.layers import start_gold, start_silver
+from tachoflow.streaming.layers import silver_memory, start_gold, start_silver
 from tachoflow.streaming.pipeline import Pipeline
 from tachoflow.streaming.runner import AS_SOON_AS_POSSIBLE, Runner, running
 from tachoflow.streaming.windows import UPDATE_FEED, start_update_feed
@@ -30,7 +30,7 @@ def silver_late_drop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_workspace(spark, "silver-deliveries")
     bronze = BRONZE_READINGS.read(spark, data_dir)
     replay = Replay.by_half_day(bronze, "ingestion_time", f"{base}/bronze")
-    silver = AppendTable(spark, f"{base}/silver", SILVER)
+    silver = AppendTable(spark, f"{base}/silver", SILVER, by="ingestion_time")
 
     watermarks = []
     with running(start_silver(Runner(base, AS_SOON_AS_POSSIBLE), replay.stream(), silver)) as stream:
@@ -38,7 +38,7 @@ def silver_late_drop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         for half_days in replay.deliveries():
             watermarks.append({"delivery_start": EPOCH + half_days * HALF_DAY, "watermark": watermark})
             stream.processAllAvailable()
-            watermark = watermark_of(stream.lastProgress)
+            watermark = silver_memory(spark, Runner(base)).memory.watermark
     deliveries = few_rows(spark, watermarks, schema_of(delivery_start=TimestampType(), watermark=TimestampType()))
     return _account_for_rows(deliveries, bronze, silver.read())
 
@@ -74,7 +74,7 @@ def hub_late_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     base = new_workspace(spark, "catch-up")
     replay = Replay.by_half_day(HUB_ENVELOPES.read(spark, data_dir), "enqueued_time", f"{base}/hub")
-    pipeline = Pipeline(spark, Hub.files(replay.inbox.path), base)
+    pipeline = Pipeline(spark, Hub.files(replay.inbox.path), base, schema=unused_schema_name("catch_up_drill"))
     with pipeline.live() as streams:
         replay.feed(streams)
     pipeline.catch_up()

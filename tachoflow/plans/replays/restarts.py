@@ -3,27 +3,22 @@
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
+from pyspark.sql.types import IntegerType
 
 from tachoflow.functions.time import DAY, period_number
+from tachoflow.operators.ingest import TRACED_BRONZE
 from tachoflow.operators.metrics import per_window
-from tachoflow.schemas import SILVER, schema_of
+from tachoflow.schemas import SILVER, column_types, schema_of
 from tachoflow.session import new_workspace
 from tachoflow.sinks.append import AppendTable
 from tachoflow.sinks.gold import GoldTables
 from tachoflow.sources.hub import Hub
 from tachoflow.sources.replay import Replay
-from tachoflow.sources.tables import BRONZE_READINGS, HUB_ENVELOPES, SILVER_READINGS, read_folder
+from tachoflow.sources.tables import BRONZE_READINGS, HUB_ENVELOPES, SILVER_READINGS
 from tachoflow.streaming.layers import start_bronze, start_gold, start_silver
 from tachoflow.streaming.runner import Runner
 
-ROWS_BY_RUN = schema_of(
-    hub_partition=LongType(),
-    sequence_number=LongType(),
-    run_number=IntegerType(),
-    vehicle_id=StringType(),
-    event_time=TimestampType(),
-)
+BRONZE_BY_RUN = schema_of(**column_types(TRACED_BRONZE), run_number=IntegerType())
 
 
 class PlannedStop(Exception):
@@ -42,10 +37,11 @@ def bronze_restart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     twice_the_midpoint = envelopes.select(F.min(enqueued) + F.max(enqueued)).scalar()
     replay = Replay.in_two(envelopes, 2 * enqueued < twice_the_midpoint, f"{base}/hub")
 
+    bronze = AppendTable(spark, f"{base}/bronze", BRONZE_BY_RUN, by="ingestion_time")
     for run_number in replay.deliveries():
         messages = Hub.files(replay.inbox.path).stream(spark).withColumn("run_number", F.lit(run_number))
-        start_bronze(Runner(base), messages, f"{base}/bronze").awaitTermination()
-    return read_folder(spark, f"{base}/bronze", ROWS_BY_RUN)
+        start_bronze(Runner(base), messages, bronze).awaitTermination()
+    return bronze.read().select("hub_partition", "sequence_number", "run_number", "vehicle_id", "event_time")
 
 
 def silver_restart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +55,7 @@ def silver_restart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     load_day = period_number("ingestion_time", DAY)
     replay = Replay.in_two(bronze, load_day < bronze.select(F.max(load_day)).scalar(), f"{base}/bronze")
 
-    silver = AppendTable(spark, f"{base}/silver", SILVER)
+    silver = AppendTable(spark, f"{base}/silver", SILVER, by="ingestion_time")
     for _ in replay.deliveries():
         start_silver(Runner(base), replay.stream(), silver).awaitTermination()
     return silver.read().select("vehicle_id", "event_time", "speed_kmph", "engine_temp_c", "ingestion_time")

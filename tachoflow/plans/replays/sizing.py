@@ -24,16 +24,16 @@ def stream_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     runner = Runner(base, AS_SOON_AS_POSSIBLE)
     report = AppendTable(spark, f"{base}/health", BATCH_HEALTH)
 
-    def start_reader(source: StoredTable, rows: DataFrame) -> StreamingQuery:
+    def start_reader(source: StoredTable, rows: DataFrame, log: HealthLog) -> StreamingQuery:
         if source is BRONZE_READINGS:
-            return start_silver(runner, rows, AppendTable(spark, f"{base}/silver", SILVER))
+            return start_silver(runner, rows, AppendTable(spark, f"{base}/silver", SILVER), listener=log.note_memory)
         return start_gold(runner, rows, GoldTables.per_metric(spark, f"{base}/gold"))
 
     def measure(source: StoredTable) -> None:
         replay = Replay.by_half_day(source.read(spark, data_dir), "ingestion_time", f"{base}/{source.name}")
         log = HealthLog(spark)
         waiting = replay.rows_waiting()
-        with running(start_reader(source, replay.stream())) as stream:
+        with running(start_reader(source, replay.stream(), log)) as stream:
             for delivery in replay.deliveries():
                 del waiting[delivery]
                 stream.processAllAvailable()

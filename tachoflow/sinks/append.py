@@ -1,65 +1,161 @@
 """A Parquet table that streams and batch jobs can both append to, exactly once."""
 
 import logging
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tachoflow.folder import Folder
+from tachoflow.folder import Folder, OwnFolder
+from tachoflow.functions.time import period_label
 from tachoflow.schemas import conform
+from tachoflow.session import few_rows
 from tachoflow.sources.tables import stream_folder
 
 log = logging.getLogger(__name__)
 
+SEGMENT_LOADS = 500
+DIGITS = 10
+
+
+class Load(NamedTuple):
+    """One append: its place among all, the name that it came under, and its folder."""
+
+    number: int
+    name: str
+    path: str
+
 
 class AppendTable:
-    """A folder with one subfolder `load=<name>` per append.
+    """A folder of numbered loads, as `segment=<number of its first load>/load=<number>-<name>`, with one writer.
+
+    Spark's file sink hides from readers whatever a batch job adds to its folder, and lets nothing be removed.
+    Here a load is written out of sight and then renamed into place, so it appears whole, and a recent load that
+    comes again under the same name adds nothing. Segments let the writer and streams list only the newest loads.
 
-    Spark's file sink takes no update-mode stream, and hides from readers whatever a batch job adds to its
-    folder. Here a load is written out of sight and then renamed into place, so it appears whole, and a
-    load that comes again under the same name adds nothing.
+    Args:
+        by: a time column. Each load then has a folder per UTC day of it, so that old days go without a rewrite.
+        segment_loads: after how many loads a new segment begins.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        by: str | None = None,
+        segment_loads: int = SEGMENT_LOADS,
+    ):
         self.spark = spark
         self.schema = schema
         self.folder = Folder(spark, path)
         self.folder.create()
+        self._day = period_label(by) if by else F.lit("any")
+        self._segment_loads = segment_loads
+        self._own_loads: set[str] = set()
 
-    def append(self, rows: DataFrame, load: str | None = None) -> str:
-        """Add the rows as one load and return its name. Rows that do not fit the schema are refused.
+    def append(self, rows: DataFrame, name: str | None = None) -> Load | None:
+        """Add the rows as one load, and return it unless they are none. Rows that do not fit the schema are refused.
 
         The rows are computed even for a repeated load, because a stream saves its state while doing so.
         """
-        load = load or uuid.uuid4().hex
-        staging = self.folder.fresh("_staging-")
-        try:
-            conform(rows, self.schema).withColumn("load", F.lit(load)).write.partitionBy("load").parquet(staging.path)
-            for written in staging.partition_values("load"):
-                target = self.folder / f"load={written}"
-                if target.exists():
-                    log.info("passed over a repeat of %s", target.path)
-                else:
-                    (staging / f"load={written}").move_to(target)
-                    log.info("appended %s", target.path)
-        finally:
-            staging.discard()
-        return load
+        with self._staged(rows) as staging:
+            return self.adopt(staging, name)
 
-    def loads(self) -> list[str]:
-        """The names of the loads that brought rows."""
-        return self.folder.partition_values("load")
+    def adopt(self, written: Folder, name: str | None = None) -> Load | None:
+        """Rename a finished folder of `day=` folders into place as a load, unless it is empty or the name is known."""
+        name, segments = name or uuid.uuid4().hex, self.segments()[-2:] or [0]
+        recent = self.loads(since=segments[0])
+        if known := next((load for load in recent if load.name == name), None):
+            log.info("passed over a repeat of %s", known.path)
+            return known
+        number = recent[-1].number + 1 if recent else 0
+        segment = segments[-1] if number - segments[-1] < self._segment_loads else number
+        return self._place(written, segment, number, name)
 
-    def read(self) -> DataFrame:
-        """All rows appended so far."""
-        return self.read_with_load().drop("load")
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make the rows the only load. Nothing may read the table meanwhile; an interrupted call can be repeated."""
+        with self._staged(rows) as staging:
+            loads = self.loads()
+            number = loads[-1].number + 1 if loads else 0
+            self._place(staging, number, number, uuid.uuid4().hex)
+        for load in loads:
+            self.remove(load.path)
+
+    def remove(self, path: str) -> None:
+        """Take a load, or a part of one, out of the table.
+
+        It is deleted if this object wrote it. Otherwise it is moved below `_removed`, for its owner to delete.
+        """
+        load = re.fullmatch(rf"({re.escape(self.folder.path)}/segment=\d+/load=[^/]+)(/.*)?", path)
+        if not load:
+            raise ValueError(f"{path} is no part of a load of {self.folder.path}")
+        if load[1] in self._own_loads:
+            OwnFolder(self.spark, path).discard()
+        else:
+            aside = self.folder.fresh("_removed/")
+            Folder(self.spark, path).move_to(aside)
+            log.warning("%s was written by an earlier run, and waits in %s to be deleted", path, aside.path)
+
+    def is_new(self) -> bool:
+        """Whether the table has never had a row."""
+        return not self.segments()
+
+    def segments(self) -> list[int]:
+        """The number with which each segment begins."""
+        return [int(number) for number in self.folder.partition_values("segment")]
+
+    def loads(self, since: int = 0) -> list[Load]:
+        """The loads from this number on, in order. Only the segments that can hold one are listed."""
+        segments, loads = self.segments(), []
+        for segment in segments[max(sum(start <= since for start in segments) - 1, 0) :]:
+            folder = self.folder / f"segment={segment:0{DIGITS}d}"
+            for value in folder.partition_values("load"):
+                number, _, name = value.partition("-")
+                loads.append(Load(int(number), name, f"{folder.path}/load={value}"))
+        return [load for load in loads if load.number >= since]
+
+    def read(self, loads: list[Load] | None = None) -> DataFrame:
+        """All rows appended so far, or those of some loads."""
+        paths = [self.folder.path] if loads is None else [load.path for load in loads]
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*paths) if paths else few_rows(self.spark, [], self.schema)
 
     def read_with_load(self) -> DataFrame:
         """All rows, with the name of the `load` that brought each."""
-        return self.spark.read.schema(f"{self.schema.toDDL()}, load STRING").parquet(self.folder.path)
+        return self.read().withColumn("load", F.regexp_extract("_metadata.file_path", r"/load=\d+-([^/]+)/day=", 1))
+
+    @staticmethod
+    def pattern(first_segment: int = 0) -> str:
+        """A glob pattern for the segments from this one on, including those still to come."""
+        digits = f"{first_segment:0{DIGITS}d}"
+        later = [f"{digits[:place]}[{int(digit) + 1}-9]*" for place, digit in enumerate(digits) if digit != "9"]
+        return f"segment={{{','.join([digits, *later])}}}"
+
+    def stream(self, first_segment: int = 0) -> DataFrame:
+        """The past and future loads from a segment on, as a stream."""
+        return stream_folder(self.spark, f"{self.folder.path}/{self.pattern(first_segment)}", self.schema)
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[Folder]:
+        staging = self.folder.fresh("_staging-")
+        try:
+            conform(rows, self.schema).withColumn("day", self._day).write.partitionBy("day").parquet(staging.path)
+            yield staging
+        finally:
+            staging.discard()
 
-    def stream(self) -> DataFrame:
-        """All past and future loads as a stream."""
-        return stream_folder(self.spark, self.folder.path, self.schema)
+    def _place(self, written: Folder, segment: int, number: int, name: str) -> Load | None:
+        if not written.partition_values("day"):
+            return None
+        target = self.folder / f"segment={segment:0{DIGITS}d}/load={number:0{DIGITS}d}-{name}"
+        written.move_to(target)
+        if isinstance(written, OwnFolder):
+            self._own_loads.add(target.path)
+        log.info("appended %s", target.path)
+        return Load(number, name, target.path)

@@ -1,15 +1,9 @@
 """Catalog names for tables that lie in storage. Registering is repeatable and never touches the files."""
 
-from collections.abc import Collection
-
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tachoflow.folder import Folder
-from tachoflow.sinks.snapshot import SnapshotTable
-
-# The table property that tells which version of a snapshot table the catalog shows.
-SHOWN_VERSION = "tachoflow.version"
 
 
 def create_schema(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -19,64 +13,57 @@ def create_schema(spark: SparkSession, name: str, location: str | None = None) -
 
 def register_folder(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
     """Make the name an external table, with declared column types, over the Parquet files at the path."""
-    _drop_external(spark, name)
+    if kind := _kind_to_replace(spark, name):
+        spark.sql(f"DROP {kind} {name}")
     spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION {_quoted(Folder(spark, path).path)}")
 
 
-def register_snapshot(table: SnapshotTable, name: str) -> None:
-    """Make the name an external table with one partition per current period folder of the table.
+def register_snapshot(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
+    """Make the name show the snapshot table at the path, whose writer must have created it, from now on.
 
-    A name that shows the table's present version already is left alone, so its readers are not interrupted.
+    An external table would pin the folders of this moment. This view looks up the newest version whenever a query
+    names it, and scans only that version's folders. So it needs nothing from the writer but the path, and shows
+    a merge wholly or not at all. If a folder of the version is missing, the query fails instead of lacking rows.
     """
-    if _shown_version(table.spark, name) == table.version():
-        return
-    _drop_external(table.spark, name)
-    table.folder.create()
-    table.spark.sql(
-        f"CREATE TABLE {name} ({table.schema.toDDL()}, period STRING) USING parquet "
-        f"PARTITIONED BY (period) LOCATION {_quoted(table.folder.path)}"
+    if _kind_to_replace(spark, name) == "TABLE":
+        spark.sql(f"DROP TABLE {name}")
+    path = Folder(spark, path).path
+    columns = ", ".join(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    spark.sql(
+        f"""
+        CREATE OR REPLACE VIEW {name} AS
+        WITH newest AS (
+            SELECT from_json(max_by(value, _metadata.file_name), 'folders MAP<STRING, STRING>').folders AS folders
+            FROM text.{_identifier(f"{path}/versions")} WITH (ignoreMissingFiles = true)
+        ),
+        in_use AS (
+            SELECT *, _metadata.row_index = 0 AS opens_file
+            FROM parquet.{_identifier(f"{path}/data/write=*/period=*")} WITH (basePath = {_quoted(f"{path}/data")})
+            WHERE (SELECT folders FROM newest)[period] = concat('data/write=', write, '/period=', period)
+        )
+        SELECT {columns}, period
+        FROM in_use
+        WHERE assert_true(
+            (SELECT count(DISTINCT period) FROM in_use WHERE opens_file) = (SELECT size(folders) FROM newest),
+            {_quoted(f"folders of {path} are missing")}
+        ) IS NULL
+        """
     )
-    _add_partitions(table.spark, name, table.locations())
-    _note_version(table, name)
 
 
-def follow_snapshot(table: SnapshotTable, name: str, periods: Collection[str]) -> None:
-    """Point a registered table at the new folders of the periods that a merge has rewritten.
-
-    The catalog moves one period at a time. Its readers find each period whole, either old or new.
-    """
-    locations = {period: path for period, path in table.locations().items() if period in periods}
-    partitions = table.spark.sql(f"SHOW PARTITIONS {name}").collect()
-    listed = {partition.removeprefix("period=") for (partition,) in partitions}
-    _add_partitions(table.spark, name, {period: path for period, path in locations.items() if period not in listed})
-    for period in sorted(listed & locations.keys()):
-        location = _quoted(locations[period])
-        table.spark.sql(f"ALTER TABLE {name} PARTITION (period = {_quoted(period)}) SET LOCATION {location}")
-    _note_version(table, name)
-
-
-def _shown_version(spark: SparkSession, name: str) -> str | None:
+def _kind_to_replace(spark: SparkSession, name: str) -> str | None:
     if not spark.catalog.tableExists(name):
         return None
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(SHOWN_VERSION)
-
-
-def _note_version(table: SnapshotTable, name: str) -> None:
-    table.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_quoted(SHOWN_VERSION)} = {_quoted(table.version())})")
-
-
-def _add_partitions(spark: SparkSession, name: str, locations: dict[str, str]) -> None:
-    clauses = [f"PARTITION (period = {_quoted(period)}) LOCATION {_quoted(path)}" for period, path in locations.items()]
-    if clauses:
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
-
-
-def _drop_external(spark: SparkSession, name: str) -> None:
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+    kind = {"EXTERNAL": "TABLE", "VIEW": "VIEW"}.get(spark.catalog.getTable(name).tableType)
+    if kind is None:
         raise ValueError(f"{name} exists and is not an external table; replacing it could delete its data")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return kind
 
 
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
+
+
+def _identifier(text: str) -> str:
+    return f"`{text.replace('`', '``')}`"

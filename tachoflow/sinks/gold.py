@@ -6,9 +6,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tachoflow.functions.time import DAY
+from tachoflow.functions.time import HOUR
 from tachoflow.operators.metrics import METRICS, Metric, side_by_side
-from tachoflow.operators.upsert import upsert
 from tachoflow.schemas import GOLD_ALL, WINDOW_KEY
 from tachoflow.session import cached, concurrently
 from tachoflow.sinks.snapshot import SnapshotTable
@@ -23,13 +22,13 @@ class GoldTables:
 
     @classmethod
     def per_metric(
-        cls, spark: SparkSession, base: str, metrics: Sequence[Metric] = METRICS, period: timedelta = DAY
+        cls, spark: SparkSession, base: str, metrics: Sequence[Metric] = METRICS, period: timedelta = HOUR
     ) -> "GoldTables":
-        """A table for each metric. A merge rewrites whole periods, so large fleets want short ones."""
+        """A table for each metric. A merge rewrites whole periods, so the largest fleets want one per window."""
         return cls._of(spark, base, {metric.table: metric.schema for metric in metrics}, period)
 
     @classmethod
-    def combined(cls, spark: SparkSession, base: str, name: str, period: timedelta = DAY) -> "GoldTables":
+    def combined(cls, spark: SparkSession, base: str, name: str, period: timedelta = HOUR) -> "GoldTables":
         """One table with all metrics."""
         return cls._of(spark, base, {name: GOLD_ALL}, period)
 
@@ -47,21 +46,37 @@ class GoldTables:
         columns = {name for table in self.tables.values() for name in table.schema.names}
         return [metric for metric in METRICS if metric.column in columns]
 
+    def only(self, metric: Metric) -> "GoldTables":
+        """The table of one metric alone."""
+        return GoldTables(self.spark, {metric.table: self.tables[metric.table]})
+
+    def create(self) -> None:
+        """Make the tables readable by their folders, even before they have rows."""
+        concurrently(self.spark, SnapshotTable.create, list(self.tables.values()))
+
+    def start_from(self, stored: Mapping[str, DataFrame]) -> None:
+        """Fill each per-metric table that is still empty with the rows given under its metric's name."""
+
+        def fill(metric: Metric) -> None:
+            if not self.tables[metric.table].locations():
+                self.tables[metric.table].overwrite(stored[metric.column])
+
+        concurrently(self.spark, fill, self.metrics)
+
     def merge(self, windows: DataFrame) -> set[str]:
         """Put whole new window values in place of the stored ones, and return the periods that changed.
 
-        The windows are computed once for all tables. Merging the same windows again changes nothing.
+        The windows are computed and measured once for all tables. Merging the same windows again changes nothing.
         """
         tables = list(self.tables.values())
         with cached(windows):
-            periods = tables[0].periods_of(windows)
+            sizes = tables[0].periods_of(windows)
 
             def merge_into(table: SnapshotTable) -> None:
-                table.rewrite(periods, lambda stored: upsert(stored, windows.select(*stored.columns), WINDOW_KEY))
+                table.upsert(windows.select(*table.schema.names), WINDOW_KEY, sizes)
 
-            if periods:
-                concurrently(self.spark, merge_into, tables)
-        return periods
+            concurrently(self.spark, merge_into, tables)
+        return set(sizes)
 
     def overwrite(self, windows: DataFrame) -> None:
         """Make the windows the whole content of the tables."""
@@ -71,5 +86,5 @@ class GoldTables:
 
     def read(self) -> DataFrame:
         """The only table as it is, or several side by side."""
-        contents = [table.read() for table in self.tables.values()]
+        contents = concurrently(self.spark, SnapshotTable.read, list(self.tables.values()))
         return contents[0] if len(contents) == 1 else side_by_side(contents)

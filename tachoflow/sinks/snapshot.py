@@ -4,7 +4,7 @@ import json
 import logging
 import time
 from collections import deque
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 
@@ -14,6 +14,8 @@ from pyspark.sql.types import DateType, StructType
 
 from tachoflow.folder import Folder, OwnFolder
 from tachoflow.functions.time import DAY, HOUR, period_label, utc_midnight
+from tachoflow.operators.skew import broadcast_bytes, row_bytes
+from tachoflow.operators.upsert import upsert
 from tachoflow.schemas import conform
 from tachoflow.session import cached, few_rows
 
@@ -42,7 +44,8 @@ class Version:
     @property
     def paths(self) -> set[str]:
         """All that it is made of, relative to the table's folder."""
-        return {*self.folders.values(), f"versions/{self.file}"}
+        writes = {name.rpartition("/")[0] for name in self.folders.values()}
+        return {*self.folders.values(), *writes, f"versions/{self.file}"}
 
 
 class SnapshotTable:
@@ -54,8 +57,9 @@ class SnapshotTable:
     one writer at a time; a change that another one overtook fails and alters nothing.
 
     Args:
-        by: the time or date column that decides a row's period. Without one, all rows share one period.
-        span: the length of a period. It cannot change once the table is written.
+        by: the column that decides a row's period. Without one, all rows share one period.
+        span: the length of a period of a time or date; or a number, for that many hash buckets of a key in
+            place of periods. It cannot change once the table is written.
         retention: how long replaced folders stay for readers that began earlier. Only folders that this
             object wrote itself are ever removed; `unused_folders` lists what earlier runs left.
     """
@@ -66,23 +70,35 @@ class SnapshotTable:
         path: str,
         schema: StructType,
         by: str | None = None,
-        span: timedelta = DAY,
+        span: timedelta | int = DAY,
         retention: timedelta = HOUR,
     ):
         self.spark = spark
         self.schema = schema
         self.folder = Folder(spark, path)
         self._has_periods = by is not None
-        self._period = _period_of(schema, by, span)
-        self._layout = f"{by} in periods of {span.total_seconds():.0f} seconds" if by else "one period"
+        self._period, self._layout = _periods(schema, by, span)
         self._versions = self.folder / "versions"
         self._retention = retention
         self._own: dict[str, OwnFolder] = {}
         self._replaced: deque[tuple[float, OwnFolder]] = deque()
 
-    def version(self) -> str:
-        """A name for the present content, which no other table or later change shares."""
-        return f"{self._versions.path}/{self._current().file}"
+    def create(self) -> None:
+        """Let readers who know only the folder find a version, and a file with the columns that never goes."""
+        if not (columns := self.folder / "data/write=columns/period=none").exists():
+            draft = self.folder.fresh("_draft-")
+            few_rows(self.spark, [], self.schema).coalesce(1).write.parquet(draft.path)
+            draft.move_to(columns)
+        if self.is_new():
+            self._publish(self._current(), {})
+
+    def is_new(self) -> bool:
+        """Whether the table has never been written."""
+        return self._current().number == 0
+
+    def check_layout(self) -> None:
+        """Fail if the folder holds a table with other periods."""
+        self._current()
 
     def locations(self) -> dict[str, str]:
         """The current folder of each period."""
@@ -90,17 +106,15 @@ class SnapshotTable:
 
     def unused_folders(self) -> list[str]:
         """The period folders that are not current. They can be deleted while no reader or writer is at work."""
-        data = self.folder / "data"
-        found = {f"data/{write}/{name}" for write in data.names() for name in (data / write).names() if "=" in name}
-        return sorted(f"{self.folder.path}/{name}" for name in found - self._current().paths)
+        return sorted(set(self.folder.matches("data/write=w*/period=*")) - set(self.locations().values()))
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now, of all periods or of some. A table never written is empty."""
         return self._read(self._current(), periods)
 
-    def periods_of(self, rows: DataFrame) -> set[str]:
-        """The periods that the rows fall in."""
-        return {period for (period,) in rows.select(self._period).distinct().collect()}
+    def periods_of(self, rows: DataFrame) -> dict[str, int]:
+        """The periods that the rows fall in, each with about how many bytes of them."""
+        return dict(rows.groupBy(self._period).agg(F.sum(row_bytes(rows))).collect())
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the table."""
@@ -112,12 +126,23 @@ class SnapshotTable:
         before = self._current()
         self._publish(before, before.folders | self._write(rows))
 
+    def drop_periods(self, periods: Collection[str]) -> None:
+        """Take periods out of the table, without reading any row."""
+        before = self._current()
+        self._publish(before, {period: name for period, name in before.folders.items() if period not in periods})
+
     def merge(self, updates: DataFrame, combine: Combine, batch: str | None = None) -> None:
         """Replace the periods that the updates fall in by `combine(their rows, updates)`."""
         with cached(conform(updates, self.schema)) as changes:
             if periods := self.periods_of(changes):
                 self.rewrite(periods, lambda stored: combine(stored, changes), batch)
 
+    def upsert(self, updates: DataFrame, keys: Sequence[str], sizes: Mapping[str, int] | None = None) -> None:
+        """Replace or insert rows by key. The updates should be cached; pass their `periods_of` if it is known."""
+        if sizes := self.periods_of(updates) if sizes is None else sizes:
+            are_few = sum(sizes.values()) <= broadcast_bytes(self.spark)
+            self.rewrite(sizes, lambda stored: upsert(stored, updates, keys, are_few))
+
     def rewrite(
         self, periods: Collection[str], change: Callable[[DataFrame], DataFrame], batch: str | None = None
     ) -> None:
@@ -131,6 +156,11 @@ class SnapshotTable:
             written = self._write(change(self._read(before, periods)), regroup=len(periods) > FEW_PERIODS)
             self._publish(before, kept | written, batch)
 
+    def clean_up(self, retention: timedelta = timedelta(0)) -> None:
+        """Delete what this object wrote itself and replaced at least so long ago."""
+        while self._replaced and time.monotonic() - self._replaced[0][0] >= retention.total_seconds():
+            self._replaced.popleft()[1].discard()
+
     def _current(self) -> Version:
         newest = self._versions.last_name("*.json")
         version = Version(**json.loads(self._versions.read_text(newest))) if newest else Version(self._layout)
@@ -146,18 +176,21 @@ class SnapshotTable:
 
     def _write(self, rows: DataFrame, regroup: bool = True) -> dict[str, str]:
         """Write new period folders. Regrouping gathers each period in few large files, and splits a large one."""
-        target = self.folder.fresh("data/")
+        target = self.folder.fresh("data/write=w")
         labelled = conform(rows, self.schema).withColumn("period", self._period)
         if regroup and self._has_periods:
             labelled = labelled.hint("rebalance", "period")
         labelled.write.partitionBy("period").parquet(target.path)
+        self._claim(target)
         return {period: self._claim(target / f"period={period}") for period in target.partition_values("period")}
 
     def _publish(self, before: Version, folders: dict[str, str], batch: str | None = None) -> None:
         after = Version(self._layout, before.number + 1, batch or before.batch, folders)
         self._claim(self._versions.publish_text(after.file, json.dumps(asdict(after))))
         log.info("published version %d of %s", after.number, self.folder.path)
-        self._retire(before.paths - after.paths)
+        replaced = sorted((before.paths - after.paths) & self._own.keys(), reverse=True)
+        self._replaced.extend((time.monotonic(), self._own.pop(name)) for name in replaced)
+        self.clean_up(self._retention)
 
     def _claim(self, made: OwnFolder) -> str:
         """Remember a path as this object's own, and give its name within the table."""
@@ -165,15 +198,13 @@ class SnapshotTable:
         self._own[name] = made
         return name
 
-    def _retire(self, replaced: set[str]) -> None:
-        now = time.monotonic()
-        self._replaced.extend((now, self._own.pop(name)) for name in replaced if name in self._own)
-        while self._replaced and now - self._replaced[0][0] >= self._retention.total_seconds():
-            self._replaced.popleft()[1].discard()
-
 
-def _period_of(schema: StructType, column: str | None, span: timedelta) -> Column:
+def _periods(schema: StructType, column: str | None, span: timedelta | int) -> tuple[Column, str]:
+    """A row's period, and that rule in words."""
     if column is None:
-        return F.lit("current")
+        return F.lit("current"), "one period"
+    if isinstance(span, int):
+        return F.pmod(F.xxhash64(column), F.lit(span)).cast("string"), f"{column} in {span} buckets"
     is_date = schema[column].dataType == DateType()
-    return period_label(utc_midnight(column) if is_date else column, span)
+    label = period_label(utc_midnight(column) if is_date else column, span)
+    return label, f"{column} in periods of {span.total_seconds():.0f} seconds"

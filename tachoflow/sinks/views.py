@@ -1,14 +1,14 @@
-"""What reporting tools see: a schema with an external table and a view per gold metric, and a view of all."""
+"""What reporting tools see: a schema with a table and a view per gold metric, and a view of all."""
 
-from collections.abc import Collection
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tachoflow.operators.metrics import METRICS, Metric
 from tachoflow.schemas import WINDOW_KEY
 from tachoflow.session import concurrently
-from tachoflow.sinks.catalog import create_schema, follow_snapshot, register_folder, register_snapshot
-from tachoflow.sinks.gold import GoldTables
+from tachoflow.sinks.catalog import create_schema, register_folder, register_snapshot
 
 COMBINED_VIEW = "v_vehicle_metrics_5min"
 
@@ -16,6 +16,11 @@ COMBINED_VIEW = "v_vehicle_metrics_5min"
 WINDOW_MINUTES = "CAST(floor(unix_seconds(window_end) / 60) - floor(unix_seconds(window_start) / 60) AS INT)"
 
 
+def unused_schema_name(purpose: str) -> str:
+    """A schema name for a drill, whose views must not take the place of those that reports use."""
+    return f"{purpose}_{uuid.uuid4().hex}"
+
+
 class ReportingSchema:
     """A catalog schema, created if it is missing. Every step can be repeated and moves no data."""
 
@@ -29,22 +34,14 @@ class ReportingSchema:
         register_folder(self.spark, self._qualified(metric.table), metric.schema, path)
         self._create_view(metric)
 
-    def publish(self, gold: GoldTables) -> None:
-        """Expose per-metric gold tables as external tables and views."""
+    def publish_gold(self, base: str, metrics: Sequence[Metric] = METRICS) -> None:
+        """Expose the gold tables that streams keep below this folder. The names follow every merge by themselves."""
 
         def publish_one(metric: Metric) -> None:
-            register_snapshot(gold.tables[metric.table], self._qualified(metric.table))
+            register_snapshot(self.spark, self._qualified(metric.table), metric.schema, f"{base}/{metric.table}")
             self._create_view(metric)
 
-        concurrently(self.spark, publish_one, gold.metrics)
-
-    def follow(self, gold: GoldTables, periods: Collection[str]) -> None:
-        """Let published tables show the periods that a merge has just changed."""
-
-        def follow_one(metric: Metric) -> None:
-            follow_snapshot(gold.tables[metric.table], self._qualified(metric.table), periods)
-
-        concurrently(self.spark, follow_one, gold.metrics)
+        concurrently(self.spark, publish_one, metrics)
 
     def publish_combined(self) -> None:
         """Add a view of all metrics, which must be published, that marks windows some table lacks."""
@@ -70,6 +67,11 @@ class ReportingSchema:
         """The rows of a view of the schema."""
         return self.spark.table(self._qualified(view))
 
+    def drop_views(self) -> None:
+        """Take the schema's views out of the catalog. Rows that were read through them stay readable."""
+        for view in self.spark.sql(f"SHOW VIEWS IN {self.name}").where("NOT isTemporary").collect():
+            self.spark.sql(f"DROP VIEW {self._qualified(view.viewName)}")
+
     def _create_view(self, metric: Metric) -> None:
         self.spark.sql(
             f"""

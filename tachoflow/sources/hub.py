@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tachoflow.schemas import ENVELOPE
-from tachoflow.sources.tables import stream_path
+from tachoflow.sources.tables import FILE_STREAM_OPTIONS, stream_path
 
 # What Spark's Kafka source calls the columns of an envelope.
 KAFKA_COLUMNS = {
@@ -38,7 +38,7 @@ class Hub:
     @classmethod
     def files(cls, path: str, options: Mapping[str, str] | None = None) -> "Hub":
         """Envelopes captured in Parquet files. Files that expire before they are read are passed over."""
-        defaults = {"path": str(path), "recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
+        defaults = {"path": str(path), **FILE_STREAM_OPTIONS, "ignoreMissingFiles": "true"}
         return cls("parquet", {**defaults, **(options or {})}, schema=ENVELOPE)
 
     @classmethod

@@ -1,11 +1,13 @@
 """Heat that hard driving does not explain, which points to a fault in the cooling."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tachoflow.functions.time import interval_text
+from tachoflow.operators.ingest import with_computed
 from tachoflow.rules import DEFAULT_RULES, Rules
 from tachoflow.schemas import WINDOW_KEY
+from tachoflow.streaming.lateness import watched
 
 
 def hot_while_slow(
@@ -13,10 +15,16 @@ def hot_while_slow(
 ) -> DataFrame:
     """Join two streams of final gold windows into those that are both hot and slow, whichever side comes first.
 
-    Only hot and slow windows enter the join's state. The watermark is on a join key, so one that finds
-    no partner within the lateness limit is forgotten.
+    All windows move the watermark, but only hot and slow ones enter the join's state. The watermark is on a
+    join key, so one that finds no partner within the lateness limit is forgotten.
     """
+
+    def chosen(windows: DataFrame, condition: Column) -> DataFrame:
+        seen = windows.withColumn("watched", watched("window_end")).withWatermark("watched", lateness)
+        # A plain filter would be pushed below the watermark, which would then stand still while all is well.
+        return with_computed(seen, "is_chosen", condition).where("is_chosen").drop("is_chosen")
+
     lateness = interval_text(rules.lateness)
-    hot = temperatures.withWatermark("window_end", lateness).where(F.col("max_engine_temp") >= rules.hot_from)
-    slow = speeds.withWatermark("window_end", lateness).where(F.col("avg_speed") < slow_below)
-    return hot.join(slow, WINDOW_KEY)
+    hot = chosen(temperatures, F.col("max_engine_temp") >= rules.hot_from)
+    slow = chosen(speeds, F.col("avg_speed") < slow_below)
+    return hot.join(slow, [*WINDOW_KEY, "watched"]).drop("watched")

@@ -8,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import LongType, StringType, TimestampType
 
-from tachoflow.functions.time import EPOCH
+from tachoflow.functions.time import parse_micros
 from tachoflow.schemas import schema_of
 from tachoflow.session import few_rows
+from tachoflow.streaming.arrivals import Memory
+from tachoflow.streaming.runner import batch_name
 
 BATCH_HEALTH = schema_of(
     stream_name=StringType(),
@@ -25,11 +27,10 @@ BATCH_HEALTH = schema_of(
 )
 
 
-def watermark_of(progress: StreamingQueryProgress | None) -> datetime | None:
-    """The watermark that a batch ran with; none before the stream has seen an event time."""
-    text = progress and progress.eventTime.get("watermark")
-    watermark = datetime.fromisoformat(text) if text else EPOCH
-    return watermark if watermark > EPOCH else None
+def watermark_of(progress: StreamingQueryProgress) -> int | None:
+    """The watermark that a batch ran with, in epoch microseconds; none before the stream has seen an event time."""
+    text = progress.eventTime.get("watermark")
+    return (parse_micros(text) or None) if text else None
 
 
 class HealthLog:
@@ -39,6 +40,11 @@ class HealthLog:
         self._spark = spark
         self._last_batch: dict[str, int] = {}
         self._records: list[dict] = []
+        self._own_states: dict[str, dict] = {}
+
+    def note_memory(self, batch: str, before: Memory, after: Memory) -> None:
+        """Hear about a batch of the silver stream, whose watermark and state lie outside Spark's reports."""
+        self._own_states[batch] = {"watermark": before.watermark, "state_rows": after.rows, "state_bytes": after.bytes}
 
     def poll(self, queries: Iterable[StreamingQuery], backlog_rows: int | None = None) -> None:
         """Note the batches finished since the last poll, with the rows still waiting if the caller knows them."""
@@ -47,7 +53,8 @@ class HealthLog:
                 has_run = "addBatch" in progress.durationMs
                 if has_run and progress.batchId > self._last_batch.get(query.id, -1):
                     self._last_batch[query.id] = progress.batchId
-                    self._records.append(_record(progress, backlog_rows))
+                    own_state = self._own_states.pop(batch_name(progress.id, progress.batchId), {})
+                    self._records.append(_record(progress, backlog_rows) | own_state)
 
     def drain(self) -> DataFrame:
         """One row per batch noted since the last call."""

@@ -12,28 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tachoflow.functions.time import interval_text, period_number, shift_time
-from tachoflow.operators.curate import precedence
 from tachoflow.operators.metrics import per_window
-from tachoflow.schemas import READING_KEY
 
 
-def first_arrivals(readings: DataFrame, lateness: timedelta, arrival: str = "ingestion_time") -> DataFrame:
-    """An update-mode stream with each reading once, in the batch that first brings it.
-
-    `dropDuplicates` would keep whichever copy a task meets first. An aggregation picks the right copy,
-    and gives its group again whenever a later batch repeats it; the batch times tell those cases apart.
-    A reading is forgotten once the watermark has passed it, and from then on its copies are late.
-    """
-    watched_time = F.greatest("event_time", F.timestamp_millis(F.lit(1)))
-    is_new = F.min("batch_time") == F.max("batch_time")
-    return (
-        readings.withColumns({"watched_time": watched_time, "batch_time": F.current_timestamp()})
-        .withWatermark("watched_time", interval_text(lateness))
-        .groupBy("watched_time", *READING_KEY)
-        .agg(F.min(F.struct(*precedence(arrival))).alias("first"), is_new.alias("is_new"))
-        .where("is_new")
-        .select(*READING_KEY, "first.*")
-    )
+def watched(time: str) -> Column:
+    """A time to set the watermark on: itself, but no earlier than just after the epoch."""
+    return F.greatest(time, F.timestamp_millis(F.lit(1)))
 
 
 def per_open_window(
@@ -54,13 +38,3 @@ def per_open_window(
     windows = per_window(lifted, measures, length, slide, keys=["vehicle_id", "lift"])
     bounds = {bound: shift_time(bound, step, -lift) for bound in ("window_start", "window_end")}
     return windows.withColumns(bounds).drop("lift")
-
-
-def in_event_time_order(readings: DataFrame, lateness: timedelta) -> DataFrame:
-    """Hold each reading back until the watermark passes it, so that batches follow each other in event time.
-
-    This is an append-mode stream for jobs that cannot take a reading after a newer one of its vehicle.
-    """
-    values = F.struct(*[name for name in readings.columns if name not in READING_KEY])
-    watched = readings.withWatermark("event_time", interval_text(lateness))
-    return watched.groupBy(*READING_KEY).agg(F.min(values).alias("held")).select(*READING_KEY, "held.*")

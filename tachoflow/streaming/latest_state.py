@@ -1,18 +1,18 @@
 """A live table with one row per vehicle: what it last said about itself."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
 from tachoflow.functions.validity import has_fuel_level
-from tachoflow.operators.upsert import upsert
 from tachoflow.schemas import schema_of
+from tachoflow.session import cached
 from tachoflow.sinks.snapshot import SnapshotTable
 from tachoflow.streaming.runner import Runner
 
+FLEET_BUCKETS = 16
+
 LATEST_STATE = schema_of(
     vehicle_id=StringType(),
     last_event_time=TimestampType(),
@@ -26,9 +26,9 @@ LATEST_STATE = schema_of(
 )
 
 
-def latest_state_table(spark: SparkSession, path: str) -> SnapshotTable:
-    """The table, in a single period: it is as large as the fleet, and a batch changes rows all over it."""
-    return SnapshotTable(spark, path, LATEST_STATE)
+def latest_state_table(spark: SparkSession, path: str, buckets: int = FLEET_BUCKETS) -> SnapshotTable:
+    """The table, in buckets of vehicles. A batch rewrites only the buckets of the vehicles that reported."""
+    return SnapshotTable(spark, path, LATEST_STATE, by="vehicle_id", span=buckets)
 
 
 def latest_state(readings: DataFrame) -> DataFrame:
@@ -53,7 +53,9 @@ def latest_state(readings: DataFrame) -> DataFrame:
 
 def start_latest_state(runner: Runner, silver: DataFrame, table: SnapshotTable) -> StreamingQuery:
     """Merge each batch's changed vehicles. The state is one row per vehicle, so no reading is ever too late."""
-    by_vehicle = partial(upsert, keys=["vehicle_id"])
-    return runner.to_batches(
-        "vehicle_latest_state_stream", latest_state(silver), lambda changed, _batch: table.merge(changed, by_vehicle)
-    )
+
+    def merge(changed: DataFrame, _batch: str) -> None:
+        with cached(changed):
+            table.upsert(changed, ["vehicle_id"])
+
+    return runner.to_batches("vehicle_latest_state_stream", latest_state(silver), merge)

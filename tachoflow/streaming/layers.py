@@ -1,28 +1,36 @@
 """The bronze, silver and gold streams. Each function starts one and returns it running."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tachoflow.functions.validity import is_valid
-from tachoflow.operators.curate import derive_silver
+from tachoflow.operators.curate import derive_silver, precedence
 from tachoflow.operators.ingest import to_bronze
 from tachoflow.operators.metrics import aggregates
 from tachoflow.rules import DEFAULT_RULES, Rules
+from tachoflow.schemas import READING_KEY
 from tachoflow.sinks.append import AppendTable
 from tachoflow.sinks.gold import GoldTables
-from tachoflow.streaming.lateness import first_arrivals, per_open_window
+from tachoflow.streaming.arrivals import FirstArrivals, MemoryListener
+from tachoflow.streaming.lateness import per_open_window
 from tachoflow.streaming.runner import Runner
 
 BRONZE_STREAM = "bronze_vehicle_stream"
 SILVER_STREAM = "silver_vehicle_stream"
+MERGED = "merged"
 
 
-def start_bronze(runner: Runner, envelopes: DataFrame, path: str) -> StreamingQuery:
-    """Append a parsed and stamped row for every message. All envelope columns but the body are kept with it."""
-    lineage = [name for name in envelopes.columns if name != "body"]
-    return runner.to_files(BRONZE_STREAM, to_bronze(envelopes, keep=lineage), path)
+def start_bronze(runner: Runner, envelopes: DataFrame, bronze: AppendTable) -> StreamingQuery:
+    """Append a parsed and stamped row for every message, with those envelope columns that the table has too."""
+    lineage = [name for name in envelopes.columns if name in bronze.schema.names]
+    return runner.to_batches(BRONZE_STREAM, to_bronze(envelopes, keep=lineage), bronze.append, mode="append")
+
+
+def silver_memory(spark: SparkSession, runner: Runner, rules: Rules = DEFAULT_RULES) -> FirstArrivals:
+    """What the silver stream remembers of the readings it wrote. It lies in the stream's checkpoint."""
+    return FirstArrivals(spark, f"{runner.checkpoint(SILVER_STREAM)}/recent", rules.lateness)
 
 
 def start_silver(
@@ -31,10 +39,28 @@ def start_silver(
     silver: AppendTable,
     rules: Rules = DEFAULT_RULES,
     arrival: str = "ingestion_time",
+    listener: MemoryListener | None = None,
 ) -> StreamingQuery:
-    """Append each valid reading that is neither late nor known. Of its copies, the earliest `arrival` stands."""
-    readings = first_arrivals(bronze.where(is_valid(rules)), rules.lateness, arrival)
-    return runner.to_batches(SILVER_STREAM, derive_silver(readings, rules), silver.append)
+    """Append each valid reading that is neither late nor known. Of its copies, the earliest `arrival` stands.
+
+    The readings are remembered from the load that was written, so a batch can be replayed after a stop at any point.
+    """
+    arrivals = silver_memory(bronze.sparkSession, runner, rules)
+
+    def curate(readings: DataFrame, batch: str) -> None:
+        before = arrivals.memory
+        if load := silver.append(derive_silver(arrivals.new_readings(readings, arrival), rules), batch):
+            arrivals.remember(silver.read([load]))
+        if listener:
+            listener(batch, before, arrivals.memory)
+
+    valid = bronze.where(is_valid(rules)).select(*READING_KEY, *precedence(arrival))
+    return runner.to_batches(SILVER_STREAM, valid, curate, mode="append")
+
+
+def gold_stream_name(gold: GoldTables) -> str:
+    """The name of the stream that feeds these tables."""
+    return "_".join(["gold", *[metric.column for metric in gold.metrics], "stream"])
 
 
 def start_gold(
@@ -43,11 +69,13 @@ def start_gold(
     gold: GoldTables,
     rules: Rules = DEFAULT_RULES,
     after_merge: Callable[[set[str]], None] | None = None,
+    observed: Sequence[Column] = (),
 ) -> StreamingQuery:
     """Merge each batch's changed windows into the tables, with one scan, shuffle and state for all metrics.
 
     A batch carries the whole value of each window, never an increment, so replaying it does no harm.
-    `after_merge` gets the periods that changed, before the batch's progress is recorded.
+    `after_merge` gets the periods that changed, before the batch's progress is recorded. The `observed`
+    aggregates over a batch's windows appear in its progress report, under the name `MERGED`.
     """
 
     def merge(windows: DataFrame, _batch: str) -> None:
@@ -56,5 +84,6 @@ def start_gold(
             after_merge(periods)
 
     windows = per_open_window(silver, aggregates(gold.metrics), rules.lateness, rules.window)
-    name = "_".join(["gold", *[metric.column for metric in gold.metrics], "stream"])
-    return runner.to_batches(name, windows, merge)
+    if observed:
+        windows = windows.observe(MERGED, *observed)
+    return runner.to_batches(gold_stream_name(gold), windows, merge)

@@ -2,25 +2,26 @@
 
 A stateful function per vehicle would pull all readings of the shared factory id through one task. So
 each batch is evaluated along a sliced timeline, and a small table carries every vehicle's state on.
+A vehicle that sends a reading out of order is evaluated again, from its last cool reading before that one.
 """
 
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
-from tachoflow.operators.skew import join_facts
+from tachoflow.functions.time import DAY, HOUR, micros, period_start
+from tachoflow.operators.skew import join_facts, measures_small
 from tachoflow.operators.timeline import Timeline, following, highest_before, previous, previous_where, total_before
 from tachoflow.operators.upsert import upsert
 from tachoflow.rules import DEFAULT_RULES
-from tachoflow.schemas import schema_of
+from tachoflow.schemas import READING_KEY, schema_of
 from tachoflow.session import cached, materialize
 from tachoflow.sinks.snapshot import SnapshotTable
-from tachoflow.streaming.lateness import in_event_time_order
+from tachoflow.streaming.latest_state import FLEET_BUCKETS
 from tachoflow.streaming.runner import Runner
 
 ALERTS = schema_of(
@@ -31,8 +32,13 @@ ALERTS = schema_of(
     peak_temp=DoubleType(),
 )
 
+ALERT_KEY = ["vehicle_id", "raised_at"]
+
+TEMPERATURES = schema_of(vehicle_id=StringType(), event_time=TimestampType(), engine_temp_c=DoubleType())
+
 VEHICLE_STATE = schema_of(
     vehicle_id=StringType(),
+    first_event_time=TimestampType(),
     last_event_time=TimestampType(),
     hot_streak=LongType(),
     open_alert=schema_of(raised_at=TimestampType(), reading_count=LongType(), peak_temp=DoubleType()),
@@ -52,41 +58,89 @@ DEFAULT_ALERT_RULE = AlertRule()
 
 
 class OverheatAlerts:
-    """A table of alerts, and beside it the state that the next readings of each vehicle start from."""
+    """A table of alerts. Beside it lie the temperatures taken so far, and each vehicle's state after them."""
 
     def __init__(self, spark: SparkSession, path: str, rule: AlertRule = DEFAULT_ALERT_RULE):
         self._rule = rule
         self._alerts = SnapshotTable(spark, f"{path}/alerts", ALERTS, by="raised_at")
-        self._vehicles = SnapshotTable(spark, f"{path}/vehicles", VEHICLE_STATE)
+        self._temperatures = SnapshotTable(spark, f"{path}/temperatures", TEMPERATURES, by="event_time", span=HOUR)
+        self._vehicles = SnapshotTable(spark, f"{path}/vehicles", VEHICLE_STATE, by="vehicle_id", span=FLEET_BUCKETS)
 
-    def start(self, runner: Runner, silver: DataFrame, wait: timedelta | None = None) -> StreamingQuery:
-        """Follow a silver stream.
-
-        Order within a batch does not matter. If later batches may bring older readings, `wait` holds all
-        readings back for that long, which puts them in order and delays the alerts by as much.
-        """
-        readings = silver.select("vehicle_id", "event_time", "engine_temp_c")
-        if wait is not None:
-            readings = in_event_time_order(readings, wait)
+    def start(self, runner: Runner, silver: DataFrame) -> StreamingQuery:
+        """Follow a silver stream."""
+        readings = silver.select(*TEMPERATURES.names)
         return runner.to_batches("overheat_alert_stream", readings, lambda rows, _batch: self.take(rows), mode="append")
 
     def take(self, readings: DataFrame) -> None:
-        """Go on with a bounded set of readings. Those not newer than their vehicle's state are passed over.
+        """Go on with a bounded set of readings. The alerts are the same for any order of such sets, and any repeats.
 
-        The alerts are merged before the state, so a repeat after a failure at any point either computes
-        the same alerts again or finds nothing new.
+        The state is written last, so a repeat after a failure at any point computes the same alerts again.
         """
-        is_new = F.col("last_event_time").isNull() | (F.col("event_time") > F.col("last_event_time"))
-        with cached(join_facts(readings, self._vehicles.read(), ["vehicle_id"]).where(is_new)) as new:
-            stretches = materialize(_stretches(_follow(new, self._rule)))
-        alerts = stretches.where(F.col("raised_at").isNotNull()).select(*ALERTS.names)
-        self._alerts.merge(alerts, partial(upsert, keys=["vehicle_id", "raised_at"]))
-        self._vehicles.merge(_final_state(stretches), partial(upsert, keys=["vehicle_id"]))
+        with cached(readings):
+            self._temperatures.upsert(readings, READING_KEY)
+            since = readings.groupBy("vehicle_id").agg(F.min("event_time").alias("since"))
+            known = self._vehicles.read(self._vehicles.periods_of(readings))
+            states = materialize(join_facts(known, since, ["vehicle_id"], "inner"))
+            is_behind = F.col("since") <= F.col("last_event_time")
+            due = join_facts(readings, states, ["vehicle_id"]).where(~is_behind.eqNullSafe(True))
+            restarts, history = self._look_back(states.where(is_behind))
+            if restarts is not None:
+                again = join_facts(history, restarts, ["vehicle_id"], "inner").where(_is_after_restart("event_time"))
+                due = due.unionByName(again, allowMissingColumns=True)
+            stretches = materialize(_stretches(_follow(due, self._rule)))
+            beginnings = since.union(states.select("vehicle_id", "first_event_time"))
+            first_times = beginnings.groupBy("vehicle_id").agg(F.min("since").alias("first_event_time"))
+            new_states = materialize(_final_state(stretches).join(first_times, "vehicle_id"))
+        self._merge_alerts(stretches.where(F.col("raised_at").isNotNull()).select(*ALERTS.names), restarts)
+        self._vehicles.upsert(new_states, ["vehicle_id"])
 
     def read(self) -> DataFrame:
         """One row per alert; `cleared_at` is null while it is open."""
         return self._alerts.read()
 
+    def _look_back(self, behind: DataFrame) -> tuple[DataFrame, DataFrame] | tuple[None, None]:
+        """Each vehicle's `restart`, its last cool reading before `since`, and the temperatures from the first on.
+
+        No alert is open and no streak under way after a cool reading. The search goes back an hour, and further
+        only while a vehicle has neither such a reading nor its very first one in sight.
+        """
+        earliest, reach = behind.agg(F.min(F.unix_micros("since"))).first()[0], micros(HOUR)
+        if earliest is None:
+            return None, None
+        while True:
+            history = self._temperatures.read(_periods_from(self._temperatures, earliest - reach, HOUR))
+            cool = history.where(F.col("engine_temp_c") < self._rule.cool_below)
+            before = join_facts(cool, behind.select("vehicle_id", "since"), ["vehicle_id"], "inner")
+            last = before.where("event_time < since").groupBy("vehicle_id").agg(F.max("event_time").alias("restart"))
+            found = materialize(behind.join(last, "vehicle_id", "left"))
+            unseen = found.where("restart IS NULL").agg(F.min(F.unix_micros("first_event_time"))).first()[0]
+            if unseen is None or unseen >= earliest - reach:
+                return found.select("vehicle_id", "restart", F.lit(True).alias("restarts")), history
+            reach *= 8
+
+    def _merge_alerts(self, alerts: DataFrame, restarts: DataFrame | None) -> None:
+        """In one step, withdraw the alerts raised after their vehicle's restart, and put in the new ones."""
+        if restarts is None:
+            self._alerts.upsert(alerts, ALERT_KEY)
+            return
+
+        def correct(stored: DataFrame) -> DataFrame:
+            is_withdrawn = F.col("restarts") & _is_after_restart("raised_at")
+            standing = join_facts(stored, restarts, ["vehicle_id"]).where(~is_withdrawn.eqNullSafe(True))
+            return upsert(standing.select(*ALERTS.names), alerts, ALERT_KEY, measures_small(alerts))
+
+        earliest = restarts.agg(F.min(F.coalesce(F.unix_micros("restart"), F.lit(-(2**63))))).first()[0]
+        self._alerts.rewrite({*_periods_from(self._alerts, earliest, DAY), *self._alerts.periods_of(alerts)}, correct)
+
+
+def _periods_from(table: SnapshotTable, instant: int, span: timedelta) -> set[str]:
+    """The periods of the table that end after this epoch microsecond."""
+    return {period for period in table.locations() if period_start(period) + micros(span) > instant}
+
+
+def _is_after_restart(time: str) -> Column:
+    return F.col("restart").isNull() | (F.col(time) > F.col("restart"))
+
 
 def _follow(readings: DataFrame, rule: AlertRule) -> DataFrame:
     """Tell for each reading, given with its vehicle's state, whether an alert `was_open` before and `is_open` after.

@@ -1,37 +1,54 @@
 """The whole way from the hub to the reporting views, under one base path."""
 
-from collections.abc import Collection, Iterator, Sequence
+import operator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import partial
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tachoflow.folder import Bookmark, Folder
 from tachoflow.functions.time import HOUR, MINUTE, shift_time
-from tachoflow.operators.ingest import HUB_COLUMNS
-from tachoflow.operators.metrics import METRICS, Metric, side_by_side
+from tachoflow.operators.curate import to_silver
+from tachoflow.operators.ingest import TRACED_BRONZE
+from tachoflow.operators.metrics import METRICS, aggregates, per_window, side_by_side
 from tachoflow.operators.repair import missing_readings, windows_after_adding
 from tachoflow.rules import DEFAULT_RULES, Rules
-from tachoflow.schemas import BRONZE, ENVELOPE, SILVER, WINDOW_KEY, column_types, schema_of
-from tachoflow.session import materialize
-from tachoflow.sinks.append import AppendTable
+from tachoflow.schemas import SILVER, WINDOW_KEY
+from tachoflow.session import concurrently, materialize
+from tachoflow.sinks.append import SEGMENT_LOADS, AppendTable
 from tachoflow.sinks.gold import GoldTables
 from tachoflow.sinks.views import ReportingSchema
 from tachoflow.sources.hub import Hub
+from tachoflow.sources.tail import Tail
 from tachoflow.streaming.health import BATCH_HEALTH, HealthLog
-from tachoflow.streaming.layers import start_bronze, start_gold, start_silver
+from tachoflow.streaming.layers import (
+    SILVER_STREAM,
+    gold_stream_name,
+    silver_memory,
+    start_bronze,
+    start_gold,
+    start_silver,
+)
 from tachoflow.streaming.runner import AS_SOON_AS_POSSIBLE, Runner, running
 
-TRACED_BRONZE = schema_of(**column_types(BRONZE), **{name: ENVELOPE[name].dataType for name in HUB_COLUMNS})
-
 # All rows of a bronze batch share one ingestion_time; only the hub knows which copy of a reading came first.
 ARRIVAL = "enqueued_time"
 
 LAYERS = ("bronze", "silver", "gold")
 
 
+class Step(NamedTuple):
+    """One stream: the tail of the table that it follows, none for the hub, and how to start it on its input."""
+
+    tail: Tail | None
+    start: Callable[[DataFrame], StreamingQuery]
+
+
 @dataclass(frozen=True)
 class Pipeline:
     """Bronze, silver and gold streams with their tables and views. Whatever is missing is created.
@@ -42,14 +59,15 @@ class Pipeline:
     Attributes:
         hub: where the messages come from; only the bronze layer needs it.
         base: the folder for `bronze`, `silver`, `gold`, `health` and `checkpoints`.
-        schema: the catalog schema for the external tables and views.
+        schema: the catalog schema for the gold tables and their views.
         gold_period: how much event time one gold folder holds; a merge rewrites the folders it touches.
         stream_per_metric: run a gold stream for each metric, so that they fail apart, at the price of
             reading silver three times. The two forms have different checkpoints.
         layers: the layers that this application runs. Others can run the rest on the same base path,
-            each on a cluster of its own size. Bronze must have been started once before silver is.
+            each on a cluster of its own size.
         max_clock_lead: readings dated further than this after their arrival stay in bronze. Without a limit,
             a single one dated next year moves the watermark there, and all true readings are late from then on.
+        segment_loads: about how many loads of bronze or silver a batch lists at most, however many there are.
     """
 
     spark: SparkSession
@@ -61,6 +79,7 @@ class Pipeline:
     stream_per_metric: bool = False
     layers: Collection[str] = LAYERS
     max_clock_lead: timedelta | None = None
+    segment_loads: int = SEGMENT_LOADS
 
     def __post_init__(self) -> None:
         if not self.layers or not set(self.layers) <= set(LAYERS):
@@ -68,81 +87,103 @@ class Pipeline:
         if "bronze" in self.layers and self.hub is None:
             raise ValueError("the bronze layer needs a hub")
 
+    @cached_property
+    def bronze(self) -> AppendTable:
+        """The bronze table. Each row has its place in the hub."""
+        return AppendTable(self.spark, f"{self.base}/bronze", TRACED_BRONZE, "ingestion_time", self.segment_loads)
+
+    @cached_property
+    def silver(self) -> AppendTable:
+        """The silver table."""
+        return AppendTable(self.spark, f"{self.base}/silver", SILVER, "ingestion_time", self.segment_loads)
+
+    @cached_property
+    def gold(self) -> GoldTables:
+        """The gold tables."""
+        return GoldTables.per_metric(self.spark, f"{self.base}/gold", period=self.gold_period)
+
+    @cached_property
+    def health(self) -> AppendTable:
+        """The table in which `run_forever` records every batch."""
+        return AppendTable(self.spark, f"{self.base}/health", BATCH_HEALTH, "started_at")
+
     def run_once(self) -> None:
         """Take all messages that the hub holds through every layer, then stop. With none new, nothing changes."""
-        for query in self._start_streams(Runner(self.base)):
-            query.awaitTermination()
+        self._create_gold()
+        self._take_available(HealthLog(self.spark))
 
-    def catch_up(self, loaded_since: datetime | None = None) -> None:
+    def catch_up(self) -> None:
         """Run once, then add the readings that were dropped as late to silver and correct their gold windows.
 
-        Only bronze rows loaded since the given time are looked at. The streams must not be live meanwhile.
+        It looks only at the bronze loads that came since the last time. The streams must not be live meanwhile.
         Gold is corrected first, so a run that fails in between finds the same readings missing again.
         """
-        if not {"silver", "gold"} <= set(self.layers):
-            raise ValueError("catching up writes to both silver and gold, so it needs both layers")
+        self._require_silver_and_gold()
         self.run_once()
-        bronze, silver, gold = self._with_sound_clocks(self.bronze()), self.silver(), self.gold()
-        if loaded_since is not None:
-            bronze = bronze.where(bronze.ingestion_time >= loaded_since)
-        missing = materialize(missing_readings(silver.read(), bronze, self.rules, ARRIVAL))
-        self._reporting().follow(gold, gold.merge(windows_after_adding(silver.read(), missing, self.rules)))
-        silver.append(missing)
+        examined = Bookmark(self.spark, f"{self.base}/checkpoints/catch_up")
+        if loads := self.bronze.loads(since=examined.read()):
+            bronze, silver = self._with_sound_clocks(self.bronze.read(loads)), self.silver.read()
+            missing = materialize(missing_readings(silver, bronze, self.rules, ARRIVAL))
+            self.gold.merge(windows_after_adding(silver, missing, self.rules))
+            self.silver.append(missing)
+            examined.move_to(loads[-1].number + 1)
+
+    def rebuild(self, bronze: DataFrame | None = None) -> None:
+        """Replace silver and gold by what all of bronze gives under the present rules, however late a reading came.
+
+        The streams must not be live meanwhile, and go on afterwards. The gold streams then begin anew, since their
+        open windows counted the old silver rows; their checkpoints are set aside. A failed run can be repeated.
+
+        Args:
+            bronze: the rows to build from, if not those of the pipeline's own bronze table.
+        """
+        self._require_silver_and_gold()
+        gold, checkpoints = self.gold, Folder(self.spark, f"{self.base}/checkpoints")
+        for table in gold.tables.values():
+            table.check_layout()
+        for name in (name for name in checkpoints.names() if name.startswith("gold_")):
+            (checkpoints / name).move_to(checkpoints.fresh(f"_replaced/{name}-"))
+        bronze = self._with_sound_clocks(self.bronze.read()) if bronze is None else bronze
+        self.silver.overwrite(to_silver(bronze, self.rules, ARRIVAL if ARRIVAL in bronze.columns else "ingestion_time"))
+        silver, memory = self.silver.read(), silver_memory(self.spark, Runner(self.base), self.rules)
+        windows = per_window(silver, aggregates(), self.rules.window)
+        concurrently(self.spark, operator.call, [partial(gold.overwrite, windows), partial(memory.start_over, silver)])
 
     @contextmanager
     def live(self, every: timedelta = AS_SOON_AS_POSSIBLE) -> Iterator[list[StreamingQuery]]:
         """Run all streams side by side until the block ends. They are listed from upstream to downstream."""
-        with ExitStack() as started:
-            yield [started.enter_context(running(query)) for query in self._start_streams(Runner(self.base, every))]
+        self._create_gold()
+        with self._side_by_side(self._steps(Runner(self.base, every))) as queries:
+            yield queries
 
     def run_forever(self, every: timedelta = AS_SOON_AS_POSSIBLE, report_every: timedelta = MINUTE) -> None:
-        """Run live and record the streams' health, until one stops or fails; that ends the others too."""
-        log, table = HealthLog(self.spark), self.health()
-        with self.live(every) as queries:
-            self.spark.streams.resetTerminated()
-            while all(query.isActive for query in queries):
-                self.spark.streams.awaitAnyTermination(report_every.total_seconds())
-                self.spark.streams.resetTerminated()
-                log.poll(queries)
-                table.append(log.drain())
-            for query in queries:
-                if failure := query.exception():
-                    raise failure
+        """Run live and record the streams' health, until one stops or fails; that ends the others too.
+
+        Whenever bronze or silver begins a new segment, the streams are restarted to leave the old one behind.
+        """
+        self._create_gold()
+        log = HealthLog(self.spark)
+        while self._run_to_next_segment(self._steps(Runner(self.base, every), log), log, report_every):
+            self._take_available(log)
 
     def publish(self) -> None:
-        """Register the gold tables as they are now, and their views, in this session's catalog.
+        """Register the gold tables, which a gold layer must have created, and their views in this session's catalog.
 
-        The gold layer does so by itself. This is for a session that reports without sharing its metastore.
+        The gold layer does so by itself. This is for a session that reports without sharing its metastore. Once
+        is enough: the views show each later merge.
         """
         reporting = self._reporting()
-        reporting.publish(self.gold())
+        reporting.publish_gold(f"{self.base}/gold")
         reporting.publish_combined()
 
-    def bronze(self) -> DataFrame:
-        """The bronze rows, each with its place in the hub."""
-        return self.spark.read.schema(TRACED_BRONZE).parquet(self._bronze_path)
-
-    def silver(self) -> AppendTable:
-        """The silver table."""
-        return AppendTable(self.spark, f"{self.base}/silver", SILVER)
-
-    def gold(self, metrics: Sequence[Metric] = METRICS) -> GoldTables:
-        """The gold tables."""
-        return GoldTables.per_metric(self.spark, f"{self.base}/gold", metrics, self.gold_period)
-
-    def health(self) -> AppendTable:
-        """The table in which `run_forever` records every batch."""
-        return AppendTable(self.spark, f"{self.base}/health", BATCH_HEALTH)
-
     def views(self) -> DataFrame:
-        """What the three reporting views show, side by side."""
-        reporting = self._reporting()
-        lined_up = side_by_side(reporting.read(metric.view) for metric in METRICS)
-        return lined_up.select(*WINDOW_KEY, *[metric.column for metric in METRICS], "window_minutes")
+        """What the three reporting views show now, side by side."""
+        shown = concurrently(self.spark, self._reporting().read, [metric.view for metric in METRICS])
+        return side_by_side(shown).select(*WINDOW_KEY, *[metric.column for metric in METRICS], "window_minutes")
 
-    @property
-    def _bronze_path(self) -> str:
-        return f"{self.base}/bronze"
+    def _require_silver_and_gold(self) -> None:
+        if not {"silver", "gold"} <= set(self.layers):
+            raise ValueError("this writes to both silver and gold, so it needs both layers")
 
     def _with_sound_clocks(self, bronze: DataFrame) -> DataFrame:
         if self.max_clock_lead is None:
@@ -152,20 +193,55 @@ class Pipeline:
     def _reporting(self) -> ReportingSchema:
         return ReportingSchema(self.spark, self.schema, f"{self.base}/warehouse")
 
-    def _start_streams(self, runner: Runner) -> Iterator[StreamingQuery]:
-        """Start each stream only when the caller asks for the next."""
+    def _create_gold(self) -> None:
+        if "gold" in self.layers:
+            self.gold.create()
+            self.publish()
+
+    def _steps(self, runner: Runner, log: HealthLog | None = None) -> list[Step]:
+        """The streams of this application's layers, from upstream to downstream."""
+
+        def curate(bronze: DataFrame) -> StreamingQuery:
+            listener = log and log.note_memory
+            return start_silver(runner, self._with_sound_clocks(bronze), self.silver, self.rules, ARRIVAL, listener)
+
+        steps = []
         if "bronze" in self.layers:
-            yield start_bronze(runner, self.hub.stream(self.spark), self._bronze_path)
+            steps.append(Step(None, partial(start_bronze, runner, bronze=self.bronze)))
         if "silver" in self.layers:
-            bronze = self.spark.readStream.schema(TRACED_BRONZE).parquet(self._bronze_path)
-            yield start_silver(runner, self._with_sound_clocks(bronze), self.silver(), self.rules, ARRIVAL)
+            steps.append(Step(Tail(self.bronze, runner.checkpoint(SILVER_STREAM)), curate))
         if "gold" in self.layers:
-            yield from self._start_gold_streams(runner)
+            for gold in map(self.gold.only, METRICS) if self.stream_per_metric else [self.gold]:
+                tail = Tail(self.silver, runner.checkpoint(gold_stream_name(gold)))
+                steps.append(Step(tail, partial(start_gold, runner, gold=gold, rules=self.rules)))
+        return steps
+
+    def _take_available(self, log: HealthLog) -> None:
+        for tail, start in self._steps(Runner(self.base), log):
+            query = tail.catch_up(start) if tail else start(self.hub.stream(self.spark))
+            query.awaitTermination()
+            log.poll([query], backlog_rows=0)
 
-    def _start_gold_streams(self, runner: Runner) -> Iterator[StreamingQuery]:
-        """Publish the views first, so that they follow every merge."""
-        self.publish()
-        reporting = self._reporting()
-        for metrics in [[metric] for metric in METRICS] if self.stream_per_metric else [METRICS]:
-            gold = self.gold(metrics)
-            yield start_gold(runner, self.silver().stream(), gold, self.rules, partial(reporting.follow, gold))
+    @contextmanager
+    def _side_by_side(self, steps: list[Step]) -> Iterator[list[StreamingQuery]]:
+        with ExitStack() as started:
+            sources = (tail.stream() if tail else self.hub.stream(self.spark) for tail, _ in steps)
+            yield [started.enter_context(running(step.start(rows))) for step, rows in zip(steps, sources, strict=True)]
+
+    def _run_to_next_segment(self, steps: list[Step], log: HealthLog, report_every: timedelta) -> bool:
+        """Run the streams and record their batches. False if one of them was stopped before a new segment began."""
+        with self._side_by_side(steps) as queries:
+            self.spark.streams.resetTerminated()
+            while all(query.isActive for query in queries):
+                if any(tail and tail.is_long() for tail, _ in steps):
+                    return True
+                self.spark.streams.awaitAnyTermination(report_every.total_seconds())
+                self.spark.streams.resetTerminated()
+                for (tail, _), query in zip(steps, queries, strict=True):
+                    began = query.lastProgress and datetime.fromisoformat(query.lastProgress.timestamp)
+                    log.poll([query], backlog_rows=tail.rows_since(began) if tail and began else None)
+                self.health.append(log.drain())
+            for query in queries:
+                if failure := query.exception():
+                    raise failure
+        return False

@@ -77,7 +77,7 @@ class Runner:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             # A stateful stream turns adaptive execution off; the batch work behind it can use it.
             with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                write(batch, f"{stream_id}-{batch_id:010d}")
+                write(batch, batch_name(stream_id, batch_id))
 
         return self._start(name, rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(on_batch))
 
@@ -87,6 +87,11 @@ class Runner:
             return writer.queryName(name).option("checkpointLocation", self.checkpoint(name)).trigger(**trigger).start()
 
 
+def batch_name(stream_id: object, batch_id: int) -> str:
+    """The name under which a batch is written."""
+    return f"{stream_id}-{batch_id:010d}"
+
+
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     """The recommended settings, without those on which the session has its own."""
     if runs_locally(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
-from tachoflow.functions.time import floor_time, interval_text
+from tachoflow.functions.time import floor_time, interval_text, micros, shift_time
 from tachoflow.operators.metrics import aggregates
 from tachoflow.rules import DEFAULT_RULES, Rules
 from tachoflow.schemas import GOLD_ALL, column_types, schema_of
@@ -16,6 +16,11 @@ from tachoflow.sinks.gold import GoldTables
 from tachoflow.streaming.lateness import per_open_window
 from tachoflow.streaming.runner import Runner
 
+# Spark's watermark starts at the epoch, and a session may run across it. So sessions are formed on a clock that is
+# 100,000 years ahead, and stops where a timestamp ends.
+SESSION_LEAD = timedelta(days=36_500_000)
+LAST_SESSION_MICROS = 9 * 10**18 - micros(SESSION_LEAD)
+
 UPDATE_FEED = schema_of(delivery_start=TimestampType(), **column_types(GOLD_ALL))
 
 SESSIONS = schema_of(
@@ -61,8 +66,11 @@ def start_sessions(runner: Runner, silver: DataFrame, path: str, rules: Rules =
 
     A session ends `max_pause` after its last reading. Open sessions wait in the checkpoint.
     """
+    ahead = shift_time(F.least("event_time", F.timestamp_micros(F.lit(LAST_SESSION_MICROS))), SESSION_LEAD)
+    bounds = {f"session_{edge}": shift_time(f"session_window.{edge}", -SESSION_LEAD) for edge in ("start", "end")}
     sessions = (
-        silver.withWatermark("event_time", interval_text(rules.lateness))
+        silver.withColumn("event_time", ahead)
+        .withWatermark("event_time", interval_text(rules.lateness))
         .groupBy("vehicle_id", F.session_window("event_time", interval_text(rules.max_pause)))
         .agg(
             F.count("*").alias("reading_count"),
@@ -70,6 +78,6 @@ def start_sessions(runner: Runner, silver: DataFrame, path: str, rules: Rules =
             F.avg("speed_kmph").alias("avg_speed"),
             F.max("speed_kmph").alias("max_speed"),
         )
-        .withColumns({"session_start": F.col("session_window.start"), "session_end": F.col("session_window.end")})
+        .withColumns(bounds)
     )
     return runner.to_files("activity_sessions_stream", sessions.select(*SESSIONS.names), path)

@@ -1,15 +1,26 @@
 """Every job against the SQL that states its result: on sample tables, on awkward ones and on empty ones."""
 
+import threading
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tachoflow.plans import all_jobs, reference_sql
+from tachoflow.session import scoped_settings
 from tests.compare import assert_rows, column_kinds, run_sql
-from tests.samples import awkward_tables, write_tables
+from tests.samples import FINELY_CUT, awkward_tables, write_tables
 
 JOBS = all_jobs()
 STATED = sorted(name for name, job in JOBS.items() if reference_sql(job))
+CASES = [(tables, name) for tables in ("sample", "awkward") for name in STATED] + [("empty", name) for name in JOBS]
+
+# Small jobs leave most cores idle, so several run at once. Those that publish the schema `gold` take turns.
+JOBS_AT_ONCE = 5
+PUBLISHING = {name for name in JOBS if name.endswith(("_view", "_views_stream", "_register"))}
 
 # Columns that depend on the clock or on the size of files.
 UNSTATED_COLUMNS = {"bronze_ingest_stream": ["ingestion_time"], "bronze_compact_by_day": ["file_count"]}
@@ -25,29 +36,36 @@ def empty(tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-def assert_agrees_with_sql(spark, name: str, data_dir: Path) -> None:
-    result = JOBS[name](spark, str(data_dir)).drop(*UNSTATED_COLUMNS.get(name, [])).toArrow()
-    expected = run_sql(reference_sql(JOBS[name]), data_dir)
-    assert column_kinds(result) == column_kinds(expected)
-    assert_rows(result, expected)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, data_root, name):
-    assert_agrees_with_sql(spark, name, data_root / "sf0.01")
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_tables(spark, awkward, finely_cut, name):
-    assert_agrees_with_sql(spark, name, awkward)
+@pytest.fixture(scope="module")
+def folders(data_root, awkward, empty) -> dict[str, Path]:
+    return {"sample": data_root / "sf0.01", "awkward": awkward, "empty": empty}
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_empty_tables(spark, empty, name):
-    if name in STATED:
-        assert_agrees_with_sql(spark, name, empty)
-    else:
-        assert JOBS[name](spark, str(empty)).isEmpty()
+@pytest.fixture(scope="module")
+def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
+    """Start the job of every selected case, each in a session of its own."""
+    catalog = threading.Lock()
+
+    def run(tables: str, name: str) -> pa.Table:
+        session, turn = spark.newSession(), catalog if name in PUBLISHING else nullcontext()
+        with turn, scoped_settings(session, FINELY_CUT if tables == "awkward" else {}):
+            return JOBS[name](session, str(folders[tables])).drop(*UNSTATED_COLUMNS.get(name, [])).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_job_agrees_with_its_sql(results, folders, tables, name):
+    result = results.pop((tables, name)).result()
+    if name not in STATED:
+        assert result.num_rows == 0
+        return
+    expected = run_sql(reference_sql(JOBS[name]), folders[tables])
+    assert column_kinds(result) == column_kinds(expected)
+    assert_rows(result, expected)
 
 
 @pytest.mark.parametrize(

@@ -44,7 +44,7 @@ def test_upsert_is_a_repeatable_update_of_a_dictionary(spark, stored, updates):
 
     merged = upsert(table(stored), table(updates), WINDOW_KEY)
     assert_rows(merged, table(stored | updates))
-    assert_rows(upsert(merged, table(updates), WINDOW_KEY), merged)
+    assert_rows(upsert(merged, table(updates), WINDOW_KEY, are_few=True), merged)
 
 
 @pytest.fixture

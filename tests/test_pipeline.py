@@ -1,5 +1,6 @@
 """The pipeline from the hub to the views, through its classes and through the command line."""
 
+import os
 import threading
 import time
 from datetime import timedelta
@@ -10,8 +11,11 @@ from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
 from tachoflow import Hub, Pipeline
 from tachoflow.cli import main
+from tachoflow.operators.ingest import TRACED_BRONZE
 from tachoflow.plans import all_jobs
+from tachoflow.plans.maintenance.backfill import bronze_to_gold_backfill
 from tachoflow.schemas import ENVELOPE
+from tachoflow.sinks.append import AppendTable
 from tachoflow.sinks.views import COMBINED_VIEW
 from tachoflow.streaming.layers import start_bronze
 from tachoflow.streaming.runner import Runner
@@ -35,13 +39,13 @@ def test_scheduled_runs_take_only_new_messages_and_catch_up_adds_the_late_ones(s
     pipeline.run_once()
     send(hub, 2, 31, 32)
     pipeline.run_once()
-    assert pipeline.bronze().count() == 5
+    assert pipeline.bronze.read().count() == 5
     assert_rows(counts(pipeline), [(at(0), 1), (at(30), 2)])
 
     for _ in range(2):
         pipeline.catch_up()
         assert_rows(counts(pipeline), [(at(0), 2), (at(30), 2)])
-    assert pipeline.silver().read().count() == 4
+    assert pipeline.silver.read().count() == 4
     assert_rows(spark.table(f"scheduled.{COMBINED_VIEW}").select("is_complete"), [(True,), (True,)])
 
 
@@ -52,7 +56,7 @@ def test_a_reading_dated_far_ahead_can_be_kept_from_moving_the_watermark(spark,
     pipeline.catch_up()
     send(hub, 6)
     pipeline.run_once()
-    assert pipeline.bronze().count() == 3
+    assert pipeline.bronze.read().count() == 3
     assert_rows(counts(pipeline), [(at(5), 2)])
 
 
@@ -76,18 +80,27 @@ def test_layers_that_cannot_run_are_refused(spark, tmp_path, layers, reason):
         Pipeline(spark, None, str(tmp_path), layers=layers)
 
 
-def test_live_streams_update_the_views_and_record_their_health(spark, tmp_path):
-    hub = tmp_path / "hub"
-    send(hub, 1, 2)
-    pipeline = Pipeline(spark, Hub.files(str(hub)), str(tmp_path / "base"), schema="live")
+def test_live_streams_update_the_views_and_record_their_health_across_segments(spark, tmp_path):
+    hub, deadline = tmp_path / "hub", time.monotonic() + 180
+    hub.mkdir()
+    pipeline = Pipeline(spark, Hub.files(str(hub)), str(tmp_path / "base"), schema="live", segment_loads=1)
+
+    def wait_until(condition):
+        while not condition():
+            assert time.monotonic() < deadline
+            time.sleep(1)
+
     service = threading.Thread(target=pipeline.run_forever, kwargs={"report_every": timedelta(seconds=1)})
     service.start()
     try:
-        deadline = time.monotonic() + 120
-        while pipeline.health().read().where("input_rows = 2").count() < 3:
-            assert time.monotonic() < deadline
-            time.sleep(1)
+        send(hub, 1, 2)
+        wait_until(lambda: pipeline.health.read().where("input_rows = 2").count() == 3)
         assert_rows(counts(pipeline), [(at(0), 2)])
+        assert pipeline.health.read().where("input_rows = 2 AND backlog_rows = 0 AND state_rows > 0").count() == 2
+        send(hub, 3)
+        wait_until(lambda: len(list(tmp_path.glob("base/checkpoints/*/first_segment/at=1"))) == 2)
+        wait_until(lambda: len(spark.streams.active) == 3)
+        assert_rows(counts(pipeline), [(at(0), 3)])
     finally:
         spark.streams.active[0].stop()
         service.join(60)
@@ -103,14 +116,77 @@ def test_a_failing_stream_ends_the_service(spark, tmp_path):
     assert not spark.streams.active
 
 
-def test_ingestion_goes_on_when_the_hub_has_lost_messages(spark, tmp_path):
-    hub, bronze = tmp_path / "hub", str(tmp_path / "bronze")
-    expired = send(hub, 1)
-    start_bronze(Runner(str(tmp_path)), Hub.files(str(hub)).stream(spark), bronze).awaitTermination()
-    expired.unlink()
-    send(hub, 9)
-    start_bronze(Runner(str(tmp_path)), Hub.files(str(hub)).stream(spark), bronze).awaitTermination()
-    assert_rows(spark.read.parquet(bronze).select("sequence_number"), [(1,), (9,)])
+def test_ingestion_goes_on_when_the_hub_loses_messages_of_a_planned_batch(spark, tmp_path):
+    def ingest(base, **options):
+        send(base / "hub", 1)
+        expiring = send(base / "hub", 2)
+
+        class TooSlowTable(AppendTable):
+            def append(self, rows, name):
+                expiring.unlink()
+                return super().append(rows, name)
+
+        bronze = TooSlowTable(spark, str(base / "bronze"), TRACED_BRONZE)
+        start_bronze(Runner(str(base)), Hub.files(str(base / "hub"), options).stream(spark), bronze).awaitTermination()
+        return bronze.read().select("sequence_number")
+
+    assert_rows(ingest(tmp_path / "tolerant"), [(1,)])
+    with pytest.raises(StreamingQueryException, match="FILE_NOT_EXIST"):
+        ingest(tmp_path / "strict", ignoreMissingFiles="false")
+
+
+def test_a_file_from_an_old_archive_is_ingested(spark, tmp_path):
+    hub = tmp_path / "hub"
+    send(hub, 1)
+    pipeline = Pipeline(spark, Hub.files(str(hub)), str(tmp_path / "base"), layers=["bronze"])
+    pipeline.run_once()
+    os.utime(send(hub, 2), (0, time.time() - 8 * 86_400))
+    pipeline.run_once()
+    assert pipeline.bronze.read().count() == 2
+
+
+def test_streams_and_the_catch_up_never_look_at_finished_segments_again(spark, tmp_path):
+    hub, base = tmp_path / "hub", tmp_path / "base"
+    pipeline = Pipeline(spark, Hub.files(str(hub)), str(base), schema="segmented", segment_loads=1)
+    send(hub, 31)
+    pipeline.run_once()
+    send(hub, 32)
+    pipeline.catch_up()
+
+    traps = [next((base / layer).glob("segment=0000000000/*/day=*")) / "trap.parquet" for layer in ("bronze", "silver")]
+    for trap in traps:
+        trap.write_bytes(b"made up: whoever reads this file fails")
+    send(hub, 1, 33)
+    pipeline.run_once()
+    traps[1].unlink()
+    pipeline.catch_up()
+    assert_rows(counts(pipeline), [(at(0), 1), (at(30), 3)])
+
+
+def test_a_backfill_repairs_a_pipeline_whose_streams_then_go_on(spark, tmp_path):
+    hub, base = tmp_path / "hub", str(tmp_path / "base")
+    send(hub, 31)
+    pipeline = Pipeline(spark, Hub.files(str(hub)), base, schema="rebuilt")
+    pipeline.run_once()
+    archive = write_tables(tmp_path / "archive", bronze_readings=[reading(event_time=at(n)) for n in (1, 31, 32)])
+    bronze_to_gold_backfill(spark, str(archive), base)
+    assert_rows(counts(pipeline), [(at(0), 1), (at(30), 2)])
+
+    send(hub, 32, 33)
+    pipeline.run_once()
+    assert pipeline.silver.read().count() == 4
+    assert_rows(counts(pipeline), [(at(0), 1), (at(30), 3)])
+    pipeline.rebuild()
+    assert_rows(counts(pipeline), [(at(30), 3)])
+
+
+def test_a_drill_leaves_the_reporting_views_and_earlier_results_alone(spark, tmp_path):
+    first, second = (write_tables(tmp_path / name, hub_envelopes=[envelope(1, reading(name))]) for name in "AB")
+    result = all_jobs()["hub_to_views_stream"](spark, str(first))
+    assert_rows(all_jobs()["hub_late_catch_up"](spark, str(second)).select("vehicle_id"), [("B",)])
+    assert_rows(spark.table("gold.v_vehicle_speed_5min").select("vehicle_id"), [("A",)])
+    all_jobs()["hub_to_views_stream"](spark, str(second))
+    assert_rows(result.select("vehicle_id"), [("A",)])
 
 
 @pytest.fixture

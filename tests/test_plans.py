@@ -6,10 +6,16 @@ from unittest.mock import Mock
 import pytest
 
 from tachoflow.operators.curate import to_silver
-from tachoflow.operators.metrics import aggregates, per_window
+from tachoflow.operators.metrics import AVG_SPEED, aggregates, per_window
+from tachoflow.operators.repair import in_windows_of
+from tachoflow.operators.skew import BROADCAST_BYTES_SETTING
 from tachoflow.plans import all_jobs
-from tachoflow.session import SHARED_FOLDER, shared_folder
-from tachoflow.sources.tables import BRONZE_READINGS, SILVER_READINGS
+from tachoflow.session import SHARED_FOLDER, materialize, scoped_settings, shared_folder
+from tachoflow.sinks.gold import GoldTables
+from tachoflow.sinks.snapshot import SnapshotTable
+from tachoflow.sources.tables import BRONZE_READINGS, SILVER_READINGS, STORED_SPEED
+from tests.compare import assert_rows
+from tests.samples import at, bronze_of, curated, reading, write_tables
 
 
 @pytest.fixture
@@ -45,7 +51,7 @@ def test_all_gold_metrics_share_one_narrow_scan_and_one_shuffle(spark, data_dir,
 
 
 def test_a_body_is_parsed_once_however_many_filters_follow(spark, data_dir, plan_of):
-    assert plan_of(all_jobs()["hub_to_gold_batch"](spark, data_dir)).count('{"content":[') == 1
+    assert plan_of(all_jobs()["hub_to_gold_batch"](spark, data_dir)).count('{"frame_mark":') == 1
 
 
 def test_a_repair_reads_only_the_silver_days_it_needs(spark, data_dir, plan_of):
@@ -53,6 +59,38 @@ def test_a_repair_reads_only_the_silver_days_it_needs(spark, data_dir, plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_time,2025", plan)
 
 
+def test_a_repair_over_a_hundred_scattered_days_keeps_its_filter_and_only_its_windows(spark, tmp_path, plan_of):
+    late = [reading("V1", at(3 * 1440 * day + 1)) for day in range(100)]
+    known = [curated(vehicle, at(1440 * day + m)) for day in range(300) for vehicle in ("V1", "V2") for m in (2, 7)]
+    silver = SILVER_READINGS.read(spark, str(write_tables(tmp_path, silver_readings=known)))
+    ranked = in_windows_of(silver, bronze_of(spark, late))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_time,2025", plan_of(ranked))
+    assert_rows(ranked.select("vehicle_id", "event_time"), [("V1", at(3 * 1440 * day + 2)) for day in range(100)])
+
+
+def test_a_small_merge_does_not_shuffle_the_stored_rows(spark, data_dir, tmp_path, plan_of, monkeypatch):
+    gold, plans, write = GoldTables.per_metric(spark, str(tmp_path), [AVG_SPEED]), [], SnapshotTable._write
+    one_window = materialize(STORED_SPEED.read(spark, data_dir).limit(1))
+    gold.overwrite(one_window)
+
+    def recording(table, rows, regroup):
+        plans.append((plan_of(rows), regroup))
+        return write(table, rows, regroup)
+
+    monkeypatch.setattr(SnapshotTable, "_write", recording)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        gold.merge(one_window)
+        with scoped_settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
+            gold.merge(one_window)
+    (small, regroup), (large, _) = plans
+    assert "BroadcastHashJoin LeftAnti" in small and shuffles(small) == 0 and not regroup
+    assert "Broadcast" not in large
+
+
+def test_smoothing_a_crowded_vehicle_computes_its_first_look_once(spark, data_dir, finely_cut, plan_of):
+    assert "Scan parquet" not in plan_of(all_jobs()["fuel_level_smoothing"](spark, data_dir))
+
+
 def test_a_daily_ranking_is_cut_before_its_shuffle(spark, data_dir, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(all_jobs()["hottest_vehicles_daily"](spark, data_dir)))
 

@@ -3,26 +3,37 @@
 import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
+from tachoflow.functions.time import EPOCH, HOUR, micros
 from tachoflow.operators.metrics import aggregates, per_window
 from tachoflow.plans import reference_sql
 from tachoflow.plans.monitoring.alerts import overheat_alert_stream, producer_silence_stream
 from tachoflow.plans.replays.sizing import stream_health_report
+from tachoflow.plans.replays.steady_feed import feed_hourly
 from tachoflow.schemas import BRONZE, GOLD_ALL, GOLD_SPEED, GOLD_TEMP, SILVER
 from tachoflow.session import scoped_settings
 from tachoflow.sinks.append import AppendTable
 from tachoflow.sinks.gold import GoldTables
 from tachoflow.sources.tables import read_folder, stream_folder
 from tachoflow.streaming.cooling import hot_while_slow
+from tachoflow.streaming.health import watermark_of
 from tachoflow.streaming.latest_state import latest_state_table, start_latest_state
-from tachoflow.streaming.layers import SILVER_STREAM, start_gold, start_silver
+from tachoflow.streaming.layers import SILVER_STREAM, silver_memory, start_gold, start_silver
 from tachoflow.streaming.overheat import OverheatAlerts
 from tachoflow.streaming.reject_rates import RejectRates
 from tachoflow.streaming.runner import CLUSTER_SETTINGS, Runner
 from tachoflow.streaming.silences import Silences
-from tachoflow.streaming.windows import SESSIONS, start_closed_windows, start_sessions
+from tachoflow.streaming.windows import (
+    SESSIONS,
+    UPDATE_FEED,
+    start_closed_windows,
+    start_sessions,
+    start_sliding_windows,
+    start_update_feed,
+)
 from tests.compare import assert_rows, run_sql
 from tests.samples import at, bronze_of, curated, land, reading, silver_of, window, write_tables
 
@@ -54,38 +65,38 @@ class Drill:
                 (checkpoint / log / f".{number}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("state_settings", [{}, CLUSTER_SETTINGS], ids=["state in memory", "state in RocksDB"])
-def test_silver_keeps_its_watermark_and_its_memory_across_runs(spark, tmp_path, state_settings):
+def test_silver_keeps_its_watermark_and_its_memory_across_runs(spark, tmp_path):
     silver = AppendTable(spark, str(tmp_path / "silver"), SILVER)
     drill = Drill(spark, tmp_path, BRONZE, lambda runner, bronze: start_silver(runner, bronze, silver))
     unset_clock = datetime(1970, 1, 1, tzinfo=UTC)
-    with scoped_settings(spark, state_settings):
-        first = drill.deliver(*[reading(event_time=time) for time in (unset_clock, at(0), at(15), at(20))])
-        drill.lose_progress(batches=2)
-        drill.run()
-        drill.deliver(
-            reading(event_time=at(15), speed_kmph=1, ingestion_time=at(59)),
-            reading(event_time=at(10), speed_kmph=2),
-            reading(event_time=at(10, 0.001), speed_kmph=3),
-            reading(event_time=at(90), speed_kmph=0),
-        )
-    assert first.name == SILVER_STREAM
-    assert first.lastProgress.stateOperators[0].numRowsTotal == 2
+    first = drill.deliver(*[reading(event_time=time) for time in (unset_clock, at(0), at(15), at(20))])
+    drill.lose_progress(batches=1)
+    drill.run()
+    assert silver_memory(spark, Runner(str(tmp_path))).memory.rows == 2
+    drill.deliver(
+        reading(event_time=at(15), speed_kmph=1, ingestion_time=at(59)),
+        reading(event_time=at(10), speed_kmph=2),
+        reading(event_time=at(10, 0.001), speed_kmph=3),
+        reading(event_time=at(90), speed_kmph=0),
+    )
+    assert first.name == SILVER_STREAM and not first.lastProgress.stateOperators
     assert_rows(
         silver.read().select("event_time", "speed_kmph"),
         [(unset_clock, 50), (at(0), 50), (at(15), 50), (at(20), 50), (at(10, 0.001), 3)],
     )
 
 
-def test_gold_takes_late_readings_only_into_open_windows(spark, tmp_path):
+@pytest.mark.parametrize("state_settings", [{}, CLUSTER_SETTINGS], ids=["state in memory", "state in RocksDB"])
+def test_gold_takes_late_readings_only_into_open_windows(spark, tmp_path, state_settings):
     gold = GoldTables.per_metric(spark, str(tmp_path / "gold"))
     drill = Drill(spark, tmp_path, SILVER, lambda runner, silver: start_gold(runner, silver, gold))
     early = [curated(event_time=time, speed_kmph=10) for time in (at(6), at(11), at(22))]
-    first = drill.deliver(*early)
-    drill.lose_progress(batches=2)
-    still_open = curated(event_time=at(10), speed_kmph=30)
-    drill.run()
-    drill.deliver(curated(event_time=at(9, 59)), still_open)
+    with scoped_settings(spark, state_settings):
+        first = drill.deliver(*early)
+        drill.lose_progress(batches=2)
+        still_open = curated(event_time=at(10), speed_kmph=30)
+        drill.run()
+        drill.deliver(curated(event_time=at(9, 59)), still_open)
 
     assert first.lastProgress.stateOperators[0].numRowsTotal == 2
     assert_rows(gold.read(), per_window(silver_of(spark, [*early, still_open]), aggregates()))
@@ -108,6 +119,39 @@ def test_an_open_session_goes_on_in_the_next_run(spark, tmp_path):
     assert_rows(read_folder(spark, table, SESSIONS), [("V1", at(0), at(20), 2, 1, 50, 50)])
 
 
+def test_a_session_may_lie_before_1970_or_across_its_start(spark, tmp_path):
+    table, minute = str(tmp_path / "sessions"), timedelta(minutes=1)
+    drill = Drill(spark, tmp_path, SILVER, lambda runner, silver: start_sessions(runner, silver, table))
+    drill.deliver(*[curated(event_time=EPOCH + n * minute) for n in (-60, -1, 1)], curated())
+    sessions = read_folder(spark, table, SESSIONS).select("session_start", "session_end")
+    assert_rows(sessions, [(EPOCH - 60 * minute, EPOCH - 50 * minute), (EPOCH - minute, EPOCH + 11 * minute)])
+
+
+def test_a_replayed_delivery_adds_nothing_to_the_feed(spark, tmp_path):
+    feed = AppendTable(spark, str(tmp_path / "feed"), UPDATE_FEED)
+    drill = Drill(spark, tmp_path, SILVER, lambda runner, silver: start_update_feed(runner, silver, feed, HOUR))
+    drill.deliver(curated(event_time=at(1)))
+    drill.lose_progress(batches=2)
+    drill.deliver(curated(event_time=at(2), ingestion_time=at(120)))
+    assert_rows(feed.read().select("delivery_start", "event_count"), [(at(60), 1), (at(120), 2)])
+
+
+def test_a_late_reading_enters_only_those_sliding_windows_that_are_open(spark, tmp_path):
+    gold, length = GoldTables.combined(spark, str(tmp_path), "sliding"), timedelta(minutes=15)
+    drill = Drill(spark, tmp_path, SILVER, lambda runner, silver: start_sliding_windows(runner, silver, gold, length))
+    drill.deliver(curated("V2", at(20)))
+    drill.deliver(curated("V1", at(1)))
+    assert_rows(gold.read().where("vehicle_id = 'V1'").select("window_start", "window_end"), [(at(0), at(15))])
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_vehicles(spark, tmp_path):
+    table = latest_state_table(spark, str(tmp_path / "state"))
+    drill = Drill(spark, tmp_path, SILVER, lambda runner, silver: start_latest_state(runner, silver, table))
+    drill.deliver(*[curated(f"V{n}") for n in range(100)])
+    drill.deliver(curated("V7", at(1)))
+    assert len(table.locations()) > 10 and len(table.unused_folders()) == 1 and table.read().count() == 100
+
+
 def test_an_older_reading_never_overwrites_the_latest_state(spark, tmp_path):
     table = latest_state_table(spark, str(tmp_path / "state"))
     drill = Drill(spark, tmp_path, SILVER, lambda runner, silver: start_latest_state(runner, silver, table))
@@ -138,6 +182,20 @@ def test_hot_and_slow_windows_meet_whichever_comes_first(spark, tmp_path):
     assert_rows(spark.read.parquet(table).select("vehicle_id"), [("V1",), ("V2",)])
 
 
+def test_unmatched_windows_are_forgotten_while_no_engine_is_hot(spark, tmp_path):
+    temperatures, speeds, table = tmp_path / "temperatures", tmp_path / "speeds", str(tmp_path / "pairs")
+    in_1969 = (EPOCH - at(60)) / timedelta(minutes=1)
+    for starts, heat in (([in_1969, 0], 100.0), (range(5, 600, 5), 80.0)):
+        land(temperatures, [window("V1", start, max_engine_temp=heat) for start in starts], GOLD_TEMP)
+        land(speeds, [window("V1", start, avg_speed=10.0) for start in starts], GOLD_SPEED)
+        streams = stream_folder(spark, str(temperatures), GOLD_TEMP), stream_folder(spark, str(speeds), GOLD_SPEED)
+        query = Runner(str(tmp_path)).to_files("pairs", hot_while_slow(*streams), table)
+        query.awaitTermination()
+    assert watermark_of(query.lastProgress) == micros(at(590) - EPOCH)
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert_rows(spark.read.parquet(table).select("window_start"), [(at(in_1969),), (at(0),)])
+
+
 def test_alerts_do_not_depend_on_where_batches_end(spark, tmp_path, finely_cut):
     draw = random.Random(3)
     rows = [curated(draw.choice("ABC"), at(n), engine_temp_c=draw.choice([90, 97, 100, 104, 110])) for n in range(150)]
@@ -149,12 +207,27 @@ def test_alerts_do_not_depend_on_where_batches_end(spark, tmp_path, finely_cut):
     assert_rows(alerts.read(), expected)
 
 
-def test_waiting_puts_readings_in_order_for_alerts(spark, tmp_path):
+def test_alerts_do_not_depend_on_the_order_of_batches(spark, tmp_path):
+    draw = random.Random(7)
+    temperatures = {"A": [90, 97, 100, 104, 110], "B": [90, 97, 100, 104, 110], "never cool": [97, 100, 101]}
+    rows = [curated(v, at(20 * n), engine_temp_c=draw.choice(temperatures[v])) for v in temperatures for n in range(50)]
+    stragglers = draw.sample(rows[:20], 8) + rows[-3:-1]
+    punctual = [row for row in rows if row not in stragglers]
+    data = write_tables(tmp_path / "data")
+    for batch in (punctual[1::2], punctual[::2], stragglers[8:], stragglers[:8]):
+        land(data / "silver_readings.parquet", batch, SILVER)
+        alerts = overheat_alert_stream(spark, str(data), str(tmp_path / "work"))
+        assert_rows(alerts, run_sql(reference_sql(overheat_alert_stream), data))
+
+
+def test_a_late_reading_can_raise_an_alert_and_another_can_withdraw_it(spark, tmp_path):
     alerts = OverheatAlerts(spark, str(tmp_path / "alerts"))
-    drill = Drill(spark, tmp_path, SILVER, lambda runner, silver: alerts.start(runner, silver, timedelta(minutes=10)))
+    drill = Drill(spark, tmp_path, SILVER, alerts.start)
     drill.deliver(curated(event_time=at(1), engine_temp_c=100), curated(event_time=at(3), engine_temp_c=103))
-    drill.deliver(curated(event_time=at(2), engine_temp_c=110), curated("V2", at(30)))
+    drill.deliver(curated(event_time=at(2), engine_temp_c=110))
     assert_rows(alerts.read(), [("V1", at(3), None, 1, 103)])
+    drill.deliver(curated(event_time=at(2, 30), engine_temp_c=97))
+    assert_rows(alerts.read(), [])
 
 
 def test_silences_do_not_depend_on_the_order_of_batches(spark, tmp_path):
@@ -168,6 +241,19 @@ def test_silences_do_not_depend_on_the_order_of_batches(spark, tmp_path):
     assert_rows(silences.read(), expected)
 
 
+def test_a_delivery_lists_and_rewrites_no_more_files_as_silver_grows(spark, tmp_path):
+    rows = [curated(event_time=at(60 * hour), ingestion_time=at(60 * hour + 1)) for hour in range(9)]
+    log = feed_hourly(silver_of(spark, rows), str(tmp_path), segment_deliveries=3).orderBy("delivery_start").toPandas()
+    assert log.listed_files.tolist() == [1, 2, 3, 4, 2, 3, 4, 2, 3]
+    assert set(log.read_rows) == set(log.written_files) == {1} and log.duration_ms.min() > 0
+    assert AppendTable(spark, str(tmp_path / "silver"), SILVER).read().count() == 9
+
+
+def test_health_report_survives_a_watermark_beyond_the_year_9999():
+    progress = SimpleNamespace(eventTime={"watermark": "+10000-01-01T00:00:00.000Z"})
+    assert watermark_of(progress) == micros(datetime.max.replace(tzinfo=UTC) - EPOCH) + 1
+
+
 def test_health_report_accounts_for_every_row(spark, tmp_path):
     rows = [curated(event_time=at(minutes), ingestion_time=at(minutes + 1)) for minutes in (0, 1, 300)]
     data = write_tables(tmp_path, bronze_readings=rows, silver_readings=rows)

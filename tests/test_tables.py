@@ -1,5 +1,6 @@
 """The tables that jobs write, and their names in the catalog."""
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -32,18 +33,18 @@ def daily(spark, folder, **options):
     return SnapshotTable(spark, str(folder), GOLD_SPEED, by="window_start", **options)
 
 
-def test_a_merge_rewrites_only_its_periods_and_earlier_readers_keep_their_rows(spark, tmp_path):
+def test_a_merge_rewrites_only_its_hour_and_earlier_readers_keep_their_rows(spark, tmp_path):
     gold = GoldTables.per_metric(spark, str(tmp_path), [AVG_SPEED])
     table = gold.tables[AVG_SPEED.table]
-    gold.merge(speeds(spark, (0, 1.0), (NEXT_DAY, 2.0), (NEXT_DAY + 5, 3.0)))
+    gold.merge(speeds(spark, (0, 1.0), (NEXT_DAY, 2.0), (NEXT_DAY + 5, 3.0), (NEXT_DAY + 60, 4.0)))
     folders, earlier_reader = table.locations(), table.read()
 
-    assert gold.merge(speeds(spark, (NEXT_DAY, 9.0))) == {"2025-03-11"}
+    assert gold.merge(speeds(spark, (NEXT_DAY, 9.0))) == {"2025-03-11T1000"}
 
-    assert table.locations()["2025-03-10"] == folders["2025-03-10"]
-    assert table.unused_folders() == [folders["2025-03-11"]]
-    assert_rows(table.read().select("avg_speed"), [(1,), (3,), (9,)])
-    assert_rows(earlier_reader.select("avg_speed"), [(1,), (2,), (3,)])
+    assert table.unused_folders() == [folders.pop("2025-03-11T1000")]
+    assert folders.items() < table.locations().items()
+    assert_rows(table.read().select("avg_speed"), [(1,), (3,), (4,), (9,)])
+    assert_rows(earlier_reader.select("avg_speed"), [(1,), (2,), (3,), (4,)])
 
 
 def test_a_failed_write_shows_nothing(spark, tmp_path):
@@ -103,7 +104,27 @@ def test_a_load_is_appended_whole_and_once(spark, tmp_path):
     with pytest.raises(ValueError, match="do not fit"):
         table.append(speeds(spark, (0, 2.0)).drop("window_end"))
     assert_rows(table.read_with_load().select("load", "avg_speed"), [("a", 1), ("b", 1)])
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["load=a", "load=b"]
+    assert [path.name for path in tmp_path.iterdir()] == ["segment=0000000000"]
+
+
+def test_a_pattern_names_a_segment_and_all_later_ones(spark, tmp_path):
+    starts = [0, 9, 10, 99, 190, 200, 1000]
+    table = AppendTable(spark, str(tmp_path), GOLD_SPEED)
+    for start in starts:
+        (tmp_path / f"segment={start:010d}").mkdir()
+    for place, start in enumerate(starts):
+        assert [int(path[-10:]) for path in table.folder.matches(table.pattern(start))] == starts[place:]
+
+
+def test_overwriting_deletes_own_loads_and_only_sets_aside_those_of_earlier_runs(spark, tmp_path):
+    AppendTable(spark, str(tmp_path), GOLD_SPEED).append(speeds(spark, (0, 1.0)))
+    table = AppendTable(spark, str(tmp_path), GOLD_SPEED)
+    table.append(speeds(spark, (0, 2.0)))
+    table.overwrite(speeds(spark, (0, 3.0)))
+    assert_rows(table.read().select("avg_speed"), [(3,)])
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2 and len(list(tmp_path.glob("_removed/*/*/*.parquet"))) == 1
+    with pytest.raises(ValueError, match="no part of a load"):
+        table.remove(table.folder.path)
 
 
 def test_publishing_is_repeatable_and_counts_minute_boundaries(spark, tmp_path):
@@ -116,18 +137,32 @@ def test_publishing_is_repeatable_and_counts_minute_boundaries(spark, tmp_path):
     assert Path(file).exists()
 
 
-def test_publishing_again_replaces_only_a_catalog_table_that_is_out_of_date(spark, tmp_path):
-    reporting = ReportingSchema(spark, "steady", str(tmp_path / "warehouse"))
-    gold, name = GoldTables.per_metric(spark, str(tmp_path / "gold"), [AVG_SPEED]), f"steady.{AVG_SPEED.table}"
-    reporting.publish(gold)
-    spark.sql(f"COMMENT ON TABLE {name} IS 'the first'")
-    reporting.follow(gold, gold.merge(speeds(spark, (0, 1.0))))
-    reporting.publish(gold)
-    assert spark.catalog.getTable(name).description == "the first"
+def test_a_session_that_knows_only_the_folder_sees_every_merge_or_an_error(spark, tmp_path):
+    base = str(tmp_path / "it's gold")
+    gold = GoldTables.per_metric(spark, base, [AVG_SPEED])
+    gold.create()
+    reporting = ReportingSchema(spark.newSession(), "dashboards", str(tmp_path / "warehouse"))
+    reporting.publish_gold(base, [AVG_SPEED])
+
+    def shown():
+        return reporting.read(AVG_SPEED.view).select("avg_speed")
 
-    gold.merge(speeds(spark, (0, 2.0)))
-    reporting.publish(gold)
-    assert_rows(reporting.read(AVG_SPEED.view).select("avg_speed"), [(2,)])
+    assert_rows(shown(), [])
+    gold.merge(speeds(spark, (0, 1.0), (NEXT_DAY, 2.0)))
+    earlier_reader, too_slow_reader = shown(), shown()
+    gold.merge(speeds(spark, (0, 3.0), (60, 4.0)))
+    assert_rows(earlier_reader, [(1,), (2,)])
+
+    table = gold.tables[AVG_SPEED.table]
+    table.clean_up()
+    assert table.unused_folders() == []
+    assert_rows(shown(), [(2,), (3,), (4,)])
+    with pytest.raises(Exception, match="are missing|FILE_NOT_EXIST"):
+        too_slow_reader.collect()
+
+    shutil.rmtree(table.locations()["2025-03-11T1000"].removeprefix("file:"))
+    with pytest.raises(Exception, match="are missing"):
+        shown().collect()
 
 
 def test_a_managed_table_is_never_dropped(spark, tmp_path):
