@@ -100,8 +100,7 @@ class LineIndex:
 
     def _merged(self, runs: list[Run]) -> DataFrame:
         tables = [self._spark.table(run.table) for run in runs] or [self._spark.createDataFrame([], RUN_COLUMNS)]
-        by_hash = reduce(DataFrame.unionByName, tables).groupBy("hash")
-        return by_hash.agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
+        return reduce(_merge_runs, tables)
 
     def _compact(self) -> None:
         """Merge the newest level. Runs that an earlier session wrote stay in the folder, unused."""
@@ -122,5 +121,16 @@ class LineIndex:
         return run
 
 
+def _merge_runs(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Add up two runs in a merge join.
+
+    Grouping their union would be wrong: Spark 4.1 takes a union of bucketed scans for partitioned by their key, and
+    so shuffles nothing, although it does not bring their buckets together.
+    """
+    both = one.join(other.toDF("hash", "more_docs", "other_keeper").hint("merge"), "hash", "full")
+    n_docs = F.zeroifnull("n_docs") + F.zeroifnull("more_docs")
+    return both.select("hash", n_docs.alias("n_docs"), F.greatest("keeper", "other_keeper").alias("keeper"))
+
+
 def _new_table_name() -> str:
     return f"line_run_{uuid.uuid4().hex}"
