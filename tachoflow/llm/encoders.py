@@ -42,8 +42,9 @@ WORD_SPLIT = {
     "invert": True,
 }
 
+ENDS_WORD = bytes(byte in b" \n,." for byte in range(256))
 # The last byte but one of every white space character beyond ASCII.
-WIDE_SPACE_BYTES = [0xC2, 0x9A, 0xA0, 0x80, 0x81]
+IN_WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0x9A, 0xA0, 0x80, 0x81])
 
 REMEMBERED_WORDS = 400_000
 REMEMBERED_WORD_BYTES = 40
@@ -143,7 +144,7 @@ class JsonEncoder(Encoder):
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         if self._splits_words:
-            is_cut[_spaces_after_words(data)] = True
+            is_cut[_word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
         packed = pa.array(self._packed_ids(np.asarray(words.dictionary).tolist()), pa.large_binary())
@@ -188,11 +189,13 @@ def _is_composed(word: str) -> bool:
     return word.isascii() or unicodedata.is_normalized("NFC", word)
 
 
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """The places of the spaces and line breaks that surely follow a character other than white space."""
-    places = np.flatnonzero((data[2:] == SPACE) | (data[2:] == ord("\n"))) + 2
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """The most common matches of `POSSIBLE_CUT`, as far as the bytes show them without decoding."""
+    places = np.flatnonzero(np.frombuffer(data[2:].tobytes().translate(ENDS_WORD), bool)) + 2
     before = data[places - 1]
-    return places[(before > SPACE) & ((before < 0x80) | ~np.isin(data[places - 2], WIDE_SPACE_BYTES))]
+    after_letter = (before | 0x20) - np.uint8(ord("a")) < 26
+    after_visible = (before > SPACE) & ((before < 0x80) | ~IN_WIDE_SPACE[data[places - 2]])
+    return places[after_letter | after_visible & (data[places] <= SPACE)]
 
 
 def _splits_words(settings: dict) -> bool:
@@ -206,7 +209,7 @@ def _splits_words(settings: dict) -> bool:
 
     def is_one_word(token: dict) -> bool:
         takes_context = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return not takes_context and token["content"].split() == [token["content"]]
+        return not takes_context and not re.search(r"[\s,.]", token["content"])
 
     splits = steps(settings["pre_tokenizer"], "pretokenizers")
     return (
