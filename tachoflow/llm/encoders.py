@@ -10,20 +10,23 @@ import os
 import re
 import unicodedata
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from tachoflow.llm.arrays import SPACE, bounds_of, cut_bytes, flat_bytes
+from tachoflow.llm.arrays import SPACE, bounds_of, cut_bytes, flat_bytes, owners
 
 TOKEN_ID = np.dtype("<u4")
+# A token of a remembered word: its id, and the characters of the word that it covers.
+TOKEN = np.dtype([("id", TOKEN_ID), ("offsets", "<i4", 2)])
 MAX_FILE_BYTES = 128 << 20
 
 # Between a visible character and white space, or between a letter and punctuation.
@@ -92,8 +95,8 @@ class Encoder(ABC):
         """The ids of all texts one after another, and the texts' bounds in them."""
 
     @abstractmethod
-    def offsets(self, text: str) -> list[tuple[int, int]]:
-        """The characters that each token of the text covers."""
+    def offsets(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """For each text, a row per token with the first character that it covers and the one after its last."""
 
     @abstractmethod
     def is_stable(self, before: str, after: str) -> bool:
@@ -112,11 +115,12 @@ class PieceEncoder(Encoder):
         return {pair for number in range(len(self._model)) for pair in pairwise(self._model.id_to_piece(number))}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.array(self._model.encode(text.decode()), TOKEN_ID) for text in texts.to_pylist()]
+        ids = [np.array(self._model.encode(text), TOKEN_ID) for text in texts.cast(pa.large_string()).to_pylist()]
         return np.concatenate(ids), bounds_of([len(some) for some in ids])
 
-    def offsets(self, text: str) -> list[tuple[int, int]]:
-        return self._model.encode(text, return_type="offset_mapping")["offsets"]
+    def offsets(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        for text in texts.cast(pa.large_string()).to_pylist():
+            yield _pairs(self._model.encode(text, return_type="offset_mapping")["offsets"])
 
     def is_stable(self, before: str, after: str) -> bool:
         return tuple(self._model.normalize(f"{before}{after}a")[-3:-1]) not in self._joined
@@ -140,27 +144,41 @@ class JsonEncoder(Encoder):
         return model
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, bounds = self._words(texts)
+        tokens, word_bounds = self._tokens(words)
+        return tokens["id"], word_bounds[bounds]
+
+    def offsets(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        words, bounds = self._words(texts)
+        tokens, word_bounds = self._tokens(words)
+        lengths = pc.utf8_length(words.dictionary.cast(pa.large_string())).take(words.indices).to_numpy()
+        for first, end in pairwise(bounds):
+            word_starts = bounds_of(lengths[first:end])[owners(word_bounds[first : end + 1])]
+            yield tokens["offsets"][word_bounds[first] : word_bounds[end]] + word_starts[:, None]
+
+    def is_stable(self, before: str, after: str) -> bool:
+        return self._splits_words
+
+    def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The texts in parts between stable cuts, and the texts' bounds among those."""
         data, bounds = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         if self._splits_words:
             is_cut[_word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
-        words = cut_bytes(data, cuts).dictionary_encode()
-        packed = pa.array(self._packed_ids(np.asarray(words.dictionary).tolist()), pa.large_binary())
-        ids, word_bounds = flat_bytes(packed.take(words.indices))
-        return ids.view(TOKEN_ID), word_bounds[np.searchsorted(cuts, bounds)] // TOKEN_ID.itemsize
+        return cut_bytes(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
 
-    def offsets(self, text: str) -> list[tuple[int, int]]:
-        return self._model.encode(text, add_special_tokens=False).offsets
+    def _tokens(self, words: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all words one after another, and the words' bounds among them."""
+        packed = pa.array(self._packed_tokens(np.asarray(words.dictionary).tolist()), pa.large_binary())
+        data, bounds = flat_bytes(packed.take(words.indices))
+        return data.view(TOKEN), bounds // TOKEN.itemsize
 
-    def is_stable(self, before: str, after: str) -> bool:
-        return self._splits_words
-
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word. New words with a stable cut at both ends are encoded many at a time."""
+    def _packed_tokens(self, words: list[bytes]) -> list[bytes]:
+        """The tokens of each word. New words with a stable cut at both ends are encoded many at a time."""
         packed = list(map(self._remembered.get, words))
-        new = {place: words[place].decode() for place, ids in enumerate(packed) if ids is None}
+        new = {place: words[place].decode() for place, tokens in enumerate(packed) if tokens is None}
         joinable, calls = [], []
         for place, word in new.items():
             if self._splits_words and word[0] in " \n" and not word[-1].isspace() and _is_composed(word):
@@ -169,8 +187,8 @@ class JsonEncoder(Encoder):
                 calls.append([place])
         calls += [joinable[start : start + WORDS_PER_CALL] for start in range(0, len(joinable), WORDS_PER_CALL)]
         for places in calls:
-            for place, ids in zip(places, self._encode_joined([new[place] for place in places]), strict=True):
-                packed[place] = ids
+            for place, tokens in zip(places, self._encode_joined([new[place] for place in places]), strict=True):
+                packed[place] = tokens
         room = REMEMBERED_WORDS - len(self._remembered)
         short = (place for place in list(new)[:room] if len(words[place]) <= REMEMBERED_WORD_BYTES)
         self._remembered.update((words[place], packed[place]) for place in short)
@@ -178,11 +196,16 @@ class JsonEncoder(Encoder):
 
     def _encode_joined(self, words: list[str]) -> list[bytes]:
         encoded = self._model.encode("".join(words), add_special_tokens=False)
-        ids = np.array(encoded.ids, TOKEN_ID).tobytes()
-        if len(words) == 1:
-            return [ids]
-        cuts = np.searchsorted([start for start, _ in encoded.offsets], bounds_of(list(map(len, words))))
-        return [ids[start:end] for start, end in pairwise((cuts * TOKEN_ID.itemsize).tolist())]
+        tokens, offsets = np.empty(len(encoded), TOKEN), _pairs(encoded.offsets)
+        word_starts = bounds_of(list(map(len, words)))[:-1]
+        bounds = np.append(np.searchsorted(offsets[:, 0], word_starts), len(tokens))
+        tokens["id"], tokens["offsets"] = encoded.ids, offsets - word_starts[owners(bounds), None]
+        packed = tokens.tobytes()
+        return [packed[start:end] for start, end in pairwise((bounds * TOKEN.itemsize).tolist())]
+
+
+def _pairs(offsets: list[tuple[int, int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(offsets), np.int64, 2 * len(offsets)).reshape(-1, 2)
 
 
 def _is_composed(word: str) -> bool:

@@ -6,7 +6,6 @@ stretch, to its `exit`, the first one behind it. Two chunks are spliced where th
 the next. Where that fails, only the chunks at that seam are encoded again, with a wider overlap.
 """
 
-from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -81,7 +80,11 @@ def _encode_chunks(texts: DataFrame, encoder: Callable[[], Encoder], chunk_bytes
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            spans = [_span(encoder(), chunk, chunk_bytes) for chunk in batch.to_pylist()]
+            chunks = batch.to_pylist()
+            # A character that a chunk's end cuts through is left out.
+            decoded = [chunk["text"].decode(errors="ignore") for chunk in chunks]
+            encoded = zip(chunks, decoded, encoder().offsets(pa.array(decoded)), strict=True)
+            spans = [_span(encoder(), chunk, text, offsets, chunk_bytes) for chunk, text, offsets in encoded]
             yield batch.select(["doc", "start"]).append_column("span", pa.array(spans, SPAN))
 
     chunks = texts.select("doc", F.inline(F.transform("starts", chunk_at))).repartition("doc", "start")
@@ -90,24 +93,24 @@ def _encode_chunks(texts: DataFrame, encoder: Callable[[], Encoder], chunk_bytes
     return spans.groupBy(*spans.columns).agg(F.count("*").alias("copies"))
 
 
-def _span(encoder: Encoder, chunk: dict, chunk_bytes: int) -> tuple[int | None, int | None, int]:
+def _span(
+    encoder: Encoder, chunk: dict, text: str, offsets: np.ndarray, chunk_bytes: int
+) -> tuple[int | None, int | None, int]:
     """A chunk's entry and exit, as bytes of its document, and the tokens between them.
 
     The entry is null if the chunk's own stretch has no stable cut, so that an earlier chunk must pass over
     it. The exit is null if the overlap has none.
     """
     data, size = np.frombuffer(chunk["text"], np.uint8), chunk["doc"]["n_bytes"]
-    text = chunk["text"].decode(errors="ignore")
     byte_at = chunk["origin"] + np.flatnonzero(data & 0xC0 != 0x80)
     sees_end = chunk["origin"] + len(data) == size
     first, last = (encoder.margin if chunk["origin"] else 1), len(text) - (0 if sees_end else encoder.margin)
-    offsets = encoder.offsets(text)
 
     def first_cut(byte: int) -> tuple[int, int] | None:
         for match in POSSIBLE_CUT.finditer(text, max(first, int(np.searchsorted(byte_at, byte))), max(last, 0)):
             place = match.start()
-            token = bisect_left(offsets, (place,))
-            if (token == 0 or offsets[token - 1][1] <= place) and encoder.is_stable(text[place - 1], text[place]):
+            token = int(np.searchsorted(offsets[:, 0], place))
+            if (token == 0 or offsets[token - 1, 1] <= place) and encoder.is_stable(text[place - 1], text[place]):
                 return int(byte_at[place]), token
         return (size, len(offsets)) if sees_end else None
 
