@@ -68,9 +68,15 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id. Rows of one id stay or go together."""
+    """Of each group of near duplicates, the document with the smallest id.
+
+    Rows of one id stay or go together, except that one row stands for all that also repeat its text.
+    """
     groups = group_near_duplicates(docs, shingle_words, max_distance)
-    return without_documents(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    is_least = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    kept = without_documents(docs, groups.where(~is_least))
+    repeats = groups.where(is_least).groupBy("doc_id", "fingerprint").count().where("count > 1")
+    return kept.dropDuplicates(["doc_id", "text"]) if repeats.count() else kept
 
 
 def _simhash(data: bytes, starts: np.ndarray, shingle_words: int) -> int:

@@ -102,8 +102,8 @@ def test_odd_rows_and_near_copies(spark, finely_cut):
     assert group_near_duplicates(documents(spark, [])).isEmpty()
 
 
-def test_the_smallest_id_of_a_group_stays(spark):
-    kept = drop_near_duplicates(documents(spark, ODD_DOCS[:9]))
+def test_the_smallest_id_of_a_group_stays_once(spark):
+    kept = drop_near_duplicates(documents(spark, ODD_DOCS[:10]))
     assert_rows(kept, documents(spark, [doc for doc in ODD_DOCS[:9] if doc[0] not in (2, 3, 8)]))
 
 
