@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tachoflow.llm.__main__ import main
 from tachoflow.llm.jobs import shard_manifest
 from tachoflow.llm.numbering import number_rows
 from tachoflow.llm.sharding import assign_shards, shuffled_position, write_shards
@@ -53,6 +54,12 @@ def test_the_files_of_a_shard_are_in_slot_order(spark, tmp_path):
     assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(25))
 
 
+def test_command_line_writes_the_manifest(spark, data_root, tmp_path):
+    with scoped_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
+        main(["shard_manifest", "--data", str(data_root / "sf0.001"), "--output", str(tmp_path / "out")])
+    assert pq.read_table(tmp_path / "out").num_rows == 200
+
+
 def test_job_places_every_sample_document(spark, data_root):
     manifest = shard_manifest(spark, str(data_root / "sf0.001"))
     assert_runs_in_the_jvm(manifest)
