@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType, TimestampType
 
 from tachoflow.functions.time import HOUR, micros, period_label, period_number
 from tachoflow.schemas import SILVER, schema_of
-from tachoflow.session import few_rows, new_workspace
+from tachoflow.session import few_rows, new_workspace, scoped_settings
 from tachoflow.sinks.append import AppendTable
 from tachoflow.sinks.gold import GoldTables
 from tachoflow.sources.tables import SILVER_READINGS
@@ -20,6 +20,8 @@ from tachoflow.streaming.layers import MERGED, gold_stream_name, start_gold
 from tachoflow.streaming.runner import AS_SOON_AS_POSSIBLE, Runner, running
 
 SEGMENT_DELIVERIES = 12
+# Every state store commits in every batch, so there is only one for each so many rows of the largest delivery.
+ROWS_PER_STORE = 100_000
 
 ROW_COUNTS = ["read_rows", "merged_windows", "merged_readings", "open_windows", "written_rows"]
 COSTS = ["duration_ms", "listed_files", "read_files", "written_files"]
@@ -54,8 +56,9 @@ def feed_hourly(readings: DataFrame, base: str, segment_deliveries: int = SEGMEN
     totals = [F.count("*").alias("merged_windows"), F.zeroifnull(F.sum("event_count")).alias("merged_readings")]
     start = partial(start_gold, gold=gold, after_merge=measure_merge, observed=totals)
     deliveries, records = _deliver_hourly(readings, silver), []
+    sizing = {"spark.sql.shuffle.partitions": str(_state_stores(readings))}
     while True:
-        with running(start(Runner(base, AS_SOON_AS_POSSIBLE), tail.stream())) as stream:
+        with scoped_settings(spark, sizing), running(start(Runner(base, AS_SOON_AS_POSSIBLE), tail.stream())) as stream:
             for delivery in deliveries:
                 records.append(delivery | _finish_delivery(stream) | written | {"listed_files": tail.file_count()})
                 written.clear()
@@ -70,6 +73,12 @@ def feed_hourly(readings: DataFrame, base: str, segment_deliveries: int = SEGMEN
     return log.read()
 
 
+def _state_stores(readings: DataFrame) -> int:
+    hours = readings.groupBy(period_number("ingestion_time", HOUR)).count()
+    wanted = hours.agg(F.zeroifnull(F.max("count"))).first()[0] // ROWS_PER_STORE + 1
+    return min(wanted, int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _deliver_hourly(readings: DataFrame, silver: AppendTable) -> Iterator[dict]:
     """Write all hours out of sight in one pass, and append them one at a time."""
     waiting = silver.folder.fresh("_waiting-")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tachoflow.functions.time import HOUR, floor_time
 from tachoflow.operators.metrics import METRICS, Metric, aggregates, per_window
-from tachoflow.session import concurrently, new_workspace
+from tachoflow.session import LISTING_SETTINGS, concurrently, new_workspace
 from tachoflow.sinks.gold import GoldTables
 from tachoflow.sinks.views import ReportingSchema, unused_schema_name
 from tachoflow.sources.tables import SILVER_READINGS, read_stored_gold
@@ -24,7 +24,10 @@ def serve_reporting_session(spark: SparkSession, data_dir: str) -> DataFrame:
     gold.start_from(read_stored_gold(spark, data_dir))
     gold.create()
 
-    reporting = ReportingSchema(spark.newSession(), unused_schema_name("reporting"), f"{base}/warehouse")
+    session = spark.newSession()
+    for name, value in LISTING_SETTINGS.items():
+        session.conf.set(name, value)
+    reporting = ReportingSchema(session, unused_schema_name("reporting"), f"{base}/warehouse")
     reporting.publish_gold(f"{base}/gold")
     hourly_totals(reporting).write.parquet(f"{base}/totals/stage=before")
 

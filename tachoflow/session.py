@@ -18,8 +18,12 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 # Unlike the default INT96, this encoding has min/max statistics, so time filters skip row groups.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Listing some weeks of hourly folders directly is faster than starting a job with a task for each.
+LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
+
 SESSION_SETTINGS = {
     **PARQUET_SETTINGS,
+    **LISTING_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -102,6 +106,8 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Submit independent Spark actions at once, in the caller's job group, so that they share the cluster."""
+    if len(items) == 1:
+        return [action(items[0])]
     with ThreadPoolExecutor(len(items)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

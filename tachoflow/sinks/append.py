@@ -74,7 +74,7 @@ class AppendTable:
         if known := next((load for load in recent if load.name == name), None):
             log.info("passed over a repeat of %s", known.path)
             return known
-        number = recent[-1].number + 1 if recent else 0
+        number = recent[-1].number + 1 if recent else segments[-1]
         segment = segments[-1] if number - segments[-1] < self._segment_loads else number
         return self._place(written, segment, number, name)
 

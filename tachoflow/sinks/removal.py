@@ -29,8 +29,12 @@ def expire(table: Layer, keep_from: date) -> None:
         return label != UNDATED and period_start(label) < (keep_from - EPOCH.date()).days * micros(DAY)
 
     if isinstance(table, AppendTable):
-        for path in table.folder.matches("segment=*/load=*/day=*"):
-            if is_expired(path.rpartition("day=")[2]):
+        loads = table.loads()
+        for load in loads:
+            days = Folder(table.spark, load.path).partition_values("day")
+            expired = [f"{load.path}/day={day}" for day in days if is_expired(day)]
+            # The newest load's folder stays even if empty, since the next load takes its number from it.
+            for path in [load.path] if len(expired) == len(days) and load != loads[-1] else expired:
                 table.remove(path)
     elif periods := set(filter(is_expired, table.locations())):
         table.drop_periods(periods)

@@ -153,10 +153,11 @@ def test_a_session_that_knows_only_the_folder_sees_every_merge_or_an_error(spark
     gold.merge(speeds(spark, (0, 3.0), (60, 4.0)))
     assert_rows(earlier_reader, [(1,), (2,)])
 
-    table = gold.tables[AVG_SPEED.table]
+    table, later_reader = gold.tables[AVG_SPEED.table], shown()
     table.clean_up()
     assert table.unused_folders() == []
-    assert_rows(shown(), [(2,), (3,), (4,)])
+    for reader in (later_reader, shown()):
+        assert_rows(reader, [(2,), (3,), (4,)])
     with pytest.raises(Exception, match="are missing|FILE_NOT_EXIST"):
         too_slow_reader.collect()
 
