@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tachoflow.llm.scratch import shuffle_tasks
-
 SUBTREE_DEPTH = 2
 MAX_DEPTH = 6
+# Subtrees are weighed many at a time, in forests of about this many grams.
+FOREST_GRAMS = 250_000
 
 
 @dataclass(frozen=True)
@@ -74,8 +74,9 @@ def weigh_grams(grams: DataFrame, depth: int) -> DataFrame:
     if not SUBTREE_DEPTH <= depth <= MAX_DEPTH:
         raise ValueError(f"the depth must be from {SUBTREE_DEPTH} to {MAX_DEPTH}")
     subtree = F.shiftright("gram", 8 * (depth - SUBTREE_DEPTH)) % (1 << 8 * SUBTREE_DEPTH)
-    forest = F.pmod(F.xxhash64(subtree), F.lit(4 * shuffle_tasks(grams.sparkSession)))
-    forests = grams.withColumn("forest", forest).groupBy("forest")
+    forest_count = max(grams.sparkSession.sparkContext.defaultParallelism, grams.count() // FOREST_GRAMS)
+    forest = F.pmod(F.xxhash64(subtree), F.lit(forest_count)).cast("int")
+    forests = grams.withColumn("forest", forest).repartitionById(forest_count, "forest").groupBy("forest")
 
     def sum_up(table: pa.Table) -> pa.Table:
         roots = [_subtree_levels(table, place, depth)[-1] for place in range(8)]
