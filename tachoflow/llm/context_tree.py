@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tachoflow.llm.blocks import by_block, with_block
+
 SUBTREE_DEPTH = 2
 MAX_DEPTH = 6
 # Subtrees are weighed many at a time, in forests of about this many grams.
@@ -75,8 +77,7 @@ def weigh_grams(grams: DataFrame, depth: int) -> DataFrame:
         raise ValueError(f"the depth must be from {SUBTREE_DEPTH} to {MAX_DEPTH}")
     subtree = F.shiftright("gram", 8 * (depth - SUBTREE_DEPTH)) % (1 << 8 * SUBTREE_DEPTH)
     forest_count = max(grams.sparkSession.sparkContext.defaultParallelism, grams.count() // FOREST_GRAMS)
-    forest = F.pmod(F.xxhash64(subtree), F.lit(forest_count)).cast("int")
-    forests = grams.withColumn("forest", forest).repartitionById(forest_count, "forest").groupBy("forest")
+    forests = by_block(with_block(grams, forest_count, subtree), forest_count)
 
     def sum_up(table: pa.Table) -> pa.Table:
         roots = [_subtree_levels(table, place, depth)[-1] for place in range(8)]

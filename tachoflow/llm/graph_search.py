@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tachoflow.llm.arrays import flat_lists
-from tachoflow.llm.neighbour_graph import BLOCK_ROWS, NeighbourGraph, Points, by_block, padded, usable_vectors
+from tachoflow.llm.blocks import by_block, with_block
+from tachoflow.llm.neighbour_graph import BLOCK_ROWS, NeighbourGraph, Points, padded, usable_vectors
 from tachoflow.llm.scratch import scratch_space
 from tachoflow.session import materialize
 
@@ -64,7 +65,7 @@ def search_graph(
 def _step(graph: NeighbourGraph, searches: DataFrame, beam: int, block_count: int) -> DataFrame:
     """Follow the links of every search's best open nodes, half a beam of them at most."""
     width, stride, schema = graph.points.width, beam // 2, searches.schema.toNullable()
-    searches = searches.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(block_count)).cast("int"))
+    searches = with_block(searches, block_count, "query_id")
     visited = searches.select("block", F.explode(F.slice("open", 1, stride)).alias("node")).distinct()
     links = visited.join(graph.links, "node")
     vectors = links.select("block", F.explode("links").alias("node")).distinct().join(graph.points.nodes, "node")

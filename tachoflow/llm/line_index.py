@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tachoflow.folder import Folder, OwnFolder
-from tachoflow.llm.scratch import shuffle_tasks
+from tachoflow.llm.blocks import shuffle_tasks
 from tachoflow.session import scoped_settings
 
 FANOUT = 3

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tachoflow.llm.arrays import Words, slices, sums
+from tachoflow.llm.blocks import by_block, with_block
 from tachoflow.llm.context_tree import weigh_grams
 from tachoflow.llm.corpus import text_bytes
 from tachoflow.llm.scratch import scratch_space
@@ -29,9 +30,7 @@ GRAMS_AT_ONCE = 1 << 20
 START, END = 0xFE, 0xFF
 
 TALLIES = pa.schema({"block": pa.int32(), "word": pa.binary(), "gram": pa.int64(), "count": pa.int64()})
-SCORES = (
-    "doc_id long, training boolean, n_tokens long, n_known long, log_counts double, n_coded long, code_bits double"
-)
+SCORES = "doc_id long, training boolean, n_tokens long, n_known long, log_counts double, n_coded long, code_bits double"
 
 
 def score_texts(docs: DataFrame, is_training: Column, depth: int = DEPTH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -51,8 +50,7 @@ def score_texts(docs: DataFrame, is_training: Column, depth: int = DEPTH, block_
     texts = docs.select(F.col("doc_id").cast("long"), training.alias("training"), text_bytes().alias("text"))
     size = texts.agg(F.zeroifnull(F.sum(F.length("text") + 32))).first()[0]
     block_count = max(spark.sparkContext.defaultParallelism, -(-size // block_bytes))
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(block_count)).cast("int"))
-    blocks = texts.repartitionById(block_count, "block").groupBy("block")
+    blocks = by_block(with_block(texts, block_count, "doc_id", "text"), block_count)
 
     def tally(block: pa.Table) -> pa.Table:
         return _tally_block(block, depth)
@@ -69,8 +67,8 @@ def score_texts(docs: DataFrame, is_training: Column, depth: int = DEPTH, block_
 
         word_answers = words.drop("count").join(vocabulary, "word")
         gram_answers = grams.drop("count").join(code, "gram")
-        answers = word_answers.unionByName(gram_answers, allowMissingColumns=True).repartitionById(block_count, "block")
-        scores = materialize(blocks.cogroup(answers.groupBy("block")).applyInArrow(score, SCORES))
+        answers = by_block(word_answers.unionByName(gram_answers, allowMissingColumns=True), block_count)
+        scores = materialize(blocks.cogroup(answers).applyInArrow(score, SCORES))
 
     log_total = F.log10(F.lit(token_count + SMOOTHING * (distinct_count + 1)))
     return scores.select(

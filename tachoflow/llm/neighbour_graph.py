@@ -12,10 +12,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tachoflow.llm.arrays import cut_lists, flat_lists, is_first, owners
+from tachoflow.llm.blocks import by_block, with_block
 from tachoflow.llm.numbering import number_rows
 from tachoflow.llm.scratch import scratch_space
 from tachoflow.session import materialize
@@ -118,11 +119,6 @@ def build_graph(vectors: DataFrame, degree: int = DEGREE, max_passes: int = MAX_
     return NeighbourGraph(points, linked, circle_size + FAR_LINKS)
 
 
-def by_block(rows: DataFrame, block_count: int) -> GroupedData:
-    """The rows grouped by `block`, with a task for each. Naming the columns anew lets related rows cogroup."""
-    return rows.toDF(*rows.columns).repartitionById(block_count, "block").groupBy("block")
-
-
 def padded(lists: pa.ChunkedArray | pa.Array, width: int, filler: int = 0) -> np.ndarray:
     """A list column as a matrix."""
     values, bounds = flat_lists(lists)
@@ -151,8 +147,7 @@ def _circles(lists: DataFrame, size: int) -> DataFrame:
 def _descend(points: Points, circles: DataFrame, lists: DataFrame, degree: int) -> DataFrame:
     """The neighbour lists after the members of all circles have met."""
     width, block_count = points.width, points.block_count(points.count, 2 * degree + 1)
-    block = (F.col("node") % block_count).cast("int")
-    circles = circles.withColumn("block", block)
+    circles = with_block(circles, block_count, "node")
     to_beat = lists.select("node", F.get("scores", degree - 1).alias("to_beat"))
     needed = circles.select("block", F.explode("members").alias("node")).distinct()
     members = needed.join(points.nodes, "node").join(to_beat, "node", "left")
@@ -168,7 +163,7 @@ def _descend(points: Points, circles: DataFrame, lists: DataFrame, degree: int)
 
     offers = by_block(circles, block_count).cogroup(by_block(members, block_count)).applyInArrow(meet, LISTS)
     both = lists.withColumn("is_offer", F.lit(False)).unionByName(offers.withColumn("is_offer", F.lit(True)))
-    return by_block(both.drop("fresh").withColumn("block", block), block_count).applyInArrow(merge, LISTS)
+    return by_block(with_block(both.drop("fresh"), block_count, "node"), block_count).applyInArrow(merge, LISTS)
 
 
 def _meet(circles: pa.Table, members: pa.Table, width: int, degree: int) -> pa.Table:

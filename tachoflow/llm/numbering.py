@@ -4,21 +4,22 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tachoflow.llm.scratch import shuffle_tasks
+from tachoflow.llm.blocks import shuffle_tasks
 
 RANGES_PER_TASK = 4
-MAX_SKETCH_ACCURACY = 100_000
+SAMPLED_KEYS_PER_PART = 20
 
 
 def number_rows(rows: DataFrame, key: Column, tie: Column) -> tuple[DataFrame, int]:
     """Add `number`, from 0 in the order of the key and then of a hash of `tie`, and count the rows.
 
     Quantiles cut the keys, which are integers and never null, into ranges; a key that fills several is cut
-    further by the hash. Only the ranges' sizes are collected, and their count follows from the number of
-    shuffle tasks. The rows are read three times, so they must be the same every time.
+    further by the hash. Where the cuts fall changes no number. What is collected follows from the number of
+    shuffle tasks alone. The keys are read several times, so the rows must be the same every time.
     """
     cuts = quantiles(rows, key, RANGES_PER_TASK * shuffle_tasks(rows.sparkSession))
     tie_hash = F.shiftrightunsigned(F.xxhash64(tie), 1)
@@ -35,10 +36,10 @@ def number_rows(rows: DataFrame, key: Column, tie: Column) -> tuple[DataFrame, i
 
 
 def quantiles(rows: DataFrame, key: Column, parts: int) -> list[int]:
-    """Keys that cut the rows into about equal parts, in order; none if there are no rows or just one part."""
-    shares = F.from_json(F.lit(json.dumps([part / parts for part in range(1, parts)])), "array<double>")
-    cuts = rows.agg(F.percentile_approx(key, shares, min(20 * parts, MAX_SKETCH_ACCURACY))).first()[0]
-    return sorted(cuts or [])
+    """Keys that cut the rows into about equal parts, in order, from a bounded sample; none if there are no rows."""
+    share = min(SAMPLED_KEYS_PER_PART * parts / max(rows.count(), 1), 1.0)
+    keys = np.sort(rows.select(key).sample(share, seed=0).toArrow()[0])
+    return keys[np.arange(1, parts) * len(keys) // parts].tolist() if len(keys) else []
 
 
 def long_array(values: Sequence[int]) -> Column:

@@ -34,8 +34,3 @@ def scratch_space(spark: SparkSession, name: str) -> Iterator[Scratch]:
             yield Scratch(folder)
     finally:
         folder.discard()
-
-
-def shuffle_tasks(spark: SparkSession) -> int:
-    """Into how many tasks the session cuts a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
