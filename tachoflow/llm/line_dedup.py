@@ -22,9 +22,9 @@ DOCUMENT = ["id", "text_hash"]
 
 
 def drop_common_lines(
-    docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS, batches: int = BATCHES
+    docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS, batches: int = BATCHES, counted: bool = True
 ) -> DataFrame:
-    """Take the common lines out of each `text`, and add `n_lines`, counted before, and `n_dropped`.
+    """Take the common lines out of each `text`, and correct `n_chars` if there is such a column.
 
     Lines end at a line feed; a null or empty text is one empty line. A line's key is the line without ASCII
     white space at its ends and with A-Z in lower case. A key of at least `min_chars` code points that at least
@@ -35,6 +35,7 @@ def drop_common_lines(
 
     Args:
         batches: in how many ranges of ids the documents enter the index. The result does not depend on it.
+        counted: whether to add `n_lines`, counted before, and `n_dropped`, in place of columns of those names.
     """
     with scratch_space(docs.sparkSession, "line-dedup") as scratch:
         lines = scratch.store(line_hashes(docs, min_chars))
@@ -43,7 +44,7 @@ def drop_common_lines(
             # With the largest ids first, a line that has become common never enters a run again.
             for first, end in reversed(list(pairwise([*firsts, -LEAST_ID]))):
                 index.add(lines.where(F.col("id").between(first, end - 1)))
-            return remove_lines(docs, lines, scratch.store(index.common_lines()))
+            return remove_lines(docs, lines, scratch.store(index.common_lines()), counted)
 
 
 def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -54,7 +55,7 @@ def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     return lines.select(*DOCUMENT, "line", F.unhex(F.md5(lower_ascii(F.col("key")))).alias("hash"))
 
 
-def remove_lines(docs: DataFrame, lines: DataFrame, common: DataFrame) -> DataFrame:
+def remove_lines(docs: DataFrame, lines: DataFrame, common: DataFrame, counted: bool = True) -> DataFrame:
     """Rewrite the documents as `drop_common_lines` does, given their `line_hashes` and an index's common lines."""
     unwanted = join_facts(lines, common, ["hash"], "inner").where(F.col("id") != F.col("keeper"))
     drops = materialize(unwanted.groupBy(*DOCUMENT).agg(F.collect_set("line").alias("dropped")))
@@ -62,10 +63,11 @@ def remove_lines(docs: DataFrame, lines: DataFrame, common: DataFrame) -> DataFr
     rows = boxed(docs, id_or_least().alias("id"), F.xxhash64("text").alias("text_hash")).join(drops, DOCUMENT, "left")
     rows = with_computed(rows, "lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    shortened = F.array_join(F.transform(kept, lambda line: F.get("lines", line)), "\n")
-    return unboxed(
-        rows,
-        text=F.coalesce(shortened, "row.text"),
-        n_lines=F.size("lines").cast("long"),
-        n_dropped=F.zeroifnull(F.array_size("dropped")).cast("long"),
-    )
+    rows = rows.withColumn("shortened", F.array_join(F.transform(kept, lambda line: F.get("lines", line)), "\n"))
+    changes = {"text": F.coalesce("shortened", "row.text")}
+    if "n_chars" in docs.columns:
+        changes["n_chars"] = F.coalesce(F.length("shortened"), "row.n_chars")
+    if counted:
+        changes["n_lines"] = F.size("lines").cast("long")
+        changes["n_dropped"] = F.zeroifnull(F.array_size("dropped")).cast("long")
+    return unboxed(rows, **changes)
