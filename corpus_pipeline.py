@@ -6,9 +6,8 @@ stage's operator says, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tachoflow.llm.corpus import BENCHMARK, DOCUMENTS, boxed, unboxed
+from tachoflow.llm.corpus import BENCHMARK, DOCUMENTS
 from tachoflow.llm.decontamination import drop_contaminated
 from tachoflow.llm.jobs import quality_rules, training_pieces
 from tachoflow.llm.line_dedup import drop_common_lines
@@ -26,11 +25,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take boilerplate lines out of the texts, and correct `n_chars`. A document that loses all lines stays, empty."""
-    shortened = drop_common_lines(boxed(docs, "doc_id", "text"))
-    changes = {"text": F.col("text")}
-    if "n_chars" in docs.columns:
-        changes["n_chars"] = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    return unboxed(shortened, **changes)
+    return drop_common_lines(docs, counted=False)
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
