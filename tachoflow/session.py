@@ -1,6 +1,7 @@
 """The Spark session, its shared scratch folder, and ways to hold intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -33,6 +34,10 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each setting that is scoped just now: its values, from the innermost to the session's own.
+_SCOPED: dict[tuple[SparkSession, str], list[str | None]] = {}
+_SCOPING = threading.Lock()
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -90,18 +95,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block, and leave the session as it was afterwards."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply SQL settings inside the block. Once the blocks of all threads have ended, the session is as it was."""
+    with _SCOPING:
+        for name, value in settings.items():
+            _SCOPED.setdefault((spark, name), [spark.conf.get(name, None)]).insert(0, value)
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _SCOPING:
+            for name, value in settings.items():
+                values = _SCOPED[spark, name]
+                values.remove(value)
+                if values[0] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, values[0])
+                if len(values) == 1:
+                    del _SCOPED[spark, name]
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:

@@ -17,7 +17,7 @@ from tachoflow.functions.time import DAY, HOUR, period_label, utc_midnight
 from tachoflow.operators.skew import broadcast_bytes, row_bytes
 from tachoflow.operators.upsert import upsert
 from tachoflow.schemas import conform
-from tachoflow.session import cached, few_rows
+from tachoflow.session import cached, few_rows, scoped_settings
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +25,8 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 # A task writes a file for each period that it has rows of. Up to this many are not worth another shuffle.
 FEW_PERIODS = 4
+# A small period costs a file however few its bytes, so many of them are spread over all cores.
+SPREAD_PERIODS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
 
 @dataclass(frozen=True)
@@ -178,9 +180,10 @@ class SnapshotTable:
         """Write new period folders. Regrouping gathers each period in few large files, and splits a large one."""
         target = self.folder.fresh("data/write=w")
         labelled = conform(rows, self.schema).withColumn("period", self._period)
-        if regroup and self._has_periods:
+        if regroup := regroup and self._has_periods:
             labelled = labelled.hint("rebalance", "period")
-        labelled.write.partitionBy("period").parquet(target.path)
+        with scoped_settings(rows.sparkSession, SPREAD_PERIODS if regroup else {}):
+            labelled.write.partitionBy("period").parquet(target.path)
         self._claim(target)
         return {period: self._claim(target / f"period={period}") for period in target.partition_values("period")}
 

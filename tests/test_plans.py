@@ -1,6 +1,7 @@
 """What the physical plans must and must not contain for the jobs to hold up on large tables."""
 
 import re
+from contextlib import ExitStack
 from unittest.mock import Mock
 
 import pytest
@@ -115,6 +116,16 @@ def test_readings_are_ordered_within_slices_only(spark, data_dir, finely_cut, pl
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
 
 
+def test_settings_are_restored_even_if_their_scopes_overlap(spark):
+    name = "spark.tachoflow.example"
+    first, second = scoped_settings(spark, {name: "1"}), scoped_settings(spark, {name: "2"})
+    with ExitStack() as outlasting:
+        with first:
+            outlasting.enter_context(second)
+        assert spark.conf.get(name) == "2"
+    assert spark.conf.get(name, None) is None
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"
