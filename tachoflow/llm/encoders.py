@@ -49,7 +49,7 @@ ENDS_WORD = bytes(byte in b" \n,." for byte in range(256))
 # The last byte but one of every white space character beyond ASCII.
 IN_WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0x9A, 0xA0, 0x80, 0x81])
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 REMEMBERED_WORD_BYTES = 40
 WORDS_PER_CALL = 256
 
