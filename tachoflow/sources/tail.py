@@ -46,6 +46,6 @@ class Tail:
         return len(self.table.folder.matches(f"{self.table.pattern(self._first_segment.read())}/*/*/*.parquet"))
 
     def rows_since(self, time: datetime) -> int:
-        """How many rows were written after this time, and so wait behind a batch that began then."""
+        """How many rows were written after this time, and so wait behind a batch that was planned then."""
         loads = self.table.loads(self._first_segment.read())
         return self.table.read(loads).where(F.col("_metadata.file_modification_time") > time).count() if loads else 0

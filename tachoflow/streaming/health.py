@@ -1,7 +1,7 @@
 """What each micro-batch took in, how long it ran and how much state it left, as rows."""
 
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +33,12 @@ def watermark_of(progress: StreamingQueryProgress) -> int | None:
     return (parse_micros(text) or None) if text else None
 
 
+def planned_at(progress: StreamingQueryProgress) -> datetime:
+    """When a batch had chosen its input. It may still have taken files that were written after it began."""
+    planning = progress.durationMs["triggerExecution"] - progress.durationMs.get("addBatch", 0)
+    return datetime.fromisoformat(progress.timestamp) + timedelta(milliseconds=planning)
+
+
 class HealthLog:
     """Gathers the progress reports of running streams. Spark keeps only the last hundred, so poll often."""
 

@@ -4,7 +4,7 @@ import operator
 from collections.abc import Callable, Collection, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -25,7 +25,7 @@ from tachoflow.sinks.gold import GoldTables
 from tachoflow.sinks.views import ReportingSchema
 from tachoflow.sources.hub import Hub
 from tachoflow.sources.tail import Tail
-from tachoflow.streaming.health import BATCH_HEALTH, HealthLog
+from tachoflow.streaming.health import BATCH_HEALTH, HealthLog, planned_at
 from tachoflow.streaming.layers import (
     SILVER_STREAM,
     gold_stream_name,
@@ -238,8 +238,8 @@ class Pipeline:
                 self.spark.streams.awaitAnyTermination(report_every.total_seconds())
                 self.spark.streams.resetTerminated()
                 for (tail, _), query in zip(steps, queries, strict=True):
-                    began = query.lastProgress and datetime.fromisoformat(query.lastProgress.timestamp)
-                    log.poll([query], backlog_rows=tail.rows_since(began) if tail and began else None)
+                    if progress := query.lastProgress:
+                        log.poll([query], backlog_rows=tail.rows_since(planned_at(progress)) if tail else None)
                 self.health.append(log.drain())
             for query in queries:
                 if failure := query.exception():
