@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tachoflow.llm.scratch import Scratch
+from tachoflow.operators.skew import join_facts
 
 
 def component_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Each linked `node` but the least of its component, with that least one as its `root`.
 
     The links are rows of a `node` and a smaller `root`. Passes grow with the logarithm of a component's size,
-    and never add links. A node's links are only ever aggregated or joined, not gathered in a list.
+    and never add links. A node may have any share of them: they are aggregated, or joined in many tasks.
     """
     links = scratch.store(links.distinct())
     while not _are_stars(links):
-        links = scratch.store(_small_star(_large_star(links)))
+        links = scratch.store(_small_star(scratch.store(_large_star(links))))
     return links
 
 
@@ -24,14 +25,15 @@ def _least_roots(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link on from its root to the least neighbour of that root."""
-    onward = links.join(_least_roots(links).withColumnRenamed("node", "root"), "root", "left")
+    onward = join_facts(links, _least_roots(links).withColumnRenamed("node", "root"), ["root"])
     return onward.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its roots, to the least of those roots."""
     follower = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(_least_roots(links), "node").select(follower, "least").toDF("node", "root").distinct()
+    led = join_facts(links, _least_roots(links), ["node"], "inner")
+    return led.select(follower, "least").toDF("node", "root").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

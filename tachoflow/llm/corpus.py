@@ -58,8 +58,13 @@ def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*(own | {name: value.alias(name) for name, value in results.items()}).values())
 
 
-def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose `doc_id` is not among the unwanted ones. Texts stay in place if those ids measure small."""
-    marks = unwanted.select(id_or_least().alias("id"), F.lit(True).alias("unwanted")).distinct()
+def split_documents(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `doc_id` is listed, and the others. Texts stay in place if the listed ids measure small."""
+    marks = listed.select(id_or_least().alias("id"), F.lit(True).alias("listed")).distinct()
     marked = join_facts(boxed(docs, id_or_least().alias("id")), marks, ["id"])
-    return unboxed(marked.where(F.col("unwanted").isNull()))
+    return unboxed(marked.where("listed")), unboxed(marked.where(F.col("listed").isNull()))
+
+
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose `doc_id` is not among the unwanted ones."""
+    return split_documents(docs, unwanted)[1]

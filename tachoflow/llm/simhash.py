@@ -11,7 +11,7 @@ from xxhash import xxh64_digest
 
 from tachoflow.llm.arrays import Words, slices
 from tachoflow.llm.components import component_roots
-from tachoflow.llm.corpus import text_bytes, without_documents
+from tachoflow.llm.corpus import split_documents, text_bytes, without_documents
 from tachoflow.llm.hamming import BITS, link_fingerprints
 from tachoflow.llm.scratch import scratch_space
 from tachoflow.operators.skew import join_facts
@@ -58,9 +58,10 @@ def group_near_duplicates(
         roots = component_roots(link_fingerprints(distinct.select("fingerprint"), max_distance, scratch), scratch)
 
         rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+        rooted = scratch.store(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
         groups = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"), F.sum("copies").alias("size"))
-        shared = scratch.store(rooted.join(groups.where("size > 1"), "root").select("fingerprint", "component_id"))
+        members = join_facts(rooted, scratch.store(groups.where("size > 1").drop("size")), ["root"], "inner")
+        shared = scratch.store(members.select("fingerprint", "component_id"))
         component_id = F.coalesce("component_id", "doc_id").alias("component_id")
         return materialize(join_facts(rows, shared, ["fingerprint"]).select("doc_id", "fingerprint", component_id))
 
@@ -70,13 +71,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each group of near duplicates, the document with the smallest id.
 
-    Rows of one id stay or go together, except that one row stands for all that also repeat its text.
+    Rows of one id stay or go together, except that one row stands for all that also repeat its text. Only the
+    texts of such repeated ids are shuffled to compare them.
     """
     groups = group_near_duplicates(docs, shingle_words, max_distance)
     is_least = F.col("doc_id").eqNullSafe(F.col("component_id"))
     kept = without_documents(docs, groups.where(~is_least))
-    repeats = groups.where(is_least).groupBy("doc_id", "fingerprint").count().where("count > 1")
-    return kept.dropDuplicates(["doc_id", "text"]) if repeats.count() else kept
+    repeats = materialize(groups.where(is_least).groupBy("doc_id", "fingerprint").count().where("count > 1"))
+    if not repeats.count():
+        return kept
+    repeated, single = split_documents(kept, repeats)
+    return single.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _simhash(data: bytes, starts: np.ndarray, shingle_words: int) -> int:

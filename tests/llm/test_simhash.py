@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tachoflow.llm import hamming
-from tachoflow.llm.components import component_roots
+from tachoflow.llm.components import _large_star, component_roots
 from tachoflow.llm.hamming import link_fingerprints
 from tachoflow.llm.jobs import near_duplicate_groups
 from tachoflow.llm.scratch import scratch_space
 from tachoflow.llm.simhash import drop_near_duplicates, group_near_duplicates
+from tachoflow.session import scoped_settings
 from tests.compare import assert_rows
 from tests.llm.samples import ODD_DOCS, documents, prose, words_of
 
@@ -92,6 +93,21 @@ def test_a_long_chain_and_a_large_star_are_each_one_component(spark):
         assert_rows(component_roots(links, scratch).groupBy("root").count(), [(0, 199), (1000, 2000)])
 
 
+def test_a_root_with_a_third_of_all_links_is_spread_over_tasks(spark, finely_cut):
+    node = F.col("id")
+    root = F.when(node % 3 == 0, 1).otherwise(node - 1)
+    links = spark.range(1, 30_001, numPartitions=32).select(node.alias("node"), root.alias("root"))
+    large_cluster = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with scoped_settings(spark, large_cluster):
+        moved = _large_star(links).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(moved) == 30_000 and (moved["root"] == 0).sum() == 10_002
+    assert moved["task"].value_counts().max() < 3000
+
+
 def test_odd_rows_and_near_copies(spark, finely_cut):
     original = prose(9, 1500)
     docs = [*ODD_DOCS, (30, original), (31, f"{original} more"), (32, original.replace("ta", "TA")), (None, original)]
@@ -107,6 +123,14 @@ def test_the_smallest_id_of_a_group_stays_once(spark):
     assert_rows(kept, documents(spark, [doc for doc in ODD_DOCS[:9] if doc[0] not in (2, 3, 8)]))
 
 
+def test_a_repeated_row_does_not_shuffle_the_other_texts(spark):
+    single = [(doc_id, prose(doc_id, 50)) for doc_id in random.Random(4).sample(range(1, 1000), 40)]
+    repeated = [(0, prose(0, 50)), (None, prose(1000, 50))]
+    kept = drop_near_duplicates(documents(spark, [*single, *repeated * 3])).select("doc_id", "text")
+    assert_rows(kept, single + repeated)
+    assert [tuple(row) for row in kept.collect() if row["doc_id"]] == single
+
+
 def test_job_groups_the_sample_documents(spark, data_root):
     stored = pq.read_table(data_root / "sf0.001/documents.parquet").to_pydict()
     expected = expected_groups(zip(stored["doc_id"], stored["text"], strict=True))
