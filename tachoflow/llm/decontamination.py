@@ -67,7 +67,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         hits = join_facts(passages.select("passage", F.inline("seeds")), item_seeds, ["seed"], "inner")
         alignments = hits.select("passage", "item", (F.col("item_place") - F.col("place")).alias("shift")).distinct()
         item_words = items.select("item", "item_id", F.col("words").alias("item_words"))
-        return materialize(_verify(alignments.join(passages.drop("seeds"), "passage").join(item_words, "item")))
+        aligned = scratch.store(alignments).join(passages.drop("seeds"), "passage")
+        return materialize(_verify(join_facts(aligned, item_words, ["item"], "inner")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
