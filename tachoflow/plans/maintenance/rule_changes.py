@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tachoflow.functions.time import utc_day
 from tachoflow.functions.validity import is_valid
-from tachoflow.operators.curate import GOLD_PRECEDENCE, first_per_reading
-from tachoflow.operators.metrics import METRICS, per_window, side_by_side
+from tachoflow.operators.curate import GOLD_PRECEDENCE
+from tachoflow.operators.metrics import METRICS, aggregates, per_window
 from tachoflow.rules import DEFAULT_RULES, Rules
+from tachoflow.schemas import READING_KEY, WINDOW_KEY
 from tachoflow.sources.tables import BRONZE_READINGS
 
 WITH_STANDING_AND_COLD = replace(DEFAULT_RULES, speed_above=-1, temp_from=0)
@@ -31,13 +32,17 @@ def changed_windows(bronze: DataFrame, proposed: Rules, current: Rules = DEFAULT
     if proposed.window != current.window:
         raise ValueError("windows of different lengths cannot be compared")
 
-    def gold(rules: Rules, prefix: str) -> DataFrame:
-        measures = [metric.aggregate().alias(f"{prefix}_{metric.column}") for metric in METRICS]
-        return per_window(first_per_reading(bronze.where(is_valid(rules)), GOLD_PRECEDENCE), measures, rules.window)
-
+    sides = {"old": current, "new": proposed}
+    gold = per_window(_standing_copies(bronze, sides), aggregates(), current.window, keys=["vehicle_id", "side"])
+    of_each_side = [
+        F.max(F.when(F.col("side") == side, F.col(metric.column))).alias(f"{side}_{metric.column}")
+        for side in sides
+        for metric in METRICS
+    ]
     differs = reduce(operator.or_, [F.col(f"old_{m.column}") != F.col(f"new_{m.column}") for m in METRICS])
     return (
-        side_by_side([gold(current, "old"), gold(proposed, "new")])
+        gold.groupBy(*WINDOW_KEY)
+        .agg(*of_each_side)
         .groupBy(utc_day("window_start").alias("event_day"))
         .agg(
             F.count_if(F.isnull("old_event_count")).alias("added_windows"),
@@ -47,3 +52,12 @@ def changed_windows(bronze: DataFrame, proposed: Rules, current: Rules = DEFAULT
             F.avg(F.col("new_avg_speed") - F.col("old_avg_speed")).alias("avg_speed_shift"),
         )
     )
+
+
+def _standing_copies(bronze: DataFrame, sides: dict[str, Rules]) -> DataFrame:
+    """Per reading and `side`, the copy that stands under that side's limits. All share one scan and one shuffle."""
+    is_valid_on = {side: is_valid(rules) for side, rules in sides.items()}
+    standing = [F.min(F.when(valid, F.struct(*GOLD_PRECEDENCE))).alias(side) for side, valid in is_valid_on.items()]
+    readings = bronze.where(reduce(operator.or_, is_valid_on.values())).groupBy(*READING_KEY).agg(*standing)
+    copies = readings.unpivot(READING_KEY, list(sides), "side", "copy").where(F.col("copy").isNotNull())
+    return copies.select("side", *READING_KEY, "copy.*")

@@ -57,28 +57,33 @@ def funnel(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """
     rule = broken_rule(rules)
     is_unreadable = F.coalesce(*[F.when(F.col(name).isNotNull(), False) for name in READING.names], F.lit(True))
-    is_standing = F.col("speed_kmph") == 0
-    hours = bronze.groupBy(floor_time("ingestion_time", HOUR).alias("load_hour")).agg(
-        F.count("*").alias("total_rows"),
-        F.count_if(is_unreadable).alias("unreadable_rows"),
-        F.count_if((rule == "incomplete") & ~is_unreadable).alias("incomplete_rows"),
-        F.count_if((rule == "speed") & is_standing).alias("standing_rows"),
-        F.count_if((rule == "speed") & ~is_standing).alias("bad_speed_rows"),
-        F.count_if(rule == "temperature").alias("bad_temp_rows"),
-        F.count_if(rule.isNull()).alias("valid_rows"),
+    faults = {
+        "unreadable": is_unreadable,
+        "incomplete": rule == "incomplete",
+        "standing": (rule == "speed") & (F.col("speed_kmph") == 0),
+        "bad_speed": rule == "speed",
+        "bad_temp": rule == "temperature",
+    }
+    classed = bronze.select(
+        "ingestion_time",
+        floor_time("ingestion_time", HOUR).alias("hour"),
+        F.coalesce(*[F.when(applies, fault) for fault, applies in faults.items()], F.lit("valid")).alias("kind"),
+        *[F.when(rule.isNull(), F.col(name)).alias(name) for name in READING_KEY],
     )
-    first_loads = (
-        bronze.where(is_valid(rules))
-        .groupBy(*READING_KEY)
-        .agg(floor_time(F.min("ingestion_time"), HOUR).alias("load_hour"))
-        .groupBy("load_hour")
-        .count()
+    # One scan gives both a tally per hour and kind, and a row per valid reading with its first load.
+    tallies = classed.groupingSets([["hour", "kind"], READING_KEY], "hour", "kind", *READING_KEY).agg(
+        F.count("*").alias("rows"), F.min("ingestion_time").alias("first_load")
     )
-    accepted = F.zeroifnull("count")
-    return (
-        hours.join(first_loads, "load_hour", "left")
-        .withColumns({"repeated_rows": F.col("valid_rows") - accepted, "accepted_rows": accepted})
-        .drop("valid_rows", "count")
+
+    def rows_of(*kinds: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("kind").isin(*kinds), F.col("rows"))))
+
+    accepted = F.count("vehicle_id")
+    return tallies.groupBy(floor_time("first_load", HOUR).alias("load_hour")).agg(
+        rows_of(*faults, "valid").alias("total_rows"),
+        *[rows_of(fault).alias(f"{fault}_rows") for fault in faults],
+        (rows_of("valid") - accepted).alias("repeated_rows"),
+        accepted.alias("accepted_rows"),
     )
 
 

@@ -1,11 +1,10 @@
 """The fleet as a whole: who is in it, and how much of it is in use at once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tachoflow.functions.geo import CELL, grid_cell, has_position
 from tachoflow.functions.time import HOUR, MINUTE, floor_time, micros, period_number, utc_day
-from tachoflow.operators.metrics import side_by_side
 from tachoflow.operators.timeline import Timeline, total_before, with_sessions
 from tachoflow.rules import DEFAULT_RULES, Rules
 from tachoflow.session import materialize
@@ -19,19 +18,23 @@ def vehicle_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_profiles(silver: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     """One row per vehicle. Its main gateway and home cell are those with most of its readings, the least on a tie."""
-    days = silver.groupBy("vehicle_id", utc_day("event_time")).agg(
-        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count("*").alias("readings")
+    cell = F.when(has_position(), F.struct(*grid_cell(cells_per_degree)))
+    readings = silver.withColumns({"day": utc_day("event_time"), "cell": cell})
+    facets = ["day", "producer_id", "cell"]
+    tallies = readings.groupingSets([["vehicle_id", facet] for facet in facets], "vehicle_id", *facets).agg(
+        F.min("event_time").alias("first"),
+        F.max("event_time").alias("last"),
+        F.count("*").alias("readings"),
+        (F.grouping("day") == 0).alias("is_day"),
     )
-    service = days.groupBy("vehicle_id").agg(
+    return tallies.groupBy("vehicle_id").agg(
         F.min("first").alias("first_seen"),
         F.max("last").alias("last_seen"),
-        F.count("*").alias("active_days"),
-        F.sum("readings").alias("reading_count"),
+        F.count_if("is_day").alias("active_days"),
+        F.sum(F.when(F.col("is_day"), F.col("readings"))).alias("reading_count"),
+        _most_common("producer_id").alias("main_producer_id"),
+        *[_most_common("cell")[axis].alias(f"home_{axis}") for axis in CELL],
     )
-    gateways = _most_common(silver.select("vehicle_id", "producer_id").dropna())
-    homes = _most_common(silver.where(has_position()).select("vehicle_id", *grid_cell(cells_per_degree)))
-    names = {"producer_id": "main_producer_id", **{cell: f"home_{cell}" for cell in CELL}}
-    return side_by_side([service, gateways, homes], ["vehicle_id"]).withColumnsRenamed(names)
 
 
 def fleet_peak_use(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +69,6 @@ def hourly_peaks(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def _most_common(rows: DataFrame) -> DataFrame:
-    """Per vehicle, the values of the other columns that occur together most often."""
-    values = [name for name in rows.columns if name != "vehicle_id"]
-    leader = F.min(F.struct(-F.col("count"), *values)).alias("leader")
-    leaders = rows.groupBy(*rows.columns).count().groupBy("vehicle_id").agg(leader)
-    return leaders.select("vehicle_id", *[f"leader.{name}" for name in values])
+def _most_common(facet: str) -> Column:
+    """Aggregate: the value with the most readings, the least on a tie; null only if there is no value."""
+    return F.min(F.when(F.col(facet).isNotNull(), F.struct(-F.col("readings"), facet)))[facet]

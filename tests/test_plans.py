@@ -51,6 +51,12 @@ def test_all_gold_metrics_share_one_narrow_scan_and_one_shuffle(spark, data_dir,
     assert "partial_avg" in plan and shuffles(plan) == 1
 
 
+@pytest.mark.parametrize("name", ["vehicle_dimension", "rule_change_impact", "curation_funnel"])
+def test_a_report_with_several_groupings_scans_its_table_once(spark, data_dir, plan_of, name):
+    plan = plan_of(all_jobs()[name](spark, data_dir))
+    assert plan.count("ReadSchema") == 1 and "Join" not in plan
+
+
 def test_a_body_is_parsed_once_however_many_filters_follow(spark, data_dir, plan_of):
     assert plan_of(all_jobs()["hub_to_gold_batch"](spark, data_dir)).count('{"frame_mark":') == 1
 
