@@ -49,7 +49,10 @@ ENDS_WORD = bytes(byte in b" \n,." for byte in range(256))
 # The last byte but one of every white space character beyond ASCII.
 IN_WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0x9A, 0xA0, 0x80, 0x81])
 
+# As columns, words and their tokens take a fraction of the memory that Python objects would.
+ENCODED_WORDS = pa.schema({"word": pa.large_binary(), "tokens": pa.large_binary()})
 REMEMBERED_WORDS = 800_000
+REMEMBERED_CHUNKS = 256
 REMEMBERED_WORD_BYTES = 40
 WORDS_PER_CALL = 256
 
@@ -134,7 +137,7 @@ class JsonEncoder(Encoder):
         settings = json.loads(content)
         self.margin = 1 + max((len(token["content"]) for token in settings["added_tokens"]), default=0)
         self._splits_words = _splits_words(settings)
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = ENCODED_WORDS.empty_table()
 
     @cached_property
     def _model(self) -> tokenizers.Tokenizer:
@@ -171,27 +174,36 @@ class JsonEncoder(Encoder):
 
     def _tokens(self, words: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all words one after another, and the words' bounds among them."""
-        packed = pa.array(self._packed_tokens(np.asarray(words.dictionary).tolist()), pa.large_binary())
-        data, bounds = flat_bytes(packed.take(words.indices))
+        data, bounds = flat_bytes(self._packed_tokens(words.dictionary).take(words.indices))
         return data.view(TOKEN), bounds // TOKEN.itemsize
 
-    def _packed_tokens(self, words: list[bytes]) -> list[bytes]:
-        """The tokens of each word. New words with a stable cut at both ends are encoded many at a time."""
-        packed = list(map(self._remembered.get, words))
-        new = {place: words[place].decode() for place, tokens in enumerate(packed) if tokens is None}
+    def _packed_tokens(self, words: pa.Array) -> pa.Array:
+        """The tokens of each of some distinct words. Short new words are remembered while there is room."""
+        known = self._remembered.filter(pc.is_in(self._remembered["word"], words))
+        unknown = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        new = pa.table([unknown, self._encode_words(unknown)], schema=ENCODED_WORDS)
+        short = np.flatnonzero(pc.binary_length(unknown).to_numpy() <= REMEMBERED_WORD_BYTES)
+        if len(added := short[: REMEMBERED_WORDS - len(self._remembered)]):
+            self._remembered = pa.concat_tables([self._remembered, new.take(added)])
+            if self._remembered["word"].num_chunks > REMEMBERED_CHUNKS:
+                self._remembered = self._remembered.combine_chunks()
+        both = pa.concat_tables([known, new])
+        return both["tokens"].combine_chunks().take(pc.index_in(words, both["word"]))
+
+    def _encode_words(self, words: pa.Array) -> list[bytes]:
+        """The tokens of each word. Words with a stable cut at both ends are encoded many at a time."""
+        texts = np.asarray(words.cast(pa.large_string())).tolist()
         joinable, calls = [], []
-        for place, word in new.items():
+        for place, word in enumerate(texts):
             if self._splits_words and word[0] in " \n" and not word[-1].isspace() and _is_composed(word):
                 joinable.append(place)
             else:
                 calls.append([place])
         calls += [joinable[start : start + WORDS_PER_CALL] for start in range(0, len(joinable), WORDS_PER_CALL)]
+        packed = [b""] * len(texts)
         for places in calls:
-            for place, tokens in zip(places, self._encode_joined([new[place] for place in places]), strict=True):
+            for place, tokens in zip(places, self._encode_joined([texts[place] for place in places]), strict=True):
                 packed[place] = tokens
-        room = REMEMBERED_WORDS - len(self._remembered)
-        short = (place for place in list(new)[:room] if len(words[place]) <= REMEMBERED_WORD_BYTES)
-        self._remembered.update((words[place], packed[place]) for place in short)
         return packed
 
     def _encode_joined(self, words: list[str]) -> list[bytes]:

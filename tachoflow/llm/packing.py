@@ -26,6 +26,9 @@ CAPACITY = 4096
 PARTITION_PIECES = 50_000
 EXCHANGES = 3
 
+# Encoding needs more working memory per byte of text than other steps, so it takes less text at once.
+TEXT_BYTES_AT_ONCE = 2 << 20
+
 PLACED = "key long, number long, length long, sequence_id long, offset long, is_full boolean, gap long"
 
 log = logging.getLogger(__name__)
@@ -43,7 +46,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str | Path, end_id: int, capacity: in
     encoder = ship_encoder(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, TEXT_BYTES_AT_ONCE):
             ids, bounds = encoder().encode(batch["text"])
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             piece_bounds = bounds_of(-(-sizes // capacity))
