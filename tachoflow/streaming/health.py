@@ -55,12 +55,16 @@ class HealthLog:
     def poll(self, queries: Iterable[StreamingQuery], backlog_rows: int | None = None) -> None:
         """Note the batches finished since the last poll, with the rows still waiting if the caller knows them."""
         for query in queries:
-            for progress in query.recentProgress:
-                has_run = "addBatch" in progress.durationMs
-                if has_run and progress.batchId > self._last_batch.get(query.id, -1):
-                    self._last_batch[query.id] = progress.batchId
-                    own_state = self._own_states.pop(batch_name(progress.id, progress.batchId), {})
-                    self._records.append(_record(progress, backlog_rows) | own_state)
+            self.note(query.recentProgress, backlog_rows)
+
+    def note(self, reports: Iterable[StreamingQueryProgress], backlog_rows: int | None) -> None:
+        """Note those of these batches that are new, with the rows that waited behind them."""
+        for progress in reports:
+            has_run = "addBatch" in progress.durationMs
+            if has_run and progress.batchId > self._last_batch.get(str(progress.id), -1):
+                self._last_batch[str(progress.id)] = progress.batchId
+                own_state = self._own_states.pop(batch_name(progress.id, progress.batchId), {})
+                self._records.append(_record(progress, backlog_rows) | own_state)
 
     def drain(self) -> DataFrame:
         """One row per batch noted since the last call."""

@@ -238,8 +238,9 @@ class Pipeline:
                 self.spark.streams.awaitAnyTermination(report_every.total_seconds())
                 self.spark.streams.resetTerminated()
                 for (tail, _), query in zip(steps, queries, strict=True):
-                    if progress := query.lastProgress:
-                        log.poll([query], backlog_rows=tail.rows_since(planned_at(progress)) if tail else None)
+                    # The reports are read once, since a batch that ends during the count has another backlog.
+                    if reports := query.recentProgress:
+                        log.note(reports, tail.rows_since(planned_at(reports[-1])) if tail else None)
                 self.health.append(log.drain())
             for query in queries:
                 if failure := query.exception():

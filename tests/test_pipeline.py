@@ -17,6 +17,7 @@ from tachoflow.plans.maintenance.backfill import bronze_to_gold_backfill
 from tachoflow.schemas import ENVELOPE
 from tachoflow.sinks.append import AppendTable
 from tachoflow.sinks.views import COMBINED_VIEW
+from tachoflow.sources.tail import Tail
 from tachoflow.streaming.layers import start_bronze
 from tachoflow.streaming.runner import Runner
 from tests.compare import assert_rows
@@ -80,6 +81,33 @@ def test_layers_that_cannot_run_are_refused(spark, tmp_path, layers, reason):
         Pipeline(spark, None, str(tmp_path), layers=layers)
 
 
+def test_a_batch_that_ends_while_the_backlog_is_counted_gets_its_own_count(spark, tmp_path, monkeypatch):
+    hub = tmp_path / "hub"
+    hub.mkdir()
+    pipeline = Pipeline(spark, Hub.files(str(hub)), str(tmp_path / "base"), layers=["bronze", "silver"])
+    rows_since, deadline = Tail.rows_since, time.monotonic() + 180
+
+    def count_slowly(tail, since):
+        if not any(hub.iterdir()):
+            send(hub, 1, 2)
+            while not all(any(batch.numInputRows for batch in query.recentProgress) for query in spark.streams.active):
+                time.sleep(0.1)
+        return rows_since(tail, since)
+
+    monkeypatch.setattr(Tail, "rows_since", count_slowly)
+    service = threading.Thread(target=pipeline.run_forever, kwargs={"report_every": timedelta(seconds=1)})
+    service.start()
+    try:
+        while (noted := pipeline.health.read().where("input_rows = 2 AND backlog_rows IS NOT NULL")).isEmpty():
+            assert time.monotonic() < deadline
+            time.sleep(1)
+        assert_rows(noted.select("backlog_rows"), [(0,)])
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+        service.join()
+
+
 def test_live_streams_update_the_views_and_record_their_health_across_segments(spark, tmp_path):
     hub, deadline = tmp_path / "hub", time.monotonic() + 180
     hub.mkdir()
