@@ -1,7 +1,11 @@
 """Dealing rows into blocks that each fit the memory of a task."""
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Work on blocks is heavy for its bytes, so it may take this many times the usual number of tasks.
 TASK_FACTOR = 4
@@ -24,3 +28,15 @@ def by_block(rows: DataFrame, block_count: int) -> GroupedData:
     """
     tasks = min(block_count, TASK_FACTOR * shuffle_tasks(rows.sparkSession))
     return rows.toDF(*rows.columns).repartitionById(tasks, "block").groupBy("block")
+
+
+def join_blocks(
+    left: DataFrame,
+    right: DataFrame,
+    block_count: int,
+    join: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """What `join` makes of each block's rows on both sides. It may be a bound method, which Spark itself rejects."""
+    both = by_block(left, block_count).cogroup(by_block(right, block_count))
+    return both.applyInArrow(lambda left_rows, right_rows: join(left_rows, right_rows), schema)

@@ -1,12 +1,17 @@
 """Greedy search of a neighbour graph, for all queries at once.
 
 Each query keeps a beam of the best nodes it has seen. A step joins the best ones that are still open with their
-links, joins those with their vectors, and merges them into the beam. A search ends when no node of its beam is
+links, sends the query to the shelves that hold those nodes' vectors, and merges the scores that are good enough
+into the beam. So a candidate is moved as a number, not as a vector. A search ends when no node of its beam is
 open. Recall is then measured against brute force, and the beams are widened until it is high enough.
 """
 
 import logging
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -14,16 +19,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tachoflow.llm.arrays import flat_lists
-from tachoflow.llm.blocks import by_block, with_block
-from tachoflow.llm.neighbour_graph import BLOCK_ROWS, NeighbourGraph, Points, padded, usable_vectors
-from tachoflow.llm.scratch import scratch_space
-from tachoflow.session import materialize
+from tachoflow.llm.arrays import bounds_of, flat_lists, owners
+from tachoflow.llm.blocks import by_block, join_blocks, with_block
+from tachoflow.llm.neighbour_graph import BLOCK_ROWS, NeighbourGraph, Points, usable_vectors
+from tachoflow.llm.parcels import (
+    SMALL_BATCHES,
+    ask_for,
+    block_of,
+    consult,
+    distinct_nodes,
+    pack,
+    padded,
+    parcel_schema,
+    shelve,
+    unpack,
+)
+from tachoflow.llm.scratch import Scratch, scratch_space
+from tachoflow.session import materialize, scoped_settings
 
 BEAM = 192
 MIN_RECALL = 0.95
 PROBES = 256
 
+# A shelf holds at most this many components or links, and a block of searches follows about this many links a step.
+SHELF_NUMBERS = 1 << 22
+BLOCK_LINKS = 1 << 22
+# To give idle cores work, a block is cut into at most this many parts. Smaller ones are not worth a task.
+MOST_BLOCK_PARTS = 4
+
+CANDIDATES = parcel_schema("asker", "row", "query", "to_match", "size", "place")
+SCORED = parcel_schema("row", "node", "score")
+
 log = logging.getLogger(__name__)
 
 
@@ -40,41 +66,139 @@ def search_graph(
         beam: how many nodes a query keeps at first.
         min_recall: which share of the true nearest must be found, measured on at most `PROBES` of the queries.
     """
-    points, beam = graph.points, max(beam, 2 * (k + 1))
+    spark, points, beam = queries.sparkSession, graph.points, max(beam, 2 * (k + 1))
     asked = usable_vectors(queries).distinct().withColumnRenamed("vec_id", "query_id")
     entries = F.array_union(F.array_compact(F.array("node")), points.random_nodes(F.col("query_id"), k + 1))
     nothing_seen = F.array().cast("array<long>").alias("beam"), F.array().cast("array<double>").alias("scores")
 
-    with scratch_space(queries.sparkSession, "graph-search") as scratch:
-        located = asked.join(points.nodes, "embedding", "left")
-        searches = scratch.store(located.select("query_id", "embedding", *nothing_seen, entries.alias("open")))
-        query_count = searches.count()
+    with scratch_space(spark, "graph-search") as scratch, scoped_settings(spark, SMALL_BATCHES):
+        walk = _Walk(beam, _shelf_count(graph), np.dtype((points.node_kind, (graph.max_links,))), points.vector_kind)
+        links = scratch.store(shelve(graph.links, "links", walk.links_kind, walk.shelf_count, -1))
+        vectors = scratch.store(shelve(points.nodes, "embedding", walk.vector_kind, walk.shelf_count))
+        located = asked.join(points.nodes, "embedding", "left").withColumn("search", F.monotonically_increasing_id())
+        searches = located.select("search", "query_id", "embedding", *nothing_seen, entries.alias("open"))
+        searches = scratch.store(searches)
         while True:
-            block_count = points.block_count(query_count, beam // 2 * graph.max_links)
-            while not searches.where(F.size("open") > 0).isEmpty():
-                searches = scratch.store(_step(graph, searches, beam, block_count))
+            searches = _finish(replace(walk, beam=beam), searches, links, vectors, scratch)
             recall = _measure_recall(points, searches, k + 1)
             log.info("a beam of %d finds %.3f of the nearest", beam, recall)
             if recall >= min_recall or beam >= points.count:
                 return materialize(_rank(points, searches, k))
             beam *= 2
             more_entries = points.random_nodes(F.col("query_id") + beam, beam)
-            searches = searches.withColumn("open", F.array_union("beam", more_entries))
+            searches = scratch.store(searches.withColumn("open", F.array_union("beam", more_entries)))
 
 
-def _step(graph: NeighbourGraph, searches: DataFrame, beam: int, block_count: int) -> DataFrame:
-    """Follow the links of every search's best open nodes, half a beam of them at most."""
-    width, stride, schema = graph.points.width, beam // 2, searches.schema.toNullable()
-    searches = with_block(searches, block_count, "query_id")
-    visited = searches.select("block", F.explode(F.slice("open", 1, stride)).alias("node")).distinct()
-    links = visited.join(graph.links, "node")
-    vectors = links.select("block", F.explode("links").alias("node")).distinct().join(graph.points.nodes, "node")
-    facts = links.unionByName(vectors, allowMissingColumns=True)
+def _shelf_count(graph: NeighbourGraph) -> int:
+    """As many shelves as the graph needs, and equally many for each core."""
+    numbers = graph.points.count * max(graph.points.width, graph.max_links)
+    cores = graph.links.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(numbers / SHELF_NUMBERS / cores), 1) * cores
 
-    def advance(some_searches: pa.Table, their_facts: pa.Table) -> pa.Table:
-        return _advance(some_searches, their_facts, width, beam)
 
-    return by_block(searches, block_count).cogroup(by_block(facts, block_count)).applyInArrow(advance, schema)
+def _finish(walk: "_Walk", searches: DataFrame, links: DataFrame, vectors: DataFrame, scratch: Scratch) -> DataFrame:
+    """Step until no node is open. A search that has ended takes no part in later steps."""
+    is_open, ended = F.size("open") > 0, []
+    with scratch_space(searches.sparkSession, "graph-steps") as steps:
+        while True:
+            ended.append(searches.where(~is_open))
+            searches = searches.where(is_open)
+            if not (block_count := walk.block_count(searches)):
+                return scratch.store(reduce(lambda some, more: some.unionByName(more), ended))
+            searches = steps.store(walk.step(searches, links, vectors, block_count))
+
+
+@dataclass(frozen=True)
+class _Walk:
+    """The steps of the searches at one width of the beam. In its block, a search is known by its `row` in order."""
+
+    beam: int
+    shelf_count: int
+    links_kind: np.dtype
+    vector_kind: np.dtype
+
+    def block_count(self, searches: DataFrame) -> int:
+        """Into how many blocks to deal the searches, so that their beams, links and copied queries fit a task."""
+        strides = F.least(F.size("open"), F.lit(self.beam // 2))
+        count, visits = searches.agg(F.count("*"), F.zeroifnull(F.sum(strides))).first()
+        followed, cores = visits * self.links_kind.shape[0], searches.sparkSession.sparkContext.defaultParallelism
+        copied = min(followed, count * self.shelf_count) * self.vector_kind.shape[0]
+        load = max(count / BLOCK_ROWS, (followed + 2 * copied + 4 * count * self.beam) / BLOCK_LINKS)
+        return min(math.ceil(load / cores) * cores, math.ceil(load * MOST_BLOCK_PARTS))
+
+    def step(self, searches: DataFrame, links: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
+        """Follow the links of every search's best open nodes, half a beam of them at most."""
+        schema, searches = searches.schema.toNullable(), with_block(searches, count, "search")
+        visits = searches.select(
+            "block",
+            "search",
+            F.slice("embedding", 1, self.vector_kind.shape[0]).alias("query"),
+            F.coalesce(F.get("scores", self.beam - 1), F.lit(-math.inf)).alias("to_match"),
+            F.slice("open", 1, self.beam // 2).alias("visited"),
+        )
+        needed = by_block(visits, count).applyInArrow(lambda some: self._ask(some), parcel_schema("node", "asker"))
+        linked = consult(links, self.links_kind, self.shelf_count, needed, self._follow, parcel_schema("node", "links"))
+        candidates = join_blocks(visits, linked, count, self._propose, CANDIDATES)
+        scored = consult(vectors, self.vector_kind, self.shelf_count, candidates, self._score, SCORED)
+        return join_blocks(searches, scored, count, self._advance, schema)
+
+    def _ask(self, visits: pa.Table) -> pa.Table:
+        visited = flat_lists(visits["visited"])[0].astype(self.links_kind.base)
+        return ask_for(visited, block_of(visits), self.shelf_count)
+
+    def _follow(self, links: np.ndarray, needed: pa.RecordBatch) -> pa.Table:
+        nodes = unpack(needed, "node", self.links_kind.base)
+        return pack(unpack(needed, "asker", np.int32), node=nodes, links=links[nodes // self.shelf_count])
+
+    def _propose(self, visits: pa.Table, linked: pa.Table) -> pa.Table:
+        """Tell each shelf which searches have candidates on it, how many, and at which places."""
+        visits, links = visits.sort_by("search"), unpack(linked, "links", self.links_kind)
+        visited, bounds = flat_lists(visits["visited"])
+        found = pd.Index(unpack(linked, "node", links.dtype).astype(np.int64)).get_indexer(visited)
+        candidates = [distinct_nodes(links[found[start:end]]) for start, end in pairwise(bounds)]
+        places, shelves = np.divmod(np.concatenate(candidates), self.shelf_count)
+        own_shelves = np.split(shelves, bounds_of([len(nodes) for nodes in candidates])[1:-1])
+        sizes = np.array([np.bincount(own, minlength=self.shelf_count) for own in own_shelves], np.int32)
+        rows, asked = np.nonzero(sizes)
+        parcels = pack(
+            asked,
+            asker=np.full(len(rows), block_of(visits), np.int32),
+            row=rows.astype(np.int32),
+            query=padded(visits["query"], self.vector_kind.shape[0]).astype(np.float64)[rows],
+            to_match=visits["to_match"].to_numpy()[rows],
+            size=sizes[rows, asked],
+        )
+        return parcels.append_column("place", pack(shelves, place=places)["place"])
+
+    def _score(self, vectors: np.ndarray, candidates: pa.RecordBatch) -> pa.Table:
+        """Send back those candidates that could enter their search's beam, with their scores."""
+        places, queries = unpack(candidates, "place", self.links_kind.base), unpack(candidates, "query", np.float64)
+        bounds, scores = bounds_of(unpack(candidates, "size", np.int32)), np.empty(len(places))
+        for query, (start, end) in zip(queries.reshape(len(bounds) - 1, -1), pairwise(bounds.tolist()), strict=True):
+            scores[start:end] = vectors.take(places[start:end], axis=0) @ query
+        searches = owners(bounds)
+        good = np.flatnonzero(scores >= unpack(candidates, "to_match", np.float64)[searches])
+        askers, rows = (unpack(candidates, name, np.int32)[searches[good]] for name in ("asker", "row"))
+        return pack(askers, row=rows, node=places[good] * self.shelf_count + block_of(candidates), score=scores[good])
+
+    def _advance(self, searches: pa.Table, scored: pa.Table) -> pa.Table:
+        searches, rows, stride = searches.sort_by("search"), unpack(scored, "row", np.int32), self.beam // 2
+        offered, offered_scores = unpack(scored, "node", self.links_kind.base), unpack(scored, "score", np.float64)
+        offers = np.split(np.argsort(rows, kind="stable"), bounds_of(np.bincount(rows, minlength=len(searches)))[1:-1])
+
+        beams, beam_scores, opens = (_each(searches[name]) for name in ("beam", "scores", "open"))
+        for row, own in enumerate(offers):
+            visited, waiting = opens[row][:stride], opens[row][stride:]
+            new = own[_is_missing(offered[own], beams[row])]
+            nodes, scores = np.append(beams[row], offered[new]), np.append(beam_scores[row], offered_scores[new])
+            best = np.lexsort((nodes, -scores))[: self.beam]
+            closed = np.append(visited, beams[row][_is_missing(beams[row], waiting)])
+            unscored = np.sort(waiting[_is_missing(waiting, nodes)])
+            beams[row], beam_scores[row] = nodes[best], scores[best]
+            opens[row] = np.append(beams[row][_is_missing(beams[row], closed)], unscored)
+
+        lists = {"beam": pa.array(beams), "scores": pa.array(beam_scores), "open": pa.array(opens)}
+        return pa.table({name: searches[name] for name in ("search", "query_id", "embedding")} | lists)
 
 
 def _each(lists: pa.ChunkedArray) -> list[np.ndarray]:
@@ -82,26 +206,10 @@ def _each(lists: pa.ChunkedArray) -> list[np.ndarray]:
     return np.split(values, bounds[1:])[:-1]
 
 
-def _advance(searches: pa.Table, facts: pa.Table, width: int, beam: int) -> pa.Table:
-    linked, placed = facts.select(["node", "links"]).drop_null(), facts.select(["node", "embedding"]).drop_null()
-    links = dict(zip(linked["node"].to_numpy().tolist(), _each(linked["links"]), strict=True))
-    index, vectors = pd.Index(placed["node"].to_numpy()), padded(placed["embedding"], width)
-
-    beams, beam_scores, opens = (_each(searches[name]) for name in ("beam", "scores", "open"))
-    for row, query in enumerate(_each(searches["embedding"])):
-        visited, waiting = opens[row][: beam // 2], opens[row][beam // 2 :]
-        if len(visited):
-            new = np.setdiff1d(np.concatenate([links[node] for node in visited.tolist()]), beams[row])
-            new_scores = vectors[index.get_indexer(new), : len(query)] @ query[:width].astype(np.float64)
-            nodes, scores = np.r_[beams[row], new], np.r_[beam_scores[row], new_scores]
-            best = np.lexsort((nodes, -scores))[:beam]
-            closed = np.r_[visited, np.setdiff1d(beams[row], waiting)]
-            unscored = np.setdiff1d(waiting, nodes)
-            beams[row], beam_scores[row] = nodes[best], scores[best]
-            opens[row] = np.r_[nodes[best][~np.isin(nodes[best], closed)], unscored]
-
-    lists = {"beam": pa.array(beams), "scores": pa.array(beam_scores), "open": pa.array(opens)}
-    return pa.table({"query_id": searches["query_id"], "embedding": searches["embedding"], **lists})
+def _is_missing(nodes: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """The opposite of `np.isin`, which is slow to start on short arrays."""
+    among = np.sort(among)
+    return among.take(among.searchsorted(nodes), mode="clip") != nodes if len(among) else np.ones(len(nodes), bool)
 
 
 def _measure_recall(points: Points, searches: DataFrame, k: int) -> float:

@@ -3,23 +3,27 @@
 A neighbour of a neighbour is likely to be a neighbour too. A node's circle holds its neighbours and the nodes
 that have it as one; at first it is random. Each pass joins the circles with their members' vectors, lets the
 members of each circle meet, and gives every node the best it has met. So a vector is moved once per circle that
-it is in, at most, and not once per pair. Nothing is broadcast or collected.
+it is in, at most, and not once per pair. Circles, vectors and lists are kept and shuffled as parcels, a row for
+a block of nodes. Nothing is broadcast or collected.
 """
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
-from tachoflow.llm.arrays import cut_lists, flat_lists, is_first, owners
-from tachoflow.llm.blocks import by_block, with_block
+from tachoflow.llm.arrays import bounds_of, cut_lists, is_first
+from tachoflow.llm.blocks import join_blocks
 from tachoflow.llm.numbering import number_rows
+from tachoflow.llm.parcels import SMALL_BATCHES, Parcels, ask_for, block_of, pack, parcel_schema, shelve, unpack
 from tachoflow.llm.scratch import scratch_space
-from tachoflow.session import materialize
+from tachoflow.session import materialize, scoped_settings
 
 DEGREE = 32
 MAX_PASSES = 10
@@ -31,9 +35,12 @@ FAR_LINKS = 2
 # A task takes at most this many circles or queries, and this many components of the vectors they need.
 BLOCK_ROWS = 4096
 BLOCK_COMPONENTS = 1 << 24
-CIRCLES_AT_ONCE = 128
+CIRCLES_AT_ONCE = 16
 
-LISTS = "node long, neighbours array<long>, scores array<double>, fresh array<boolean>"
+EDGE_COLUMNS = "node", "neighbour", "score", "fresh"
+EDGES = parcel_schema(*EDGE_COLUMNS)
+# A stored row holds a whole block.
+FEW_STORED_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "8"}
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +70,17 @@ class Points:
         nodes = materialize(numbered.select(F.col("number").alias("node"), "embedding"))
         return cls(rows, nodes, count, nodes.agg(F.max(F.size("embedding"))).first()[0] or 1)
 
+    @property
+    def node_kind(self) -> np.dtype:
+        """A node's number in a parcel."""
+        return np.dtype(np.int32 if self.count < 1 << 31 else np.int64)
+
+    @property
+    def vector_kind(self) -> np.dtype:
+        """A vector in a parcel, as precise as it came."""
+        is_single = self.nodes.schema["embedding"].dataType.elementType == FloatType()
+        return np.dtype((np.float32 if is_single else np.float64, (self.width,)))
+
     def random_nodes(self, seed: Column, how_many: int) -> Column:
         """Distinct nodes that follow from the seed, one from each equal part of the numbers; all if too few."""
         parts = min(how_many, self.count)
@@ -99,105 +117,164 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 def build_graph(vectors: DataFrame, degree: int = DEGREE, max_passes: int = MAX_PASSES) -> NeighbourGraph:
     """Link every usable vector to about its `degree` nearest, and to those that chose it."""
-    points, node = Points.of(vectors), F.col("node")
+    spark, points, node = vectors.sparkSession, Points.of(vectors), F.col("node")
     circle_size = 2 * degree + 1
-    members = F.array_union(F.array(node), points.random_nodes(node, circle_size - 1))
-    circles = points.nodes.select(node, members.alias("members")).withColumn("newcomers", F.col("members"))
-    lists = points.nodes.sparkSession.createDataFrame([], LISTS).limit(0)
-
-    with scratch_space(vectors.sparkSession, "neighbour-graph") as scratch:
+    block_count = points.block_count(points.count, circle_size)
+    descent = _Descent(degree, block_count, points.node_kind, points.vector_kind)
+    members = F.array_union(F.array(node), points.random_nodes(node, circle_size - 1)).alias("members")
+
+    with scratch_space(spark, "neighbour-graph") as scratch, scoped_settings(spark, SMALL_BATCHES | FEW_STORED_ROWS):
+        shelves = scratch.store(shelve(points.nodes, "embedding", points.vector_kind, block_count))
+        circles = shelve(points.nodes.select(node, members), "members", descent.circle_kind, block_count, -1)
+        circles = scratch.store(circles).withColumn("newcomers", F.col("members"))
+        lists = shelves.select("block", *(F.lit("").cast("binary").alias(name) for name in EDGE_COLUMNS))
         for number in range(max_passes):
-            lists = scratch.store(_descend(points, circles, lists, degree))
-            circles = scratch.store(_circles(lists, circle_size))
-            replaced = lists.select(F.explode("fresh").alias("fresh")).where("fresh").count()
+            lists = scratch.store(descent.better_lists(shelves, circles, lists))
+            circles = scratch.store(descent.circles(lists))
+            replaced = lists.agg(F.zeroifnull(F.sum("replaced"))).first()[0]
             log.info("pass %d replaced %d neighbours of %d nodes", number, replaced, points.count)
             if replaced <= SETTLED_SHARE * degree * points.count:
                 break
+        circles = circles.select("members").mapInArrow(descent.circle_rows, "node long, members array<long>")
         near = F.coalesce("members", F.array(node))
         links = F.array_union(near, points.random_nodes(node, FAR_LINKS)).alias("links")
         linked = materialize(points.nodes.join(circles, "node", "left").select(node, links))
     return NeighbourGraph(points, linked, circle_size + FAR_LINKS)
 
 
-def padded(lists: pa.ChunkedArray | pa.Array, width: int, filler: int = 0) -> np.ndarray:
-    """A list column as a matrix."""
-    values, bounds = flat_lists(lists)
-    matrix = np.full((len(lists), width), filler, values.dtype)
-    matrix[np.arange(width) < np.diff(bounds)[:, None]] = values
-    return matrix
-
-
-def _circles(lists: DataFrame, size: int) -> DataFrame:
-    """Each node's `members`: itself, its neighbours and the nearest that chose it. `newcomers` just came."""
-    edges = lists.select(F.col("node").alias("chooser"), F.inline(F.arrays_zip("neighbours", "scores", "fresh")))
-    rank = F.row_number().over(Window.partitionBy("neighbours").orderBy(F.desc("scores"), "chooser"))
-    nearest = edges.withColumn("rank", rank).where(F.col("rank") < size).groupBy(F.col("neighbours").alias("node"))
-    choosers = nearest.agg(F.sort_array(F.collect_list(F.struct("rank", "chooser", "fresh"))).alias("back"))
-
-    none = F.array().cast("array<long>")
-    fresh_forth = F.filter("neighbours", lambda _, place: F.get("fresh", place))
-    fresh_back = F.filter("back", lambda edge: edge["fresh"])["chooser"]
-    members = F.array_union(F.array_prepend("neighbours", F.col("node")), F.coalesce("back.chooser", none))
-    newcomers = F.array_union(fresh_forth, F.coalesce(fresh_back, none))
-    return lists.join(choosers, "node", "left").select(
-        "node", F.slice(members, 1, size).alias("members"), newcomers.alias("newcomers")
-    )
-
-
-def _descend(points: Points, circles: DataFrame, lists: DataFrame, degree: int) -> DataFrame:
-    """The neighbour lists after the members of all circles have met."""
-    width, block_count = points.width, points.block_count(points.count, 2 * degree + 1)
-    circles = with_block(circles, block_count, "node")
-    to_beat = lists.select("node", F.get("scores", degree - 1).alias("to_beat"))
-    needed = circles.select("block", F.explode("members").alias("node")).distinct()
-    members = needed.join(points.nodes, "node").join(to_beat, "node", "left")
-
-    def meet(some_circles: pa.Table, their_members: pa.Table) -> pa.Table:
-        return _meet(some_circles, their_members, width, degree)
-
-    def merge(table: pa.Table) -> pa.Table:
-        table = table.sort_by("is_offer")
-        (neighbours, bounds), (scores, _) = flat_lists(table["neighbours"]), flat_lists(table["scores"])
-        nodes, fresh = (table[name].to_numpy()[owners(bounds)] for name in ("node", "is_offer"))
-        return _best_lists(nodes, neighbours, scores, fresh, degree)
-
-    offers = by_block(circles, block_count).cogroup(by_block(members, block_count)).applyInArrow(meet, LISTS)
-    both = lists.withColumn("is_offer", F.lit(False)).unionByName(offers.withColumn("is_offer", F.lit(True)))
-    return by_block(with_block(both.drop("fresh"), block_count, "node"), block_count).applyInArrow(merge, LISTS)
-
-
-def _meet(circles: pa.Table, members: pa.Table, width: int, degree: int) -> pa.Table:
-    """Score the pairs of each circle in which one is a newcomer, and offer each member those that improve its list."""
-    size, nodes, vectors = 2 * degree + 1, members["node"].to_numpy(), padded(members["embedding"], width)
-    to_beat, index = members["to_beat"].to_numpy(), pd.Index(nodes)
-    offers = []
-    for some in circles.to_batches(CIRCLES_AT_ONCE):
-        seats = padded(some["members"], size, -1)
-        rows, taken = index.get_indexer(seats.ravel()).reshape(seats.shape), seats >= 0
-        is_new = (seats[:, :, None] == padded(some["newcomers"], size + degree, -2)[:, None, :]).any(axis=2)
-        is_pair = taken[:, :, None] & taken[:, None, :] & ~np.eye(size, dtype=bool)
-        meets = is_pair & (is_new[:, :, None] | is_new[:, None, :])
-        seated = vectors[rows].astype(np.float64)
-        scores = np.where(meets, seated @ seated.transpose(0, 2, 1), -np.inf)
-        floors = to_beat[rows]
-        if np.isnan(floors).any():
-            # A member whose list is not full yet has no score to beat, and takes its best few of the circle.
-            few = degree // 8 + 1
-            floors = np.where(np.isnan(floors), np.partition(scores, -few - 1)[:, :, -few - 1], floors)
-        circle, one, other = np.nonzero(scores > floors[:, :, None])
-        offers.append((seats[circle, one], seats[circle, other], scores[circle, one, other]))
-    takers, offered, scores = map(np.concatenate, zip(*offers, strict=True))
-    return _best_lists(takers, offered, scores, np.ones(len(scores), bool), degree)
-
-
-def _best_lists(
-    nodes: np.ndarray, neighbours: np.ndarray, scores: np.ndarray, fresh: np.ndarray, degree: int
-) -> pa.Table:
-    """Each node's best `degree` neighbours, in order. Of a repeated pair, the first counts."""
-    kept = np.flatnonzero(~pd.DataFrame({"node": nodes, "neighbour": neighbours}, copy=False).duplicated())
-    kept = kept[np.lexsort((-scores[kept], nodes[kept]))]
-    kept = kept[np.arange(len(kept)) - np.searchsorted(nodes[kept], nodes[kept]) < degree]
-    bounds = np.r_[np.flatnonzero(is_first(nodes[kept])), len(kept)]
-    columns = {"neighbours": neighbours, "scores": scores, "fresh": fresh}
-    lists = {name: cut_lists(values[kept], bounds) for name, values in columns.items()}
-    return pa.table({"node": nodes[kept[bounds[:-1]]], **lists})
+@dataclass(frozen=True)
+class _Descent:
+    """The steps of a pass. A node's vector, list and circle lie in block `node % block_count`."""
+
+    degree: int
+    block_count: int
+    node_kind: np.dtype
+    vector_kind: np.dtype
+
+    @property
+    def circle_kind(self) -> np.dtype:
+        """The seats of a circle: its node comes first, and an empty one holds -1."""
+        return np.dtype((self.node_kind, (2 * self.degree + 1,)))
+
+    def better_lists(self, shelves: DataFrame, circles: DataFrame, lists: DataFrame) -> DataFrame:
+        """The neighbour lists after the members of all circles have met, and how many entries were `replaced`."""
+        count, member_schema = self.block_count, parcel_schema("node", "embedding", "to_beat")
+        needed = circles.select("block", "members").mapInArrow(self._ask, parcel_schema("node", "asker"))
+        known = shelves.unionByName(lists.select("block", "node", "score"), allowMissingColumns=True)
+        members = join_blocks(needed, known, count, self._supply, member_schema)
+        offers = join_blocks(circles, members, count, self._meet, EDGES)
+        return join_blocks(lists, offers, count, self._merge, f"{EDGES}, replaced long")
+
+    def circles(self, lists: DataFrame) -> DataFrame:
+        """Each node's `members`: itself, its neighbours and the nearest that chose it. `newcomers` just came."""
+        choosers = lists.mapInArrow(self._reverse, EDGES)
+        return join_blocks(lists, choosers, self.block_count, self._seat, parcel_schema("members", "newcomers"))
+
+    def circle_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Parcels of circles as a row per node."""
+        for batch in batches:
+            seats = unpack(batch, "members", self.circle_kind).astype(np.int64)
+            members = cut_lists(seats[seats >= 0], bounds_of((seats >= 0).sum(axis=1)))
+            yield pa.record_batch({"node": seats[:, 0], "members": members})
+
+    def _edges(self, parcels: Parcels) -> list[np.ndarray]:
+        kinds = self.node_kind, self.node_kind, np.float64, bool
+        return [unpack(parcels, name, kind) for name, kind in zip(EDGE_COLUMNS, kinds, strict=True)]
+
+    def _send(self, nodes: np.ndarray, neighbours: np.ndarray, scores: np.ndarray, fresh: np.ndarray) -> pa.Table:
+        return pack(nodes % self.block_count, node=nodes, neighbour=neighbours, score=scores, fresh=fresh)
+
+    def _ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for circles in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            members = unpack(circles, "members", self.circle_kind)
+            yield from ask_for(members, block_of(circles), self.block_count).to_batches()
+
+    def _supply(self, needed: pa.Table, known: pa.Table) -> pa.Table:
+        """Send each asker its nodes' vectors, and the last score of their lists if those are full."""
+        nodes, vectors = unpack(needed, "node", self.node_kind), unpack(known, "embedding", self.vector_kind)
+        listed, to_beat = unpack(known, "node", self.node_kind) // self.block_count, np.full(len(vectors), np.nan)
+        is_last = _ranks(listed) == self.degree - 1
+        to_beat[listed[is_last]] = unpack(known, "score", np.float64)[is_last]
+        places = nodes // self.block_count
+        return pack(unpack(needed, "asker", np.int32), node=nodes, embedding=vectors[places], to_beat=to_beat[places])
+
+    def _meet(self, circles: pa.Table, members: pa.Table) -> pa.Table:
+        """Score each circle's pairs in which one is a newcomer, and offer each member those that improve its list."""
+        nodes, vectors = unpack(members, "node", self.node_kind), unpack(members, "embedding", self.vector_kind)
+        seats = unpack(circles, "members", self.circle_kind)
+        rows = pd.Index(nodes).get_indexer(seats.ravel()).reshape(seats.shape).astype(np.int32)
+        is_new, to_beat = unpack(circles, "newcomers", self.circle_kind) >= 0, unpack(members, "to_beat", np.float64)
+        parts = (slice(start, start + CIRCLES_AT_ONCE) for start in range(0, len(rows), CIRCLES_AT_ONCE))
+        offers = (_offers(rows[part], is_new[part], vectors, to_beat, self.degree) for part in parts)
+        takers, offered, scores = map(np.concatenate, zip(*offers, strict=True))
+        kept = _without_excess(takers, offered, scores, self.degree)
+        return self._send(nodes[takers[kept]], nodes[offered[kept]], scores[kept], np.ones(len(kept), bool))
+
+    def _merge(self, lists: pa.Table, offers: pa.Table) -> pa.Table:
+        held = self._edges(lists)
+        nodes, neighbours, scores, _ = map(np.concatenate, zip(held, self._edges(offers), strict=True))
+        kept = _best(nodes // self.block_count, neighbours, scores, self.degree)
+        fresh = kept >= len(held[0])
+        merged = self._send(nodes[kept], neighbours[kept], scores[kept], fresh)
+        return merged.append_column("replaced", pa.array(np.full(len(merged), fresh.sum())))
+
+    def _reverse(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            choosers, chosen, scores, fresh = self._edges(batch)
+            kept = _without_excess(pd.factorize(chosen)[0], choosers, scores, 2 * self.degree)
+            yield from self._send(chosen[kept], choosers[kept], scores[kept], fresh[kept]).to_batches()
+
+    def _seat(self, lists: pa.Table, choosers: pa.Table) -> pa.Table:
+        held = self._edges(lists)
+        nodes, others, scores, fresh = map(np.concatenate, zip(held, self._edges(choosers), strict=True))
+        scores[: len(held[0])] = np.inf
+        rows, hosts = pd.factorize(nodes)
+        kept, pairs = _best(rows, others, scores, 2 * self.degree), _pair_keys(rows, others)
+        members, newcomers = np.full((2, len(hosts), *self.circle_kind.shape), -1, self.node_kind)
+        seats = rows[kept], 1 + _ranks(rows[kept])
+        members[:, 0], members[seats] = hosts, others[kept]
+        newcomers[seats] = np.where(pd.Index(pairs[kept]).isin(pairs[fresh]), others[kept], -1)
+        return pack(hosts % self.block_count, members=members, newcomers=newcomers)
+
+
+def _offers(
+    rows: np.ndarray, is_new: np.ndarray, vectors: np.ndarray, to_beat: np.ndarray, degree: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Who is offered whom at which score in some circles, whose seats hold rows of `vectors` and `to_beat`."""
+    taken, seated, floors = rows >= 0, vectors.take(rows, axis=0).astype(np.float64), to_beat[rows]
+    is_pair = taken[:, :, None] & taken[:, None, :] & ~np.eye(rows.shape[1], dtype=bool)
+    meets = is_pair & (is_new[:, :, None] | is_new[:, None, :])
+    scores = seated @ seated.transpose(0, 2, 1)
+    if (has_room := np.isnan(floors) & taken).any():
+        # A member whose list is not full yet has no score to beat, and takes its best few of the circle.
+        few, met = degree // 8 + 1, np.where(meets[has_room], scores[has_room], -np.inf)
+        floors[has_room] = np.partition(met, -few - 1)[:, -few - 1]
+    found = np.flatnonzero(meets & (scores > floors[:, :, None]))
+    circle, one, other = np.unravel_index(found, scores.shape)
+    return rows[circle, one], rows[circle, other], scores.ravel()[found]
+
+
+def _pair_keys(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return rows.astype(np.int64) * (int(others.max(initial=0)) + 1) + others
+
+
+def _ranks(rows: np.ndarray) -> np.ndarray:
+    """Each element's place in its run of equal ones."""
+    places = np.arange(len(rows))
+    return places - np.maximum.accumulate(places * is_first(rows))
+
+
+def _best(rows: np.ndarray, others: np.ndarray, scores: np.ndarray, most: int) -> np.ndarray:
+    """Where the `most` best pairs of each row are, by row and then best first. Of a repeated pair, the first counts."""
+    kept = np.flatnonzero(~pd.Series(_pair_keys(rows, others), copy=False).duplicated())
+    kept = kept[np.argsort(-scores[kept])]
+    # Sorting rows and places as one number is a stable sort by row, and several times faster.
+    kept = kept[np.sort(rows[kept].astype(np.int64) << 32 | np.arange(len(kept))) & 0xFFFFFFFF]
+    return kept[_ranks(rows[kept]) < most]
+
+
+def _without_excess(rows: np.ndarray, others: np.ndarray, scores: np.ndarray, most: int) -> np.ndarray:
+    """Where the pairs worth sending are: all of a row's, or its `most` best if it has more."""
+    is_crowded = np.bincount(rows)[rows] > most
+    crowded = np.flatnonzero(is_crowded)
+    return np.r_[np.flatnonzero(~is_crowded), crowded[_best(rows[crowded], others[crowded], scores[crowded], most)]]

@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tachoflow.llm.graph_search import search_graph
 from tachoflow.llm.jobs import nearest_neighbours
@@ -29,6 +30,21 @@ def recall(found, expected) -> float:
     return len(wanted & {(query_id, vec_id, round(score, 9)) for query_id, _, vec_id, score in found}) / len(wanted)
 
 
+@pytest.fixture
+def dealt(spark, monkeypatch):
+    """How many rows have been shuffled into blocks."""
+    total, frame = spark.sparkContext.accumulator(0), type(spark.range(0))
+    deal = frame.repartitionById
+
+    def count(batches):
+        for batch in batches:
+            total.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(frame, "repartitionById", lambda rows, *how: deal(rows.mapInArrow(count, rows.schema), *how))
+    return total
+
+
 def test_job_finds_nearly_all_true_neighbours_of_the_sample(spark, data_root):
     stored = pq.read_table(data_root / "sf0.1/embeddings.parquet").to_pydict()
     queries = [vec_id for vec_id in stored["vec_id"] if vec_id % 20 == 0]
@@ -62,3 +78,23 @@ def test_fewer_candidates_than_asked_for(spark):
     for rows, expected in (([], []), ([(0, [1.0]), (1, [2.0])], [(0, 1, 1, 2.0), (1, 1, 0, 2.0)])):
         table = table_of(spark, rows)
         assert_rows(search_graph(build_graph(table), table, k=20), expected)
+
+
+def test_no_row_is_shuffled_per_member_of_a_circle_or_per_candidate(spark, dealt, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    vectors = np.random.default_rng(7).normal(size=(3000, 8))
+    rows = table_of(spark, list(enumerate(vectors.tolist())))
+    graph = build_graph(rows, max_passes=2)
+    for_graph = dealt.value
+    assert 0 < for_graph < 3 * len(vectors)
+
+    found = rows_of(search_graph(graph, rows.where("vec_id % 100 = 0"), k=10))
+    assert 0 < dealt.value - for_graph < 3 * len(vectors)
+    assert recall(found, brute_force(range(3000), vectors, range(0, 3000, 100), 10)) >= 0.95
+
+
+def test_double_vectors_keep_their_precision_and_a_query_may_be_longer(spark):
+    schema = "vec_id long, embedding array<double>"
+    rows = spark.createDataFrame([(n, [1.0 + n * 2.0**-36]) for n in range(40)], schema)
+    found = search_graph(build_graph(rows), spark.createDataFrame([(99, [1.0, 5.0])], schema), k=2)
+    assert rows_of(found) == [(99, 1, 39, 1.0 + 39 * 2.0**-36), (99, 2, 38, 1.0 + 38 * 2.0**-36)]
